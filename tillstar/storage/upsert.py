@@ -1,0 +1,30 @@
+"""Changing some rows of a large stored table without rewriting all of it."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from tillstar.storage.warehouse import Stored, Warehouse
+
+
+def _files_holding(current: DataFrame, rows: DataFrame, keys: list[str]) -> set[str]:
+    located = current.select(*keys, "_metadata.file_name").join(rows, keys, "left_semi")
+    return {row.file_name for row in located.select("file_name").distinct().collect()}
+
+
+def stage_upsert(warehouse: Warehouse, name: str, rows: DataFrame, keys: Sequence[str]) -> Stored:
+    """Stage a published table in which ``rows`` replace those with the same key or are added.
+
+    Only files that hold a replaced row are rewritten; the rest are shared with the published
+    version. Columns that are new in ``rows`` read as null there. Keys must be unique on both
+    sides, and ``rows`` should be cheap to scan again.
+    """
+    published, keys = warehouse.tables()[name], list(keys)
+    files = warehouse.files(published)
+    hit = _files_holding(warehouse.scan(published), rows, keys) if files else set()
+    touched = tuple(path for path in files if path.rpartition("/")[2] in hit)
+    untouched = tuple(path for path in files if path.rpartition("/")[2] not in hit)
+
+    survivors = warehouse.scan(Stored(touched, rows.schema)).join(rows, keys, "left_anti")
+    rewritten = warehouse.stage(name, rows.unionByName(survivors))
+    return Stored(untouched + rewritten.paths, rows.schema)
