@@ -25,9 +25,8 @@ MONTH_NAMES = (
 
 ISO_SPELLING = "{year}-{month}-{day}"
 
-# Every spelling that the extracts are known to use. Slashed dates put the month first.
-DATE_SPELLINGS = (
-    ISO_SPELLING,
+# The other spellings that the extracts are known to use. Slashed dates put the month first.
+OTHER_SPELLINGS = (
     "{year}/{month}/{day}",
     "{month}/{day}/{year}",
     "{year} {month_name} {day}",
@@ -40,14 +39,18 @@ DATE_SPELLINGS = (
 
 _MONTH_WORDS = "|".join(f"{name}|{name[:3]}" for name in MONTH_NAMES)
 
-# What each placeholder accepts. Years run from 1678 to 2261, which shuts out stand-ins such as
-# 0001 and 9999, and bounds every table that has a row per day or month.
+# The years that count as real, as bounds and as a pattern. They shut out stand-ins such as 0001
+# and 9999, and they bound every table that has a row per day or month.
+FIRST_YEAR, LAST_YEAR = "1678", "2261"
+_YEAR = r"167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01]"
+
+# What each placeholder of a spelling accepts. All but the time capture one group.
 _PLACEHOLDERS = {
-    "year": r"(167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])",
-    "month": r"(\d\d?)",
+    "year": f"({_YEAR})",
+    "month": r"(\d{1,2})",
     "month_padded": r"(\d\d)",
     "month_name": rf"(?=(?:{_MONTH_WORDS})(?![a-z]))([a-z]{{3}})[a-z]*",
-    "day": r"(\d\d?)",
+    "day": r"(\d{1,2})",
     "day_padded": r"(\d\d)",
     "time": r"(?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d",
 }
@@ -70,30 +73,32 @@ def _reordering(spellings: Sequence[str]) -> str:
     )
 
 
-def mixed_date(text: Column, spellings: Sequence[str] = DATE_SPELLINGS) -> Column:
-    """The date in any of the spellings, ignoring case and outer spaces; otherwise null.
+def iso_date(text: Column) -> Column:
+    """The date if it is spelled year-month-day with hyphens, outer spaces aside; otherwise null."""
+    shape = f" *{ISO_SPELLING} *".format(**_PLACEHOLDERS)
+    return F.when(matches(text, shape), text.try_cast("date"))
+
+
+def mixed_date(text: Column, spellings: Sequence[str] = OTHER_SPELLINGS) -> Column:
+    """The date in ISO or one of the other spellings, in any case; otherwise null.
 
     Each value is judged alone, so the result never depends on the order of rows.
     """
     plain = F.lower(F.trim(text))
     shape = whole("|".join(spelling.format(**_PLACEHOLDERS) for spelling in spellings))
     ordered = F.regexp_replace(plain, shape, _reordering(spellings))
-    if any("{month_name}" in spelling for spelling in spellings):
-        for number, name in enumerate(MONTH_NAMES, 1):
-            ordered = F.replace(ordered, F.lit(name[:3]), F.lit(str(number)))
-    return F.when(plain.rlike(shape), ordered.try_cast("date"))
-
-
-def iso_date(text: Column) -> Column:
-    """The date if it is spelled year-month-day with hyphens; otherwise null."""
-    return mixed_date(text, [ISO_SPELLING])
+    for number, name in enumerate(MONTH_NAMES, 1):
+        ordered = F.replace(ordered, F.lit(name[:3]), F.lit(str(number)))
+    return F.coalesce(iso_date(text), F.when(plain.rlike(shape), ordered.try_cast("date")))
 
 
 def assemble_timestamp(year: Column, month: Column, day: Column, time: Column) -> Column:
     """The wall-clock time given by four texts; null if one is missing, misshapen or impossible."""
     text = F.concat(year, F.lit("-"), month, F.lit("-"), day, F.lit(" "), time)
-    shape = f"{ISO_SPELLING} {{time}}".format(**_PLACEHOLDERS)
-    return F.when(matches(text, shape), text.try_cast("timestamp_ntz"))
+    # The pattern only checks the shape. The cast then refuses impossible days and hours.
+    shape = r"\d{4}-\d{1,2}+-\d{1,2}+ \d{1,2}+:\d{1,2}+:\d{1,2}+"
+    is_plausible = year.between(FIRST_YEAR, LAST_YEAR) & matches(text, shape)
+    return F.when(is_plausible, text.try_cast("timestamp_ntz"))
 
 
 def card_valid_until(expiry: Column) -> Column:

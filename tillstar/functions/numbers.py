@@ -9,9 +9,9 @@ DEFAULT_CURRENCY = "£"
 PRICE_TYPE = "decimal(28,4)"
 
 
-def finite(number: Column) -> Column:
-    """The number, or null if it is infinite or not a number."""
-    return F.when(F.abs(number) < float("inf"), number)
+def magnitude(number: Column) -> Column:
+    """The absolute value, or null if the number has overflowed."""
+    return F.nullif(F.abs(number), F.lit(float("inf")))
 
 
 def _digits_and_points(text: Column) -> Column:
@@ -24,8 +24,8 @@ def extract_number(text: Column, keep_sign: bool = False) -> Column:
     Commas count as noise, so '1,299' gives 1299 and a decimal comma is lost. So does the minus
     sign, unless ``keep_sign`` is set and it is the very first character.
     """
-    number = finite(_digits_and_points(text).try_cast("double"))
-    return F.when(text.startswith("-"), 0 - number).otherwise(number) if keep_sign else number
+    number = magnitude(_digits_and_points(text).try_cast("double"))
+    return number * F.when(text.startswith("-"), -1).otherwise(1) if keep_sign else number
 
 
 def extract_integer(text: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillstar.functions.text import matches
+from tillstar.functions.text import matches, without_characters
 
 # The parts of a UK number. A gap is one optional hyphen or white-space character, and
 # parentheses need not balance.
@@ -33,7 +33,7 @@ def _domestic(text: Column) -> Column:
 
 
 def _unpunctuated(text: Column) -> Column:
-    return F.translate(text, "()- ", "")
+    return without_characters(text, "()- ")
 
 
 def normalise_phone(text: Column, fix_trunk_prefix: bool = False) -> Column:

@@ -53,9 +53,17 @@ def without_null_words(text: Column) -> Column:
     return F.when(~is_null_word(text), text)
 
 
+def without_characters(text: Column, characters: str) -> Column:
+    """The text with every one of some characters deleted."""
+    # Several times faster than translate, which looks up each code point in a map.
+    for character in characters:
+        text = F.replace(text, F.lit(character))
+    return text
+
+
 def strip_noise(text: Column) -> Column:
     """The text without ``NOISE_CHARACTERS``."""
-    return F.translate(text, NOISE_CHARACTERS, "")
+    return without_characters(text, NOISE_CHARACTERS)
 
 
 def remap(text: Column, replacements: Mapping[str, str]) -> Column:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillstar.functions.numbers import finite
+from tillstar.functions.numbers import magnitude
+from tillstar.functions.text import without_characters
 
 # Delivery classes, each with the weight in kilograms at which the next one begins.
 WEIGHT_CLASSES = (("Light", 2), ("Mid_Sized", 40), ("Heavy", 140))
@@ -12,7 +13,7 @@ HEAVIEST_CLASS = "Truck_Required"
 _NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 
 # A pack count, an amount and perhaps a unit. Whatever follows a second 'x' is ignored.
-_PACK = rf"\A({_NUMBER})x({_NUMBER})(kg|g|ml|)(?:x|\z)"
+_PACK = rf"\A({_NUMBER})x({_NUMBER})(kg|g|ml|)(?:x|\.?\z)"
 
 
 def weight_to_kg(text: Column, multiply_packs: bool = False) -> Column:
@@ -21,14 +22,14 @@ def weight_to_kg(text: Column, multiply_packs: bool = False) -> Column:
     Spaces and a final full stop are ignored, and a millilitre counts as a gram. By default the
     pack count applies only to kilograms, so '12 x 100g' gives 0.1; ``multiply_packs`` gives 1.2.
     """
-    compact = F.regexp_replace(text, r" |\.(?= *\z)", "")
-    pack = F.concat(F.when(text.contains("x"), "").otherwise("1x"), compact)
+    pack = F.concat(F.when(text.contains("x"), "").otherwise("1x"), without_characters(text, " "))
     count, amount, unit = (F.regexp_extract(pack, _PACK, group) for group in (1, 2, 3))
-    count, amount = finite(count.try_cast("double")), amount.try_cast("double")
-
-    grams = amount * count if multiply_packs else amount
-    kilograms = F.when(unit.isin("g", "ml"), grams / 1000).otherwise(amount * count)
-    return F.when(count != 0, finite(F.abs(kilograms)))
+    count = F.nullif(magnitude(count.try_cast("double")), F.lit(0))
+    in_grams = unit.isin("g", "ml")
+    if not multiply_packs:
+        # A count to the power 0 has no effect, except that an unreadable one still gives null.
+        count = F.pow(count, F.when(in_grams, 0).otherwise(1))
+    return magnitude(amount.try_cast("double") * count / F.when(in_grams, 1000).otherwise(1))
 
 
 def weight_class(kilograms: Column, keep_unknown: bool = False) -> Column:

@@ -22,7 +22,8 @@ from tillstar.functions.numbers import extract_integer, extract_number, price_cu
 from tillstar.functions.phones import normalise_phone
 from tillstar.functions.text import remap, strip_noise
 from tillstar.functions.weights import weight_class, weight_to_kg
-from tillstar.operators.hygiene import has_any_value, nullify_sentinels
+from tillstar.operators.frames import computed_once
+from tillstar.operators.hygiene import has_all_values, has_any_value, nullify_sentinels
 from tillstar.schema import (
     CARDS,
     CURRENCIES,
@@ -142,11 +143,10 @@ def _product_rules(fix: Corrections) -> Rules:
 
 def _sale_time_rules(_: Corrections) -> Rules:
     parts = ("sale_year", "sale_month", "sale_day", "time_of_day")
-    timestamp = assemble_timestamp(*map(F.col, parts))
     return Rules(
+        parsed_first={"date_timestamp": assemble_timestamp(*map(F.col, parts))},
         tidied=False,
-        keep=F.isnotnull("date_uuid") & F.isnotnull("time_period") & F.isnotnull(timestamp),
-        repairs={"date_timestamp": timestamp},
+        keep=has_all_values(SALE_TIMES.columns),
         spent=parts,
     )
 
@@ -194,7 +194,10 @@ def clean(
     ``keep_repeats`` leaves out the only shuffle, for callers to whom repeats make no difference.
     """
     rules = cleaning_rules(table, corrections)
-    rows = _standardise(raw, rules).filter(rules.keep)
+    rows = _standardise(raw, rules)
+    if table is SALE_TIMES:
+        rows = computed_once(rows, "date_timestamp")
+    rows = rows.filter(rules.keep)
     if rules.tidied and not keep_repeats:
         rows = rows.distinct()
     return _repair(rows, table, rules)

@@ -27,6 +27,15 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def computed_once(frame: DataFrame, name: str) -> DataFrame:
+    """Shield a costly column that is about to be filtered on.
+
+    The optimiser would copy its expression into the filter and so evaluate it twice. It doesn't
+    move a filter past the generator that yields the column.
+    """
+    return frame.withColumn(name, F.explode(F.array(name)))
+
+
 def stack(fragments: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping repeats; a column that a frame lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), fragments)

@@ -1,7 +1,8 @@
 """Tidying that suits any extract, whatever its columns."""
 
 from collections.abc import Collection
-from functools import cache
+from functools import cache, reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +23,12 @@ def nullify_sentinels(frame: DataFrame) -> DataFrame:
 
 def has_any_value(columns: Collection[str]) -> Column:
     """Whether at least one of the columns is not null."""
-    filled = [F.isnotnull(column_named(name)) for name in columns]
-    return F.array_contains(F.array(F.lit(False), *filled), True)
+    return reduce(or_, (F.isnotnull(column_named(name)) for name in columns), F.lit(False))
+
+
+def has_all_values(columns: Collection[str]) -> Column:
+    """Whether none of the columns is null."""
+    return reduce(and_, (F.isnotnull(column_named(name)) for name in columns), F.lit(True))
 
 
 def drop_empty_rows(frame: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Window functions over one order of a whole table, without sorting it in a single task.
 
 The order is cut into ranges of about equal size. Each range is worked on alone, and a summary
-with one row per range carries what a range must know about the others. There is one range per
-shuffle task, so that summary is small however large the table is.
+with one row per range carries what a range must know about the others. There is at most one range
+per shuffle task, so that summary is small however large the table is.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,41 +14,47 @@ from pyspark.sql.types import ArrayType
 from tillstar.operators.skew import probe
 from tillstar.session import shuffle_tasks
 
-PROBES_PER_RANGE = 20
+PROBES_PER_RANGE = 100
+MOST_PROBES = 1_000_000
+FEWEST_ROWS_PER_RANGE = 2_000
 
 
-def _fences(guide: DataFrame, order: Sequence[str]) -> tuple[Column, int]:
-    """The sort keys at which ranges begin, as a sorted array literal, and how many there are."""
+def _fences(guide: DataFrame, order: Sequence[str], ranges: int, total: int) -> Column:
+    """The sort keys at which the second and later ranges begin, as a sorted array literal."""
     keys = guide.select(*order)
-    probes = probe(keys, PROBES_PER_RANGE * shuffle_tasks(guide.sparkSession))
-    drawn = F.sort_array(F.collect_list(F.struct(*order)))
-    spaced = F.filter(drawn, lambda _, place: (place + 1) % PROBES_PER_RANGE == 0)
-    text, count = probes.agg(F.to_json(spaced), F.size(spaced)).first()
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema))), count
+    probes = probe(keys, min(PROBES_PER_RANGE * ranges, MOST_PROBES), total)
+    drawn = probes.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("keys"))
+    spaced = F.transform(
+        F.sequence(F.lit(1), F.lit(ranges - 1)),
+        lambda number: F.get("keys", (F.array_size("keys") / ranges * number).cast("int")),
+    )
+    (text,) = drawn.select(F.to_json(F.array_compact(spaced))).first()
+    return F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema)))
 
 
-def with_ranges(
-    frame: DataFrame, order: Sequence[str], guide: DataFrame | None = None
-) -> DataFrame:
-    """Add ``range_id``, which never falls as the order rises.
+def in_ranges(frame: DataFrame, order: Sequence[str], guide: DataFrame | None = None) -> DataFrame:
+    """Add ``range_id``, which never falls as the order rises, and give each range its own task.
 
     The ``order`` columns must tell all rows apart. Ranges are cut on all of them, so a huge tie in
     the first is split too. The fences are fixed values: every use of the result, and every retry,
     sees the same ranges. ``guide`` is a cheaper frame with the same distribution, if there is one.
     """
-    fences, count = _fences(frame if guide is None else guide, order)
-    key = F.struct(*order)
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(key >= F.get(fences, passed + step - 1), passed + step).otherwise(passed)
-
-    halving_steps = [2**power for power in range(count.bit_length(), -1, -1)]
-    return frame.withColumn("range_id", F.aggregate(F.lit(halving_steps), F.lit(0), advance))
+    guide = frame if guide is None else guide
+    total = guide.count()
+    ranges = max(1, min(shuffle_tasks(frame.sparkSession), total // FEWEST_ROWS_PER_RANGE))
+    rows = frame.withColumn("range_id", F.lit(0))
+    if ranges > 1:
+        fences, key, passed = _fences(guide, order, ranges, total), F.struct(*order), F.col("range_id")
+        # A binary search for the number of fences at or below the key.
+        for power in reversed(range((ranges - 1).bit_length())):
+            is_beyond = key >= F.get(fences, passed + (2**power - 1))
+            rows = rows.withColumn("range_id", passed + F.when(is_beyond, 2**power).otherwise(0))
+    return rows.repartitionById(ranges, "range_id")
 
 
 def with_next(frame: DataFrame, order: Sequence[str], guide: DataFrame | None = None) -> DataFrame:
     """Add ``next``: the ``order`` columns of the following row, or null for the very last."""
-    rows = with_ranges(frame, order, guide).repartition("range_id")
+    rows = in_ranges(frame, order, guide)
     key = F.struct(*order)
     handovers = (
         rows.groupBy("range_id")
@@ -84,7 +90,7 @@ def _with_running(
     aggregate: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    rows = with_ranges(frame, order, guide)
+    rows = in_ranges(frame, order, guide)
     earlier_ranges = Window.orderBy("range_id").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         rows.groupBy("range_id")

@@ -14,9 +14,12 @@ PROBES_PER_TASK = 100
 PROBES_PER_SLICE = 50
 
 
-def probe(frame: DataFrame, rows: int) -> DataFrame:
-    """About so many random rows. Probes only steer partitioning; results use every row."""
-    return frame.sample(min(1.0, rows / max(frame.count(), 1)), seed=0)
+def probe(frame: DataFrame, wanted: int, total: int) -> DataFrame:
+    """About ``wanted`` of a frame's ``total`` rows, at random.
+
+    Probes only steer partitioning; results are always computed from every row.
+    """
+    return frame.sample(min(1.0, wanted / max(total, 1)), seed=0)
 
 
 class Salting:
@@ -34,7 +37,7 @@ class Salting:
         # A hot key has more than half a task's share, so there are at most about twice as many
         # as tasks, however large the data is. That bounds this fetch and the broadcasts below.
         hot = (
-            probe(guide.select(key), PROBES_PER_TASK * shuffle_tasks(spark))
+            probe(guide.select(key), PROBES_PER_TASK * shuffle_tasks(spark), guide.count())
             .groupBy(F.col(key).alias("hot_key"))
             .agg(F.ceil(F.count("*") / PROBES_PER_SLICE).cast("int").alias("slices"))
             .filter(F.col("slices") > 1)
