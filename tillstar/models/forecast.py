@@ -19,6 +19,9 @@ from tillstar.storage.warehouse import Warehouse
 # Months are counted as ``offset`` from January of the forecast year, so history is negative.
 _TYPE_AND_MONTH = ["store_type", "offset"]
 
+# A month counts for at most this many times the median month of its year.
+FREAK_FACTOR = 3
+
 
 def _features() -> Column:
     store_type = [F.col("store_type") == name for name in STORE_TYPES]
@@ -31,9 +34,11 @@ def _training_months(history: DataFrame) -> DataFrame:
     """The history with zeros filled in for months in which a store type sold nothing.
 
     A month in which the whole chain sold nothing is a closure. It says nothing about demand and
-    stays out, as do the months before a store type's first order.
+    stays out, as do the months before a store type's first order. A freak month is toned down,
+    so that one bulk sale doesn't become part of the season.
     """
     by_type = Window.partitionBy("store_type")
+    usual = F.median("orders").over(Window.partitionBy("store_type", F.floor(F.col("offset") / 12)))
     opened = F.min(F.when(F.isnotnull("orders"), F.col("offset"))).over(by_type)
     return (
         history.groupBy("offset")
@@ -43,6 +48,7 @@ def _training_months(history: DataFrame) -> DataFrame:
         .withColumn("opened", opened)
         .filter(F.col("offset") >= F.col("opened"))
         .fillna({"orders": 0})
+        .withColumn("orders", F.least("orders", FREAK_FACTOR * (usual + 1)))
     )
 
 

@@ -72,7 +72,7 @@ def predict_repeat_purchase(
         star.timed(star.distinct_orders(USERS.key, "date_uuid"))
         .groupBy(USERS.key)
         .agg(_habits(year - 1).alias("past"), _habits(year).alias("present"))
-        .join(star.table(USERS), USERS.key, "left_semi")
+        .join(star.table(USERS).select(USERS.key), USERS.key)
     )
     scores = _scored(_examples(customers, "past"), _examples(customers, "present")).select(
         USERS.key, "prior_sales", "days_since_last", "bought_again", "score"

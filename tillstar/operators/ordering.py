@@ -3,6 +3,9 @@
 The order is cut into ranges of about equal size. Each range is worked on alone, and a summary
 with one row per range carries what a range must know about the others. There is at most one range
 per shuffle task, so that summary is small however large the table is.
+
+The ``order`` columns must tell all rows apart. Ranges are cut on all of them, so a huge tie in the
+first is split too. A ``guide`` is a cheaper frame with the same distribution, if there is one.
 """
 
 from collections.abc import Callable, Sequence
@@ -32,29 +35,30 @@ def _fences(guide: DataFrame, order: Sequence[str], ranges: int, total: int) ->
     return F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema)))
 
 
-def in_ranges(frame: DataFrame, order: Sequence[str], guide: DataFrame | None = None) -> DataFrame:
-    """Add ``range_id``, which never falls as the order rises, and give each range its own task.
+def _with_ranges(
+    frame: DataFrame, order: Sequence[str], guide: DataFrame | None
+) -> tuple[DataFrame, int]:
+    """The frame with a ``range_id`` that never falls as the order rises, and the number of ranges.
 
-    The ``order`` columns must tell all rows apart. Ranges are cut on all of them, so a huge tie in
-    the first is split too. The fences are fixed values: every use of the result, and every retry,
-    sees the same ranges. ``guide`` is a cheaper frame with the same distribution, if there is one.
+    The fences are fixed values, so every use of the result, and every retry, sees the same ranges.
     """
     guide = frame if guide is None else guide
     total = guide.count()
     ranges = max(1, min(shuffle_tasks(frame.sparkSession), total // FEWEST_ROWS_PER_RANGE))
     rows = frame.withColumn("range_id", F.lit(0))
     if ranges > 1:
-        fences, key, passed = _fences(guide, order, ranges, total), F.struct(*order), F.col("range_id")
-        # A binary search for the number of fences at or below the key.
+        fences, passed = _fences(guide, order, ranges, total), F.col("range_id")
+        # A binary search for the number of fences at or below the row.
         for power in reversed(range((ranges - 1).bit_length())):
-            is_beyond = key >= F.get(fences, passed + (2**power - 1))
+            is_beyond = F.struct(*order) >= F.get(fences, passed + (2**power - 1))
             rows = rows.withColumn("range_id", passed + F.when(is_beyond, 2**power).otherwise(0))
-    return rows.repartitionById(ranges, "range_id")
+    return rows, ranges
 
 
 def with_next(frame: DataFrame, order: Sequence[str], guide: DataFrame | None = None) -> DataFrame:
     """Add ``next``: the ``order`` columns of the following row, or null for the very last."""
-    rows = in_ranges(frame, order, guide)
+    labelled, ranges = _with_ranges(frame, order, guide)
+    rows = labelled.repartitionById(ranges, "range_id")
     key = F.struct(*order)
     handovers = (
         rows.groupBy("range_id")
@@ -90,7 +94,7 @@ def _with_running(
     aggregate: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    rows = in_ranges(frame, order, guide)
+    rows, ranges = _with_ranges(frame, order, guide)
     earlier_ranges = Window.orderBy("range_id").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         rows.groupBy("range_id")
@@ -103,7 +107,8 @@ def _with_running(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        rows.withColumn("running", aggregate(value).over(so_far))
+        rows.repartitionById(ranges, "range_id")
+        .withColumn("running", aggregate(value).over(so_far))
         .join(F.broadcast(carried), "range_id", "left")
         .select(*frame.columns, combine(F.col("carried"), F.col("running")).alias("running"))
     )

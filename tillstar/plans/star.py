@@ -1,5 +1,6 @@
 """The star as reports see it: six tables, and the joins between them."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
 from functools import cache
 
@@ -17,12 +18,12 @@ from tillstar.sources.extracts import read_table
 from tillstar.storage.warehouse import Stored, Warehouse
 
 
-class Star:
+class Star(ABC):
     """The six tables, cleaned, typed and with unique keys."""
 
+    @abstractmethod
     def table(self, table: Table) -> DataFrame:
         """One whole table."""
-        raise NotImplementedError
 
     def outline(self, table: Table) -> DataFrame:
         """A plain scan whose values are distributed like the table's, to plan partitions from."""
@@ -139,6 +140,16 @@ def open_star(spark: SparkSession, folder: str) -> Star:
     return stored if any(table in stored for table in STAR) else DerivedStar(spark, folder)
 
 
+def stored_star(spark: SparkSession, folder: str) -> Star:
+    """Like ``open_star``, but raw extracts are cleaned once and stored, for many queries to come."""
+    star = open_star(spark, folder)
+    if isinstance(star, StoredStar):
+        return star
+    warehouse = Warehouse(spark)
+    ensure_published(warehouse, folder, STAR)
+    return StoredStar(warehouse)
+
+
 def ensure_published(warehouse: Warehouse, folder: str, tables: Iterable[Table]) -> None:
     """Give a warehouse its first version of the tables that it lacks, from a folder's star."""
     published = warehouse.tables()

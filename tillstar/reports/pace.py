@@ -73,5 +73,6 @@ def sale_gap_by_store(spark: SparkSession, folder: str) -> DataFrame:
             F.median("gap").alias("median_gap_seconds"),
             F.max("gap").alias("max_gap_seconds"),
         )
-        .join(star.table(STORES), STORES.key, "left_semi")
+        # Not a semi join, which the optimiser would move in front of the aggregate.
+        .join(star.table(STORES).select(STORES.key), STORES.key)
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.plans.star import open_star
+from tillstar.plans.star import open_star, stored_star
 from tillstar.schema import CARDS, FOREIGN_KEYS, STORES, USERS
 from tillstar.storage.warehouse import Warehouse
 
@@ -48,7 +48,7 @@ def ad_hoc_star_sql(
 
     The views stay in the session for further ``spark.sql`` calls.
     """
-    open_star(spark, folder).register_views()
+    stored_star(spark, folder).register_views()
     return spark.sql(statement)
 
 

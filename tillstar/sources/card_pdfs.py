@@ -2,6 +2,7 @@
 
 Each page has one uncompressed content stream that draws one cell per line of the stream. Cells of
 a column share x, cells of a line share y, and the top line of every page names the columns.
+This reader is exact and stays inside the JVM. For PDFs laid out in other ways, see ``pdf_tables``.
 """
 
 from collections.abc import Collection
@@ -41,11 +42,13 @@ def _pages(files: DataFrame) -> DataFrame:
         F.filter(dictionaries, lambda entries: entries.rlike(_PAGE_OBJECT)),
         lambda entries: F.regexp_extract(entries, r"/Contents\s+(\d+)", 1),
     )
+    text = F.col("text")
+    is_compressed = text.contains("/Filter") & text.rlike(r"(?dm)^(?!BT ).*/Filter")
     objects = F.when(F.isnull("problem"), F.split("text", r"(?dm)^endobj\r?$"))
     streams = F.filter("objects", lambda item: item.contains("endstream"))
     return (
         files.select(*FILE_ORIGIN, F.decode("file_body", "ISO-8859-1").alias("text"))
-        .withColumn("problem", pdf_problem(F.col("text")))
+        .withColumn("problem", pdf_problem(text).when(is_compressed, "compressed"))
         .withColumn("objects", objects)
         .withColumn("content_ids", content_ids)
         .withColumn("content", F.explode_outer(streams))

@@ -13,6 +13,7 @@ from tillstar.sources.card_pdfs import CARD_PDFS
 from tillstar.sources.extracts import DatabaseTable, RawSnapshot, Source, StoredExtract
 from tillstar.sources.files import FileDelivery
 from tillstar.sources.http import Client
+from tillstar.sources.pdf_tables import FREE_LAYOUT_CARD_PDFS
 from tillstar.sources.product_csv import PRODUCT_CSV
 from tillstar.sources.sale_time_json import SALE_TIME_JSON
 from tillstar.sources.store_service import LiveService, RecordedService, StoreDelivery
@@ -61,9 +62,10 @@ def live_systems(spark: SparkSession, settings: Mapping[str, Any]) -> Sources:
     service = dict(settings["store_service"])
     client = Client(**service.pop("client", {}))
     folders = settings["folders"]
+    card_format = FREE_LAYOUT_CARD_PDFS if folders.get("free_layout_cards") else CARD_PDFS
     return {
         USERS: DatabaseTable(database, "legacy_users", USERS.extract, split_by="index"),
-        CARDS: FileDelivery(spark, folders["cards"], CARD_PDFS, loose=True),
+        CARDS: FileDelivery(spark, folders["cards"], card_format, loose=True),
         STORES: StoreDelivery(LiveService(spark, client=client, **service)),
         PRODUCTS: FileDelivery(spark, folders["products"], PRODUCT_CSV, loose=True),
         SALE_TIMES: FileDelivery(spark, folders["sale_times"], SALE_TIME_JSON, loose=True),

@@ -191,10 +191,12 @@ def record_fields(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StoreDelivery:
-    """The store service as a source. Given a ``progress`` warehouse, a stopped fetch resumes."""
+    """The store service as a source.
+
+    A resumable load keeps the fetched records in its draft. Any other load fetches all afresh.
+    """
 
     service: StoreService
-    progress: Warehouse | None = None
 
     def found(self) -> bool:
         return self.service.found()
@@ -207,9 +209,10 @@ class StoreDelivery:
         return not outcome.dropna(subset="record").isEmpty()
 
     def extract(self, warehouse: Warehouse) -> Extract:
-        progress = self.progress or Warehouse(warehouse.spark)
+        progress = warehouse if warehouse.is_draft else Warehouse(warehouse.spark)
         records = record_fields(fetch_missing(self.service, progress)).select(*FIELDS)
-        return Extract(records, {UNANSWERED: warehouse.stage(UNANSWERED, progress.read(UNANSWERED))})
+        unanswered = warehouse.stage(UNANSWERED, progress.read(UNANSWERED))
+        return Extract(records, {UNANSWERED: unanswered})
 
 
 def fetch_store_records(

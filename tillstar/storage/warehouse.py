@@ -46,15 +46,16 @@ class Warehouse:
     """The tables under one folder. Without a folder, a temporary one in scratch space is used."""
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, *, releases: str = "releases"
+        self, spark: SparkSession, folder: str | None = None, *, draft: str | None = None
     ) -> None:
         self.spark = spark
         self.root = Location(spark, folder) if folder else scratch_folder(spark, "warehouse")
-        self._releases = self.root / releases
+        self.is_draft = draft is not None
+        self._releases = self.root / (f"drafts/{draft}" if self.is_draft else "releases")
 
     def draft(self, name: str) -> "Warehouse":
         """A side list of releases over the same files, where a long job records its progress."""
-        return Warehouse(self.spark, self.root.uri, releases=f"drafts/{name}")
+        return Warehouse(self.spark, self.root.uri, draft=name)
 
     def _release_file(self, number: int) -> Location:
         return self._releases / f"{number:010d}.json"
