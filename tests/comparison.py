@@ -1,11 +1,14 @@
-"""Holding a job's result against the SQL that states it."""
+"""Holding results against expected rows, or against the SQL that states them."""
 
 import math
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillstar.operators.frames import small_frame
 from tillstar.schema import INPUT_SCHEMAS
 
 SPARK_TYPES = {
@@ -20,19 +23,14 @@ SPARK_TYPES = {
 }
 
 
-def connect(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with the input tables of a folder as views."""
-    connection = duckdb.connect()
-    for name in INPUT_SCHEMAS:
-        path = Path(folder) / f"{name}.parquet"
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
-    return connection
-
-
-def sql_rows(folder: str, sql: str) -> list[tuple]:
-    with connect(folder) as connection:
-        return connection.sql(sql).fetchall()
+def run_sql(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, with their Spark types, and the rows that DuckDB gives on a folder's tables."""
+    with duckdb.connect() as connection:
+        for name in INPUT_SCHEMAS:
+            connection.execute(f"CREATE VIEW {name} AS FROM '{Path(folder) / name}.parquet'")
+        result = connection.sql(sql)
+        kinds = [SPARK_TYPES[str(kind)] for kind in result.types]
+        return list(zip(result.columns, kinds, strict=True)), result.fetchall()
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -46,20 +44,31 @@ def _alike(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_same_rows(actual: list, expected: list, ordered: bool = False) -> None:
+def assert_same_rows(
+    actual: DataFrame | Iterable, expected: DataFrame | Iterable, ordered: bool = False
+) -> None:
     """Compare as multisets, or as lists; floats may differ in their last digits."""
-    actual, expected = list(map(tuple, actual)), list(map(tuple, expected))
+    got, wanted = (
+        list(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
+        for rows in (actual, expected)
+    )
     if not ordered:
-        actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
-    for got, wanted in zip(actual, expected, strict=False):
-        assert len(got) == len(wanted) and all(map(_alike, got, wanted)), f"{got} != {wanted}"
-    assert len(actual) == len(expected)
-
-
-def assert_matches_sql(result: DataFrame, folder: str, sql: str, ordered: bool = False) -> None:
-    """The result has the columns, types and rows that the SQL gives on the folder's tables."""
-    with connect(folder) as connection:
-        expected = connection.sql(sql)
-        kinds = [SPARK_TYPES[str(kind)] for kind in expected.types]
-        assert result.dtypes == list(zip(expected.columns, kinds, strict=True))
-        assert_same_rows(result.collect(), expected.fetchall(), ordered)
+        got, wanted = sorted(got, key=_sort_key), sorted(wanted, key=_sort_key)
+    for left, right in zip(got, wanted, strict=False):
+        assert len(left) == len(right) and all(map(_alike, left, right)), f"{left} != {right}"
+    assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
+
+
+def as_dict(rows: DataFrame, key: str, value: str) -> dict:
+    """One column by another, whose values must be unique."""
+    pairs = rows.select(key, value).collect()
+    assert len(dict(pairs)) == len(pairs)
+    return dict(pairs)
+
+
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], values: Sequence, kind="string"
+) -> list:
+    """What a column function makes of each value."""
+    frame = small_frame(spark, [(value,) for value in values], f"value {kind}")
+    return [row[0] for row in frame.select(function(F.col("value"))).collect()]
