@@ -13,7 +13,7 @@ from tillstar.operators.cleaning import Corrections
 from tillstar.plans.export import export_star
 from tillstar.plans.refresh import LOAD_WORDS, SWITCH_WORDS, refresh
 from tillstar.plans.star import StoredStar
-from tillstar.quality.profiling import preview, raw_extracts
+from tillstar.quality.profiling import column_profiles, preview, raw_extracts
 from tillstar.reports.self_service import ad_hoc_star_sql
 from tillstar.schema import ORDERS, SALE_TIMES
 from tillstar.session import build_session
@@ -102,6 +102,23 @@ def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
         rows.show()
 
 
+def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
+    database = Database(spark, **catalogue.read_settings(args.settings)["source_database"])
+    if args.table is None:
+        print(*database.table_names(), sep="\n")
+        return
+    table = {args.table: database.read(args.table, args.split_by)}
+    preview(table)[args.table].show()
+    _deliver(column_profiles(table), None)
+
+
+def _tidy(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, args.warehouse)
+    for name in args.compact:
+        warehouse.compact(name)
+    print(*warehouse.unused_folders(max(args.keep, 1)), sep="\n")
+
+
 def _word(text: str) -> str:
     if text not in (*LOAD_WORDS, *SWITCH_WORDS):
         raise argparse.ArgumentTypeError(f"unknown word {text}")
@@ -156,6 +173,16 @@ def build_parser() -> argparse.ArgumentParser:
     export.add_argument("--settings", required=True, help="TOML file with [target_database]")
 
     command("preview", _preview, "Show five rows of each raw extract.").add_argument("folder")
+
+    explore = command("explore", _explore, "List the source database's tables, or profile one.")
+    explore.add_argument("table", nargs="?")
+    explore.add_argument("--settings", required=True, help="TOML file with [source_database]")
+    explore.add_argument("--split-by", help="integer column by which to read in parallel")
+
+    tidy = command("tidy", _tidy, "List the folders that a warehouse no longer needs.")
+    tidy.add_argument("--warehouse", required=True)
+    tidy.add_argument("--keep", type=int, default=2, help="releases that must stay readable")
+    tidy.add_argument("--compact", action="append", default=[], help="table to rewrite first")
     return parser
 
 

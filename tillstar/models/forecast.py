@@ -68,7 +68,11 @@ def forecast_year(history: DataFrame) -> DataFrame:
         return months.withColumn("forecast_orders", F.col("baseline_orders"))
 
     regression = GeneralizedLinearRegression(
-        family="poisson", labelCol="orders", predictionCol="forecast_orders", regParam=1e-3, tol=1e-4
+        family="poisson",
+        labelCol="orders",
+        predictionCol="forecast_orders",
+        regParam=1e-3,
+        tol=1e-4,
     )
     model = regression.fit(_training_months(history).withColumn("features", _features()))
     return model.transform(months.withColumn("features", _features())).drop("features")
@@ -93,7 +97,7 @@ def forecast_monthly_sales(
     star = open_star(spark, folder)
     offset = (month_index("date_timestamp") - year * 12).alias("offset")
     counts = materialise(
-        star.timed(star.join(star.orders("date_uuid", "store_code"), STORES, "store_type"))
+        star.join(star.timed_orders("store_code"), STORES, "store_type")
         .groupBy("store_type", offset)
         .agg(F.count("*").alias("orders"))
     )

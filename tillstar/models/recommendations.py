@@ -125,8 +125,8 @@ def recommend_products(
     """Suggest products to each customer from the orders before a year, beside what they bought."""
     star = open_star(spark, folder)
     pair = ["user_uuid", "product_code"]
-    orders = star.orders(*pair, "date_uuid", "product_quantity").filter("product_quantity > 0")
-    sold = star.timed(star.join(star.join(orders, PRODUCTS, "category", "still_available"), USERS))
+    orders = star.timed_orders(*pair, "product_quantity").filter("product_quantity > 0")
+    sold = star.join(star.join(orders, PRODUCTS, "category", "still_available"), USERS)
     is_history = F.year("date_timestamp") < year
     purchases = materialise(
         sold.groupBy(*pair, "category", "still_available").agg(

@@ -56,7 +56,8 @@ def _quality(scores: DataFrame) -> Quality:
     labelled = scores.withColumn("label", F.col("bought_again").cast("double"))
     if labelled.select("label").distinct().count() < 2:
         return {"area_under_roc": None}
-    return {"area_under_roc": BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(labelled)}
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
+    return {"area_under_roc": evaluator.evaluate(labelled)}
 
 
 def predict_repeat_purchase(
@@ -69,7 +70,7 @@ def predict_repeat_purchase(
     """Score the chance that each earlier buyer buys again in a year, beside what happened."""
     star = open_star(spark, folder)
     customers = materialise(
-        star.timed(star.distinct_orders(USERS.key, "date_uuid"))
+        star.sales_of(USERS)
         .groupBy(USERS.key)
         .agg(_habits(year - 1).alias("past"), _habits(year).alias("present"))
         .join(star.table(USERS).select(USERS.key), USERS.key)

@@ -6,10 +6,11 @@ reducer as one row per task.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.frames import stack, stack_labelled
+from tillstar.operators.frames import stack_labelled
+from tillstar.operators.measures import sum_or_zero
 from tillstar.schema import Table
 
 
@@ -39,30 +40,31 @@ def key_violations(rows: DataFrame, key: str) -> DataFrame:
     return counts.filter(F.isnull("key_value") | (F.col("n_rows") > 1))
 
 
-def known_keys(dimensions: Mapping[Table, DataFrame]) -> DataFrame:
-    """The keys of several dimensions as one list of ``table_name`` and ``key_value``."""
-    return stack_labelled(
-        {t.name: rows.select(F.col(t.key).alias("key_value")) for t, rows in dimensions.items()}
-    )
+def orphan_keys(
+    facts: DataFrame, dimensions: Mapping[Table, DataFrame], *measures: Column
+) -> DataFrame:
+    """Each non-null ``key_value`` that its dimension lacks, with aggregates of its facts.
+
+    Each relationship reads only its own column of the facts. Dimensions may repeat keys.
+    """
 
+    def orphans(key: str, dimension: DataFrame) -> DataFrame:
+        used = facts.dropna(subset=key).groupBy(key).agg(*measures)
+        return used.join(dimension, key, "left_anti").withColumnRenamed(key, "key_value")
 
-def references(facts: DataFrame, dimensions: Sequence[Table], *keep: str) -> DataFrame:
-    """One row per non-null foreign key of each fact, as ``table_name`` and ``key_value``."""
-    keys = [F.col(table.key).alias(table.name) for table in dimensions]
-    return facts.unpivot(list(keep), keys, "table_name", "key_value").dropna(subset="key_value")
+    return stack_labelled({t.name: orphans(t.key, rows) for t, rows in dimensions.items()})
 
 
-def orphan_keys(facts: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
-    """Each foreign key value that its dimension lacks, with its ``orphan_rows``.
+def count_ids(rows: DataFrame, id_column: str, *groups: str) -> DataFrame:
+    """Per group, its ``n_rows`` and the exact number ``n_ids`` of distinct integer ids in them.
 
-    All relationships share one scan of the facts and one shuffle. Dimensions may repeat keys.
+    Ids are gathered as the bits of 64-bit words. Where they rise with arrival, a file fills whole
+    words, and the shuffle is a small part of what ``count_distinct`` would send.
     """
-    used = references(facts, list(dimensions)).withColumn("is_fact", F.lit(True))
-    known = known_keys(dimensions).withColumn("is_fact", F.lit(False))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(id_column, 64).cast("int"))
     return (
-        stack([used, known])
-        .groupBy("table_name", "key_value")
-        .agg(F.count("*").alias("orphan_rows"), F.bool_and("is_fact").alias("is_unknown"))
-        .filter("is_unknown")
-        .drop("is_unknown")
+        rows.groupBy(*groups, F.shiftright(id_column, 6))
+        .agg(F.count("*").alias("n_rows"), F.bit_count(F.bit_or(bit)).alias("n_ids"))
+        .groupBy(*groups)
+        .agg(sum_or_zero("n_rows").alias("n_rows"), sum_or_zero("n_ids").alias("n_ids"))
     )

@@ -71,8 +71,9 @@ def repeated_pairs(contents: DataFrame, items_per_block: int = ITEMS_PER_BLOCK)
         entries.filter(F.col("basket") != F.col("largest.basket")), items_per_block
     )
 
-    # Of the two baskets set aside, only the smaller can hold both items.
-    a_first = F.col("a.largest") <= F.col("b.largest")
+    # Of the two baskets set aside, only the smaller can hold both items. If they are the same,
+    # either item will be found in it; asking for the rarer one keeps best sellers from getting hot.
+    a_first = F.struct("a.largest", "b.n_baskets") <= F.struct("b.largest", "a.n_baskets")
     open_question = {
         "basket": F.least("a.largest", "b.largest")["basket"],
         "item": F.when(a_first, F.col("b.item")).otherwise(F.col("a.item")),

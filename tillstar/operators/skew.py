@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.frames import fits_broadcast
@@ -22,43 +23,59 @@ def probe(frame: DataFrame, wanted: int, total: int) -> DataFrame:
     return frame.sample(min(1.0, wanted / max(total, 1)), seed=0)
 
 
+def _hot_keys(guide: DataFrame, key: Column) -> pa.Table:
+    """Each ``hot_key`` with the number of ``slices`` that it needs.
+
+    A hot key has more than half a task's share, so there are at most about twice as many as
+    tasks, however large the data is. That bounds this fetch and the broadcasts of its result.
+    """
+    wanted = PROBES_PER_TASK * shuffle_tasks(guide.sparkSession)
+    return (
+        probe(guide.select(key.alias("hot_key")), wanted, guide.count())
+        .groupBy("hot_key")
+        .agg(F.ceil(F.count("*") / PROBES_PER_SLICE).cast("int").alias("slices"))
+        .filter(F.col("slices") > 1)
+        .toArrow()
+    )
+
+
 class Salting:
     """Cuts each hot key of a join into slices that different tasks handle.
 
+    Without hot keys, both sides stay as they are.
+
     Args:
         guide: Rows distributed like the many side, ideally a plain scan. Only the key is read.
         key: The join column. Null counts as a key, since outer joins keep those rows.
+
+    Attributes:
+        columns: What to join the scattered and the replicated side on.
     """
 
     def __init__(self, guide: DataFrame, key: str) -> None:
-        spark = guide.sparkSession
-        self.key = key
-        self.columns = [key, "salt"]
-        # A hot key has more than half a task's share, so there are at most about twice as many
-        # as tasks, however large the data is. That bounds this fetch and the broadcasts below.
-        hot = (
-            probe(guide.select(key), PROBES_PER_TASK * shuffle_tasks(spark), guide.count())
-            .groupBy(F.col(key).alias("hot_key"))
-            .agg(F.ceil(F.count("*") / PROBES_PER_SLICE).cast("int").alias("slices"))
-            .filter(F.col("slices") > 1)
-            .toArrow()
+        self._key = key
+        self._hot = _hot_keys(guide, F.col(key))
+        self.is_needed = self._hot.num_rows > 0
+        self.columns = [key, "salt"] if self.is_needed else [key]
+
+    def _salted(self, frame: DataFrame, salt: Column) -> DataFrame:
+        if not self.is_needed:
+            return frame
+        hot = F.broadcast(frame.sparkSession.createDataFrame(self._hot))
+        return (
+            frame.join(hot, F.col(self._key).eqNullSafe(F.col("hot_key")), "left")
+            .fillna({"slices": 1})
+            .withColumn("salt", salt)
+            .drop("hot_key", "slices")
         )
-        self.is_needed = hot.num_rows > 0
-        self._hot = F.broadcast(spark.createDataFrame(hot))
-
-    def _with_slices(self, frame: DataFrame) -> DataFrame:
-        marked = frame.join(self._hot, F.col(self.key).eqNullSafe(F.col("hot_key")), "left")
-        return marked.drop("hot_key").fillna({"slices": 1})
 
     def scatter(self, many: DataFrame, identity: Sequence[str]) -> DataFrame:
         """Give each row the ``salt`` of one slice. A retried task makes the same choice."""
-        salt = F.pmod(F.xxhash64(*identity), F.col("slices")).cast("int")
-        return self._with_slices(many).withColumn("salt", salt).drop("slices")
+        return self._salted(many, F.pmod(F.xxhash64(*identity), F.col("slices")).cast("int"))
 
     def replicate(self, one: DataFrame) -> DataFrame:
         """Repeat each row once for every ``salt`` of its key."""
-        salts = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-        return self._with_slices(one).withColumn("salt", salts).drop("slices")
+        return self._salted(one, F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
 
 
 def lookup(
@@ -82,7 +99,39 @@ def lookup(
     if fits_broadcast(one):
         return many.join(F.broadcast(one), key, how)
     salting = Salting(many if guide is None else guide, key)
-    if not salting.is_needed:
-        return many.join(one, key, how)
     scattered = salting.scatter(many, identity or many.columns)
     return scattered.join(salting.replicate(one), salting.columns, how).drop("salt")
+
+
+def lookup_distinct(
+    many: DataFrame,
+    one: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    guide: DataFrame | None = None,
+    identity: Sequence[str],
+) -> DataFrame:
+    """Like ``lookup``, for rows that come with copies, of which only one stays.
+
+    Copies share their key, so the join's own shuffle and sort bring them together. That spares the
+    shuffle of a separate ``distinct``.
+
+    Args:
+        identity: Columns in which only copies are equal, given an equal key.
+    """
+    if fits_broadcast(one):
+        return many.join(F.broadcast(one), key, how).distinct()
+    guide = many if guide is None else guide
+    salting = Salting(guide, key)
+    if salting.is_needed and _hot_keys(guide, F.xxhash64(key, *identity)).num_rows:
+        # Copies can't be sliced, so a flood of them has to be merged on the map side first.
+        many = many.distinct()
+    together = Window.partitionBy(*salting.columns).orderBy(*identity)
+    return (
+        salting.scatter(many, identity)
+        .withColumn("is_first", F.row_number().over(together) == F.rank().over(together))
+        .filter("is_first")
+        .join(salting.replicate(one), salting.columns, how)
+        .drop("salt", "is_first")
+    )

@@ -96,8 +96,11 @@ def misfit_values(cleaned: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def text_width(text: Column) -> Column:
+    """The aggregate for the longest value in characters; at least 1, as databases demand."""
+    return F.greatest(F.max(F.length(text)), F.lit(1))
+
+
 def text_widths(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``max_width`` of each ``column_name`` in characters; at least 1, as databases demand."""
-    return measure_columns(
-        rows, columns, lambda text: {"max_width": F.greatest(F.max(F.length(text)), F.lit(1))}
-    )
+    """The ``max_width`` of each ``column_name``."""
+    return measure_columns(rows, columns, lambda text: {"max_width": text_width(text)})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.keys import judge_keys
-from tillstar.operators.skew import lookup
+from tillstar.operators.skew import lookup_distinct
 from tillstar.operators.types import comparable_key, fitting_rows, misfit, misfit_rows
 from tillstar.schema import ORDERS, Table
 from tillstar.storage.warehouse import Stored, Warehouse
@@ -21,7 +21,7 @@ def _rejected_rows(
     )
     reason = F.coalesce(misfit(table), F.when(F.isnull(table.key), "null_key"), "reason")
     return (
-        lookup(keyed, shared, "full_key", "left")
+        lookup_distinct(keyed, shared, "full_key", "left", identity=cleaned.columns)
         .select(*cleaned.columns, reason.alias("reason"))
         .dropna(subset="reason")
     )
@@ -36,15 +36,15 @@ def stage_admitted(
     different row has the same key. Rivals all go, since nothing says which one is right. Equal
     rows count once. With ``scope``, a key need only be unique among rows equal in those columns.
 
-    All rows are shuffled once. The few rejects are then picked out by a second scan.
+    One shuffle judges all keys. The few rejects are then picked out by a second scan.
     """
     typed = fitting_rows(cleaned, table)
     if table is ORDERS:
         admitted = warehouse.stage(table.name, typed.distinct())
-        rejected = misfit_rows(cleaned, table)
+        rejected = misfit_rows(cleaned, table).distinct()
     else:
         judged = judge_keys(typed, [table.key, *scope])
         shared, unique = warehouse.stage_split(table.name, judged, F.col("is_shared"))
         admitted = unique.only(*typed.columns)
         rejected = _rejected_rows(cleaned, table, scope, warehouse.scan(shared))
-    return admitted, warehouse.stage(table.rejects_name, rejected.distinct())
+    return admitted, warehouse.stage(table.rejects_name, rejected)

@@ -38,23 +38,22 @@ def audit_star(
     present = {table: star.table(table) for table in STAR if table in star}
     dimensions = {table: present[table] for table in DIMENSIONS if table in present}
     loaded = [(t.name, *row_counts.get(t.name, (None, None))) for t in present]
+    size = F.count("*").alias("rows_published")
     figures = [
         small_frame(spark, loaded, "table_name string, rows_in bigint, rows_cleaned bigint"),
         stack_labelled(
-            {t.name: rows.select(F.lit(1).alias("stored")) for t, rows in present.items()}
-        ).withColumn("orphan_rows", F.lit(0)),
+            {t.name: rows.agg(size, F.lit(0).alias("orphan_rows")) for t, rows in present.items()}
+        ),
     ]
     if dimensions and ORDERS in present:
-        figures.append(orphan_keys(present[ORDERS], dimensions))
+        figures.append(orphan_keys(present[ORDERS], dimensions, F.count("*").alias("orphan_rows")))
 
-    orphans = F.when(F.col("table_name") != ORDERS.name, F.coalesce("orphan_rows", F.lit(0)))
+    counts = ("rows_in", "rows_cleaned", "rows_published", "orphan_rows")
+    orphans = F.when(F.col("table_name") != ORDERS.name, F.col("orphan_rows"))
     return (
         stack(figures)
         .groupBy("table_name")
-        .agg(
-            *[F.sum(name).alias(name) for name in ("rows_in", "rows_cleaned", "orphan_rows")],
-            F.count("stored").alias("rows_published"),
-        )
+        .agg(*[F.sum(name).alias(name) for name in counts])
         .select(
             "table_name",
             "rows_in",

@@ -1,17 +1,16 @@
 """The strict load, in which a single fault keeps the whole star from being published."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.frames import stack, stack_labelled
+from tillstar.operators.keys import count_ids
 from tillstar.operators.measures import sum_or_zero
 from tillstar.operators.types import comparable_key, misfit
 from tillstar.plans.cleaned import cleaned_extract
 from tillstar.plans.loads import Staged, publish_load, stage_tables
 from tillstar.quality.constraints import check_foreign_keys
-from tillstar.schema import ORDERS, STAR, Table
+from tillstar.schema import DIMENSIONS, ORDERS, STAR, Table
 from tillstar.sources.catalogue import first_extracts
 from tillstar.storage.warehouse import Warehouse
 
@@ -19,25 +18,31 @@ VERDICT = "publish_verdict"
 FAULTS = ("misfit_rows", "bad_key_rows", "orphan_rows")
 
 
-def _own_faults(cleaned: DataFrame, table: Table) -> DataFrame:
-    """One row with a table's size and the faults that show without looking at another table."""
-    counts = [F.count("*").alias("rows_cleaned"), F.count(misfit(table)).alias("misfit_rows")]
-    if table is ORDERS:
-        return cleaned.agg(*counts)
+def _order_faults(spark: SparkSession, folder: str) -> DataFrame:
+    orders = cleaned_extract(spark, folder, ORDERS, keep_repeats=True)
+    return count_ids(orders.withColumn("reason", misfit(ORDERS)), ORDERS.key, "reason").agg(
+        F.sum("n_ids").alias("rows_cleaned"),
+        F.sum(F.when(F.isnotnull("reason"), F.col("n_ids"))).alias("misfit_rows"),
+    )
+
+
+def _dimension_faults(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     bad_key = F.isnull(table.key) | (F.col("rows_cleaned") > 1)
     return (
-        cleaned.groupBy(comparable_key(table, table.key))
-        .agg(*counts)
+        cleaned_extract(spark, folder, table)
+        .groupBy(comparable_key(table, table.key))
+        .agg(F.count("*").alias("rows_cleaned"), F.count(misfit(table)).alias("misfit_rows"))
         .withColumn("bad_key_rows", F.when(bad_key, F.col("rows_cleaned")))
         .agg(*[F.sum(name).alias(name) for name in ("rows_cleaned", "misfit_rows", "bad_key_rows")])
     )
 
 
-def count_faults(cleaned: Mapping[Table, DataFrame], orphans: DataFrame) -> DataFrame:
+def _count_faults(spark: SparkSession, folder: str) -> DataFrame:
     """One row per table with its count of each kind of fault, and whether it ``passed``."""
-    own = stack_labelled({t.name: _own_faults(rows, t) for t, rows in cleaned.items()})
+    own = {table.name: _dimension_faults(spark, folder, table) for table in DIMENSIONS}
+    own[ORDERS.name] = _order_faults(spark, folder)
     return (
-        stack([own, orphans])
+        stack([stack_labelled(own), check_foreign_keys(spark, folder)])
         .groupBy("table_name")
         .agg(*[sum_or_zero(name).alias(name) for name in ("rows_cleaned", *FAULTS)])
         .withColumn("passed", F.greatest(*FAULTS) == 0)
@@ -52,14 +57,14 @@ def gate_star_publish(
     No row is rejected or merged to make it so. The verdict is stored and returned either way.
     """
     warehouse = warehouse or Warehouse(spark)
-    cleaned = {table: cleaned_extract(spark, folder, table) for table in STAR}
-    findings = count_faults(cleaned, check_foreign_keys(spark, folder)).toArrow()
+    findings = _count_faults(spark, folder).toArrow()
     sound = all(findings["passed"].to_pylist())
 
     verdict = spark.createDataFrame(findings).withColumn("published", F.lit(sound))
     staged = Staged({VERDICT: warehouse.stage(VERDICT, verdict)}, {})
     if sound:
-        publish_load(staged | stage_tables(STAR, first_extracts(spark, folder), warehouse), warehouse)
+        staged |= stage_tables(STAR, first_extracts(spark, folder), warehouse)
+        publish_load(staged, warehouse)
     else:
         warehouse.publish(staged.tables)
     return warehouse.read(VERDICT)

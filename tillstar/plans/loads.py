@@ -7,11 +7,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.cleaning import NO_CORRECTIONS, Corrections, clean, trace_cleaning
+from tillstar.operators.cleaning import NO_CORRECTIONS, Corrections, clean
 from tillstar.operators.frames import stack
 from tillstar.operators.hygiene import drop_empty_columns
-from tillstar.operators.measures import sum_or_zero
-from tillstar.operators.types import text_widths
+from tillstar.operators.types import text_width
 from tillstar.plans.admission import stage_admitted
 from tillstar.plans.audit import audit_star, log_findings
 from tillstar.plans.star import StoredStar
@@ -19,6 +18,7 @@ from tillstar.schema import CARDS, ORDERS, PRODUCTS, SALE_TIMES, STAR, STORES, U
 from tillstar.session import side_by_side
 from tillstar.sources.catalogue import Sources, first_extracts, latest_deliveries
 from tillstar.sources.extracts import Source
+from tillstar.storage.scratch import materialise
 from tillstar.storage.warehouse import Stored, Warehouse
 
 AUDIT = "load_audit"
@@ -51,21 +51,10 @@ class Staged:
         return Staged({**self.tables, **other.tables}, {**self.notes, **other.notes})
 
 
-def _count_rows(raw: DataFrame, table: Table) -> dict[str, int]:
-    if table is ORDERS:
-        # Cleaning leaves one row per level_0, so no other column has to be read or shuffled.
-        counts = raw.agg(F.count("*"), F.count_distinct(table.key))
-    else:
-        counts = trace_cleaning(raw, table).agg(sum_or_zero("copies"), F.count_if("kept"))
-    return counts.toDF("rows_in", "rows_cleaned").first().asDict()
-
-
-def measure_widths(table: Table, *parts: DataFrame) -> dict[str, int]:
-    """The longest value of each of a table's sized columns, over several frames of its rows."""
-    if not table.sized_texts:
-        return {}
-    values = stack(part.select(*table.sized_texts) for part in parts)
-    return dict(text_widths(values, table.sized_texts).collect())
+def _size_and_widths(table: Table, cleaned: DataFrame) -> dict[str, Any]:
+    figures = cleaned.agg(F.count("*"), *[text_width(F.col(name)) for name in table.sized_texts])
+    size, *widths = figures.first()
+    return {"rows_cleaned": size, "widths": dict(zip(table.sized_texts, widths, strict=True))}
 
 
 def stage_table(
@@ -77,13 +66,19 @@ def stage_table(
     if options.keep_raw:
         tables[table.raw_name] = warehouse.stage(table.raw_name, raw)
 
-    cleaned = clean(raw, table, options.corrections, keep_repeats=True)
+    # A dimension's cleaned rows are costly and needed three times, so they are written down.
+    # Orders go straight through: each cleaned one ends up either admitted or rejected.
+    cleaned = clean(raw, table, options.corrections, keep_repeats=table is ORDERS)
+    if table is not ORDERS:
+        cleaned = materialise(cleaned)
     cleaned = drop_empty_columns(cleaned, keep=table.columns)
     admitted, rejected = stage_admitted(cleaned, table, warehouse)
-    tables.update({table.name: admitted, table.rejects_name: rejected})
+    if table is ORDERS:
+        cleaned = stack([warehouse.scan(admitted), warehouse.scan(rejected)])
 
-    widths = measure_widths(table, warehouse.scan(admitted), warehouse.scan(rejected))
-    return Staged(tables, {table.name: {**_count_rows(raw, table), "widths": widths}})
+    tables.update({table.name: admitted, table.rejects_name: rejected})
+    note = {"rows_in": raw.count(), **_size_and_widths(table, cleaned)}
+    return Staged(tables, {table.name: note})
 
 
 def stage_tables(

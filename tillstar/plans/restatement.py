@@ -24,13 +24,12 @@ MONTHLY_REVENUE = "monthly_revenue"
 GROUP = ("year", "month", "currency")
 
 _BASIS = (ORDERS, SALE_TIMES, PRODUCTS)
-_ORDER_COLUMNS = ("date_uuid", "product_code", "product_quantity")
 
 
 def _order_entries(star: Star, sign: int = 1) -> DataFrame:
     """What each order adds to its month, or with a negative sign, takes away."""
     value = F.col("order_value")
-    return star.timed(star.priced(star.orders(*_ORDER_COLUMNS))).select(
+    return star.priced(star.timed_orders("product_code", "product_quantity")).select(
         *year_and_month("date_timestamp"),
         "currency",
         F.lit(sign).alias("n_orders"),
@@ -55,7 +54,7 @@ def _affected_orders(warehouse: Warehouse, staged: Mapping[str, Stored]) -> Data
         PRODUCTS.key: delivered.subtract(warehouse.read(PRODUCTS.name).select(*pricing)),
         SALE_TIMES.key: warehouse.scan(staged[changes_name(SALE_TIMES)]),
     }
-    orders = marked = StoredStar(warehouse).orders(*_ORDER_COLUMNS)
+    orders = marked = StoredStar(warehouse).orders(*changed_keys, "product_quantity")
     for key, changed in changed_keys.items():
         flags = changed.select(key, F.lit(True).alias(f"new_{key}"))
         marked = lookup(marked, flags, key, "left", guide=orders, identity=[ORDERS.key])

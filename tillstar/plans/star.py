@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.numbers import exact_price
 from tillstar.operators.cleaning import clean, repair_values
 from tillstar.operators.keys import unique_rows
-from tillstar.operators.skew import lookup
+from tillstar.operators.skew import lookup, lookup_distinct
 from tillstar.operators.types import convert_types, fitting_rows
 from tillstar.schema import ORDERS, PRODUCTS, SALE_TIMES, STAR, Table
 from tillstar.session import side_by_side
@@ -37,6 +37,15 @@ class Star(ABC):
         """The distinct combinations of some columns of the orders."""
         return self.table(ORDERS).select(*columns).distinct()
 
+    def timed_orders(self, *columns: str) -> DataFrame:
+        """Like ``orders``, for those that have a sale time, with ``date_timestamp``."""
+        return self.join(self.orders(SALE_TIMES.key, *columns), SALE_TIMES, "date_timestamp")
+
+    def sales_of(self, dimension: Table) -> DataFrame:
+        """One row per sale and key of a dimension that its orders name, with ``date_timestamp``."""
+        pairs = self.distinct_orders(SALE_TIMES.key, dimension.key).dropna()
+        return self.join(pairs, SALE_TIMES, "date_timestamp")
+
     def join(
         self,
         facts: DataFrame,
@@ -60,10 +69,6 @@ class Star(ABC):
             identity=[ORDERS.key] if ORDERS.key in facts.columns else None,
         )
 
-    def timed(self, facts: DataFrame) -> DataFrame:
-        """The orders that have a sale time, with ``date_timestamp``."""
-        return self.join(facts, SALE_TIMES, "date_timestamp")
-
     def priced(self, facts: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
         """The orders of known products, with ``currency`` and the exact decimal ``order_value``."""
         price = exact_price(F.col("product_price")).alias("unit_price")
@@ -133,6 +138,18 @@ class DerivedStar(Star):
     def distinct_orders(self, *columns: str) -> DataFrame:
         return self._typed(ORDERS).select(*columns).distinct()
 
+    def _timed(self, identity: str, *columns: str) -> DataFrame:
+        key = SALE_TIMES.key
+        rows = self._typed(ORDERS).select(key, identity, *columns).dropna(subset=[key, identity])
+        times = self.table(SALE_TIMES).select(key, "date_timestamp")
+        return lookup_distinct(rows, times, key, guide=self.outline(ORDERS), identity=[identity])
+
+    def timed_orders(self, *columns: str) -> DataFrame:
+        return self._timed(ORDERS.key, *columns)
+
+    def sales_of(self, dimension: Table) -> DataFrame:
+        return self._timed(dimension.key)
+
 
 def open_star(spark: SparkSession, folder: str) -> Star:
     """The star of a folder: the published one of a warehouse, or else that of its raw extracts."""
@@ -141,7 +158,7 @@ def open_star(spark: SparkSession, folder: str) -> Star:
 
 
 def stored_star(spark: SparkSession, folder: str) -> Star:
-    """Like ``open_star``, but raw extracts are cleaned once and stored, for many queries to come."""
+    """Like ``open_star``, but raw extracts are cleaned once and stored, for many queries."""
     star = open_star(spark, folder)
     if isinstance(star, StoredStar):
         return star

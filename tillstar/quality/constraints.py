@@ -1,6 +1,7 @@
 """What a database would refuse: types, widths and keys of the cleaned extracts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.operators.frames import stack_labelled
 from tillstar.operators.keys import key_violations, orphan_keys
@@ -11,10 +12,8 @@ from tillstar.schema import DIMENSIONS, ORDERS, STAR
 
 def check_column_types(spark: SparkSession, folder: str) -> DataFrame:
     """List the cleaned values that aren't UUIDs, 16-bit integers or short texts where declared."""
-    checked = [table for table in STAR if type_checks(table)]
-    return stack_labelled(
-        {table.name: misfit_values(cleaned_extract(spark, folder, table), table) for table in checked}
-    )
+    cleaned = {t: cleaned_extract(spark, folder, t) for t in STAR if type_checks(t)}
+    return stack_labelled({t.name: misfit_values(rows, t) for t, rows in cleaned.items()})
 
 
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,11 +24,12 @@ def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """List the order keys that their cleaned dimension lacks, for all five relationships."""
-    dimensions = {
+    keyed = {
         table: convert_types(cleaned_extract(spark, folder, table, keep_repeats=True), table)
-        for table in DIMENSIONS
+        for table in STAR
     }
-    return orphan_keys(convert_types(cleaned_extract(spark, folder, ORDERS), ORDERS), dimensions)
+    orders = keyed.pop(ORDERS)
+    return orphan_keys(orders, keyed, F.count_distinct(ORDERS.key).alias("orphan_rows"))
 
 
 def measure_text_widths(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import card_valid_until, seconds_between, year_and_month
 from tillstar.operators.cleaning import clean, trace_cleaning
 from tillstar.operators.frames import stack_labelled
+from tillstar.operators.keys import count_ids
 from tillstar.operators.measures import sum_or_zero
 from tillstar.operators.ordering import with_running_max
 from tillstar.operators.types import convert_types, misfit
 from tillstar.plans.star import open_star
 from tillstar.schema import (
     CARDS,
+    DIMENSIONS,
     FOREIGN_KEYS,
     ORDERS,
     PRODUCTS,
@@ -25,6 +27,8 @@ from tillstar.sources.extracts import read_table
 
 SECONDS_PER_DAY = 86_400
 
+_KEY_STEPS = ("n_merged", "n_keyed", "n_unique")
+
 _STATUS_COLUMNS = {
     SALE_TIMES: "date_status",
     USERS: "user_status",
@@ -34,35 +38,45 @@ _STATUS_COLUMNS = {
 }
 
 
-def _row_funnel(raw: DataFrame, table: Table) -> DataFrame:
-    """One row with how many rows of an extract are left after each step of a load."""
+def _order_funnel(raw: DataFrame) -> DataFrame:
+    """One row with how many orders are left after each step of a load."""
+    rows = clean(raw, ORDERS, keep_repeats=True).withColumn("fits", F.isnull(misfit(ORDERS)))
+    distinct, fitting = F.col("n_ids"), F.when(F.col("fits"), F.col("n_ids"))
+    return count_ids(rows, ORDERS.key, "fits").agg(
+        sum_or_zero("n_rows").alias("n_raw"),
+        *[sum_or_zero(distinct).alias(name) for name in ("n_distinct", "n_kept")],
+        *[sum_or_zero(fitting).alias(name) for name in ("n_fitting", *_KEY_STEPS)],
+    )
+
+
+def _dimension_funnel(raw: DataFrame, table: Table) -> DataFrame:
+    """One row with how many rows of a dimension are left after each step of a load."""
     fits = F.col("kept") & F.isnull(misfit(table))
-    rows = convert_types(trace_cleaning(raw, table).withColumn("fits", fits), table)
     left = {
         "n_raw": F.col("copies"),
         "n_distinct": F.lit(1),
         "n_kept": F.col("kept").cast("int"),
         "n_fitting": F.col("fits").cast("int"),
     }
-    rows = rows.withColumns(left)
-    if table is ORDERS:
-        rows = rows.withColumns(dict.fromkeys(["n_merged", "n_keyed", "n_unique"], left["n_fitting"]))
-    else:
-        sums = [F.sum(name).alias(name) for name in left]
-        rows = (
-            rows.groupBy(*table.columns, "fits")
-            .agg(*sums)
-            .groupBy(table.key)
-            .agg(*sums, F.count_if("fits").alias("n_merged"))
-            .withColumn("n_keyed", F.when(F.isnotnull(table.key), F.col("n_merged")))
-            .withColumn("n_unique", F.when(F.col("n_keyed") == 1, 1))
-        )
-    return rows.agg(*[sum_or_zero(n).alias(n) for n in (*left, "n_merged", "n_keyed", "n_unique")])
+    sums = [F.sum(name).alias(name) for name in left]
+    return (
+        convert_types(trace_cleaning(raw, table).withColumn("fits", fits), table)
+        .withColumns(left)
+        .groupBy(*table.columns, "fits")
+        .agg(*sums)
+        .groupBy(table.key)
+        .agg(*sums, F.count_if("fits").alias("n_merged"))
+        .withColumn("n_keyed", F.when(F.isnotnull(table.key), F.col("n_merged")))
+        .withColumn("n_unique", F.when(F.col("n_keyed") == 1, 1))
+        .agg(*[sum_or_zero(name).alias(name) for name in (*left, *_KEY_STEPS)])
+    )
 
 
 def explain_row_loss(spark: SparkSession, folder: str) -> DataFrame:
     """Account for every raw row that doesn't reach the star, by the first step that removes it."""
-    funnels = {t.name: _row_funnel(read_table(spark, folder, t.extract), t) for t in STAR}
+    raw = {table: read_table(spark, folder, table.extract) for table in STAR}
+    funnels = {table.name: _dimension_funnel(raw[table], table) for table in DIMENSIONS}
+    funnels[ORDERS.name] = _order_funnel(raw[ORDERS])
     return stack_labelled(funnels).selectExpr(
         "table_name",
         "n_raw AS rows_in",
@@ -83,12 +97,12 @@ def reconcile_orders(spark: SparkSession, folder: str) -> DataFrame:
     """
     star = open_star(spark, folder)
     orders = star.orders(*FOREIGN_KEYS, "product_quantity")
-    statuses = []
     for dimension, name in _STATUS_COLUMNS.items():
         orders = star.join(orders, dimension, F.lit("matched").alias(name), how="left")
         unmatched = F.when(F.isnull(dimension.key), "absent").otherwise("orphan")
-        statuses.append(F.coalesce(name, unmatched).alias(name))
-    return orders.groupBy(*statuses).agg(
+        # Each key is dropped as soon as it is judged, so that the next shuffle is narrower.
+        orders = orders.withColumn(name, F.coalesce(name, unmatched)).drop(dimension.key)
+    return orders.groupBy(*_STATUS_COLUMNS.values()).agg(
         F.count("*").alias("n_orders"), sum_or_zero("product_quantity").alias("units")
     )
 
@@ -102,14 +116,14 @@ def check_sale_chronology(spark: SparkSession, folder: str) -> DataFrame:
         "before_join": (USERS, F.col("join_date")),
         "card_expired": (CARDS, card_valid_until(F.col("expiry_date"))),
     }
-    orders = star.orders(*FOREIGN_KEYS)
+    orders = star.timed_orders(*[dimension.key for dimension, _ in limits.values()])
     for rule, (dimension, limit) in limits.items():
         orders = star.join(orders, dimension, limit.alias(rule), how="left")
 
     sale, limit = F.col("sale_date"), F.col("limit_date")
     is_broken = F.when(F.col("broken_rule") == "card_expired", sale > limit).otherwise(sale < limit)
     return (
-        star.join(orders, SALE_TIMES, F.col("date_timestamp").cast("date").alias("sale_date"))
+        orders.withColumn("sale_date", F.col("date_timestamp").cast("date"))
         .unpivot([ORDERS.key, "sale_date"], list(limits), "broken_rule", "limit_date")
         .filter(is_broken)
         .select(ORDERS.key, "broken_rule", "sale_date", "limit_date")

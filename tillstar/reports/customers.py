@@ -45,9 +45,9 @@ def customer_value(spark: SparkSession, folder: str) -> DataFrame:
     """
     star = open_star(spark, folder)
     spend = {f"spend_{code.lower()}": symbol for symbol, code in CURRENCIES.items()}
-    orders = star.orders("user_uuid", "date_uuid", "product_code", "product_quantity")
+    value = F.col("order_value")
     buyers = (
-        star.timed(star.priced(orders))
+        star.priced(star.timed_orders("user_uuid", "product_code", "product_quantity"))
         .groupBy(USERS.key)
         .agg(
             F.count_distinct("date_uuid").alias("n_sales"),
@@ -55,7 +55,7 @@ def customer_value(spark: SparkSession, folder: str) -> DataFrame:
             F.min("date_timestamp").alias("first_sale"),
             F.max("date_timestamp").alias("last_sale"),
             *[
-                reported(F.sum(F.when(F.col("currency") == symbol, F.col("order_value")))).alias(name)
+                reported(F.sum(F.when(F.col("currency") == symbol, value))).alias(name)
                 for name, symbol in spend.items()
             ],
         )
@@ -79,7 +79,7 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     # One row per calendar month at most, whatever the number of customers.
     sizes = F.broadcast(members.groupBy("cohort_month").agg(F.count("*").alias("cohort_size")))
     active = (
-        star.timed(star.distinct_orders(USERS.key, "date_uuid"))
+        star.sales_of(USERS)
         .select(USERS.key, month_index("date_timestamp").alias("sale_month"))
         .distinct()
     )

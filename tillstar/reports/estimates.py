@@ -57,9 +57,9 @@ def approx_active_customers(
     A sketch per store type and month is stored; any longer period is a union of those.
     """
     star = open_star(spark, folder)
-    orders = star.orders("date_uuid", "store_code", "user_uuid").filter(F.isnotnull("user_uuid"))
+    orders = star.timed_orders("store_code", "user_uuid").filter(F.isnotnull("user_uuid"))
     months = (
-        star.timed(star.join(orders, STORES, "store_type"))
+        star.join(orders, STORES, "store_type")
         .groupBy("store_type", *year_and_month("date_timestamp"))
         .agg(F.count("*").alias("n_orders"), distinct_sketch(F.col("user_uuid")).alias("buyers"))
     )

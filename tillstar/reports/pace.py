@@ -56,11 +56,11 @@ def sale_gap_by_store(spark: SparkSession, folder: str) -> DataFrame:
 
     All stores stand in one order that is cut evenly, so the web store spans as many tasks as it
     needs. The exact median holds one count per distinct gap, and there can be only few: distinct
-    whole seconds that add up to ten years number at most 25,000.
+    whole seconds that fit into the six centuries of valid dates number under 200,000.
     """
     star = open_star(spark, folder)
     order = (STORES.key, "date_timestamp", "date_uuid")
-    sales = materialise(star.timed(star.distinct_orders(STORES.key, "date_uuid")).select(*order))
+    sales = materialise(star.sales_of(STORES).select(*order))
 
     gap = seconds_between(F.col("date_timestamp"), F.col("next.date_timestamp"))
     return (

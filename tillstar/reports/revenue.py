@@ -17,7 +17,7 @@ REVENUE_SUMMARY = "revenue_summary"
 def _revenue_by(star: Star, *period: str) -> DataFrame:
     """The decimal ``revenue`` per currency and ``year``, ``month`` or both."""
     return (
-        star.timed(star.priced(star.orders("date_uuid", "product_code", "product_quantity")))
+        star.priced(star.timed_orders("product_code", "product_quantity"))
         .select("currency", *year_and_month("date_timestamp"), "order_value")
         .groupBy("currency", *period)
         .agg(to_cents(F.sum("order_value")).alias("revenue"))
@@ -103,9 +103,9 @@ def revenue_summary(
     """
     star = open_star(spark, folder)
     axes = ("year", "month", "country_code", "store_type")
-    orders = star.orders("date_uuid", "store_code", "product_code", "product_quantity")
+    orders = star.timed_orders("store_code", "product_code", "product_quantity")
     finest = (
-        star.timed(star.priced(star.join(orders, STORES, "country_code", "store_type")))
+        star.priced(star.join(orders, STORES, "country_code", "store_type"))
         .groupBy("currency", *year_and_month("date_timestamp"), "country_code", "store_type")
         .agg(
             F.count("*").alias("n_orders"),
@@ -150,14 +150,14 @@ def top_products_by_country(spark: SparkSession, folder: str, *, top: int = 10)
 
 
 def delivery_load_by_weight_class(spark: SparkSession, folder: str) -> DataFrame:
-    """Sum the units and kilograms sold per year, channel and weight class, for delivery planning."""
+    """Sum the units and kilograms sold per year, channel and weight class, to plan deliveries."""
     star = open_star(spark, folder)
     quantity = F.col("product_quantity")
-    orders = star.orders("date_uuid", "store_code", "product_code", "product_quantity")
+    orders = star.timed_orders("store_code", "product_code", "product_quantity")
     channel = sales_channel(F.col("store_type")).alias("location")
     shipped = star.join(orders.filter(quantity > 0), STORES, channel)
     return (
-        star.timed(star.join(shipped, PRODUCTS, "weight", "weight_class"))
+        star.join(shipped, PRODUCTS, "weight", "weight_class")
         .groupBy(F.year("date_timestamp").alias("year"), "location", "weight_class")
         .agg(
             F.count("*").alias("n_orders"),

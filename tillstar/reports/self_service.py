@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.plans.star import open_star, stored_star
-from tillstar.schema import CARDS, FOREIGN_KEYS, STORES, USERS
+from tillstar.schema import CARDS, PRODUCTS, STORES, USERS
 from tillstar.storage.warehouse import Warehouse
 
 WIDE_SALES = "sales_wide"
@@ -25,28 +25,34 @@ WIDE_COLUMNS = (
     "card_provider",
 )
 
-CARD_PROVIDER_MIX = """
-SELECT year(t.date_timestamp) AS year, c.card_provider, p.currency,
-       count(*) AS n_orders,
-       count_if(u.country_code <> s.country_code) AS orders_abroad,
-       CAST(round(sum(try_cast(p.product_price AS DECIMAL(28, 4)) * o.product_quantity), 2)
-            AS DOUBLE) AS revenue
-FROM orders_table o
-JOIN dim_products p USING (product_code)
-JOIN dim_store_details s USING (store_code)
-JOIN dim_users u USING (user_uuid)
-JOIN dim_card_details c USING (card_number)
-JOIN dim_date_times t USING (date_uuid)
-GROUP BY 1, 2, 3
+# Counting per key before each join leaves the joins without hot keys.
+ORDER_MIX = """
+SELECT trait, value, sum(n) AS n_orders
+FROM (
+  SELECT 'store_type' AS trait, store_type AS value, n FROM dim_store_details
+  JOIN (SELECT store_code, count(*) AS n FROM orders_table GROUP BY 1) USING (store_code)
+  UNION ALL
+  SELECT 'category', category, n FROM dim_products
+  JOIN (SELECT product_code, count(*) AS n FROM orders_table GROUP BY 1) USING (product_code)
+  UNION ALL
+  SELECT 'user_country', country_code, n FROM dim_users
+  JOIN (SELECT user_uuid, count(*) AS n FROM orders_table GROUP BY 1) USING (user_uuid)
+  UNION ALL
+  SELECT 'card_provider', card_provider, n FROM dim_card_details
+  JOIN (SELECT card_number, count(*) AS n FROM orders_table GROUP BY 1) USING (card_number)
+  UNION ALL
+  SELECT 'time_period', time_period, n FROM dim_date_times
+  JOIN (SELECT date_uuid, count(*) AS n FROM orders_table GROUP BY 1) USING (date_uuid)
+)
+GROUP BY trait, value
 """
 
 
-def ad_hoc_star_sql(
-    spark: SparkSession, folder: str, *, statement: str = CARD_PROVIDER_MIX
-) -> DataFrame:
-    """Offer the six tables by name and run SQL on them; by default, yearly sales per card brand.
+def ad_hoc_star_sql(spark: SparkSession, folder: str, *, statement: str = ORDER_MIX) -> DataFrame:
+    """Offer the six tables by name and run SQL on them.
 
-    The views stay in the session for further ``spark.sql`` calls.
+    By default the orders are counted by one trait of each dimension. The views stay in the session
+    for further ``spark.sql`` calls.
     """
     stored_star(spark, folder).register_views()
     return spark.sql(statement)
@@ -59,9 +65,10 @@ def join_star(spark: SparkSession, folder: str, *, warehouse: Warehouse | None =
     """
     star = open_star(spark, folder)
     country = F.col("country_code")
-    rows = star.priced(star.orders(*FOREIGN_KEYS, "product_quantity"), "category")
-    rows = star.join(rows, STORES, "store_type", country.alias("store_country"))
+    rows = star.timed_orders(USERS.key, CARDS.key, STORES.key, PRODUCTS.key, "product_quantity")
     rows = star.join(rows, CARDS, "card_provider", how="left")
-    rows = star.join(star.timed(rows), USERS, country.alias("user_country"), how="left")
+    rows = star.join(rows, USERS, country.alias("user_country"), how="left")
+    rows = star.join(rows, STORES, "store_type", country.alias("store_country"))
+    rows = star.priced(rows, "category")
     wide = rows.withColumn("order_value", F.col("order_value").cast("double")).select(*WIDE_COLUMNS)
     return (warehouse or Warehouse(spark)).replace(WIDE_SALES, wide)

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tillstar.functions.numbers import reported, to_cents
 from tillstar.functions.sales import sales_channel
 from tillstar.operators.measures import grand_total, largest_first
+from tillstar.operators.skew import lookup
 from tillstar.plans.star import Star, open_star
 from tillstar.schema import STORES, WEB_STORE_TYPE
+from tillstar.storage.scratch import materialise
 
 
 def _physical_stores_by(star: Star, place: str) -> DataFrame:
@@ -83,7 +85,7 @@ def store_productivity(spark: SparkSession, folder: str) -> DataFrame:
     """Compare stores by revenue per member of staff and by share of their country's revenue."""
     star = open_star(spark, folder)
     details = ("country_code", "store_type", "staff_numbers")
-    stores = (
+    stores = materialise(
         star.priced(star.orders(STORES.key, "product_code", "product_quantity"))
         .groupBy(STORES.key, "currency")
         .agg(to_cents(F.sum("order_value")).alias("revenue"))
@@ -93,7 +95,7 @@ def store_productivity(spark: SparkSession, folder: str) -> DataFrame:
     )
     markets = stores.groupBy("market").agg(F.sum("revenue").cast("double").alias("market_revenue"))
     revenue = F.col("revenue").cast("double")
-    return stores.join(markets, "market").select(
+    return lookup(stores, markets, "market", identity=[STORES.key]).select(
         STORES.key,
         "currency",
         *details,

@@ -11,10 +11,10 @@ from pyspark.sql import SparkSession
 from tillstar.schema import CARDS, ORDERS, PRODUCTS, SALE_TIMES, STAR, STORES, USERS, Table
 from tillstar.sources.card_pdfs import CARD_PDFS
 from tillstar.sources.extracts import DatabaseTable, RawSnapshot, Source, StoredExtract
-from tillstar.sources.files import FileDelivery
+from tillstar.sources.files import Download, FileDelivery, FileFormat, LooseFiles
 from tillstar.sources.http import Client
 from tillstar.sources.pdf_tables import FREE_LAYOUT_CARD_PDFS
-from tillstar.sources.product_csv import PRODUCT_CSV
+from tillstar.sources.product_csv import PRODUCT_CSV, LargeProductCsv
 from tillstar.sources.sale_time_json import SALE_TIME_JSON
 from tillstar.sources.store_service import LiveService, RecordedService, StoreDelivery
 from tillstar.storage.database import Database
@@ -56,18 +56,29 @@ def read_settings(path: str) -> dict[str, Any]:
         return filled(tomllib.load(file))
 
 
+def _files(spark: SparkSession, settings: Mapping[str, Any], file_format: FileFormat) -> Source:
+    if "url" in settings:
+        return Download(spark, settings["url"], file_format, Client(**settings.get("client", {})))
+    return LooseFiles(spark, settings["path"], file_format)
+
+
+def _products(spark: SparkSession, settings: Mapping[str, Any]) -> Source:
+    if settings.get("large"):
+        return LargeProductCsv(spark, settings["path"], settings.get("multi_line", True))
+    return _files(spark, settings, PRODUCT_CSV)
+
+
 def live_systems(spark: SparkSession, settings: Mapping[str, Any]) -> Sources:
     """The source systems themselves, as described by the result of ``read_settings``."""
     database = Database(spark, **settings["source_database"])
     service = dict(settings["store_service"])
     client = Client(**service.pop("client", {}))
-    folders = settings["folders"]
-    card_format = FREE_LAYOUT_CARD_PDFS if folders.get("free_layout_cards") else CARD_PDFS
+    card_format = FREE_LAYOUT_CARD_PDFS if settings["cards"].get("free_layout") else CARD_PDFS
     return {
         USERS: DatabaseTable(database, "legacy_users", USERS.extract, split_by="index"),
-        CARDS: FileDelivery(spark, folders["cards"], card_format, loose=True),
+        CARDS: _files(spark, settings["cards"], card_format),
         STORES: StoreDelivery(LiveService(spark, client=client, **service)),
-        PRODUCTS: FileDelivery(spark, folders["products"], PRODUCT_CSV, loose=True),
-        SALE_TIMES: FileDelivery(spark, folders["sale_times"], SALE_TIME_JSON, loose=True),
+        PRODUCTS: _products(spark, settings["products"]),
+        SALE_TIMES: _files(spark, settings["sale_times"], SALE_TIME_JSON),
         ORDERS: DatabaseTable(database, "orders_table", ORDERS.extract, split_by=ORDERS.key),
     }

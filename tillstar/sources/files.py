@@ -6,7 +6,8 @@ the number of files.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 from tillstar.operators.frames import use_all_cores
 from tillstar.schema import FILE_ORIGIN, INPUT_SCHEMAS
 from tillstar.sources.extracts import Extract, read_table, table_location
+from tillstar.sources.http import Client, whole_body
 from tillstar.storage.location import Location
+from tillstar.storage.scratch import materialise
 from tillstar.storage.warehouse import Stored, Warehouse
 
 
@@ -68,25 +71,18 @@ def stage_records(
 
 @dataclass(frozen=True)
 class FileDelivery:
-    """Files as a source: packed in a table in a folder of extracts, or ``loose`` in a folder."""
+    """Files as a source, packed in a table in a folder of extracts."""
 
     spark: SparkSession
-    folder: str
+    location: str
     file_format: FileFormat
-    loose: bool = False
 
     def files(self) -> DataFrame:
         """One row per file."""
-        if not self.loose:
-            return read_table(self.spark, self.folder, self.file_format.name)
-        options = {"pathGlobFilter": f"*{self.file_format.suffix}", "recursiveFileLookup": True}
-        listing = self.spark.read.load(self.folder, "binaryFile", **options)
-        return as_delivery(listing, self.file_format)
+        return read_table(self.spark, self.location, self.file_format.name)
 
     def found(self) -> bool:
-        if self.loose:
-            return Location(self.spark, self.folder).exists()
-        return table_location(self.spark, self.folder, self.file_format.name).exists()
+        return table_location(self.spark, self.location, self.file_format.name).exists()
 
     def has_rows(self) -> bool:
         parse = self.file_format.peek or self.file_format.parse
@@ -106,3 +102,38 @@ class FileDelivery:
         records = self.records(warehouse)
         warehouse.publish(records.set_aside)
         return records.rows.drop("file_name", "received_at")
+
+
+class LooseFiles(FileDelivery):
+    """One file, or all files of a format under a folder, on any file system that Spark reaches."""
+
+    def files(self) -> DataFrame:
+        options = {"pathGlobFilter": f"*{self.file_format.suffix}", "recursiveFileLookup": True}
+        listing = self.spark.read.load(self.location, "binaryFile", **options)
+        return as_delivery(listing, self.file_format)
+
+    def found(self) -> bool:
+        return Location(self.spark, self.location).exists()
+
+
+@dataclass(frozen=True)
+class Download(FileDelivery):
+    """A file at a web address. An executor fetches it, once; if that fails, so does the load."""
+
+    client: Client = field(default_factory=Client)
+
+    @cached_property
+    def _fetched(self) -> DataFrame:
+        fetch = F.udf(partial(self.client.fetch, read=whole_body), "binary")
+        listing = self.spark.range(1, numPartitions=1).select(
+            F.lit(self.location).alias("path"),
+            F.current_timestamp().alias("modificationTime"),
+            fetch(F.lit(self.location)).alias("content"),
+        )
+        return materialise(as_delivery(listing, self.file_format))
+
+    def files(self) -> DataFrame:
+        return self._fetched
+
+    def found(self) -> bool:
+        return not self._fetched.isEmpty()

@@ -1,4 +1,4 @@
-"""Requests to a web service that answers with JSON objects, made from executors."""
+"""Requests with retries, made from executors."""
 
 import json
 import sys
@@ -8,11 +8,12 @@ import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from http.client import HTTPException
+from typing import Any
 
 from pyspark import cloudpickle
 
 # A status code and a body; both are missing if the service didn't answer.
-Answer = tuple[int | None, str | None]
+Answer = tuple[int | None, bytes | None]
 
 # Executors get the client with their tasks and needn't have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -23,18 +24,23 @@ def send_request(url: str, headers: Mapping[str, str], timeout: float) -> Answer
     request = urllib.request.Request(url, headers=dict(headers))
     try:
         with urllib.request.urlopen(request, timeout=timeout) as response:
-            return response.status or 200, response.read().decode(errors="replace")
+            return response.status or 200, response.read()
     except urllib.error.HTTPError as refusal:
         return refusal.code, None
     except (OSError, HTTPException):
         return None, None
 
 
+def whole_body(answer: Answer) -> bytes | None:
+    """The body of a successful answer."""
+    status, body = answer
+    return body if status == 200 else None
+
+
 def json_object(answer: Answer) -> dict | None:
     """The object in a successful, well-formed answer."""
-    status, body = answer
     try:
-        value = json.loads(body) if status == 200 and body else None
+        value = json.loads(whole_body(answer) or b"null")
     except ValueError:
         return None
     return value if isinstance(value, dict) else None
@@ -50,20 +56,20 @@ class Client:
     first_pause: float = 0.5
     send: Callable[[str, Mapping[str, str], float], Answer] = send_request
 
-    def attempts(self, url: str) -> Iterator[Answer]:
-        """Every answer up to the first usable one, pausing twice as long after each failure."""
+    def attempts(self, url: str, read: Callable[[Answer], Any] = json_object) -> Iterator[Answer]:
+        """Every answer up to the first one that can be read, pausing twice as long each time."""
         for attempt in range(self.max_attempts):
             if attempt:
                 time.sleep(self.first_pause * 2 ** (attempt - 1))
             answer = self.send(url, self.headers, self.timeout)
             yield answer
-            if json_object(answer) is not None:
+            if read(answer) is not None:
                 return
 
-    def fetch_object(self, url: str) -> dict:
-        """The JSON object at a URL; raises if every attempt fails."""
-        *_, last = self.attempts(url)
-        value = json_object(last)
+    def fetch(self, url: str, read: Callable[[Answer], Any] = json_object) -> Any:
+        """What ``read`` makes of the answer at a URL; raises if every attempt fails."""
+        *_, last = self.attempts(url, read)
+        value = read(last)
         if value is None:
             raise ConnectionError(f"No usable answer from {url}; the last status was {last[0]}.")
         return value

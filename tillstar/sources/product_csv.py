@@ -1,11 +1,14 @@
 """The product catalogue from CSV files."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.schema import FILE_ORIGIN
-from tillstar.sources.extracts import SOURCE_NAMES
+from tillstar.sources.extracts import SOURCE_NAMES, Extract
 from tillstar.sources.files import FileDelivery, FileFormat
+from tillstar.storage.location import Location
 from tillstar.storage.warehouse import Warehouse
 
 HEADER = ",product_name,product_price,weight,category,EAN,date_added,uuid,removed,product_code"
@@ -39,6 +42,10 @@ _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
+def _fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+
+
 def _value(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_VALUE_TOKENS), text)
 
@@ -60,13 +67,12 @@ def parse_product_csv(files: DataFrame) -> DataFrame:
         .alias("problem")
     )
     records = F.when(F.isnull("problem"), F.regexp_extract_all(body, F.lit(_RECORD), 0))
-    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(rf"\G({_FIELD}),"))
     overlong = F.array_size("values") > len(COLUMNS)
     return (
         files.select("*", file_problem)
         .select(*FILE_ORIGIN, "problem", F.posexplode_outer(records).alias("place", "record"))
         .filter(F.isnotnull("problem") | (F.col("place") > 0))
-        .withColumn("values", F.transform(F.transform(fields, _unquoted), _value))
+        .withColumn("values", F.transform(F.transform(_fields(F.col("record")), _unquoted), _value))
         .select(
             *FILE_ORIGIN,
             *[F.get("values", place).alias(name) for place, name in enumerate(COLUMNS)],
@@ -79,22 +85,43 @@ def parse_product_csv(files: DataFrame) -> DataFrame:
 PRODUCT_CSV = FileFormat("product_csv_files", ".csv", COLUMNS[1:], parse_product_csv)
 
 
-def read_large_product_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Product files that are too large to be held whole, through Spark's own CSV source.
+@dataclass(frozen=True)
+class LargeProductCsv:
+    """Product files that are too large to be held whole, streamed through Spark's CSV source.
 
-    Malformed records keep their text in ``malformed_record``. Without line breaks inside fields,
-    turn ``multi_line`` off, so that a single file is split over many tasks.
+    Their headers are skipped unchecked. Without line breaks inside fields, turn ``multi_line``
+    off, so that a single file is split over many tasks.
     """
-    schema = ", ".join(f"{name} string" for name in (*COLUMNS, "malformed_record"))
-    rows = spark.read.csv(
-        path,
-        schema,
-        header=True,
-        escape='"',
-        multiLine=multi_line,
-        columnNameOfCorruptRecord="malformed_record",
-    )
-    return rows.withColumns({name: _value(F.col(name)) for name in COLUMNS})
+
+    spark: SparkSession
+    location: str
+    multi_line: bool = True
+
+    def _records(self) -> DataFrame:
+        schema = ", ".join(f"{name} string" for name in (*COLUMNS, "text"))
+        rows = self.spark.read.csv(
+            self.location,
+            schema,
+            header=True,
+            escape='"',
+            multiLine=self.multi_line,
+            columnNameOfCorruptRecord="text",
+        )
+        overlong = F.array_size(_fields(F.col("text"))) > len(COLUMNS)
+        values = {name: _value(F.col(name)) for name in COLUMNS}
+        return rows.withColumns({**values, "problem": F.when(overlong, "too_many_fields")})
+
+    def found(self) -> bool:
+        return Location(self.spark, self.location).exists()
+
+    def has_rows(self) -> bool:
+        return not self._records().isEmpty()
+
+    def extract(self, warehouse: Warehouse) -> Extract:
+        is_sound = F.isnull("problem")
+        records, problems = warehouse.stage_split(PRODUCT_CSV.name, self._records(), is_sound)
+        set_aside = {PRODUCT_CSV.problem_table: problems.only("problem", "text")}
+        return Extract(warehouse.scan(records.only(*PRODUCT_CSV.fields)), set_aside)
 
 
 def read_product_csv(

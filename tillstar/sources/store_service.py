@@ -92,7 +92,7 @@ class LiveService:
     portion_size: int = 100_000
 
     def count(self) -> int:
-        return int(self.client.fetch_object(self.count_url)["number_stores"])
+        return int(self.client.fetch(self.count_url)["number_stores"])
 
     def found(self) -> bool:
         return self.count() >= 0
@@ -112,7 +112,7 @@ class LiveService:
                 "store_number": pa.int64(),
                 "response_id": pa.int64(),
                 "status_code": pa.int32(),
-                "response_body": pa.string(),
+                "response_body": pa.binary(),
             }
         )
 
@@ -129,27 +129,28 @@ class LiveService:
 
         wanted = _unknown(self.spark.range(numbers.start, numbers.stop).toDF("store_number"), known)
         answers = wanted.repartition(self.connections, "store_number").mapInArrow(
-            ask, "store_number long, response_id long, status_code int, response_body string"
+            ask, "store_number long, response_id long, status_code int, response_body binary"
         )
         # Written down at once, so that no later step sends the requests again.
-        return materialise(answers)
+        return materialise(answers.withColumn("response_body", F.make_valid_utf8("response_body")))
 
 
 def _record(body: Column) -> Column:
     return parse_document(body, "map<string,string>")
 
 
+def is_usable() -> Column:
+    """Whether an answer is a success whose whole body is a well-formed JSON object."""
+    return (F.col("status_code") == 200) & _record(F.col("response_body")).isNotNull()
+
+
 def first_usable(answers: DataFrame) -> DataFrame:
     """Per ``store_number``, the first well-formed ``record`` and the ``attempts`` it took.
 
     ``record`` is null for a number that never gave one.
     """
     number, attempt, body = "store_number", F.col("response_id"), F.col("response_body")
-    successes = (
-        answers.filter((F.col("status_code") == 200) & _record(body).isNotNull())
-        .groupBy(number)
-        .agg(F.min(attempt).alias("success"))
-    )
+    successes = answers.filter(is_usable()).groupBy(number).agg(F.min(attempt).alias("success"))
     return (
         lookup(answers, successes, number, "left", identity=["response_id"])
         .filter(F.isnull("success") | (attempt <= F.col("success")))

@@ -154,3 +154,18 @@ class Warehouse:
         """Write and publish one table, and return it as read back."""
         self.publish({name: self.stage(name, rows)})
         return self.read(name)
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that streams or merges have left in many small files."""
+        self.replace(name, self.read(name).hint("rebalance"))
+
+    def unused_folders(self, keep: int) -> list[str]:
+        """The data folders that none of the last ``keep`` releases needs.
+
+        They can be deleted while no job is writing and no stopped load waits to be resumed.
+        """
+        releases = range(self.release_number(), 0, -1)[:keep]
+        kept = [stored for number in releases for stored in self.tables(number).values()]
+        used = {path.split("/")[1] for stored in kept for path in stored.paths}
+        data = self.root / "data"
+        return [(data / name).uri for name in data.names() if name not in used]

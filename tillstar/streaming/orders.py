@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.functions.sales import sales_channel
 from tillstar.operators.cleaning import clean
-from tillstar.operators.keys import known_keys, references
+from tillstar.operators.keys import orphan_keys
 from tillstar.operators.measures import grand_total, sum_or_zero
 from tillstar.operators.types import fitting_rows, misfit_rows
 from tillstar.plans.star import StoredStar, ensure_published
@@ -19,6 +19,7 @@ from tillstar.reports.stores import orders_per_store
 from tillstar.schema import DIMENSIONS, FOREIGN_KEYS, ORDERS, PRODUCTS, STORES, Table
 from tillstar.storage.warehouse import Stored, Warehouse
 from tillstar.streaming.arrivals import replay
+from tillstar.streaming.repeats import first_arrivals
 from tillstar.streaming.sink import CATCH_UP, StreamSettings, publish_batches, stage_folded
 
 STORE_TYPE_TOTALS = "store_type_totals"
@@ -27,13 +28,13 @@ ORPHAN_WATCH = "orphan_watch"
 
 def new_orders(raw_orders: DataFrame) -> DataFrame:
     """Cleaned orders, each only the first time it comes. The state is one number per order."""
-    return clean(raw_orders, ORDERS, keep_repeats=True).dropDuplicates([ORDERS.key])
+    return first_arrivals(clean(raw_orders, ORDERS, keep_repeats=True), ORDERS.key)
 
 
 def new_fitting_orders(raw_orders: DataFrame, *columns: str) -> DataFrame:
     """Like ``new_orders``, but typed, without misfits, and shuffling only the given columns."""
     typed = fitting_rows(clean(raw_orders, ORDERS, keep_repeats=True), ORDERS)
-    return typed.select(ORDERS.key, *columns).dropDuplicates([ORDERS.key])
+    return first_arrivals(typed.select(ORDERS.key, *columns), ORDERS.key)
 
 
 def start_order_load(
@@ -79,23 +80,21 @@ def start_orphan_watch(
     raw_orders: DataFrame, warehouse: Warehouse, settings: StreamSettings = CATCH_UP
 ) -> StreamingQuery:
     """Add each batch's unknown keys to the stored findings."""
-    finding = ["table_name", "key_value"]
+    order = F.col(ORDERS.key)
+    single = {"orphan_rows": F.lit(1), "first_level_0": order, "last_level_0": order}
+    measures = [
+        F.sum("orphan_rows").alias("orphan_rows"),
+        F.min("first_level_0").alias("first_level_0"),
+        F.max("last_level_0").alias("last_level_0"),
+    ]
 
     def fold(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*finding).agg(
-            F.sum("orphan_rows").alias("orphan_rows"),
-            F.min("first_level_0").alias("first_level_0"),
-            F.max("last_level_0").alias("last_level_0"),
-        )
+        return rows.groupBy("table_name", "key_value").agg(*measures)
 
     def stage(batch: DataFrame) -> dict[str, Stored]:
         star = StoredStar(warehouse)
-        order = F.col(ORDERS.key)
-        single = {"orphan_rows": F.lit(1), "first_level_0": order, "last_level_0": order}
-        used = fold(references(batch, DIMENSIONS, ORDERS.key).withColumns(single))
-        known = known_keys({table: star.table(table) for table in DIMENSIONS})
-        # Narrowing the dimensions to this batch's keys first keeps them out of the shuffle.
-        unknown = used.join(known.join(used, finding, "left_semi"), finding, "left_anti")
+        dimensions = {table: star.table(table) for table in DIMENSIONS}
+        unknown = orphan_keys(batch.withColumns(single), dimensions, *measures)
         return stage_folded(ORPHAN_WATCH, unknown, fold, warehouse)
 
     orders = new_fitting_orders(raw_orders, *FOREIGN_KEYS)

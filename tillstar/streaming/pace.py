@@ -10,6 +10,7 @@ from tillstar.operators.types import fitting_rows
 from tillstar.schema import SALE_TIMES
 from tillstar.storage.warehouse import Stored, Warehouse
 from tillstar.streaming.arrivals import replay
+from tillstar.streaming.repeats import first_arrivals
 from tillstar.streaming.sink import CATCH_UP, StreamSettings, publish_batches, stage_folded
 
 DAILY_PACE = "daily_sale_pace"
@@ -45,7 +46,8 @@ def start_daily_sale_pace(
         return stage_folded(DAILY_PACE, single_sales, _fold, warehouse)
 
     typed = fitting_rows(clean(raw_sale_times, SALE_TIMES), SALE_TIMES)
-    sales = typed.select("date_uuid", "date_timestamp").dropDuplicates()
+    sale = ("date_uuid", "date_timestamp")
+    sales = first_arrivals(typed.select(*sale), *sale)
     return publish_batches(DAILY_PACE, sales, stage, warehouse, settings)
 
 
