@@ -175,7 +175,8 @@ def awkward_tables() -> dict[str, list[dict]]:
     cards = _spoiled(make.card, 20, CARD_DIRT)
     stores = _spoiled(store, 15, STORE_DIRT)
     products = _spoiled(product, 20, PRODUCT_DIRT)
-    sales = _spoiled(sale, 200, SALE_DIRT)
+    # The last sale falls into an hour that American clocks skip.
+    sales = [*_spoiled(sale, 200, SALE_DIRT), make.sale(255, "2020-03-08 02:30:00")]
     *orders, _ = _spoiled(order, 900, ORDER_DIRT)
     orders += [{"level_0": 2**62}, *[orders[0]] * (len(orders) // 2)]
     chance.shuffle(orders)

@@ -2,9 +2,11 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import fields
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,7 +70,9 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    options = {"warehouse": Warehouse(spark, args.warehouse)} if args.warehouse else {}
+    options = dict(args.set)
+    if args.warehouse:
+        options["warehouse"] = Warehouse(spark, args.warehouse)
     _deliver(all_jobs()[args.job](spark, args.folder, **options), args.output)
 
 
@@ -125,6 +129,19 @@ def _word(text: str) -> str:
     return text
 
 
+def _option(text: str) -> tuple[str, Any]:
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except ValueError:
+        return name, value
+
+
+def _unknown_options(args: argparse.Namespace) -> set[str]:
+    given = {*dict(args.set), *(["warehouse"] if args.warehouse else [])}
+    return given - set(all_jobs()[args.job].__kwdefaults__ or {})
+
+
 def _job_list() -> str:
     summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in all_jobs().items()}
     return "jobs:\n" + "\n".join(f"  {name}\n      {text}" for name, text in summaries.items())
@@ -156,6 +173,7 @@ def build_parser() -> argparse.ArgumentParser:
     run = command("run", _run, "Run a job.", epilog=_job_list(), formatter_class=plain)
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("--warehouse", help="where a job that stores tables keeps them")
+    run.add_argument("--set", action="append", default=[], type=_option, metavar="OPTION=VALUE")
     sql = command("sql", _sql, "Run a SQL statement on the star.")
     sql.add_argument("statement")
     for sub in (run, sql):
@@ -188,7 +206,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Carry out a command line and return the exit status."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if args.action is _run and (unknown := _unknown_options(args)):
+        parser.error(f"{args.job} has no option {', '.join(sorted(unknown))}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillstar").setLevel(logging.INFO)
     try:

@@ -110,7 +110,8 @@ def card_valid_until(expiry: Column) -> Column:
 
 def seconds_between(earlier: Column, later: Column) -> Column:
     """Wall-clock seconds from one time without zone to another."""
-    return F.timestamp_diff("SECOND", earlier, later)
+    # Not timestamp_diff, which shifts a time that the session's zone skips when clocks change.
+    return (later - earlier).cast("bigint")
 
 
 def year_and_month(time: Column | str) -> list[Column]:

@@ -16,22 +16,20 @@ JOB_PACKAGES = ("sources", "plans", "quality", "reports", "models", "streaming")
 
 def _is_job(name: str, function: Callable) -> bool:
     signature = inspect.signature(function)
-    required = [
-        parameter.name
-        for parameter in signature.parameters.values()
-        if parameter.default is parameter.empty and parameter.kind is not parameter.VAR_KEYWORD
-    ]
-    is_public = not name.startswith("_")
-    return is_public and required == ["spark", "folder"] and signature.return_annotation is DataFrame
+    required = [p.name for p in signature.parameters.values() if p.default is p.empty]
+    returns_rows = signature.return_annotation is DataFrame
+    return not name.startswith("_") and required == ["spark", "folder"] and returns_rows
 
 
 @cache
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by its name, package by package."""
     jobs = {}
-    for name in JOB_PACKAGES:
-        package = importlib.import_module(f"tillstar.{name}")
+    for package_name in JOB_PACKAGES:
+        package = importlib.import_module(f"tillstar.{package_name}")
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            functions = inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction)
-            jobs.update((n, f) for n, f in functions if f.__module__ == entry.name and _is_job(n, f))
+            module = importlib.import_module(entry.name)
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                if function.__module__ == entry.name and _is_job(name, function):
+                    jobs[name] = function
     return jobs

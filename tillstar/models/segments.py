@@ -15,8 +15,8 @@ def with_segments(rows: DataFrame, features: Sequence[str], segments: int) -> Da
 
     Segments are numbered in the order of their centres, so numbers are stable between runs.
     """
-    spreads = rows.agg(*[F.stddev_pop(name) for name in features]).first()
-    scaled = [F.col(name) / spread for name, spread in zip(features, spreads, strict=True) if spread]
+    spreads = rows.agg(*[F.stddev_pop(name).alias(name) for name in features]).first()
+    scaled = [F.col(name) / spreads[name] for name in features if spreads[name]]
     if not scaled:
         return rows.withColumn("segment", F.lit(0))
 

@@ -18,7 +18,8 @@ LAST_TEST_DAY = 6
 
 def _terms() -> Column:
     """What is known of a product, as words: its name, its category and its price band."""
-    words = F.regexp_extract_all(F.lower(F.coalesce("product_name", F.lit(""))), F.lit(r"\p{L}+"), 0)
+    name = F.lower(F.coalesce("product_name", F.lit("")))
+    words = F.regexp_extract_all(name, F.lit(r"\p{L}+"), 0)
     band = F.floor(F.log2(F.col("product_price") + 1))
     traits = [
         F.concat_ws(":", F.lit("category"), "category"),
@@ -34,7 +35,8 @@ def with_predicted_class(products: DataFrame) -> DataFrame:
     training = described.filter(F.col("data_role") == "train")
     classes = sorted(row.known_class for row in training.select("known_class").distinct().collect())
     if len(classes) < 2:
-        return products.withColumn("predicted_class", F.lit(next(iter(classes), None)).cast("string"))
+        only_class = F.lit(classes[0] if classes else None).cast("string")
+        return products.withColumn("predicted_class", only_class)
 
     label = F.array_position(F.lit(classes), F.col("known_class")) - 1
     steps = [

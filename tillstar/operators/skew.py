@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.frames import fits_broadcast
 from tillstar.session import shuffle_tasks
+from tillstar.storage.scratch import materialise
 
 # Rows drawn per shuffle task to see how keys are distributed, and the number of them that
 # make up one slice of a hot key: half a task's fair share.
@@ -46,15 +47,17 @@ class Salting:
 
     Args:
         guide: Rows distributed like the many side, ideally a plain scan. Only the key is read.
-        key: The join column. Null counts as a key, since outer joins keep those rows.
+        key: The join column.
+        how: The kind of join. Null counts as a key if the join keeps unmatched rows.
 
     Attributes:
         columns: What to join the scattered and the replicated side on.
     """
 
-    def __init__(self, guide: DataFrame, key: str) -> None:
+    def __init__(self, guide: DataFrame, key: str, how: str = "inner") -> None:
+        hot = _hot_keys(guide, F.col(key))
         self._key = key
-        self._hot = _hot_keys(guide, F.col(key))
+        self._hot = hot if how in ("left", "left_anti") else hot.drop_null()
         self.is_needed = self._hot.num_rows > 0
         self.columns = [key, "salt"] if self.is_needed else [key]
 
@@ -98,7 +101,7 @@ def lookup(
     """
     if fits_broadcast(one):
         return many.join(F.broadcast(one), key, how)
-    salting = Salting(many if guide is None else guide, key)
+    salting = Salting(many if guide is None else guide, key, how)
     scattered = salting.scatter(many, identity or many.columns)
     return scattered.join(salting.replicate(one), salting.columns, how).drop("salt")
 
@@ -123,10 +126,10 @@ def lookup_distinct(
     if fits_broadcast(one):
         return many.join(F.broadcast(one), key, how).distinct()
     guide = many if guide is None else guide
-    salting = Salting(guide, key)
+    salting = Salting(guide, key, how)
     if salting.is_needed and _hot_keys(guide, F.xxhash64(key, *identity)).num_rows:
         # Copies can't be sliced, so a flood of them has to be merged on the map side first.
-        many = many.distinct()
+        return lookup(materialise(many.distinct()), one, key, how, identity=identity)
     together = Window.partitionBy(*salting.columns).orderBy(*identity)
     return (
         salting.scatter(many, identity)

@@ -134,7 +134,6 @@ def load_table(
     spark: SparkSession,
     folder: str,
     table: Table,
-    *,
     warehouse: Warehouse | None = None,
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
@@ -145,31 +144,43 @@ def load_table(
     return warehouse.read(table.name)
 
 
-def load_users(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
-    """Load the customer extract into dim_users. Settings are those of ``load_table``."""
-    return load_table(spark, folder, USERS, **settings)
+def load_users(
+    spark: SparkSession, folder: str, *, warehouse: Warehouse | None = None, keep_raw: bool = False
+) -> DataFrame:
+    """Load the customer extract into dim_users."""
+    return load_table(spark, folder, USERS, warehouse, LoadOptions(keep_raw))
 
 
-def load_orders(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
-    """Load the order extract into orders_table. Settings are those of ``load_table``."""
-    return load_table(spark, folder, ORDERS, **settings)
+def load_orders(
+    spark: SparkSession, folder: str, *, warehouse: Warehouse | None = None, keep_raw: bool = False
+) -> DataFrame:
+    """Load the order extract, without personal names, into orders_table."""
+    return load_table(spark, folder, ORDERS, warehouse, LoadOptions(keep_raw))
 
 
-def load_cards(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
-    """Load the card PDFs into dim_card_details. Settings are those of ``load_table``."""
-    return load_table(spark, folder, CARDS, **settings)
+def load_cards(
+    spark: SparkSession, folder: str, *, warehouse: Warehouse | None = None, keep_raw: bool = False
+) -> DataFrame:
+    """Load the tables on all pages of the delivered PDFs into dim_card_details."""
+    return load_table(spark, folder, CARDS, warehouse, LoadOptions(keep_raw))
 
 
-def load_stores(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
-    """Load the store records into dim_store_details. Settings are those of ``load_table``."""
-    return load_table(spark, folder, STORES, **settings)
+def load_stores(
+    spark: SparkSession, folder: str, *, warehouse: Warehouse | None = None, keep_raw: bool = False
+) -> DataFrame:
+    """Load the first usable record of each store number into dim_store_details."""
+    return load_table(spark, folder, STORES, warehouse, LoadOptions(keep_raw))
 
 
-def load_products(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
-    """Load the product CSV files into dim_products. Settings are those of ``load_table``."""
-    return load_table(spark, folder, PRODUCTS, **settings)
+def load_products(
+    spark: SparkSession, folder: str, *, warehouse: Warehouse | None = None, keep_raw: bool = False
+) -> DataFrame:
+    """Load the delivered CSV files into dim_products."""
+    return load_table(spark, folder, PRODUCTS, warehouse, LoadOptions(keep_raw))
 
 
-def load_sale_times(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
-    """Load the sale-time documents into dim_date_times. Settings are those of ``load_table``."""
-    return load_table(spark, folder, SALE_TIMES, **settings)
+def load_sale_times(
+    spark: SparkSession, folder: str, *, warehouse: Warehouse | None = None, keep_raw: bool = False
+) -> DataFrame:
+    """Load the delivered JSON documents into dim_date_times."""
+    return load_table(spark, folder, SALE_TIMES, warehouse, LoadOptions(keep_raw))

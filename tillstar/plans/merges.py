@@ -163,7 +163,8 @@ def store_history(
         stores = open_star(spark, folder).table(STORES)
         warehouse.replace(STORE_HISTORY, first_versions(stores, *layout))
 
-    moment = RecordedService(spark, folder).log().agg(F.max("received_at").cast("string")).first()[0]
+    answers = RecordedService(spark, folder).log()
+    (moment,) = answers.agg(F.max("received_at").cast("string")).first()
     changes = version_changes(
         warehouse.read(STORE_HISTORY),
         _delivered(spark, folder, STORES),
@@ -171,5 +172,6 @@ def store_history(
         moment=F.lit(moment).cast("timestamp_ntz"),
     )
     keys = [STORES.key, "store_version"]
-    warehouse.publish({STORE_HISTORY: stage_upsert(warehouse, STORE_HISTORY, materialise(changes), keys)})
+    merged = stage_upsert(warehouse, STORE_HISTORY, materialise(changes), keys)
+    warehouse.publish({STORE_HISTORY: merged})
     return warehouse.read(STORE_HISTORY)

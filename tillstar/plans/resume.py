@@ -64,7 +64,7 @@ class ResumableLoad:
             side_by_side(self._warehouse.spark, write_and_record, pending)
 
     def finish(self, tables: Sequence[Table] = STAR) -> DataFrame:
-        """Complete the tables and publish them together, unless that was done. Returns the audit."""
+        """Complete the tables and publish them together, once only. Returns the audit."""
         if self._receipt in self._warehouse.notes():
             return self._warehouse.read(AUDIT)
         self.complete(tables)

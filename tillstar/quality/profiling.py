@@ -127,7 +127,7 @@ def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_numbers(spark: SparkSession, folder: str) -> DataFrame:
-    """Describe the numeric columns after cleaning: mean, deviation, extremes and exact quartiles."""
+    """Describe the cleaned numeric columns: mean, deviation, extremes and exact quartiles."""
     cleaned = {table: cleaned_extract(spark, folder, table) for table in (STORES, PRODUCTS)}
     orders = cleaned_extract(spark, folder, ORDERS, keep_repeats=True)
     cleaned[ORDERS] = orders.select(ORDERS.key, *NUMERIC_COLUMNS[ORDERS]).distinct()

@@ -10,6 +10,7 @@ from tillstar.operators.types import fitting_rows
 from tillstar.plans.cleaned import cleaned_extract
 from tillstar.plans.star import open_star
 from tillstar.schema import CARDS, DIMENSIONS, PRODUCTS, STORES, Table
+from tillstar.storage.scratch import materialise
 
 # Keys that people type or scanners read. UUIDs are normalised by the load itself.
 TYPED_KEYS = (CARDS, STORES, PRODUCTS)
@@ -27,7 +28,7 @@ def suggest_key_repairs(spark: SparkSession, folder: str) -> DataFrame:
     """
     star = open_star(spark, folder)
     dimensions = {table: star.table(table) for table in TYPED_KEYS}
-    orders = star.orders(*[table.key for table in TYPED_KEYS])
+    orders = materialise(star.orders(*[table.key for table in TYPED_KEYS]))
     orphans = orphan_keys(orders, dimensions, F.count("*").alias("orphan_rows"))
     known = stack_labelled({t.name: d.select(t.key).toDF("key") for t, d in dimensions.items()})
     unambiguous = (

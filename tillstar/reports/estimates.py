@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import year_and_month
 from tillstar.functions.sketches import distinct_sketch
 from tillstar.plans.star import open_star
-from tillstar.schema import STORES
+from tillstar.schema import PRODUCTS, STORES
 from tillstar.storage.warehouse import Warehouse
 
 BUYER_SKETCHES = "monthly_buyer_sketches"
@@ -23,9 +23,10 @@ def approx_order_value_quantiles(
     star = open_star(spark, folder)
     orders = star.orders("store_code", "product_code", "product_quantity")
     shares = list(ORDER_VALUE_QUANTILES.values())
-    estimates = F.percentile_approx(F.col("order_value").cast("double"), shares, accuracy)
+    estimates = F.percentile_approx("order_value", shares, accuracy)
     return (
-        star.priced(star.join(orders, STORES, "store_type"))
+        star.join(star.join(orders, STORES, "store_type"), PRODUCTS, "currency", "product_price")
+        .withColumn("order_value", F.col("product_price") * F.col("product_quantity"))
         .dropna(subset="order_value")
         .groupBy("store_type", "currency")
         .agg(

@@ -7,8 +7,9 @@ the number of files.
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import cached_property, partial
+from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,7 +125,12 @@ class Download(FileDelivery):
 
     @cached_property
     def _fetched(self) -> DataFrame:
-        fetch = F.udf(partial(self.client.fetch, read=whole_body), "binary")
+        client = self.client
+
+        @F.arrow_udf("binary")
+        def fetch(urls: pa.Array) -> pa.Array:
+            return pa.array([client.fetch(url, whole_body) for url in urls.to_pylist()])
+
         listing = self.spark.range(1, numPartitions=1).select(
             F.lit(self.location).alias("path"),
             F.current_timestamp().alias("modificationTime"),

@@ -11,13 +11,16 @@ import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
-import numpy as np
 from pyspark import cloudpickle
 
 # Executors get these helpers with their tasks and needn't have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_OBJECT = re.compile(rb"(\d+)\s+\d+\s+obj\b(.*?)(?:stream\r?\n(.*?)endstream\s*)?endobj", re.S)
+_OBJECT = re.compile(
+    rb"(\d+)\s+\d+\s+obj\b(.*?)(?:stream\r?\n(.*?)endstream\s*)?endobj"
+    rb"(?=\s+(?:\d+\s+\d+\s+obj|xref|trailer|startxref|%))",
+    re.S,
+)
 _TOKEN = re.compile(
     rb"\((?P<literal>(?:\\.|[^\\()]|\([^()]*\))*)\)|<(?P<hex>[\dA-Fa-f\s]*)>|(?P<name>/[\w+.-]*)"
     rb"|(?P<number>[-+]?[\d.]+)|(?P<operator>[A-Za-z*'\"]+)",
@@ -69,29 +72,40 @@ def _instructions(content: bytes) -> Iterator[tuple[str, list]]:
             operands.append(bytes.fromhex(value.decode()).decode("latin-1"))
 
 
-def _matrix(a: float, b: float, c: float, d: float, x: float, y: float) -> np.ndarray:
-    return np.array([[a, b, 0], [c, d, 0], [x, y, 1.0]])
+class _Placement(NamedTuple):
+    """A scale and an origin for each axis, which is all that upright content needs."""
+
+    width: float = 1.0
+    height: float = 1.0
+    x: float = 0.0
+    y: float = 0.0
+
+    def point(self, x: float, y: float) -> tuple[float, float]:
+        return self.x + x * self.width, self.y + y * self.height
+
+    def inner(self, width: float, height: float, x: float, y: float) -> "_Placement":
+        return _Placement(self.width * width, self.height * height, *self.point(x, y))
 
 
-def _page_marks(page: int, content: bytes) -> Iterator[Mark]:
-    placement, line, saved = np.eye(3), np.eye(3), []
+def _page_marks(number: int, content: bytes) -> Iterator[Mark]:
+    page, line, saved = _Placement(), _Placement(), []
     font_size, leading, pen_y = 1.0, 0.0, None
     for operator, operands in _instructions(content):
         if operator in ("T*", "'", '"'):
-            line = _matrix(1, 0, 0, 1, 0, -leading) @ line
+            line = line.inner(1, 1, 0, -leading)
         match operator, operands:
             case "q", _:
-                saved.append(placement)
+                saved.append(page)
             case "Q", _:
-                placement = saved.pop()
-            case "cm", _:
-                placement = _matrix(*operands) @ placement
+                page = saved.pop()
+            case "cm", [width, _, _, height, x, y]:
+                page = page.inner(width, height, x, y)
             case "BT", _:
-                line = np.eye(3)
-            case "Tm", _:
-                line = _matrix(*operands)
+                line = _Placement()
+            case "Tm", [width, _, _, height, x, y]:
+                line = _Placement(width, height, x, y)
             case "Td" | "TD", [right, up]:
-                line = _matrix(1, 0, 0, 1, right, up) @ line
+                line = line.inner(1, 1, right, up)
                 leading = -up if operator == "TD" else leading
             case "TL", [distance]:
                 leading = distance
@@ -99,15 +113,15 @@ def _page_marks(page: int, content: bytes) -> Iterator[Mark]:
                 font_size = points
             case "Tj" | "TJ" | "'" | '"', _:
                 pieces = [p if isinstance(p, str) else " " * (p < _SPACE_SHIFT) for p in operands]
-                at = line @ placement
-                yield Mark(page, at[2, 0], at[2, 1], abs(font_size * at[1, 1]), "".join(pieces))
+                at = page.inner(*line)
+                yield Mark(number, at.x, at.y, abs(font_size * at.height), "".join(pieces))
             case "m" | "l", [x, y]:
                 if operator == "l" and y == pen_y:
-                    yield Mark(page, *([x, y, 1] @ placement)[:2], 0.0, None)
+                    yield Mark(number, *page.point(x, y), 0.0, None)
                 pen_y = y
             case "re", [x, y, _, height]:
                 for edge in (y, y + height):
-                    yield Mark(page, *([x, edge, 1] @ placement)[:2], 0.0, None)
+                    yield Mark(number, *page.point(x, edge), 0.0, None)
 
 
 def pdf_marks(body: bytes) -> list[Mark] | None:

@@ -9,9 +9,11 @@ Everything happens within one page, so there is one shuffle and no large group.
 from collections.abc import Sequence
 from functools import partial
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from tillstar.schema import CARDS, FILE_ORIGIN
 from tillstar.sources.card_pdfs import CARD_PDFS, pdf_problem
@@ -31,11 +33,12 @@ _MARKS = "array<struct<page_number: int, x: double, y: double, size: double, tex
 
 def _marks(files: DataFrame) -> DataFrame:
     """One row per mark, and one with a ``problem`` per unreadable file."""
+    shape = DataType.fromDDL(_MARKS)
+    arrow_shape = to_arrow_type(shape)
 
-    @F.pandas_udf(_MARKS)
-    def marks_of(bodies: pd.Series) -> pd.Series:
-        found = bodies.map(pdf_marks, na_action="ignore")
-        return found.map(lambda marks: [mark._asdict() for mark in marks], na_action="ignore")
+    @F.arrow_udf(shape)
+    def marks_of(bodies: pa.Array) -> pa.Array:
+        return pa.array([body and pdf_marks(body) for body in bodies.to_pylist()], arrow_shape)
 
     return (
         files.withColumn("problem", pdf_problem(F.decode("file_body", "ISO-8859-1")))
@@ -73,6 +76,7 @@ def _rows(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     page = Window.partitionBy(*_PAGE)
     down_the_page = page.orderBy("line")
     named = F.array_intersect(F.transform("runs", _column_name), F.lit(list(columns)))
+    latest_header = F.last(F.when(F.col("is_header"), F.col("runs")), ignorenulls=True)
     is_full = F.array_size("runs") >= F.array_size("header")
     # Lines with every cell filled show how this page sets rows apart: by rules, or by space.
     is_example = is_full & ~F.col("is_header")
@@ -88,7 +92,7 @@ def _rows(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
                 "under_rule": F.col("rules") > F.lag("rules").over(down_the_page),
             }
         )
-        .withColumn("header", F.last(F.when(F.col("is_header"), F.col("runs")), True).over(down_the_page))
+        .withColumn("header", latest_header.over(down_the_page))
         .withColumn("starts_row", ~is_wrapped.eqNullSafe(True))
         .withColumn("row", F.count_if("starts_row").over(down_the_page))
         .groupBy(*_PAGE, "row")

@@ -18,7 +18,7 @@ def has_statement(name: str) -> bool:
 
 
 def statement(name: str) -> str:
-    """The statement of this name, with its includes filled in. It reads the input tables by name."""
+    """The statement of this name over the input tables, with its includes filled in."""
 
     def included(match: re.Match) -> str:
         return f"(\n{statement(match[1]).replace('$value', match[2])}\n)"

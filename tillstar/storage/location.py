@@ -50,10 +50,18 @@ class Location:
         if system.exists(path) or not system.rename(unfinished, path):
             raise FileExistsError(self.uri)
 
-    def temporary_child(self, prefix: str) -> "Location":
-        """Make a folder with a new name in this one; it is removed when the application ends."""
-        child = self / f"{prefix}-{uuid.uuid4().hex}"
-        system, path = child._resolve()
+
+class TemporaryFolder(Location):
+    """Makes a folder with a new name in ``parent``, which goes when the application ends."""
+
+    def __init__(self, parent: Location, prefix: str) -> None:
+        super().__init__(parent.spark, f"{parent.uri}/{prefix}-{uuid.uuid4().hex}")
+        system, path = self._resolve()
         system.mkdirs(path)
         system.deleteOnExit(path)
-        return child
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        system, path = self._resolve()
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)

@@ -1,10 +1,12 @@
 """Intermediate results on storage that outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.storage.location import Location
+from tillstar.storage.location import Location, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -20,9 +22,14 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Location:
+def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     """A new, empty folder in the cluster's shared folder, kept until the application ends."""
-    return Location(spark, _shared_folder(spark)).temporary_child(f"tillstar-{purpose}")
+    return TemporaryFolder(Location(spark, _shared_folder(spark)), f"tillstar-{purpose}")
+
+
+def _through(folder: Location, frame: DataFrame) -> DataFrame:
+    frame.write.parquet(folder.uri, mode="append")
+    return folder.spark.read.schema(frame.schema).parquet(folder.uri)
 
 
 def materialise(frame: DataFrame) -> DataFrame:
@@ -30,7 +37,14 @@ def materialise(frame: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives lost executors, and tells the optimiser the true size.
     """
-    spark = frame.sparkSession
-    path = (scratch_folder(spark, "step") / "rows").uri
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _through(scratch_folder(frame.sparkSession, "step"), frame)
+
+
+@contextmanager
+def temporary_copy(spark: SparkSession, frame: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialise``, for long-running applications: the copy goes when the block ends."""
+    folder = scratch_folder(spark, "step")
+    try:
+        yield _through(folder, frame)
+    finally:
+        folder.discard()

@@ -41,6 +41,10 @@ class Stored:
         """The same files, showing only the given columns."""
         return Stored(self.paths, StructType([self.schema[name] for name in columns]))
 
+    def staged_as(self, name: str) -> "Stored":
+        """The part of the rows that was staged under a name."""
+        return Stored(tuple(p for p in self.paths if p.startswith(f"data/{name}-")), self.schema)
+
 
 class Warehouse:
     """The tables under one folder. Without a folder, a temporary one in scratch space is used."""

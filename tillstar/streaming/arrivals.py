@@ -1,6 +1,5 @@
 """Where streams get their rows: watched folders, and stored extracts replayed through one."""
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,7 +69,8 @@ def replay(
     spark = warehouse.spark
     landing = scratch_folder(spark, "landing")
     tables = {name: read_table(spark, folder, name) for name in names}
-    needed = math.ceil(sum(map(estimated_bytes, tables.values())) / REPLAY_BYTES_PER_STATE_PARTITION)
+    size = sum(map(estimated_bytes, tables.values()))
+    needed = size // REPLAY_BYTES_PER_STATE_PARTITION + 1
     settings = StreamSettings(state_partitions=min(needed, shuffle_tasks(spark)))
 
     for wave in zip(*[_in_waves(rows, waves) for rows in tables.values()], strict=True):

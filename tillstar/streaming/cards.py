@@ -29,7 +29,7 @@ def start_card_merge(
 
 
 def stream_card_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay the card PDFs into the card dimension of the first extract, the latest file winning."""
+    """Replay the card PDFs into the first extract's card dimension, the latest file winning."""
     warehouse = Warehouse(spark)
     ensure_published(warehouse, folder, [CARDS])
     replay(folder, [CARD_PDFS.name], start_card_merge, warehouse)

@@ -37,6 +37,19 @@ def new_fitting_orders(raw_orders: DataFrame, *columns: str) -> DataFrame:
     return first_arrivals(typed.select(ORDERS.key, *columns), ORDERS.key)
 
 
+def _stage_appended(name: str, orders: DataFrame, warehouse: Warehouse) -> Stored:
+    """Stage a table with further orders, leaving out those that a batch load has put there.
+
+    The stream's state knows the orders that it added itself, so their files aren't searched.
+    """
+    loaded = warehouse.tables().get(name, Stored((), orders.schema)).staged_as(name)
+    if loaded.paths:
+        # This way round, a small batch is broadcast and the large table is only scanned.
+        known = warehouse.scan(loaded).join(orders, ORDERS.key, "left_semi")
+        orders = orders.join(known, ORDERS.key, "left_anti")
+    return warehouse.extended(name, warehouse.stage(f"{name}_streamed", orders))
+
+
 def start_order_load(
     raw_orders: DataFrame, warehouse: Warehouse, settings: StreamSettings = CATCH_UP
 ) -> StreamingQuery:
@@ -50,10 +63,7 @@ def start_order_load(
             ORDERS.name: priced.select(*ORDERS.columns, "currency", value),
             ORDERS.rejects_name: misfit_rows(batch, ORDERS),
         }
-        return {
-            name: warehouse.extended(name, warehouse.stage(name, rows))
-            for name, rows in additions.items()
-        }
+        return {name: _stage_appended(name, rows, warehouse) for name, rows in additions.items()}
 
     return publish_batches(ORDERS.name, new_orders(raw_orders), stage, warehouse, settings)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.session import shuffle_tasks, temporary_settings
+from tillstar.storage.scratch import temporary_copy
 from tillstar.storage.warehouse import Stored, Warehouse
 
 # Copies may come arbitrarily late, so state is never expired and must not live on the heap.
@@ -15,6 +16,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 StageBatch = Callable[[DataFrame], Mapping[str, Stored]]
@@ -46,19 +48,15 @@ def publish_batches(
     The batch number is published in the same step as the tables. If Spark repeats a batch after a
     stop, that number shows whether its effect is there already.
     """
-    progress_note = f"last_batch/{name}"
+    spark, progress_note = warehouse.spark, f"last_batch/{name}"
 
     def publish(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
-            # Spark's own state advances only as a batch is read, so even a repeated one is read.
-            batch.count()
+        # Every read of a batch runs the stream's stateful steps. They must run even for a repeated
+        # batch, to advance the state, and should run only once, however often the rows are used.
+        with temporary_copy(spark, batch) as rows:
             if number > warehouse.notes().get(progress_note, -1):
-                warehouse.publish(stage(batch), {progress_note: number})
-        finally:
-            batch.unpersist()
+                warehouse.publish(stage(rows), {progress_note: number})
 
-    spark = warehouse.spark
     partitions = settings.state_partitions or shuffle_tasks(spark)
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     with temporary_settings(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": partitions}):
