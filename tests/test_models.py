@@ -35,8 +35,8 @@ def raw_rows(folder: str, name: str) -> list[dict]:
 @pytest.fixture(scope="module")
 def without_last_year(sample_extracts, tmp_path_factory):
     """The sample extracts without any order that was placed in 2024."""
-    sql = f"SELECT date_uuid FROM ({statement('dim_date_times')}) WHERE year(date_timestamp) > 2023"
-    late = {key for (key,) in run_sql(sample_extracts, sql)[1]}
+    _, sales = run_sql(sample_extracts, statement("dim_date_times"))
+    late = {key for key, time, _ in sales if time.year >= 2024}
     tables = {table.extract: raw_rows(sample_extracts, table.extract) for table in STAR}
     orders = [row for row in tables["raw_orders"] if (row["date_uuid"] or "").lower() not in late]
     return make.write_extracts(tmp_path_factory.mktemp("early"), **tables | {"raw_orders": orders})
@@ -79,14 +79,8 @@ def test_weight_classes_beat_the_commonest_one_unseen(spark, sample_extracts, ex
 
 
 def test_suggestions_beat_chance_unseen(spark, sample_extracts, without_last_year):
-    sql = f"""
-        SELECT DISTINCT user_uuid, product_code, still_available, year(date_timestamp) < 2024
-        FROM ({statement("priced_orders")})
-        JOIN ({statement("dim_date_times")}) USING (date_uuid)
-        JOIN ({statement("dim_users")}) USING (user_uuid)
-        WHERE product_quantity > 0"""
     owned, later, offered = defaultdict(set), defaultdict(set), set()
-    for user, product, available, is_history in run_sql(sample_extracts, sql)[1]:
+    for user, product, available, is_history in run_sql(sample_extracts, statement("purchases"))[1]:
         (owned if is_history else later)[user].add(product)
         if is_history and available:
             offered.add(product)

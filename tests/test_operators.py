@@ -105,7 +105,8 @@ def test_ids_are_counted_exactly_over_the_whole_range(spark):
     assert_same_rows(count_ids(frame, "id", "low"), expected)
 
 
-def test_repeated_pairs_equal_a_count_of_all_pairs(shuffling_spark):
+@pytest.mark.parametrize("items_per_block", [4, 60])
+def test_repeated_pairs_equal_a_count_of_all_pairs(shuffling_spark, items_per_block):
     chance = random.Random(2)
     baskets = [chance.sample(range(60), size) for size in [60, 25, 25, *[1, 2, 3, 5] * 30]]
     contents = [(f"b{n}", f"i{item:02}") for n, items in enumerate(baskets) for item in items]
@@ -117,7 +118,7 @@ def test_repeated_pairs_equal_a_count_of_all_pairs(shuffling_spark):
         if together > 1
     ]
     frame = small_frame(shuffling_spark, contents, "basket string, item string")
-    assert_same_rows(repeated_pairs(frame, items_per_block=4), expected)
+    assert_same_rows(repeated_pairs(frame, items_per_block), expected)
 
 
 def test_one_huge_basket_is_not_paired_up(spark):

@@ -11,7 +11,6 @@ from tillstar.plans.loads import load_star
 from tillstar.quality.profiling import approx_column_cardinality, approx_hot_keys
 from tillstar.quality.remedies import suggest_key_repairs
 from tillstar.reports import customers, estimates, pace, revenue, stores
-from tillstar.schema import FOREIGN_KEYS
 from tillstar.sql import statement
 
 both_extracts = pytest.mark.parametrize("name", ["sample_extracts", "awkward_extracts"])
@@ -80,36 +79,23 @@ def assert_counts_are_close(estimated, exact: list[tuple]) -> None:
 @both_extracts
 def test_estimated_cardinalities_are_close(spark, request, name):
     folder = request.getfixturevalue(name)
-    columns = "table_name, column_name, non_null, n_distinct"
-    _, exact = run_sql(folder, f"SELECT {columns} FROM ({statement('profile_columns')})")
+    _, profiles = run_sql(folder, statement("profile_columns"))
+    exact = [(table, column, n, distinct) for table, column, _, _, n, distinct, *_ in profiles]
     assert_counts_are_close(approx_column_cardinality(spark, folder), exact)
 
 
 @both_extracts
 def test_estimated_buyers_are_close_in_every_period(spark, request, name):
     folder = request.getfixturevalue(name)
-    sql = f"""
-        SELECT store_type, period, count(*), count(DISTINCT user_uuid)
-        FROM ({statement("orders_table")})
-        JOIN ({statement("dim_date_times")}) USING (date_uuid)
-        JOIN ({statement("dim_store_details")}) USING (store_code),
-        unnest([strftime(date_timestamp, '%Y-%m'), strftime(date_timestamp, '%Y'), 'all']) p(period)
-        WHERE user_uuid IS NOT NULL
-        GROUP BY ALL"""
-    _, exact = run_sql(folder, sql)
+    _, exact = run_sql(folder, statement("exact_active_customers"))
     assert_counts_are_close(estimates.approx_active_customers(spark, folder), exact)
 
 
 @both_extracts
 def test_estimated_quantiles_are_real_values_of_about_the_right_rank(spark, request, name):
     folder = request.getfixturevalue(name)
-    sql = f"""
-        SELECT store_type, currency, product_price * product_quantity AS value
-        FROM ({statement("priced_orders")})
-        JOIN ({statement("dim_store_details")}) USING (store_code)
-        WHERE value IS NOT NULL"""
     groups = defaultdict(list)
-    for store_type, currency, value in run_sql(folder, sql)[1]:
+    for store_type, currency, value in run_sql(folder, statement("order_values"))[1]:
         groups[store_type, currency].append(value)
 
     for row in estimates.approx_order_value_quantiles(spark, folder).collect():
@@ -125,13 +111,8 @@ def test_estimated_quantiles_are_real_values_of_about_the_right_rank(spark, requ
 @both_extracts
 def test_hot_keys_are_all_listed_and_no_cold_one(spark, request, name):
     folder = request.getfixturevalue(name)
-    sql = f"""
-        WITH orders AS ({statement("orders_table")})
-        SELECT name, value, count(*), (SELECT count(*) FROM orders)
-        FROM (UNPIVOT orders ON {", ".join(FOREIGN_KEYS)})
-        GROUP BY name, value"""
     listed = {tuple(row[:2]): row for row in approx_hot_keys(spark, folder).collect()}
-    for column, value, count, total in run_sql(folder, sql)[1]:
+    for column, value, count, total in run_sql(folder, statement("key_frequencies"))[1]:
         row = listed.pop((column, value), None)
         if row is None:
             assert count < 0.01 * total

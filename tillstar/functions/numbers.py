@@ -18,14 +18,19 @@ def _digits_and_points(text: Column) -> Column:
     return F.regexp_replace(text, r"[^\d.]", "")
 
 
+def leading_sign(text: Column) -> Column:
+    """-1 if the very first character is a minus sign, otherwise 1."""
+    return F.when(text.startswith("-"), -1).otherwise(1)
+
+
 def extract_number(text: Column, keep_sign: bool = False) -> Column:
     """The decimal number left when all but digits and points are deleted: 'J78' gives 78.
 
     Commas count as noise, so '1,299' gives 1299 and a decimal comma is lost. So does the minus
-    sign, unless ``keep_sign`` is set and it is the very first character.
+    sign, unless ``keep_sign`` is set.
     """
     number = magnitude(_digits_and_points(text).try_cast("double"))
-    return number * F.when(text.startswith("-"), -1).otherwise(1) if keep_sign else number
+    return number * leading_sign(text) if keep_sign else number
 
 
 def extract_integer(text: Column) -> Column:

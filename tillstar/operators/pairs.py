@@ -1,50 +1,91 @@
-"""Items that share at least two baskets, counted exactly without listing every pair.
+"""Items that share at least two baskets, counted exactly however large a basket is.
 
-This is the prefix filter of set-similarity joins (Chaudhuri, Ganti and Kaushik, ICDE 2006).
-With baskets ordered by size, two items that share two baskets must share one that is the largest
-of neither. So each item's largest basket is set aside while candidates are found, and is checked
-by a lookup afterwards. One huge basket therefore yields no candidates at all, and a second yields
-only pairs that really are in both.
+A basket whose checked size is at most one block pairs its items directly, at a bounded cost per
+item. Larger ones go through the prefix filter of set-similarity joins (Chaudhuri, Ganti and
+Kaushik, ICDE 2006): two items that share two baskets must share one that is the largest of neither.
+So each item's largest basket is set aside while candidates are found, and is checked by a lookup
+afterwards. One huge basket then yields no candidates at all, and a second yields only pairs that
+really are in both.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.measures import sum_or_zero
 from tillstar.operators.skew import lookup
 from tillstar.storage.scratch import materialise
 
-ITEMS_PER_BLOCK = 256
+ITEMS_PER_BLOCK = 128
 
+_PAIR = ("item_a", "item_b")
 
-def _candidates(entries: DataFrame, items_per_block: int) -> DataFrame:
-    """Pairs ``a`` and ``b`` of the entries, with the number of baskets in which they ``met``.
 
-    A basket is cut into blocks, and every two blocks meet under a join key of their own, so the
-    work on a large basket is shared by many tasks.
-    """
-    blocks = F.ceil(F.col("basket_size") / items_per_block)
-    block = F.pmod(F.xxhash64("item"), blocks)
-    entry = F.struct("item", "n_baskets", "largest")
-    left = entries.select(
+def _pairs_of_small_baskets(contents: DataFrame) -> DataFrame:
+    return (
+        contents.groupBy("basket")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .select("items", F.posexplode("items").alias("place", "item_b"))
+        .select(F.explode(F.slice("items", 1, F.col("place"))).alias("item_a"), "item_b")
+    )
+
+
+def _pairs_by_block(contents: DataFrame, items_per_block: int) -> DataFrame:
+    """Every two blocks of a basket meet under a join key of their own, so many tasks share it."""
+    blocks = F.ceil(F.count("*") / items_per_block).alias("blocks")
+    sized = lookup(contents, contents.groupBy("basket").agg(blocks), "basket")
+    block = F.pmod(F.xxhash64("item"), "blocks")
+    left = sized.select(
         "basket",
         block.alias("left_block"),
-        F.explode(F.sequence(block, blocks - 1)).alias("right_block"),
-        entry.alias("left"),
+        F.explode(F.sequence(block, F.col("blocks") - 1)).alias("right_block"),
+        F.col("item").alias("left"),
     )
-    right = entries.select(
+    right = sized.select(
         "basket",
         F.explode(F.sequence(F.lit(0), block)).alias("left_block"),
         block.alias("right_block"),
-        entry.alias("right"),
+        F.col("item").alias("right"),
     )
     return (
         left.join(right, ["basket", "left_block", "right_block"])
         .filter((F.col("left_block") < F.col("right_block")) | (F.col("left") < F.col("right")))
-        .groupBy(F.least("left", "right").alias("a"), F.greatest("left", "right").alias("b"))
-        .agg(F.count("*").alias("met"))
+        .select(F.least("left", "right"), F.greatest("left", "right"))
+        .toDF(*_PAIR)
     )
 
 
+def _counted(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(*_PAIR).agg(F.count("*").alias("n_together"))
+
+
+def _for_both_items(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
+    """Add ``<name>_a`` and ``<name>_b`` from a table of item and value."""
+    found = pairs
+    for side in "ab":
+        item = f"item_{side}"
+        found = lookup(found, values.toDF(item, f"{name}_{side}"), item, "left", guide=pairs)
+    return found
+
+
+def _counted_with_large(pairs: DataFrame, large: DataFrame, items_per_block: int) -> DataFrame:
+    """Count the pairs of small baskets together with what the ``large`` baskets' contents add."""
+    rank = F.struct("basket_size", "basket")
+    largest = materialise(large.groupBy("item").agg(F.max(rank).alias("largest")))
+    rest = lookup(large, largest, "item").filter(rank < F.col("largest")).select("basket", "item")
+    candidates = _counted(pairs.union(_pairs_by_block(materialise(rest), items_per_block)))
+
+    # Of the two baskets set aside, only the smaller can hold both items.
+    a_is_smaller = F.col("largest_a") <= F.col("largest_b")
+    entry = F.struct(
+        F.least("largest_a", "largest_b")["basket"].alias("basket"),
+        F.when(a_is_smaller, F.col("item_b")).when(~a_is_smaller, F.col("item_a")).alias("item"),
+    )
+    asked = _for_both_items(materialise(candidates), largest, "largest").withColumn("entry", entry)
+    entries = large.select(F.struct("basket", "item").alias("entry"), F.lit(1).alias("found"))
+    total = F.col("n_together") + F.coalesce("found", F.lit(0))
+    return lookup(asked, entries, "entry", "left").select(*_PAIR, total.alias("n_together"))
+
+
 def repeated_pairs(contents: DataFrame, items_per_block: int = ITEMS_PER_BLOCK) -> DataFrame:
     """Every two items that share at least two baskets.
 
@@ -56,38 +97,22 @@ def repeated_pairs(contents: DataFrame, items_per_block: int = ITEMS_PER_BLOCK)
         with each (``n_a``, ``n_b``) and in all (``n_all``).
     """
     contents = materialise(contents)
-    baskets = materialise(contents.groupBy("basket").agg(F.count("*").alias("basket_size")))
-    sized = lookup(contents, baskets, "basket")
-    items = materialise(
-        sized.groupBy("item")
-        .agg(
-            F.count("*").alias("n_baskets"),
-            F.max(F.struct("basket_size", "basket")).alias("largest"),
-        )
-        .filter(F.col("n_baskets") > 1)
-    )
-    entries = lookup(sized.filter(F.col("basket_size") > 1), items, "item", guide=contents)
-    candidates = _candidates(
-        entries.filter(F.col("basket") != F.col("largest.basket")), items_per_block
+    # One row for each large basket, and a nameless one for all the others.
+    census = materialise(
+        contents.groupBy("basket")
+        .count()
+        .groupBy(F.when(F.col("count") > items_per_block, F.col("basket")).alias("basket"))
+        .agg(F.max("count").alias("basket_size"), F.count("*").alias("n_baskets"))
     )
+    n_all, n_large = census.agg(sum_or_zero("n_baskets"), F.count("basket")).first()
+    if n_large:
+        pairs = _pairs_of_small_baskets(lookup(contents, census, "basket", "left_anti"))
+        large = materialise(lookup(contents, census.drop("n_baskets"), "basket"))
+        counts = _counted_with_large(pairs, large, items_per_block)
+    else:
+        counts = _counted(_pairs_of_small_baskets(contents))
 
-    # Of the two baskets set aside, only the smaller can hold both items. If they are the same,
-    # either item will be found in it; asking for the rarer one keeps best sellers from getting hot.
-    a_first = F.struct("a.largest", "b.n_baskets") <= F.struct("b.largest", "a.n_baskets")
-    open_question = {
-        "basket": F.least("a.largest", "b.largest")["basket"],
-        "item": F.when(a_first, F.col("b.item")).otherwise(F.col("a.item")),
-    }
-    return (
-        candidates.withColumns(open_question)
-        .join(contents.withColumn("found", F.lit(1)), ["basket", "item"], "left")
-        .select(
-            F.col("a.item").alias("item_a"),
-            F.col("b.item").alias("item_b"),
-            (F.col("met") + F.coalesce("found", F.lit(0))).alias("n_together"),
-            F.col("a.n_baskets").alias("n_a"),
-            F.col("b.n_baskets").alias("n_b"),
-            F.lit(baskets.count()).cast("bigint").alias("n_all"),
-        )
-        .filter(F.col("n_together") > 1)
+    repeated = materialise(counts.filter(F.col("n_together") > 1))
+    return _for_both_items(repeated, contents.groupBy("item").count(), "n").select(
+        *_PAIR, "n_together", "n_a", "n_b", F.lit(n_all).cast("bigint").alias("n_all")
     )

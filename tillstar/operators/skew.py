@@ -92,7 +92,8 @@ def lookup(
 ) -> DataFrame:
     """Join rows to a table that has at most one row per key.
 
-    The table is broadcast if its size allows. Otherwise both sides are shuffled, hot keys salted.
+    A table within Spark's broadcast threshold is left to Spark. With a larger one both sides are
+    shuffled, and hot keys are salted.
 
     Args:
         how: 'inner', 'left', 'left_semi' or 'left_anti'.
@@ -100,7 +101,7 @@ def lookup(
         identity: Columns that tell the rows of one key apart; all columns by default.
     """
     if fits_broadcast(one):
-        return many.join(F.broadcast(one), key, how)
+        return many.join(one, key, how)
     salting = Salting(many if guide is None else guide, key, how)
     scattered = salting.scatter(many, identity or many.columns)
     return scattered.join(salting.replicate(one), salting.columns, how).drop("salt")
@@ -124,7 +125,7 @@ def lookup_distinct(
         identity: Columns in which only copies are equal, given an equal key.
     """
     if fits_broadcast(one):
-        return many.join(F.broadcast(one), key, how).distinct()
+        return many.join(one, key, how).distinct()
     guide = many if guide is None else guide
     salting = Salting(guide, key, how)
     if salting.is_needed and _hot_keys(guide, F.xxhash64(key, *identity)).num_rows:

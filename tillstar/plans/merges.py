@@ -69,7 +69,7 @@ def stage_file_merge(
     records, problems = stage_records(files, file_format, warehouse)
     origin = {"file_id": "source_file_id", "received_at": "source_received_at"}
     raw = warehouse.scan(records).select(*file_format.fields, *origin).withColumnsRenamed(origin)
-    cleaned = clean(raw, table, keep_repeats=True)
+    cleaned = materialise(clean(raw, table, keep_repeats=True))
     admitted, rejected = stage_admitted(cleaned, table, warehouse, scope=["source_file_id"])
 
     winners = latest_per_key(warehouse.scan(admitted), table.key)

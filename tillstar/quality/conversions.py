@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import iso_date, mixed_date
-from tillstar.functions.numbers import extract_number
+from tillstar.functions.numbers import extract_number, leading_sign
 from tillstar.functions.phones import is_uk_phone, normalise_phone
 from tillstar.functions.text import is_integer
 from tillstar.functions.weights import weight_class, weight_to_kg
@@ -103,13 +103,12 @@ def convert_weights(spark: SparkSession, folder: str) -> DataFrame:
 def extract_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Recover the number in every noisy numeric field, with and without its minus sign."""
     text = F.col("raw_value")
-    return stack(
+    fields = stack(
         cells(read_table(spark, folder, table.extract), columns, keep=["row_index"])
         for table, columns in NOISY_NUMBER_COLUMNS.items()
-    ).select(
-        "column_name",
-        "row_index",
-        "raw_value",
-        extract_number(text).alias("plain_number"),
-        extract_number(text, keep_sign=True).alias("signed_number"),
+    )
+    return (
+        fields.select("column_name", "row_index", "raw_value")
+        .withColumn("plain_number", extract_number(text))
+        .withColumn("signed_number", F.col("plain_number") * leading_sign(text))
     )

@@ -10,6 +10,7 @@ from tillstar.functions.sketches import distinct_sketch
 from tillstar.functions.text import is_decimal, is_integer, is_null_word, is_uuid
 from tillstar.operators.frames import (
     cells,
+    column_named,
     measure_columns,
     small_frame,
     stack,
@@ -39,8 +40,6 @@ VALUE_KINDS: dict[str, Callable[[Column], Column]] = {
     "text": F.isnotnull,
 }
 
-_COLUMN = ["table_name", "column_name"]
-
 Tables = dict[str, DataFrame]
 
 
@@ -54,22 +53,31 @@ def preview(tables: Tables, rows: int = 5) -> Tables:
     return {name: table.limit(rows) for name, table in tables.items()}
 
 
-def _column_list(tables: Tables) -> DataFrame:
-    """Every column with its type, so that empty tables show in a profile too."""
-    listed = [(name, *column) for name, table in tables.items() for column in table.dtypes]
-    spark = next(iter(tables.values())).sparkSession
-    return small_frame(spark, listed, "table_name string, column_name string, data_type string")
+def _numbered_cells(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """A list of all columns, and all their cells as text, linked by ``column_id``.
+
+    A small number is much cheaper to group and shuffle by than two names.
+    """
+    listed, fragments = [], []
+    for name, table in tables.items():
+        first = len(listed)
+        listed += [(number, name, *column) for number, column in enumerate(table.dtypes, first)]
+        texts = F.array(*[column_named(column).cast("string") for column in table.columns])
+        fragment = table.select(F.posexplode(texts).alias("place", "raw_value"))
+        fragments.append(fragment.select((F.col("place") + first).alias("column_id"), "raw_value"))
+    schema = "column_id int, table_name string, column_name string, data_type string"
+    return small_frame(fragments[0].sparkSession, listed, schema), stack(fragments)
 
 
 def column_profiles(tables: Tables) -> DataFrame:
     """Type, fill, exact number of distinct values and commonest value of every column."""
+    columns, values = _numbered_cells(tables)
     value, count = F.col("raw_value"), F.col("count")
     commonest = F.min(F.when(value.isNotNull(), F.struct((-count).alias("rarity"), value)))
     figures = (
-        stack_labelled({name: cells(table, table.columns) for name, table in tables.items()})
-        .groupBy(*_COLUMN, value)
+        values.groupBy("column_id", value)
         .count()
-        .groupBy(*_COLUMN)
+        .groupBy("column_id")
         .agg(
             F.sum(count).alias("n_rows"),
             sum_or_zero(F.when(value.isNotNull(), count)).alias("non_null"),
@@ -78,7 +86,7 @@ def column_profiles(tables: Tables) -> DataFrame:
             (-commonest["rarity"]).alias("top_count"),
         )
     )
-    return _column_list(tables).join(figures, _COLUMN, "left").fillna(0)
+    return columns.join(figures, "column_id", "left").drop("column_id").fillna(0)
 
 
 def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,23 +110,24 @@ def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:
 
 def suggested_types(tables: Tables) -> DataFrame:
     """For every text column, how many values look like each kind, and the commonest kind."""
-    value = F.col("raw_value")
-    kind = F.when(value.isNull() | is_null_word(value), "missing")
+    texts = {name: t.select(*map(column_named, text_columns(t))) for name, t in tables.items()}
+    columns, values = _numbered_cells(texts)
+    value, kinds = F.col("raw_value"), ("missing", *VALUE_KINDS)
+    kind = F.when(value.isNull() | is_null_word(value), 0)
     for name, fits in VALUE_KINDS.items():
-        kind = kind.when(fits(value), name)
+        kind = kind.when(fits(value), kinds.index(name))
     counts = (
-        stack_labelled({name: cells(table, text_columns(table)) for name, table in tables.items()})
-        .withColumn("kind", kind)
-        .groupBy(*_COLUMN)
-        .agg(*[F.count_if(F.col("kind") == k).alias(f"n_{k}") for k in ("missing", *VALUE_KINDS)])
+        values.withColumn("kind", kind)
+        .groupBy("column_id")
+        .agg(*[F.count_if(F.col("kind") == n).alias(f"n_{name}") for n, name in enumerate(kinds)])
     )
 
     most = F.greatest(*[f"n_{name}" for name in VALUE_KINDS])
     suggestion = F.when(most == 0, "empty")
     for name in VALUE_KINDS:
         suggestion = suggestion.when(F.col(f"n_{name}") == most, name)
-    texts = _column_list(tables).filter(F.col("data_type") == "string").drop("data_type")
-    return texts.join(counts, _COLUMN, "left").fillna(0).withColumn("suggested_type", suggestion)
+    counted = columns.join(counts, "column_id", "left").drop("column_id", "data_type")
+    return counted.fillna(0).withColumn("suggested_type", suggestion)
 
 
 def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:

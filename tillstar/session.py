@@ -11,11 +11,14 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Results don't depend on these. They let adaptive execution see and split oversized partitions
-# in shuffles with thousands of tasks, where Spark otherwise only keeps average block sizes.
+# Results don't depend on these.
 RECOMMENDED_SETTINGS = {
+    # Let adaptive execution see and split oversized partitions in shuffles with thousands of
+    # tasks, where Spark otherwise only keeps average block sizes.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A load or a stream's batch has more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
