@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparison import as_dict, assert_same_rows
-from tillstar.operators.frames import small_frame
+from tillstar.operators.frames import narrowed, small_frame
 from tillstar.operators.frequent import frequent_values
 from tillstar.operators.graph import connected_components, page_rank
 from tillstar.operators.keys import count_ids, unique_rows
@@ -55,6 +55,12 @@ def test_a_distinct_lookup_counts_copies_once(skewed, how, flood):
     assert largest_share(found) < 1 / 3
 
 
+def test_only_a_large_table_is_narrowed_and_only_to_few_rows(spark):
+    large, few = spark.range(5_000_000), spark.range(3)
+    assert_same_rows(narrowed(large, few, "id"), few)
+    assert narrowed(large, large, "id") is large and narrowed(few, few, "id") is few
+
+
 @pytest.fixture
 def tied(shuffling_spark):
     """Rows of which a third tie in the first sort column."""

@@ -68,7 +68,7 @@ def _free_places(taken: DataFrame, tastes: DataFrame, top: int) -> DataFrame:
     Each of those lies at most ``top`` places behind the shelf's start or behind an owned product,
     so the work is linear in the history, even for a customer who owns nearly everything.
     """
-    anchors = stack([tastes.withColumn("place", F.col("start")), lookup(taken, tastes, "taste")])
+    anchors = stack([tastes.withColumn("place", F.col("start")), taken])
     return (
         anchors.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(top))))
         .withColumn("place", F.col("place") + F.col("step"))
@@ -96,7 +96,7 @@ def suggest(history: DataFrame, top: int) -> DataFrame:
     slot = F.struct("shelf", "product_code").alias("slot")
     owned = shelved.select(F.struct("user_uuid", "shelf").alias("taste"), slot)
     taken = lookup(owned, on_sale.select(slot, "place"), "slot").drop("slot")
-    free = _free_places(taken, tastes, top)
+    free = _free_places(lookup(taken, tastes, "taste", guide=owned), tastes, top)
 
     leaders = tastes.select(F.explode(F.sequence("start", F.col("start") + top)).alias("place"))
     ranking = Window.partitionBy("user_uuid").orderBy(F.desc("score"), "product_code")

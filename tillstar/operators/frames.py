@@ -88,6 +88,16 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= _sql_settings(frame).autoBroadcastJoinThreshold()
 
 
+def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """A large table cut down to the keys of some rows, if those are few enough to broadcast.
+
+    A following outer or anti join of the rows to the table then needn't shuffle all of it.
+    """
+    keys = rows.select(key)
+    is_worthwhile = fits_broadcast(keys) and not fits_broadcast(table)
+    return table.join(keys, key, "left_semi") if is_worthwhile else table
+
+
 def use_all_cores(frame: DataFrame, key: str) -> DataFrame:
     """Deal out the rows of a scan that has fewer splits than there are cores.
 

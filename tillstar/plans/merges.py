@@ -15,6 +15,7 @@ from tillstar.operators.changes import (
     version_changes,
 )
 from tillstar.operators.cleaning import clean
+from tillstar.operators.frames import narrowed
 from tillstar.operators.keys import unique_rows
 from tillstar.operators.types import fitting_rows
 from tillstar.plans.admission import stage_admitted
@@ -106,10 +107,10 @@ def stage_sale_time_merge(source: Source, warehouse: Warehouse) -> dict[str, Sto
 
     values = F.struct("date_timestamp", "time_period")
     stored = warehouse.read(table.name).select(table.key, values.alias("stored"))
+    delivered = warehouse.scan(admitted)
     changes = warehouse.stage(
         changes_name(table),
-        warehouse.scan(admitted)
-        .join(stored.join(warehouse.scan(admitted), table.key, "left_semi"), table.key, "left")
+        delivered.join(narrowed(stored, delivered, table.key), table.key, "left")
         .filter(~values.eqNullSafe(F.col("stored")))
         .select(
             *table.columns,

@@ -11,7 +11,7 @@ from tillstar.operators.frames import stack
 from tillstar.operators.measures import sum_or_zero
 from tillstar.operators.skew import lookup
 from tillstar.plans.merges import changes_name, stage_file_merge, stage_sale_time_merge
-from tillstar.plans.star import Star, StoredStar, ensure_published
+from tillstar.plans.star import ITEM, Star, StoredStar, ensure_published
 from tillstar.schema import ORDERS, PRODUCTS, SALE_TIMES, Table
 from tillstar.session import side_by_side
 from tillstar.sources.files import FileDelivery
@@ -29,7 +29,7 @@ _BASIS = (ORDERS, SALE_TIMES, PRODUCTS)
 def _order_entries(star: Star, sign: int = 1) -> DataFrame:
     """What each order adds to its month, or with a negative sign, takes away."""
     value = F.col("order_value")
-    return star.priced(star.timed_orders("product_code", "product_quantity")).select(
+    return star.priced(star.timed_orders(*ITEM)).select(
         *year_and_month("date_timestamp"),
         "currency",
         F.lit(sign).alias("n_orders"),

@@ -1,7 +1,7 @@
 """The star as reports see it: six tables, and the joins between them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,11 @@ from tillstar.session import side_by_side
 from tillstar.sources.extracts import read_table
 from tillstar.storage.warehouse import Stored, Warehouse
 
+Columns = Sequence[Column | str]
+
+# The columns of an order that ``Star.priced`` needs.
+ITEM = (PRODUCTS.key, "product_quantity")
+
 
 class Star(ABC):
     """The six tables, cleaned, typed and with unique keys."""
@@ -35,16 +40,15 @@ class Star(ABC):
 
     def distinct_orders(self, *columns: str) -> DataFrame:
         """The distinct combinations of some columns of the orders."""
-        return self.table(ORDERS).select(*columns).distinct()
+        return self._order_rows().select(*columns).distinct()
 
-    def timed_orders(self, *columns: str) -> DataFrame:
-        """Like ``orders``, for those that have a sale time, with ``date_timestamp``."""
-        return self.join(self.orders(SALE_TIMES.key, *columns), SALE_TIMES, "date_timestamp")
+    def _order_rows(self) -> DataFrame:
+        """The orders in their cheapest form, in which one may come several times."""
+        return self.table(ORDERS)
 
-    def sales_of(self, dimension: Table) -> DataFrame:
-        """One row per sale and key of a dimension that its orders name, with ``date_timestamp``."""
-        pairs = self.distinct_orders(SALE_TIMES.key, dimension.key).dropna()
-        return self.join(pairs, SALE_TIMES, "date_timestamp")
+    def _chosen(self, dimension: Table, columns: Columns, where: Column | None) -> DataFrame:
+        rows = self.table(dimension) if where is None else self.table(dimension).filter(where)
+        return rows.select(dimension.key, *columns)
 
     def join(
         self,
@@ -59,16 +63,48 @@ class Star(ABC):
         Orders that are already summed per key of the dimension have no hot keys left, and are
         better served by a plain join.
         """
-        rows = self.table(dimension) if where is None else self.table(dimension).filter(where)
         return lookup(
             facts,
-            rows.select(dimension.key, *columns),
+            self._chosen(dimension, columns, where),
             dimension.key,
             how,
             guide=self.outline(ORDERS),
             identity=[ORDERS.key] if ORDERS.key in facts.columns else None,
         )
 
+    def orders_with(
+        self,
+        dimension: Table,
+        *columns: Column | str,
+        keep: Sequence[str] = (),
+        where: Column | None = None,
+        how: str = "inner",
+    ) -> DataFrame:
+        """The first ``join`` of a query, for orders with the columns to ``keep``."""
+        orders = self.orders(dimension.key, *keep)
+        return self.join(orders, dimension, *columns, where=where, how=how)
+
+    def timed_orders(self, *columns: str) -> DataFrame:
+        """Like ``orders``, for those that have a sale time, with ``date_timestamp``."""
+        return self.orders_with(SALE_TIMES, "date_timestamp", keep=columns)
+
+    def key_pairs(self, other: Table, dimension: Table, *columns: str) -> DataFrame:
+        """The distinct pairs of non-null keys that orders name, with columns of ``dimension``.
+
+        The key of ``dimension`` must be a known one; that of ``other`` need not be.
+        """
+        return lookup_distinct(
+            self._order_rows().select(dimension.key, other.key).dropna(),
+            self._chosen(dimension, columns, None),
+            dimension.key,
+            guide=self.outline(ORDERS),
+            identity=[other.key],
+        )
+
+    def sales_of(self, dimension: Table) -> DataFrame:
+        """One row per sale and key of a dimension that its orders name, with ``date_timestamp``."""
+        return self.key_pairs(dimension, SALE_TIMES, "date_timestamp")
+
     def priced(self, facts: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
         """The orders of known products, with ``currency`` and the exact decimal ``order_value``."""
         price = exact_price(F.col("product_price")).alias("unit_price")
@@ -135,20 +171,25 @@ class DerivedStar(Star):
         # Rows that share level_0 are copies, so only the wanted columns need to be shuffled.
         return self.distinct_orders(ORDERS.key, *columns)
 
-    def distinct_orders(self, *columns: str) -> DataFrame:
-        return self._typed(ORDERS).select(*columns).distinct()
-
-    def _timed(self, identity: str, *columns: str) -> DataFrame:
-        key = SALE_TIMES.key
-        rows = self._typed(ORDERS).select(key, identity, *columns).dropna(subset=[key, identity])
-        times = self.table(SALE_TIMES).select(key, "date_timestamp")
-        return lookup_distinct(rows, times, key, guide=self.outline(ORDERS), identity=[identity])
+    def _order_rows(self) -> DataFrame:
+        return self._typed(ORDERS)
 
-    def timed_orders(self, *columns: str) -> DataFrame:
-        return self._timed(ORDERS.key, *columns)
-
-    def sales_of(self, dimension: Table) -> DataFrame:
-        return self._timed(dimension.key)
+    def orders_with(
+        self,
+        dimension: Table,
+        *columns: Column | str,
+        keep: Sequence[str] = (),
+        where: Column | None = None,
+        how: str = "inner",
+    ) -> DataFrame:
+        return lookup_distinct(
+            self._order_rows().select(ORDERS.key, dimension.key, *keep),
+            self._chosen(dimension, columns, where),
+            dimension.key,
+            how,
+            guide=self.outline(ORDERS),
+            identity=[ORDERS.key],
+        )
 
 
 def open_star(spark: SparkSession, folder: str) -> Star:

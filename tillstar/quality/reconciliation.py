@@ -14,7 +14,6 @@ from tillstar.plans.star import open_star
 from tillstar.schema import (
     CARDS,
     DIMENSIONS,
-    FOREIGN_KEYS,
     ORDERS,
     PRODUCTS,
     SALE_TIMES,
@@ -96,12 +95,19 @@ def reconcile_orders(spark: SparkSession, folder: str) -> DataFrame:
     Reports join different dimensions and so lose different orders; this shows which.
     """
     star = open_star(spark, folder)
-    orders = star.orders(*FOREIGN_KEYS, "product_quantity")
-    for dimension, name in _STATUS_COLUMNS.items():
-        orders = star.join(orders, dimension, F.lit("matched").alias(name), how="left")
-        unmatched = F.when(F.isnull(dimension.key), "absent").otherwise("orphan")
+    found = F.lit("matched").alias("found")
+
+    def judged(orders: DataFrame, dimension: Table) -> DataFrame:
         # Each key is dropped as soon as it is judged, so that the next shuffle is narrower.
-        orders = orders.withColumn(name, F.coalesce(name, unmatched)).drop(dimension.key)
+        unmatched = F.when(F.isnull(dimension.key), "absent").otherwise("orphan")
+        status = F.coalesce("found", unmatched)
+        return orders.withColumn(_STATUS_COLUMNS[dimension], status).drop("found", dimension.key)
+
+    first, *others = _STATUS_COLUMNS
+    keep = ["product_quantity", *(dimension.key for dimension in others)]
+    orders = judged(star.orders_with(first, found, keep=keep, how="left"), first)
+    for dimension in others:
+        orders = judged(star.join(orders, dimension, found, how="left"), dimension)
     return orders.groupBy(*_STATUS_COLUMNS.values()).agg(
         F.count("*").alias("n_orders"), sum_or_zero("product_quantity").alias("units")
     )

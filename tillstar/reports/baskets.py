@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from tillstar.operators.graph import page_rank
 from tillstar.operators.pairs import repeated_pairs
 from tillstar.plans.star import open_star
-from tillstar.schema import PRODUCTS
+from tillstar.schema import PRODUCTS, SALE_TIMES
 
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Find pairs of products that share at least two sales, and their lift over chance."""
-    star = open_star(spark, folder)
-    contents = star.join(star.distinct_orders("date_uuid", "product_code").dropna(), PRODUCTS)
+    contents = open_star(spark, folder).key_pairs(SALE_TIMES, PRODUCTS)
     pairs = repeated_pairs(contents.select("date_uuid", "product_code").toDF("basket", "item"))
     by_chance = F.col("n_a").cast("double") * F.col("n_b") / F.col("n_all")
     return pairs.select(

@@ -9,7 +9,7 @@ from tillstar.functions.sales import sales_channel
 from tillstar.operators.frames import stack
 from tillstar.operators.graph import connected_components
 from tillstar.operators.skew import lookup
-from tillstar.plans.star import Star, open_star
+from tillstar.plans.star import ITEM, Star, open_star
 from tillstar.schema import CARDS, CURRENCIES, STORES, USERS
 from tillstar.storage.scratch import materialise
 
@@ -17,7 +17,6 @@ from tillstar.storage.scratch import materialise
 def cross_border_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Show where the customers of each country buy, online and offline."""
     star = open_star(spark, folder)
-    orders = star.orders("user_uuid", "store_code", "product_code", "product_quantity")
     place = [
         F.col("country_code").alias("store_country"),
         sales_channel(F.col("store_type")).alias("location"),
@@ -25,7 +24,7 @@ def cross_border_sales(spark: SparkSession, folder: str) -> DataFrame:
     market = ("store_country", "location", "currency")
     users = star.table(USERS).select(USERS.key, F.col("country_code").alias("user_country"))
     return (
-        star.priced(star.join(orders, STORES, *place))
+        star.priced(star.orders_with(STORES, *place, keep=(USERS.key, *ITEM)))
         .groupBy(USERS.key, *market)
         .agg(F.count("*").alias("n_orders"), F.sum("order_value").alias("revenue"))
         .join(users, USERS.key)
@@ -47,7 +46,7 @@ def customer_value(spark: SparkSession, folder: str) -> DataFrame:
     spend = {f"spend_{code.lower()}": symbol for symbol, code in CURRENCIES.items()}
     value = F.col("order_value")
     buyers = (
-        star.priced(star.timed_orders("user_uuid", "product_code", "product_quantity"))
+        star.priced(star.timed_orders(USERS.key, *ITEM))
         .groupBy(USERS.key)
         .agg(
             F.count_distinct("date_uuid").alias("n_sales"),

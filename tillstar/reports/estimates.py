@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import year_and_month
 from tillstar.functions.sketches import distinct_sketch
-from tillstar.plans.star import open_star
+from tillstar.plans.star import ITEM, open_star
 from tillstar.schema import PRODUCTS, STORES
 from tillstar.storage.warehouse import Warehouse
 
@@ -21,11 +21,11 @@ def approx_order_value_quantiles(
     Each estimate is a real order value, off by at most 1/``accuracy`` of the group in rank.
     """
     star = open_star(spark, folder)
-    orders = star.orders("store_code", "product_code", "product_quantity")
+    orders = star.orders_with(STORES, "store_type", keep=ITEM)
     shares = list(ORDER_VALUE_QUANTILES.values())
     estimates = F.percentile_approx("order_value", shares, accuracy)
     return (
-        star.join(star.join(orders, STORES, "store_type"), PRODUCTS, "currency", "product_price")
+        star.join(orders, PRODUCTS, "currency", "product_price")
         .withColumn("order_value", F.col("product_price") * F.col("product_quantity"))
         .dropna(subset="order_value")
         .groupBy("store_type", "currency")

@@ -7,7 +7,7 @@ from tillstar.functions.dates import year_and_month
 from tillstar.functions.numbers import reported, to_cents
 from tillstar.functions.sales import sales_channel
 from tillstar.operators.measures import largest_first, smallest_first, sum_or_zero
-from tillstar.plans.star import Star, open_star
+from tillstar.plans.star import ITEM, Star, open_star
 from tillstar.schema import PRODUCTS, SALE_TIMES, STORES
 from tillstar.storage.warehouse import Warehouse
 
@@ -17,7 +17,7 @@ REVENUE_SUMMARY = "revenue_summary"
 def _revenue_by(star: Star, *period: str) -> DataFrame:
     """The decimal ``revenue`` per currency and ``year``, ``month`` or both."""
     return (
-        star.priced(star.timed_orders("product_code", "product_quantity"))
+        star.priced(star.timed_orders(*ITEM))
         .select("currency", *year_and_month("date_timestamp"), "order_value")
         .groupBy("currency", *period)
         .agg(to_cents(F.sum("order_value")).alias("revenue"))
@@ -47,14 +47,13 @@ def country_sales_by_store_type(
     Orders without a sale time are left out, so the figures agree with the monthly reports.
     """
     star = open_star(spark, folder)
-    orders = star.orders("date_uuid", "store_code", "product_code", "product_quantity")
     in_country = F.col("country_code") == country_code
-    local = star.join(orders, STORES, "store_type", "country_code", where=in_country)
+    local = star.orders_with(STORES, "store_type", keep=("date_uuid", *ITEM), where=in_country)
     totals = (
         star.join(star.priced(local), SALE_TIMES)
-        .groupBy("currency", "store_type", "country_code")
+        .groupBy("currency", "store_type")
         .agg(reported(F.sum("order_value")).alias("total_sales"))
-        .select("currency", "total_sales", "store_type", "country_code")
+        .select("currency", "total_sales", "store_type", F.lit(country_code).alias("country_code"))
     )
     return smallest_first(totals, "total_sales", "store_type", "currency")
 
@@ -103,7 +102,7 @@ def revenue_summary(
     """
     star = open_star(spark, folder)
     axes = ("year", "month", "country_code", "store_type")
-    orders = star.timed_orders("store_code", "product_code", "product_quantity")
+    orders = star.timed_orders("store_code", *ITEM)
     finest = (
         star.priced(star.join(orders, STORES, "country_code", "store_type"))
         .groupBy("currency", *year_and_month("date_timestamp"), "country_code", "store_type")
@@ -131,12 +130,11 @@ def revenue_summary(
 def top_products_by_country(spark: SparkSession, folder: str, *, top: int = 10) -> DataFrame:
     """Find the best-selling products by revenue in each country and currency."""
     star = open_star(spark, folder)
-    orders = star.orders("store_code", "product_code", "product_quantity")
     market = ("country_code", "currency")
     # With a limit on the rank, each task passes on only its own best rows of a market.
     ranking = Window.partitionBy(*market).orderBy(F.desc("revenue"), "product_code")
     return (
-        star.priced(star.join(orders, STORES, "country_code"))
+        star.priced(star.orders_with(STORES, "country_code", keep=ITEM))
         .groupBy(*market, "product_code")
         .agg(
             F.sum("product_quantity").alias("units"),
@@ -153,7 +151,7 @@ def delivery_load_by_weight_class(spark: SparkSession, folder: str) -> DataFrame
     """Sum the units and kilograms sold per year, channel and weight class, to plan deliveries."""
     star = open_star(spark, folder)
     quantity = F.col("product_quantity")
-    orders = star.timed_orders("store_code", "product_code", "product_quantity")
+    orders = star.timed_orders("store_code", *ITEM)
     channel = sales_channel(F.col("store_type")).alias("location")
     shipped = star.join(orders.filter(quantity > 0), STORES, channel)
     return (

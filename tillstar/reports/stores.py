@@ -7,7 +7,7 @@ from tillstar.functions.numbers import reported, to_cents
 from tillstar.functions.sales import sales_channel
 from tillstar.operators.measures import grand_total, largest_first
 from tillstar.operators.skew import lookup
-from tillstar.plans.star import Star, open_star
+from tillstar.plans.star import ITEM, Star, open_star
 from tillstar.schema import STORES, WEB_STORE_TYPE
 from tillstar.storage.scratch import materialise
 
@@ -86,7 +86,7 @@ def store_productivity(spark: SparkSession, folder: str) -> DataFrame:
     star = open_star(spark, folder)
     details = ("country_code", "store_type", "staff_numbers")
     stores = materialise(
-        star.priced(star.orders(STORES.key, "product_code", "product_quantity"))
+        star.priced(star.orders(STORES.key, *ITEM))
         .groupBy(STORES.key, "currency")
         .agg(to_cents(F.sum("order_value")).alias("revenue"))
         .join(star.table(STORES).select(STORES.key, *details), STORES.key)

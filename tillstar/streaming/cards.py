@@ -25,7 +25,7 @@ def start_card_merge(
         lists = (CARD_PDFS.problem_table, CARDS.rejects_name)
         return staged | {name: warehouse.extended(name, staged[name]) for name in lists}
 
-    return publish_batches(CARDS.name, files, stage, warehouse, settings)
+    return publish_batches(CARDS.name, files, stage, warehouse, settings, has_state=False)
 
 
 def stream_card_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.functions.sales import sales_channel
 from tillstar.operators.cleaning import clean
+from tillstar.operators.frames import narrowed
 from tillstar.operators.keys import orphan_keys
 from tillstar.operators.measures import grand_total, sum_or_zero
 from tillstar.operators.types import fitting_rows, misfit_rows
@@ -44,8 +45,7 @@ def _stage_appended(name: str, orders: DataFrame, warehouse: Warehouse) -> Store
     """
     loaded = warehouse.tables().get(name, Stored((), orders.schema)).staged_as(name)
     if loaded.paths:
-        # This way round, a small batch is broadcast and the large table is only scanned.
-        known = warehouse.scan(loaded).join(orders, ORDERS.key, "left_semi")
+        known = narrowed(warehouse.scan(loaded.only(ORDERS.key)), orders, ORDERS.key)
         orders = orders.join(known, ORDERS.key, "left_anti")
     return warehouse.extended(name, warehouse.stage(f"{name}_streamed", orders))
 
@@ -103,8 +103,8 @@ def start_orphan_watch(
 
     def stage(batch: DataFrame) -> dict[str, Stored]:
         star = StoredStar(warehouse)
-        dimensions = {table: star.table(table) for table in DIMENSIONS}
-        unknown = orphan_keys(batch.withColumns(single), dimensions, *measures)
+        known = {t: narrowed(star.table(t).select(t.key), batch, t.key) for t in DIMENSIONS}
+        unknown = orphan_keys(batch.withColumns(single), known, *measures)
         return stage_folded(ORPHAN_WATCH, unknown, fold, warehouse)
 
     orders = new_fitting_orders(raw_orders, *FOREIGN_KEYS)

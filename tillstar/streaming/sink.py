@@ -1,6 +1,7 @@
 """Publishing the batches of a stream to a warehouse, each exactly once."""
 
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -41,7 +42,12 @@ CATCH_UP = StreamSettings()
 
 
 def publish_batches(
-    name: str, stream: DataFrame, stage: StageBatch, warehouse: Warehouse, settings: StreamSettings
+    name: str,
+    stream: DataFrame,
+    stage: StageBatch,
+    warehouse: Warehouse,
+    settings: StreamSettings,
+    has_state: bool = True,
 ) -> StreamingQuery:
     """Start a stream whose batches are each turned into tables by ``stage`` and then published.
 
@@ -53,7 +59,7 @@ def publish_batches(
     def publish(batch: DataFrame, number: int) -> None:
         # Every read of a batch runs the stream's stateful steps. They must run even for a repeated
         # batch, to advance the state, and should run only once, however often the rows are used.
-        with temporary_copy(spark, batch) as rows:
+        with temporary_copy(spark, batch) if has_state else nullcontext(batch) as rows:
             if number > warehouse.notes().get(progress_note, -1):
                 warehouse.publish(stage(rows), {progress_note: number})
 
