@@ -8,6 +8,7 @@ import pytest
 from tests import builders as make
 from tests.comparison import as_dict, assert_same_rows
 from tillstar.cli import main
+from tillstar.jobs import all_jobs
 from tillstar.plans.loads import AUDIT
 from tillstar.schema import CARDS, ORDERS, STAR, USERS
 from tillstar.sources.catalogue import live_systems, read_settings
@@ -108,3 +109,8 @@ def test_the_example_settings_describe_all_sources(spark, monkeypatch):
     sources = live_systems(spark, settings)
     assert set(sources) == set(STAR)
     assert "made-up" not in repr(sources)
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in readme] == []

@@ -18,6 +18,7 @@ from tillstar.operators.ordering import with_next, with_running_max, with_runnin
 from tillstar.operators.pairs import repeated_pairs
 from tillstar.operators.quantiles import describe
 from tillstar.operators.skew import lookup, lookup_distinct
+from tillstar.storage.scratch import materialise
 
 ROWS = 24_000
 
@@ -55,6 +56,17 @@ def test_a_distinct_lookup_counts_copies_once(skewed, how, flood):
     assert largest_share(found) < 1 / 3
 
 
+def test_a_table_that_outgrows_its_estimate_does_not_bring_skew_back(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "40k")
+    session.conf.set("spark.sql.files.minPartitionNum", "8")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    facts = session.range(0, ROWS, 1, 8).selectExpr("if(id % 2 = 0, 0, id % 2000) AS key", "id")
+    packed = session.range(0, 2000, 1, 1).selectExpr("id AS key", "repeat('n', 100) AS name")
+    names = unique_rows(materialise(packed), ["key"])
+    assert largest_share(lookup_distinct(materialise(facts), names, "key", identity=["id"])) < 1 / 3
+
+
 def test_only_a_large_table_is_narrowed_and_only_to_few_rows(spark):
     large, few = spark.range(5_000_000), spark.range(3)
     assert_same_rows(narrowed(large, few, "id"), few)

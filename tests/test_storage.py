@@ -41,6 +41,12 @@ def test_an_upsert_rewrites_only_the_files_that_it_touches(spark, warehouse):
     assert_same_rows(warehouse.scan(merged), [(n, "old" if n < 7 else "new") for n in range(9)])
 
 
+def test_an_upsert_loses_no_column_of_either_side(spark, warehouse):
+    warehouse.replace("a", spark.range(0, 3, numPartitions=2).selectExpr("id", "'x' AS old"))
+    merged = stage_upsert(warehouse, "a", spark.range(2, 3).selectExpr("id", "'y' AS new"), ["id"])
+    assert_same_rows(warehouse.scan(merged), [(0, "x", None), (1, "x", None), (2, None, "y")])
+
+
 def test_compacting_keeps_the_rows_and_frees_the_old_folder(spark, warehouse):
     rows = warehouse.replace("a", spark.range(0, 8, numPartitions=4))
     (old,) = warehouse.tables()["a"].paths

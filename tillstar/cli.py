@@ -171,9 +171,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     plain = argparse.RawDescriptionHelpFormatter
     run = command("run", _run, "Run a job.", epilog=_job_list(), formatter_class=plain)
-    run.add_argument("job", choices=all_jobs(), metavar="job")
+    run.add_argument("job", choices=all_jobs(), metavar="job", help="one of the jobs below")
     run.add_argument("--warehouse", help="where a job that stores tables keeps them")
-    run.add_argument("--set", action="append", default=[], type=_option, metavar="OPTION=VALUE")
+    run.add_argument("--set", action="append", default=[], type=_option, help="such as top=3")
     sql = command("sql", _sql, "Run a SQL statement on the star.")
     sql.add_argument("statement")
     for sub in (run, sql):

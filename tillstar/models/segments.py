@@ -7,7 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.reports.customers import customer_value
+from tillstar.plans.star import open_star
+from tillstar.reports.customers import customer_habits
 
 
 def with_segments(rows: DataFrame, features: Sequence[str], segments: int) -> DataFrame:
@@ -35,6 +36,6 @@ def segment_customers(spark: SparkSession, folder: str, *, segments: int = 5) ->
         "frequency": F.log1p("n_sales"),
         "volume": F.log1p(F.greatest("units", F.lit(0))),
     }
-    buyers = customer_value(spark, folder).filter(F.col("n_sales") > 0)
+    buyers = customer_habits(open_star(spark, folder)).filter(F.col("n_sales") > 0)
     described = buyers.withColumns(features).select("user_uuid", *features)
     return with_segments(described, list(features), segments)

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.frames import stack_labelled
+from tillstar.operators.frames import fits_broadcast, stack_labelled
 from tillstar.operators.measures import sum_or_zero
 from tillstar.schema import Table
 
@@ -45,12 +45,16 @@ def orphan_keys(
 ) -> DataFrame:
     """Each non-null ``key_value`` that its dimension lacks, with aggregates of its facts.
 
-    Each relationship reads only its own column of the facts. Dimensions may repeat keys.
+    Each relationship reads only its own column of the facts.
     """
 
     def orphans(key: str, dimension: DataFrame) -> DataFrame:
         used = facts.dropna(subset=key).groupBy(key).agg(*measures)
-        return used.join(dimension, key, "left_anti").withColumnRenamed(key, "key_value")
+        known = dimension.select(key)
+        if fits_broadcast(known):
+            # Spark then joins before it aggregates, which only a broadcast keeps free of skew.
+            known = F.broadcast(known)
+        return used.join(known, key, "left_anti").withColumnRenamed(key, "key_value")
 
     return stack_labelled({t.name: orphans(t.key, rows) for t, rows in dimensions.items()})
 

@@ -10,10 +10,11 @@ from tillstar.operators.frames import fits_broadcast
 from tillstar.session import shuffle_tasks
 from tillstar.storage.scratch import materialise
 
-# Rows drawn per shuffle task to see how keys are distributed, and the number of them that
-# make up one slice of a hot key: half a task's fair share.
+# Rows drawn per shuffle task to see how keys are distributed. A key with over half a task's share
+# is hot. Its slices are much smaller than that, so it doesn't matter if some land together.
 PROBES_PER_TASK = 100
-PROBES_PER_SLICE = 50
+PROBES_OF_HOT_KEY = 50
+PROBES_PER_SLICE = 4
 
 
 def probe(frame: DataFrame, wanted: int, total: int) -> DataFrame:
@@ -34,8 +35,9 @@ def _hot_keys(guide: DataFrame, key: Column) -> pa.Table:
     return (
         probe(guide.select(key.alias("hot_key")), wanted, guide.count())
         .groupBy("hot_key")
-        .agg(F.ceil(F.count("*") / PROBES_PER_SLICE).cast("int").alias("slices"))
-        .filter(F.col("slices") > 1)
+        .count()
+        .filter(F.col("count") > PROBES_OF_HOT_KEY)
+        .select("hot_key", (F.col("count") / PROBES_PER_SLICE).cast("int").alias("slices"))
         .toArrow()
     )
 
@@ -92,8 +94,7 @@ def lookup(
 ) -> DataFrame:
     """Join rows to a table that has at most one row per key.
 
-    A table within Spark's broadcast threshold is left to Spark. With a larger one both sides are
-    shuffled, and hot keys are salted.
+    The table is broadcast if its size allows. Otherwise both sides are shuffled, hot keys salted.
 
     Args:
         how: 'inner', 'left', 'left_semi' or 'left_anti'.
@@ -101,7 +102,8 @@ def lookup(
         identity: Columns that tell the rows of one key apart; all columns by default.
     """
     if fits_broadcast(one):
-        return many.join(one, key, how)
+        # The hint keeps adaptive execution from turning this into a shuffle without salt.
+        return many.join(F.broadcast(one), key, how)
     salting = Salting(many if guide is None else guide, key, how)
     scattered = salting.scatter(many, identity or many.columns)
     return scattered.join(salting.replicate(one), salting.columns, how).drop("salt")
@@ -125,7 +127,7 @@ def lookup_distinct(
         identity: Columns in which only copies are equal, given an equal key.
     """
     if fits_broadcast(one):
-        return many.join(one, key, how).distinct()
+        return many.join(F.broadcast(one), key, how).distinct()
     guide = many if guide is None else guide
     salting = Salting(guide, key, how)
     if salting.is_needed and _hot_keys(guide, F.xxhash64(key, *identity)).num_rows:

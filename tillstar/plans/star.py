@@ -38,10 +38,6 @@ class Star(ABC):
         """One row per order, with ``level_0`` and the given columns."""
         return self.table(ORDERS).select(ORDERS.key, *columns)
 
-    def distinct_orders(self, *columns: str) -> DataFrame:
-        """The distinct combinations of some columns of the orders."""
-        return self._order_rows().select(*columns).distinct()
-
     def _order_rows(self) -> DataFrame:
         """The orders in their cheapest form, in which one may come several times."""
         return self.table(ORDERS)
@@ -169,7 +165,7 @@ class DerivedStar(Star):
 
     def orders(self, *columns: str) -> DataFrame:
         # Rows that share level_0 are copies, so only the wanted columns need to be shuffled.
-        return self.distinct_orders(ORDERS.key, *columns)
+        return self._order_rows().select(ORDERS.key, *columns).distinct()
 
     def _order_rows(self) -> DataFrame:
         return self._typed(ORDERS)

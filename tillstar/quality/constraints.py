@@ -28,8 +28,8 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
         table: convert_types(cleaned_extract(spark, folder, table, keep_repeats=True), table)
         for table in STAR
     }
-    orders = keyed.pop(ORDERS)
-    return orphan_keys(orders, keyed, F.count_distinct(ORDERS.key).alias("orphan_rows"))
+    known = {table: keyed[table].select(table.key).distinct() for table in DIMENSIONS}
+    return orphan_keys(keyed[ORDERS], known, F.count_distinct(ORDERS.key).alias("orphan_rows"))
 
 
 def measure_text_widths(spark: SparkSession, folder: str) -> DataFrame:

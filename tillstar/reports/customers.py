@@ -1,6 +1,6 @@
 """Who the customers are, where they buy and how long they stay."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_index
@@ -10,7 +10,7 @@ from tillstar.operators.frames import stack
 from tillstar.operators.graph import connected_components
 from tillstar.operators.skew import lookup
 from tillstar.plans.star import ITEM, Star, open_star
-from tillstar.schema import CARDS, CURRENCIES, STORES, USERS
+from tillstar.schema import CARDS, CURRENCIES, ORDERS, STORES, USERS
 from tillstar.storage.scratch import materialise
 
 
@@ -37,14 +37,11 @@ def cross_border_sales(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def customer_value(spark: SparkSession, folder: str) -> DataFrame:
-    """Summarise each customer's recency, frequency and spending, also if they never bought.
+def customer_habits(star: Star, **measures: Column) -> DataFrame:
+    """One row per customer with sales, units, first and last sale, recency and further measures.
 
     Recency counts days before the latest sale to any known customer, so it needs no clock.
     """
-    star = open_star(spark, folder)
-    spend = {f"spend_{code.lower()}": symbol for symbol, code in CURRENCIES.items()}
-    value = F.col("order_value")
     buyers = (
         star.priced(star.timed_orders(USERS.key, *ITEM))
         .groupBy(USERS.key)
@@ -53,20 +50,27 @@ def customer_value(spark: SparkSession, folder: str) -> DataFrame:
             F.sum("product_quantity").alias("units"),
             F.min("date_timestamp").alias("first_sale"),
             F.max("date_timestamp").alias("last_sale"),
-            *[
-                reported(F.sum(F.when(F.col("currency") == symbol, value))).alias(name)
-                for name, symbol in spend.items()
-            ],
+            *[measure.alias(name) for name, measure in measures.items()],
         )
     )
     customers = materialise(star.table(USERS).select(USERS.key).join(buyers, USERS.key, "left"))
     latest = customers.agg(F.max("last_sale")).scalar()
     recency = F.datediff(latest.cast("date"), F.col("last_sale").cast("date")).alias("recency_days")
     return customers.fillna(0).select(
-        USERS.key, "n_sales", "units", "first_sale", "last_sale", recency, *spend
+        USERS.key, "n_sales", "units", "first_sale", "last_sale", recency, *measures
     )
 
 
+def customer_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Summarise each customer's recency, frequency and spending, also if they never bought."""
+
+    def spend(symbol: str) -> Column:
+        return reported(F.sum(F.when(F.col("currency") == symbol, F.col("order_value"))))
+
+    measures = {f"spend_{code.lower()}": spend(symbol) for symbol, code in CURRENCIES.items()}
+    return customer_habits(open_star(spark, folder), **measures)
+
+
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Show what share of the customers who joined in a month buy in that and each later month."""
     star = open_star(spark, folder)
@@ -93,21 +97,15 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _account_links(star: Star) -> DataFrame:
-    """Edges between accounts that share an email address or a known card.
+def _account_links(users: DataFrame, card_uses: DataFrame) -> DataFrame:
+    """Edges between accounts that share an email address or a card.
 
     Each holder is linked only to the first, so n holders give n edges and not all their pairs.
     """
-    cards = star.join(star.join(star.distinct_orders(USERS.key, CARDS.key), CARDS), USERS)
     address = F.concat(F.lit("email:"), F.lower(F.trim("email_address")))
-    holdings = materialise(
-        stack(
-            [
-                star.table(USERS).select(USERS.key, address.alias("token")),
-                cards.select(USERS.key, F.concat(F.lit("card:"), CARDS.key).alias("token")),
-            ]
-        )
-    )
+    card = F.concat(F.lit("card:"), CARDS.key)
+    tokens = [users.withColumn("token", address), card_uses.withColumn("token", card)]
+    holdings = materialise(stack(rows.select(USERS.key, "token") for rows in tokens))
     first_holders = (
         holdings.groupBy("token")
         .agg(F.min(USERS.key).alias("target"), F.count("*").alias("holders"))
@@ -123,13 +121,12 @@ def link_customers(spark: SparkSession, folder: str) -> DataFrame:
     A group is named after its smallest ``user_uuid``.
     """
     star = open_star(spark, folder)
-    groups = connected_components(_account_links(star)).withColumnRenamed("node", USERS.key)
-    return (
-        star.table(USERS)
-        .join(groups, USERS.key, "left")
-        .select(
-            USERS.key,
-            F.coalesce("component", USERS.key).alias("group_id"),
-            F.coalesce("component_size", F.lit(1)).alias("group_size"),
-        )
+    users = materialise(star.table(USERS).select(USERS.key, "email_address"))
+    known = users.select(USERS.key)
+    card_uses = lookup(star.key_pairs(USERS, CARDS), known, USERS.key, guide=star.outline(ORDERS))
+    groups = connected_components(_account_links(users, card_uses))
+    return known.join(groups.withColumnRenamed("node", USERS.key), USERS.key, "left").select(
+        USERS.key,
+        F.coalesce("component", USERS.key).alias("group_id"),
+        F.coalesce("component_size", F.lit(1)).alias("group_size"),
     )

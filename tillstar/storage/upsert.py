@@ -16,7 +16,7 @@ def stage_upsert(warehouse: Warehouse, name: str, rows: DataFrame, keys: Sequenc
     """Stage a published table in which ``rows`` replace those with the same key or are added.
 
     Only files that hold a replaced row are rewritten; the rest are shared with the published
-    version. Columns that are new in ``rows`` read as null there. Keys must be unique on both
+    version. A column that only one side has is null in the other. Keys must be unique on both
     sides, and ``rows`` should be cheap to scan again.
     """
     published, keys = warehouse.tables()[name], list(keys)
@@ -25,6 +25,6 @@ def stage_upsert(warehouse: Warehouse, name: str, rows: DataFrame, keys: Sequenc
     touched = tuple(path for path in files if path.rpartition("/")[2] in hit)
     untouched = tuple(path for path in files if path.rpartition("/")[2] not in hit)
 
-    survivors = warehouse.scan(Stored(touched, rows.schema)).join(rows, keys, "left_anti")
-    rewritten = warehouse.stage(name, rows.unionByName(survivors))
-    return Stored(untouched + rewritten.paths, rows.schema)
+    survivors = warehouse.scan(Stored(touched, published.schema)).join(rows, keys, "left_anti")
+    rewritten = warehouse.stage(name, rows.unionByName(survivors, allowMissingColumns=True))
+    return Stored(untouched, published.schema) + rewritten

@@ -37,6 +37,11 @@ class Stored:
         """A short text that differs whenever the files do."""
         return hashlib.sha256("\n".join(self.paths).encode()).hexdigest()
 
+    def __add__(self, other: "Stored") -> "Stored":
+        """The rows of both. A column that one of them lacks reads as null there."""
+        fields = {field.name: field for field in (*self.schema, *other.schema)}
+        return Stored(self.paths + other.paths, StructType(list(fields.values())))
+
     def only(self, *columns: str) -> "Stored":
         """The same files, showing only the given columns."""
         return Stored(self.paths, StructType([self.schema[name] for name in columns]))
@@ -141,7 +146,7 @@ class Warehouse:
     def extended(self, name: str, addition: Stored) -> Stored:
         """A published table, if there is one, together with further written rows."""
         earlier = self.tables().get(name)
-        return Stored(earlier.paths + addition.paths, addition.schema) if earlier else addition
+        return earlier + addition if earlier else addition
 
     def publish(self, tables: Mapping[str, Stored], notes: Mapping[str, Any] | None = None) -> None:
         """Show the given tables and notes to readers, all at once. Other tables stay."""
