@@ -7,5 +7,5 @@ SELECT cohort_month, date_diff('month', cohort_month, date_timestamp)::INTEGER A
        cohort_size, count(DISTINCT user_uuid) AS active_customers,
        count(DISTINCT user_uuid) / cohort_size AS retention
 FROM {{orders_table}} JOIN members USING (user_uuid) JOIN {{dim_date_times}} USING (date_uuid)
-WHERE date_timestamp >= cohort_month
 GROUP BY 1, 2, 3
+HAVING min(date_timestamp) >= cohort_month
