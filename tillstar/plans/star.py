@@ -178,6 +178,7 @@ class DerivedStar(Star):
         where: Column | None = None,
         how: str = "inner",
     ) -> DataFrame:
+        # Repeated orders are removed within the join, which saves a shuffle of all of them.
         return lookup_distinct(
             self._order_rows().select(ORDERS.key, dimension.key, *keep),
             self._chosen(dimension, columns, where),

@@ -53,29 +53,27 @@ def _lines(marks: DataFrame) -> DataFrame:
     down_the_page = Window.partitionBy(*_PAGE).orderBy(F.desc("y"))
     drop = F.lag("y").over(down_the_page) - F.col("y")
     right = F.col("x") + F.length("text") * F.col("size") * GLYPH_WIDTH
+    # As headings, 'Card Number' and 'card-number' both name card_number.
+    name = F.regexp_replace(F.lower(F.trim("text")), r"[\W_]+", "_")
     return (
         marks.withColumn("rules", F.count_if(F.isnull("text")).over(down_the_page))
         .filter(F.isnotnull("text") | F.isnotnull("problem"))
         .withColumn("is_lower", drop > F.col("size") * BASELINE_JITTER)
         .withColumn("line", F.count_if("is_lower").over(down_the_page))
+        .withColumn("run", F.struct("line", "x", right.alias("right"), "text", name.alias("name")))
         .groupBy(*_PAGE, "line")
         .agg(
             *[F.max(name).alias(name) for name in ("y", "size", "rules")],
-            F.collect_list(F.struct("line", "x", right.alias("right"), "text")).alias("runs"),
+            F.collect_list("run").alias("runs"),
         )
     )
 
 
-def _column_name(heading: Column) -> Column:
-    """'Card Number' and 'card-number' both name card_number."""
-    return F.regexp_replace(F.lower(F.trim(heading["text"])), r"[\W_]+", "_")
-
-
 def _rows(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per table row, with its ``runs`` and its table's ``header``."""
     page = Window.partitionBy(*_PAGE)
     down_the_page = page.orderBy("line")
-    named = F.array_intersect(F.transform("runs", _column_name), F.lit(list(columns)))
+    named = F.array_intersect("runs.name", F.lit(list(columns)))
     latest_header = F.last(F.when(F.col("is_header"), F.col("runs")), ignorenulls=True)
     is_full = F.array_size("runs") >= F.array_size("header")
     # Lines with every cell filled show how this page sets rows apart: by rules, or by space.
@@ -109,9 +107,9 @@ def _cell(run: Column) -> Column:
 
     def fit(heading: Column) -> Column:
         overlap = F.least(run["right"], heading["right"]) - F.greatest(run["x"], heading["x"])
-        return F.struct(overlap.alias("overlap"), heading["text"].alias("text"))
+        return F.struct(overlap.alias("overlap"), heading["name"].alias("name"))
 
-    name = _column_name(F.array_max(F.transform("header", fit)))
+    name = F.array_max(F.transform("header", fit))["name"]
     return F.struct(name.alias("name"), run["text"].alias("text"))
 
 
