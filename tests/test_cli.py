@@ -29,6 +29,7 @@ def settings_file(spark, tmp_path, monkeypatch):
         "times.json": make.sale_document(*tables["raw_sale_times"], by_column=True),
         "settings.toml": """
             source_database.url = "${DATABASE}"
+            target_database.url = "${TARGET}"
             store_service.count_url = "${FILES}/count"
             store_service.record_url = "${FILES}/store-{store_number}"
             cards = { url = "${FILES}/cards.pdf", free_layout = true }
@@ -41,6 +42,7 @@ def settings_file(spark, tmp_path, monkeypatch):
     page = make.card_page(tables["raw_cards"])
     (tmp_path / "cards.pdf").write_bytes(make.pdf(page, compressed=True))
     monkeypatch.setenv("DATABASE", database.url)
+    monkeypatch.setenv("TARGET", Database.in_process(spark).url)
     monkeypatch.setenv("FILES", tmp_path.as_uri())
     return str(tmp_path / "settings.toml")
 
@@ -57,6 +59,10 @@ def test_the_star_loads_from_source_systems(spark, settings_file, warehouse, tmp
     assert main(["sql", "SELECT max(store_code) FROM dim_store_details", folder], session) == 0
     assert "ST-2" in capsys.readouterr().out
 
+    assert main(["export", "--settings", settings_file, "--warehouse", folder], session) == 0
+    target = Database(spark, **read_settings(settings_file)["target_database"])
+    assert target.read(ORDERS.name).count() == 3
+
 
 def test_source_tables_are_listed_and_profiled(spark, settings_file, capsys):
     main(["explore", "--settings", settings_file], spark)
@@ -75,6 +81,19 @@ def test_a_stream_works_off_loose_files(spark, extracts, warehouse, tmp_path):
     assert warehouse.read(CARDS.name).count() == 3
 
 
+def test_extracts_are_previewed(spark, extracts, capsys):
+    main(["preview", extracts(raw_stores=[make.store(number) for number in range(9)])], spark)
+    shown = capsys.readouterr().out
+    assert shown.count("ST-") == 5 and all(table.extract in shown for table in STAR)
+
+
+def test_tidying_lists_folders_but_deletes_none(spark, warehouse, capsys):
+    warehouse.replace("a", spark.range(3))
+    main(["tidy", "--warehouse", warehouse.root.uri, "--compact", "a", "--keep", "1"], spark)
+    (unused,) = capsys.readouterr().out.split()
+    assert Path(unused).is_dir()
+
+
 def test_a_job_takes_its_options(spark, extracts, capsys):
     folder = extracts(raw_stores=[make.store(1, locality="Alpha"), make.store(2, locality="Beta")])
     main(["run", "top_store_localities", folder, "--set", "top=1"], spark)

@@ -1,15 +1,19 @@
-"""The JSON and CSV readers against Python's own, on random files made up for the test."""
+"""The readers on random and damaged files made up for the test, and against Python's own."""
 
 import csv
 import io
 import json
 import random
 
+import pytest
+
 from tests import builders as make
 from tests.comparison import assert_same_rows
+from tillstar.sources.card_pdfs import read_card_pdfs
+from tillstar.sources.pdf_tables import extract_free_layout_pdfs
 from tillstar.sources.product_csv import HEADER, MISSING_VALUE_TOKENS, read_product_csv
 from tillstar.sources.sale_time_json import DOCUMENT_FIELDS, read_sale_time_json
-from tillstar.sources.store_service import FIELDS, fetch_store_records
+from tillstar.sources.store_service import FIELDS, fetch_store_records, store_field_drift
 
 FILES = 1500
 PIECES = ["a", "7", " ", ",", '"', "\\", "\n", "\r\n", "\r", "é", "😀", "}", "]", "NULL", "#", "\0"]
@@ -109,3 +113,41 @@ def test_product_files(spark, extracts):
                 expected.append((number, *values, *[None] * (10 - len(record))))
     folder = extracts(product_csv_files=list(map(make.delivered, bodies)))
     assert_same_rows(read_product_csv(spark, folder), expected)
+
+
+def damaged(chance: random.Random, body: str) -> str:
+    """The body with a few stretches cut out, doubled or overwritten."""
+    for _ in range(3):
+        start = chance.randrange(len(body))
+        stop = start + chance.randrange(30)
+        patch = chance.choice(["", body[start:stop] * 2, random_text(chance), "9" * 400, "("])
+        body = body[:start] + patch + body[stop:]
+    return body
+
+
+@pytest.mark.parametrize(
+    "reader",
+    [
+        read_card_pdfs,
+        extract_free_layout_pdfs,
+        read_product_csv,
+        read_sale_time_json,
+        store_field_drift,
+    ],
+)
+def test_no_damage_makes_a_reader_fail(spark, extracts, reader):
+    chance, page = random.Random(8), make.card_page([make.card(1), make.card(2)])
+
+    def variants(*bodies: str) -> list[str]:
+        return [damaged(chance, chance.choice(bodies)) for _ in range(FILES)]
+
+    documents = [make.sale_document(make.sale(1), make.sale(2), by_column=c) for c in (False, True)]
+    pdfs = [body.encode() for body in variants(make.pdf(page, page).decode())]
+    records = variants(json.dumps(make.store(1)))
+    folder = extracts(
+        card_pdf_files=list(map(make.delivered, pdfs)),
+        product_csv_files=list(map(make.delivered, variants(make.product_file(make.product(1))))),
+        sale_time_files=list(map(make.delivered, variants(*documents))),
+        store_responses=[make.answer(*pair) for pair in enumerate(records)],
+    )
+    assert reader(spark, folder).collect()

@@ -1,5 +1,7 @@
 """Streams across stops, repeated batches and rows that come in the worst order."""
 
+import os
+import time
 from datetime import date
 
 import pytest
@@ -33,12 +35,17 @@ class StopsAfterPublishing(Warehouse):
 
 @pytest.fixture
 def feed(spark, tmp_path):
-    """Lands rows by table name, then runs a stream until it has worked them off."""
+    """Lands rows by table name, then runs a stream until it has worked them off.
+
+    Each file is dated a month before the last, as if it had been held up on its way.
+    """
 
     def run(start, warehouse, **tables):
         for name, rows in tables.items():
             number = len(list(tmp_path.glob(f"{name}/*")))
-            make.write_table(tmp_path / name / f"{number}.parquet", name, rows)
+            file, dated = tmp_path / name / f"{number}.parquet", time.time() - number * 30 * 86_400
+            make.write_table(file, name, rows)
+            os.utime(file, (dated, dated))
         streams = [watch_table(spark, str(tmp_path / name), name) for name in tables]
         start(*streams, warehouse, StreamSettings(state_partitions=2)).awaitTermination()
 

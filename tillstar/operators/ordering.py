@@ -5,7 +5,7 @@ with one row per range carries what a range must know about the others. There is
 per shuffle task, so that summary is small however large the table is.
 
 The ``order`` columns must tell all rows apart. Ranges are cut on all of them, so a huge tie in the
-first is split too. A ``guide`` is a cheaper frame with the same distribution, if there is one.
+first is split too. A ``guide`` is a cheaper frame with the same distribution, copies aside.
 """
 
 from collections.abc import Callable, Sequence
@@ -25,7 +25,7 @@ FEWEST_ROWS_PER_RANGE = 2_000
 def _fences(guide: DataFrame, order: Sequence[str], ranges: int, total: int) -> Column:
     """The sort keys at which the second and later ranges begin, as a sorted array literal."""
     keys = guide.select(*order)
-    probes = probe(keys, min(PROBES_PER_RANGE * ranges, MOST_PROBES), total)
+    probes = probe(keys, min(PROBES_PER_RANGE * ranges, MOST_PROBES), total).distinct()
     drawn = probes.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("keys"))
     spaced = F.transform(
         F.sequence(F.lit(1), F.lit(ranges - 1)),

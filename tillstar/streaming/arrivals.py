@@ -15,8 +15,9 @@ from tillstar.storage.scratch import scratch_folder
 from tillstar.storage.warehouse import Warehouse
 from tillstar.streaming.sink import StreamSettings
 
-# Bounds a batch, and with it the copies of one row that a state task can receive at once.
-BYTES_PER_BATCH = 2**33
+# A backlog is worked off in batches of 64 GiB. Spark would by default pass over a file that is
+# dated over a week before the newest one it has seen.
+_WATCH_OPTIONS = {"maxBytesPerTrigger": 2**36, "maxFileAge": "36500d"}
 
 # A small replay doesn't open a state store for every shuffle task.
 REPLAY_BYTES_PER_STATE_PARTITION = 2**20
@@ -24,8 +25,7 @@ REPLAY_BYTES_PER_STATE_PARTITION = 2**20
 
 def watch_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The stream of Parquet files that land in a folder, with the schema of an input table."""
-    reader = spark.readStream.schema(input_schema(name))
-    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(folder)
+    return spark.readStream.schema(input_schema(name)).options(**_WATCH_OPTIONS).parquet(folder)
 
 
 def watch_files(spark: SparkSession, folder: str, file_format: FileFormat) -> DataFrame:
@@ -33,8 +33,7 @@ def watch_files(spark: SparkSession, folder: str, file_format: FileFormat) -> Da
     listing = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
-        .options(pathGlobFilter=f"*{file_format.suffix}", maxBytesPerTrigger=BYTES_PER_BATCH)
-        .option("maxFileAge", "36500d")
+        .options(pathGlobFilter=f"*{file_format.suffix}", **_WATCH_OPTIONS)
         .load(folder)
     )
     return as_delivery(listing, file_format)
