@@ -25,6 +25,16 @@ STEPS_PER_CHECKPOINT = 5
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def least_connected(nodes: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """For each of the nodes numbered from 0, the least one that edges within a task tie it to."""
+    root = np.arange(nodes)
+    while not np.array_equal(left := root[sources], right := root[targets]):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root, above := root[root]):
+            root = above
+    return root
+
+
 def _label_pieces(edges: pa.Table) -> pa.RecordBatch:
     """Label each node with the lowest-ranked node that these edges alone connect it to."""
     ends = pa.chunked_array(edges["source"].chunks + edges["target"].chunks)
@@ -35,13 +45,7 @@ def _label_pieces(edges: pa.Table) -> pa.RecordBatch:
 
     by_rank = np.argsort(ranks)
     sources, targets = np.argsort(by_rank)[codes].reshape(2, -1)
-    root = np.arange(len(nodes))
-    while not np.array_equal(left := root[sources], right := root[targets]):
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(root, above := root[root]):
-            root = above
-
-    labels = by_rank[root]
+    labels = by_rank[least_connected(len(nodes), sources, targets)]
     return pa.record_batch(
         {"node": nodes.take(by_rank), "rank": ranks[labels], "label": nodes.take(labels)}
     )
@@ -63,10 +67,11 @@ def _label_partition(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[
 def _contraction(edges: DataFrame, tasks: int, limit: int, seed: int) -> DataFrame:
     """A ``label`` for every ``node``: the lowest-ranked node that any task connects it to."""
     ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("source", "target")}
+    kind = edges.schema["source"].dataType.simpleString()
     return (
         edges.coalesce(tasks)
         .withColumns(ranks)
-        .mapInArrow(partial(_label_partition, limit=limit), "node string, rank long, label string")
+        .mapInArrow(partial(_label_partition, limit=limit), f"node {kind}, rank long, label {kind}")
         .groupBy("node")
         .agg(F.min(F.struct("rank", "label"))["label"].alias("label"))
     )
@@ -88,7 +93,7 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """The components of the graph whose edges join the texts ``source`` and ``target``.
+    """The components of the graph whose edges join ``source`` and ``target``, texts or numbers.
 
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020), with each task also
     merging whatever its own edges connect. Every step shrinks the graph by a constant factor, so
@@ -106,6 +111,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             break
         labels = materialise(_contraction(remaining, tasks, edges_per_task, seed))
         steps.append(labels)
+        if tasks == 1:
+            break
         moved = _relabel(remaining, "source", labels, guide=remaining)
         remaining = materialise(_undirected(_relabel(moved, "target", labels, guide=remaining)))
 
