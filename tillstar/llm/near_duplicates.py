@@ -150,7 +150,9 @@ def _near_links(
 ) -> DataFrame:
     """Confirmed links between the first documents of different sets."""
     members = materialise(_neighbourhoods(sets))
-    texts = materialise(documents.dropDuplicates(["item"]).join(members, "item", "left_semi"))
+    # The candidates grow with the corpus, so they are never broadcast.
+    wanted = members.select("item").hint("merge")
+    texts = materialise(documents.dropDuplicates(["item"]).join(wanted, "item", "left_semi"))
     slices = F.ceil(F.sum("weight") / block_bytes).alias("n_slices")
     crowded = materialise(members.groupBy("group").agg(slices).filter(F.col("n_slices") > 1))
 
