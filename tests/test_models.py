@@ -10,7 +10,7 @@ import pytest
 
 from tests import builders as make
 from tests.comparison import as_dict, assert_same_rows, run_sql
-from tillstar.models.forecast import forecast_monthly_sales
+from tillstar.models.forecast import forecast_monthly_sales, forecast_year
 from tillstar.models.recommendations import PRIOR_STRENGTH, recommend_products, suggest
 from tillstar.models.repeat_purchase import predict_repeat_purchase
 from tillstar.models.segments import segment_customers
@@ -138,3 +138,30 @@ def test_models_cope_with_nothing_to_learn_from(spark, empty_extracts, model):
 def test_models_give_every_row_an_answer_on_awkward_data(spark, awkward_extracts, model):
     result = model(spark, awkward_extracts).drop("known_class")
     assert result.count() == result.dropna().count() > 0
+
+
+def forecast_of(spark, orders: list[int]) -> list[float]:
+    rows = [("Local", place - len(orders), count) for place, count in enumerate(orders)]
+    history = small_frame(spark, rows, "store_type string, offset int, orders long")
+    return [row.forecast_orders for row in forecast_year(history).orderBy("offset").collect()]
+
+
+def test_a_tenfold_december_is_forecast_at_its_size(spark):
+    year = [100] * 11 + [1000]
+    assert forecast_of(spark, year * 5) == pytest.approx(year, rel=0.03)
+
+
+def test_one_model_serves_every_length_of_history(spark):
+    rising = [round(100 * 1.05**month) for month in range(13)]
+    twelve, thirteen = forecast_of(spark, rising[1:]), forecast_of(spark, rising)
+    assert sum(rising[1:]) < sum(twelve) < sum(thirteen) < 1.05**12 * sum(rising[1:])
+    assert forecast_of(spark, [7]) == pytest.approx([7] * 12)
+
+
+def test_actual_and_baseline_orders_worked_by_hand(spark, extracts):
+    days = ["2023-09-30", "2023-12-31", "2023-12-01", "2024-02-29", "2024-02-01", "2025-01-01"]
+    sales = [make.sale(number, f"{day} 23:59:59") for number, day in enumerate(days)]
+    orders = [make.order(number, date_uuid=make.uid(number)) for number in [*range(6), 3]]
+    folder = extracts(**make.sound_tables() | {"raw_sale_times": sales, "raw_orders": orders})
+    expected = [("Local", month, 2 if month == 2 else 0, 0.75) for month in range(1, 13)]
+    assert_same_rows(forecast_monthly_sales(spark, folder).drop("forecast_orders"), expected)

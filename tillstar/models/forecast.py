@@ -19,26 +19,29 @@ from tillstar.storage.warehouse import Warehouse
 # Months are counted as ``offset`` from January of the forecast year, so history is negative.
 _TYPE_AND_MONTH = ["store_type", "offset"]
 
-# A month counts for at most this many times the median month of its year.
-FREAK_FACTOR = 3
 
+def _features(training: DataFrame) -> Column:
+    """Growth, store type and month of the year, as far as they vary in the training months.
 
-def _features() -> Column:
-    store_type = [F.col("store_type") == name for name in STORE_TYPES]
-    season = [F.pmod("offset", F.lit(12)) == month for month in range(12)]
-    indicators = [flag.cast("double") for flag in (*store_type, *season)]
-    return array_to_vector(F.array(F.col("offset") / 12, *indicators))
+    The penalty on the coefficients settles whatever these leave open, such as what is growth and
+    what is season within a single year.
+    """
+    season = F.pmod("offset", F.lit(12))
+    seen = [F.sort_array(F.collect_set(values)) for values in ("offset", "store_type", season)]
+    offsets, store_types, seasons = training.agg(*seen).first()
+    terms = [F.col("offset") / 12] if len(offsets) > 1 else []
+    for column, levels in ((F.col("store_type"), store_types), (season, seasons)):
+        terms += [(column == level).cast("double") for level in levels if len(levels) > 1]
+    return array_to_vector(F.array(*terms).cast("array<double>"))
 
 
 def _training_months(history: DataFrame) -> DataFrame:
     """The history with zeros filled in for months in which a store type sold nothing.
 
     A month in which the whole chain sold nothing is a closure. It says nothing about demand and
-    stays out, as do the months before a store type's first order. A freak month is toned down,
-    so that one bulk sale doesn't become part of the season.
+    stays out, as do the months before a store type's first order.
     """
     by_type = Window.partitionBy("store_type")
-    usual = F.median("orders").over(Window.partitionBy("store_type", F.floor(F.col("offset") / 12)))
     opened = F.min(F.when(F.isnotnull("orders"), F.col("offset"))).over(by_type)
     return (
         history.groupBy("offset")
@@ -48,7 +51,6 @@ def _training_months(history: DataFrame) -> DataFrame:
         .withColumn("opened", opened)
         .filter(F.col("offset") >= F.col("opened"))
         .fillna({"orders": 0})
-        .withColumn("orders", F.least("orders", FREAK_FACTOR * (usual + 1)))
     )
 
 
@@ -63,8 +65,7 @@ def forecast_year(history: DataFrame) -> DataFrame:
         .agg((F.sum("orders") / -F.min("offset")).alias("baseline_orders"))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(11))))
     )
-    if history.select("offset").distinct().count() <= 12:
-        # Within a single year, growth can't be told from season.
+    if history.isEmpty():
         return months.withColumn("forecast_orders", F.col("baseline_orders"))
 
     regression = GeneralizedLinearRegression(
@@ -74,8 +75,10 @@ def forecast_year(history: DataFrame) -> DataFrame:
         regParam=1e-3,
         tol=1e-4,
     )
-    model = regression.fit(_training_months(history).withColumn("features", _features()))
-    return model.transform(months.withColumn("features", _features())).drop("features")
+    training = materialise(_training_months(history))
+    features = _features(training)
+    model = regression.fit(training.withColumn("features", features))
+    return model.transform(months.withColumn("features", features)).drop("features")
 
 
 def _quality(months: DataFrame) -> Quality:

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +14,8 @@ from tillstar.storage.warehouse import Warehouse
 
 # Products listed on the first days of a month, about a fifth, are held out.
 LAST_TEST_DAY = 6
+# Terms are hashed into so many features, so none is left out however large the catalogue.
+TERM_SLOTS = 2**16
 
 
 def _terms() -> Column:
@@ -40,7 +42,7 @@ def with_predicted_class(products: DataFrame) -> DataFrame:
 
     label = F.array_position(F.lit(classes), F.col("known_class")) - 1
     steps = [
-        CountVectorizer(inputCol="terms", outputCol="features", binary=True),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_SLOTS, binary=True),
         LogisticRegression(regParam=0.001, standardization=False, maxIter=30, tol=1e-4),
     ]
     model = Pipeline(stages=steps).fit(training.withColumn("label", label))
