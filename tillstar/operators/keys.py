@@ -11,21 +11,28 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.frames import fits_broadcast, stack_labelled
 from tillstar.operators.measures import sum_or_zero
+from tillstar.operators.skew import KeyProbe, lookup
 from tillstar.schema import Table
+from tillstar.session import side_by_side
+from tillstar.storage.scratch import materialise
 
 
 def judge_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per non-null key, flagged ``is_shared`` if rows that differ have this key.
 
-    A key's rows are all equal, nulls equalling nulls, exactly if the least equals the greatest.
-    That merges copies and finds rivals in a single shuffle.
+    A key's rows are all equal, nulls equalling nulls, if the least of their 64-bit digests is the
+    greatest. That merges copies and finds rivals in a single shuffle of one copy of each row.
     """
-    values = F.struct(*[name for name in rows.columns if name not in keys])
+    values = [name for name in rows.columns if name not in keys]
+    digest = F.xxhash64(*values, *map(F.isnull, values))
     return (
         rows.dropna(subset=list(keys))
+        .withColumn("row_digest", digest)
         .groupBy(*keys)
-        .agg(F.min(values).alias("least"), F.max(values).alias("greatest"))
-        .select(*keys, "least.*", (F.col("least") != F.col("greatest")).alias("is_shared"))
+        .agg(
+            *[F.any_value(name).alias(name) for name in values],
+            (F.min("row_digest") != F.max("row_digest")).alias("is_shared"),
+        )
     )
 
 
@@ -40,6 +47,15 @@ def key_violations(rows: DataFrame, key: str) -> DataFrame:
     return counts.filter(F.isnull("key_value") | (F.col("n_rows") > 1))
 
 
+def _unknown(used: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Of rows that are aggregated by a key, those with a non-null key that the dimension lacks."""
+    known = dimension.select(key)
+    if fits_broadcast(known):
+        # Spark then joins before it aggregates, which only a broadcast keeps free of skew.
+        known = F.broadcast(known)
+    return used.dropna(subset=key).join(known, key, "left_anti")
+
+
 def orphan_keys(
     facts: DataFrame, dimensions: Mapping[Table, DataFrame], *measures: Column
 ) -> DataFrame:
@@ -49,16 +65,34 @@ def orphan_keys(
     """
 
     def orphans(key: str, dimension: DataFrame) -> DataFrame:
-        used = facts.dropna(subset=key).groupBy(key).agg(*measures)
-        known = dimension.select(key)
-        if fits_broadcast(known):
-            # Spark then joins before it aggregates, which only a broadcast keeps free of skew.
-            known = F.broadcast(known)
-        return used.join(known, key, "left_anti").withColumnRenamed(key, "key_value")
+        used = facts.groupBy(key).agg(*measures)
+        return _unknown(used, dimension, key).withColumnRenamed(key, "key_value")
 
     return stack_labelled({t.name: orphans(t.key, rows) for t, rows in dimensions.items()})
 
 
+def orphan_ids(
+    facts: DataFrame, dimensions: Mapping[Table, DataFrame], id_column: str
+) -> DataFrame:
+    """Like ``orphan_keys`` for facts with repeats: ``orphan_rows`` counts their distinct ids.
+
+    The missing keys are found first, from distinct keys alone. Only their facts are then counted.
+    """
+    guide = KeyProbe(facts, [table.key for table in dimensions])
+
+    def missing(table: Table) -> DataFrame:
+        used = facts.select(table.key).distinct()
+        return materialise(_unknown(used, dimensions[table], table.key))
+
+    def counted(key: str, unknown: DataFrame) -> DataFrame:
+        orphans = lookup(facts.select(key, id_column), unknown, key, "left_semi", guide=guide)
+        size = F.count_distinct(id_column).alias("orphan_rows")
+        return orphans.groupBy(F.col(key).alias("key_value")).agg(size)
+
+    found = side_by_side(facts.sparkSession, missing, dimensions)
+    return stack_labelled({table.name: counted(table.key, keys) for table, keys in found.items()})
+
+
 def count_ids(rows: DataFrame, id_column: str, *groups: str) -> DataFrame:
     """Per group, its ``n_rows`` and the exact number ``n_ids`` of distinct integer ids in them.
 

@@ -1,8 +1,10 @@
 """Many-to-one joins that stay balanced when a few keys hold much of the data."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,21 +27,49 @@ def probe(frame: DataFrame, wanted: int, total: int) -> DataFrame:
     return frame.sample(min(1.0, wanted / max(total, 1)), seed=0)
 
 
-def _hot_keys(guide: DataFrame, key: Column) -> pa.Table:
-    """Each ``hot_key`` with the number of ``slices`` that it needs.
+class KeyProbe:
+    """The hot values of those ``columns`` that the rows have, found in one pass on first use.
 
-    A hot key has more than half a task's share, so there are at most about twice as many as
-    tasks, however large the data is. That bounds this fetch and the broadcasts of its result.
+    A hot value has more than half a task's share, so a column has at most about twice as many as
+    there are tasks, however large the data is. That bounds the fetch and the broadcasts of them.
     """
-    wanted = PROBES_PER_TASK * shuffle_tasks(guide.sparkSession)
-    return (
-        probe(guide.select(key.alias("hot_key")), wanted, guide.count())
-        .groupBy("hot_key")
-        .count()
-        .filter(F.col("count") > PROBES_OF_HOT_KEY)
-        .select("hot_key", (F.col("count") / PROBES_PER_SLICE).cast("int").alias("slices"))
-        .toArrow()
-    )
+
+    def __init__(self, rows: DataFrame, columns: Sequence[str]) -> None:
+        self.rows = rows
+        self.columns = [name for name in columns if name in rows.columns]
+
+    @cached_property
+    def _found(self) -> pa.Table:
+        wanted = PROBES_PER_TASK * shuffle_tasks(self.rows.sparkSession)
+        apart = [F.when(F.col("probed") == name, F.col(name)).alias(name) for name in self.columns]
+        return (
+            probe(self.rows.select(self.columns), wanted, self.rows.count())
+            .withColumn("probed", F.explode(F.lit(self.columns)))
+            .groupBy("probed", *apart)
+            .count()
+            .filter(F.col("count") > PROBES_OF_HOT_KEY)
+            .withColumn("slices", (F.col("count") / PROBES_PER_SLICE).cast("int"))
+            .toArrow()
+        )
+
+    def hot_keys(self, column: str) -> pa.Table:
+        """Each ``hot_key`` of a column with the number of ``slices`` that it needs."""
+        own = self._found.filter(pc.equal(self._found["probed"], column))
+        return own.select([column, "slices"]).rename_columns(["hot_key", "slices"])
+
+    def may_be_flooded(self, columns: Sequence[str]) -> bool:
+        """Whether rows that agree in all these columns may be as many as those of a hot key."""
+        if set(columns) <= set(self.columns):
+            return all(self.hot_keys(name).num_rows for name in columns)
+        whole_rows = KeyProbe(self.rows.select(F.xxhash64(*columns).alias("row")), ["row"])
+        return whole_rows.may_be_flooded(["row"])
+
+
+Guide = DataFrame | KeyProbe
+
+
+def _probe_of(guide: Guide, key: str) -> KeyProbe:
+    return guide if isinstance(guide, KeyProbe) else KeyProbe(guide, [key])
 
 
 class Salting:
@@ -48,7 +78,7 @@ class Salting:
     Without hot keys, both sides stay as they are.
 
     Args:
-        guide: Rows distributed like the many side, ideally a plain scan. Only the key is read.
+        guide: Rows distributed like the many side, ideally a plain scan, or a probe of those.
         key: The join column.
         how: The kind of join. Null counts as a key if the join keeps unmatched rows.
 
@@ -56,8 +86,8 @@ class Salting:
         columns: What to join the scattered and the replicated side on.
     """
 
-    def __init__(self, guide: DataFrame, key: str, how: str = "inner") -> None:
-        hot = _hot_keys(guide, F.col(key))
+    def __init__(self, guide: Guide, key: str, how: str = "inner") -> None:
+        hot = _probe_of(guide, key).hot_keys(key)
         self._key = key
         self._hot = hot if how in ("left", "left_anti") else hot.drop_null()
         self.is_needed = self._hot.num_rows > 0
@@ -89,7 +119,7 @@ def lookup(
     key: str,
     how: str = "inner",
     *,
-    guide: DataFrame | None = None,
+    guide: Guide | None = None,
     identity: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join rows to a table that has at most one row per key.
@@ -115,7 +145,7 @@ def lookup_distinct(
     key: str,
     how: str = "inner",
     *,
-    guide: DataFrame | None = None,
+    guide: Guide | None = None,
     identity: Sequence[str],
 ) -> DataFrame:
     """Like ``lookup``, for rows that come with copies, of which only one stays.
@@ -128,9 +158,9 @@ def lookup_distinct(
     """
     if fits_broadcast(one):
         return many.join(F.broadcast(one), key, how).distinct()
-    guide = many if guide is None else guide
+    guide = _probe_of(many if guide is None else guide, key)
     salting = Salting(guide, key, how)
-    if salting.is_needed and _hot_keys(guide, F.xxhash64(key, *identity)).num_rows:
+    if salting.is_needed and guide.may_be_flooded([key, *identity]):
         # Copies can't be sliced, so a flood of them has to be merged on the map side first.
         return lookup(materialise(many.distinct()), one, key, how, identity=identity)
     together = Window.partitionBy(*salting.columns).orderBy(*identity)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.keys import judge_keys
-from tillstar.operators.skew import lookup_distinct
+from tillstar.operators.skew import lookup
 from tillstar.operators.types import comparable_key, fitting_rows, misfit, misfit_rows
 from tillstar.schema import ORDERS, Table
 from tillstar.storage.warehouse import Stored, Warehouse
@@ -15,16 +15,12 @@ from tillstar.storage.warehouse import Stored, Warehouse
 def _rejected_rows(
     cleaned: DataFrame, table: Table, scope: Sequence[str], shared_keys: DataFrame
 ) -> DataFrame:
-    keyed = cleaned.withColumn("full_key", F.struct(comparable_key(table, table.key), *scope))
-    shared = shared_keys.select(
-        F.struct(table.key, *scope).alias("full_key"), F.lit("shared_key").alias("reason")
-    )
-    reason = F.coalesce(misfit(table), F.when(F.isnull(table.key), "null_key"), "reason")
-    return (
-        lookup_distinct(keyed, shared, "full_key", "left", identity=cleaned.columns)
-        .select(*cleaned.columns, reason.alias("reason"))
-        .dropna(subset="reason")
-    )
+    own_fault = F.coalesce(misfit(table), F.when(F.isnull(table.key), "null_key"))
+    full_key = F.struct(comparable_key(table, table.key), *scope).alias("full_key")
+    faulty = cleaned.withColumn("reason", own_fault).dropna(subset="reason")
+    sound = cleaned.filter(own_fault.isNull()).select("*", full_key)
+    rivals = lookup(sound, shared_keys.select(full_key), "full_key", "left_semi").drop("full_key")
+    return faulty.unionByName(rivals.withColumn("reason", F.lit("shared_key"))).distinct()
 
 
 def stage_admitted(
@@ -36,7 +32,8 @@ def stage_admitted(
     different row has the same key. Rivals all go, since nothing says which one is right. Equal
     rows count once. With ``scope``, a key need only be unique among rows equal in those columns.
 
-    One shuffle judges all keys. The few rejects are then picked out by a second scan.
+    One shuffle judges all keys. Rejects are then picked out by a filter and by a semi-join on the
+    shared keys, so only they are searched for repeats.
     """
     typed = fitting_rows(cleaned, table)
     if table is ORDERS:

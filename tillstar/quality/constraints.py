@@ -1,10 +1,9 @@
 """What a database would refuse: types, widths and keys of the cleaned extracts."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstar.operators.frames import stack_labelled
-from tillstar.operators.keys import key_violations, orphan_keys
+from tillstar.operators.keys import key_violations, orphan_ids
 from tillstar.operators.types import convert_types, misfit_values, text_widths, type_checks
 from tillstar.plans.cleaned import cleaned_extract
 from tillstar.schema import DIMENSIONS, ORDERS, STAR
@@ -29,7 +28,7 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
         for table in STAR
     }
     known = {table: keyed[table].select(table.key).distinct() for table in DIMENSIONS}
-    return orphan_keys(keyed[ORDERS], known, F.count_distinct(ORDERS.key).alias("orphan_rows"))
+    return orphan_ids(keyed[ORDERS], known, ORDERS.key)
 
 
 def measure_text_widths(spark: SparkSession, folder: str) -> DataFrame:
