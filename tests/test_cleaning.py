@@ -3,7 +3,6 @@
 from datetime import date
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.builders import card, order, product, raw_frame, sale, store, uid, user
@@ -11,7 +10,6 @@ from tests.comparison import assert_same_rows
 from tillstar.operators.cleaning import Corrections, clean
 from tillstar.operators.frames import stack
 from tillstar.operators.hygiene import tidy
-from tillstar.operators.types import conform_types
 from tillstar.schema import CARDS, ORDERS, PRODUCTS, SALE_TIMES, STORES, USERS
 
 MID_JUNE = date(2019, 6, 15)
@@ -102,10 +100,3 @@ def test_fragments_are_stacked_by_name(spark):
     left = spark.createDataFrame([(1, "a")], "n int, x string")
     right = spark.createDataFrame([("b", 1)], "y string, n int")
     assert_same_rows(stack([left, right, left]), [(1, "a", None)] * 2 + [(1, None, "b")])
-
-
-def test_strict_typing_fails_on_a_misfit(cleaned):
-    typed = conform_types(cleaned(ORDERS, order(1, user_uuid=uid(1).upper())), ORDERS)
-    assert typed.first().user_uuid == uid(1)
-    with pytest.raises(SparkRuntimeException, match="misfit_smallint:product_quantity"):
-        conform_types(cleaned(ORDERS, order(1, product_quantity=40_000)), ORDERS).collect()

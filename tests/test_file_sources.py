@@ -4,13 +4,19 @@ import pytest
 
 from tests import builders as make
 from tests.comparison import as_dict, assert_same_rows
-from tillstar.schema import CARDS
+from tillstar.plans.loads import publish_load, stage_table
+from tillstar.schema import CARDS, PRODUCTS
 from tillstar.sources.card_pdfs import CARD_PDFS, read_card_pdfs
 from tillstar.sources.checks import check_sources
 from tillstar.sources.files import Download, LooseFiles
 from tillstar.sources.pdf_tables import extract_free_layout_pdfs
-from tillstar.sources.product_csv import PRODUCT_CSV, LargeProductCsv, read_product_csv
-from tillstar.sources.sale_time_json import SALE_TIME_JSON, read_sale_time_json
+from tillstar.sources.product_csv import (
+    PRODUCT_CSV,
+    LargeProductCsv,
+    product_csv_format,
+    read_product_csv,
+)
+from tillstar.sources.sale_time_json import SALE_TIME_JSON, read_sale_time_json, sale_time_format
 
 
 def values(record: dict, columns) -> tuple:
@@ -157,3 +163,55 @@ def test_failing_sources_are_reported_without_a_crash(spark, tmp_path):
     checks = check_sources(spark, str(tmp_path))
     assert as_dict(checks, "source_name", "found") == found
     assert as_dict(checks, "source_name", "has_rows") == dict.fromkeys(found, False)
+
+
+def test_no_text_of_a_free_layout_is_lost(spark, extracts, warehouse):
+    cards = [make.card(1), {"card_number": "2"}, make.card(3), {"card_provider": "Last"}]
+    first = "\n".join([make.card_page(cards), make.drawn(280, 60, "Page 1")])
+    continued = "\n".join([make.drawn(40, 800, "0005"), make.drawn(170, 800, "06/30")])
+    foreign = make.card_page([{"Nummer": "6", "Ablauf": "07/31"}], ["Nummer", "Ablauf"])
+    folder = extracts(card_pdf_files=[make.delivered(make.pdf(first, continued, foreign))])
+    found = extract_free_layout_pdfs(spark, folder, warehouse=warehouse)
+    expected = [(0, 1, line, *values(card, CARDS.columns)) for line, card in enumerate(cards, 1)]
+    assert_same_rows(found, expected)
+    assert as_dict(warehouse.read(CARD_PDFS.problem_table), "text", "problem") == {
+        "Page 1": "outside_table",
+        **dict.fromkeys(["0005 06/30", "Nummer Ablauf", "6 07/31"], "no_known_header"),
+    }
+
+
+both_csv_readers = pytest.mark.parametrize(
+    "reader",
+    [
+        lambda spark, folder, extra: LooseFiles(spark, folder, product_csv_format(extra)),
+        lambda spark, folder, extra: LargeProductCsv(spark, folder, extra_columns=extra),
+    ],
+    ids=["whole", "large"],
+)
+
+
+@both_csv_readers
+def test_a_wrong_header_is_refused_and_a_capital_suffix_read(spark, tmp_path, warehouse, reader):
+    swapped = make.product_file(make.product(2)).replace("weight,category", "category,weight")
+    (tmp_path / "GOOD.CSV").write_text(make.product_file(make.product(1)))
+    (tmp_path / "swapped.csv").write_text(swapped)
+    extract = reader(spark, str(tmp_path), ()).extract(warehouse)
+    assert_same_rows(extract.rows, [values(make.product(1), PRODUCT_CSV.fields)])
+    (refused,) = warehouse.scan(extract.set_aside[PRODUCT_CSV.problem_table]).collect()
+    assert refused.problem == "wrong_header" and refused.file_name.endswith("swapped.csv")
+
+
+@both_csv_readers
+def test_an_added_column_reaches_the_dimension_on_request(spark, tmp_path, warehouse, reader):
+    header, record = make.product_file(make.product(1)).splitlines()
+    (tmp_path / "products.csv").write_text(f"{header},supplier\n{record},Testco\n")
+    source = reader(spark, str(tmp_path), ["supplier"])
+    publish_load(stage_table(PRODUCTS, source, warehouse), warehouse)
+    assert as_dict(warehouse.read(PRODUCTS.name), "product_code", "supplier") == {"P-1": "Testco"}
+
+
+def test_an_added_json_field_is_read_on_request(spark, tmp_path, warehouse):
+    (tmp_path / "a.json").write_text('[{"year": "2020", "till": "7"}]')
+    (tmp_path / "b.json").write_text('{"year": {"0": "2021"}, "till": {"0": "8"}}')
+    rows = LooseFiles(spark, str(tmp_path), sale_time_format(["till"])).extract(warehouse).rows
+    assert as_dict(rows, "sale_year", "till") == {"2020": "7", "2021": "8"}

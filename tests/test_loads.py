@@ -1,6 +1,7 @@
 """What loads store, what they reject, and what they leave behind when they fail."""
 
 import logging
+import re
 from pathlib import Path
 
 import pytest
@@ -12,8 +13,10 @@ from tests.comparison import as_dict, assert_same_rows
 from tillstar.operators.cleaning import Corrections
 from tillstar.plans.audit import row_loss
 from tillstar.plans.gate import VERDICT, gate_star_publish
-from tillstar.plans.loads import load_orders, load_users
+from tillstar.plans.loads import LoadOptions, LoadRefused, load_orders, load_table, load_users
 from tillstar.plans.refresh import Request, refresh
+from tillstar.quality.conversions import find_bad_dates, find_non_integers
+from tillstar.quality.profiling import profile_numbers
 from tillstar.schema import CARDS, ORDERS, PRODUCTS, STAR, STORES, USERS
 from tillstar.sources.catalogue import first_extracts, raw_snapshots
 from tillstar.sources.checks import SourceCheckError
@@ -53,10 +56,15 @@ def test_a_load_notes_sizes_and_warns_of_heavy_loss(spark, extracts, warehouse,
     rows = [make.order(1)] * 2 + [make.order(2, product_quantity=2**20, store_code="ST-100")]
     load_orders(spark, extracts(raw_orders=rows), warehouse=warehouse)
     widths = {"store_code": 6, "card_number": 16, "product_code": 3}
-    assert warehouse.notes()[ORDERS.name] == {"rows_in": 3, "rows_cleaned": 2, "widths": widths}
+    note = warehouse.notes()[ORDERS.name]
+    assert note.pop("set_aside") == {ORDERS.rejects_name: 1}
+    assert note == {"rows_in": 3, "rows_cleaned": 2, "widths": widths}
     assert warehouse.read(ORDERS.rejects_name).first().product_quantity == 2**20
     warnings = [text for _, level, text in caplog.record_tuples if level == logging.WARNING]
-    assert warnings == ["orders_table: cleaning kept 2 of 3 rows, a loss of 33.3%."]
+    assert warnings == [
+        "orders_table set aside 1 in orders_table_rejected.",
+        "orders_table: cleaning kept 2 of 3 rows, a loss of 33.3%.",
+    ]
 
 
 def test_loss_is_graded_before_it_is_rounded(spark):
@@ -132,3 +140,38 @@ def test_the_gate_publishes_a_sound_star_and_keeps_it_against_one_fault(spark, e
     failed = warehouse.read(VERDICT).filter("published OR NOT passed")
     assert as_dict(failed, "table_name", "orphan_rows") == {STORES.name: 1}
     assert all(warehouse.tables()[table.name] == before[table.name] for table in STAR)
+
+
+@pytest.mark.parametrize(
+    ("table", "delivery", "counted"),
+    [
+        (CARDS, {"card_pdf_files": [make.delivered(b"")] * 2}, "2 in card_pdf_files_problems"),
+        (STORES, {"store_responses": [make.answer(0, None, 404)]}, "1 in [a-z_]*unanswered"),
+        (ORDERS, {"raw_orders": [make.order(1, product_quantity=40_000)]}, "1 in orders_table_rej"),
+    ],
+    ids=["unreadable", "unanswered", "misfit"],
+)
+def test_what_is_set_aside_fails_a_strict_load_and_warns_otherwise(
+    spark, extracts, warehouse, caplog, table, delivery, counted
+):
+    folder, earlier = extracts(**delivery), warehouse.replace(table.name, spark.range(1))
+    with pytest.raises(LoadRefused, match=counted):
+        load_table(spark, folder, table, warehouse, LoadOptions(strict=True))
+    assert_same_rows(warehouse.read(table.name), earlier)
+    assert load_table(spark, folder, table, warehouse).isEmpty()
+    assert re.search(f"WARNING.*{counted}", caplog.text)
+
+
+def test_undeclared_columns_are_loaded_and_checked_on_request(spark, tmp_path, warehouse):
+    added = {"renewed": F.lit("2020-02-30"), "pin_tries": F.lit("3.5"), "fee": F.lit(2.0)}
+    cards = make.raw_frame(spark, CARDS.extract, [make.card(1)]).withColumns(added)
+    cards.write.parquet(str(tmp_path / "raw_cards.parquet"))
+    refresh(["process_cards"], first_extracts(spark, str(tmp_path), all_columns=True), warehouse)
+    assert warehouse.read(CARDS.name).columns == [*CARDS.columns, *added]
+
+    def first_finding(check, column: str):
+        return check(spark, str(tmp_path), columns={"raw_cards": [column]}).first()
+
+    assert first_finding(find_bad_dates, "renewed").raw_value == "2020-02-30"
+    assert first_finding(find_non_integers, "pin_tries").raw_value == "3.5"
+    assert first_finding(profile_numbers, "fee")[:3] == ("fee", 1, 2.0)

@@ -9,13 +9,16 @@ from dataclasses import fields
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType
 
 from tillstar.jobs import all_jobs
 from tillstar.operators.cleaning import Corrections
+from tillstar.operators.frames import column_named
 from tillstar.plans.export import export_star
+from tillstar.plans.loads import LoadRefused
 from tillstar.plans.refresh import LOAD_WORDS, SWITCH_WORDS, refresh
 from tillstar.plans.star import StoredStar
-from tillstar.quality.profiling import column_profiles, preview, raw_extracts
+from tillstar.quality.profiling import column_profiles, number_profiles, preview, raw_extracts
 from tillstar.reports.self_service import ad_hoc_star_sql
 from tillstar.schema import ORDERS, SALE_TIMES
 from tillstar.session import build_session
@@ -58,13 +61,14 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.settings:
         sources = catalogue.live_systems(spark, catalogue.read_settings(args.settings))
     elif args.extracts:
-        sources = catalogue.first_extracts(spark, args.extracts)
+        sources = catalogue.first_extracts(spark, args.extracts, args.all_columns)
     elif args.deliveries:
         sources = catalogue.latest_deliveries(spark, args.deliveries)
     else:
         sources = catalogue.raw_snapshots(warehouse)
     corrections = Corrections(**dict.fromkeys(args.correct, True))
-    audit = refresh(args.words, sources, warehouse, corrections=corrections, load_id=args.load_id)
+    options = {"corrections": corrections, "load_id": args.load_id, "strict": args.strict}
+    audit = refresh(args.words, sources, warehouse, **options)
     if audit is not None:
         _deliver(audit.orderBy("table_name"), None)
 
@@ -97,7 +101,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     database = Database(spark, **catalogue.read_settings(args.settings)["target_database"])
-    export_star(StoredStar(Warehouse(spark, args.warehouse)), database)
+    star = StoredStar(Warehouse(spark, args.warehouse))
+    export_star(star, database, all_columns=args.all_columns)
 
 
 def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -114,6 +119,9 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
     table = {args.table: database.read(args.table, args.split_by)}
     preview(table)[args.table].show()
     _deliver(column_profiles(table), None)
+    rows = table[args.table]
+    if numeric := [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]:
+        _deliver(number_profiles(rows.select(*map(column_named, numeric))), None)
 
 
 def _tidy(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -168,6 +176,8 @@ def build_parser() -> argparse.ArgumentParser:
     fixes = [field.name for field in fields(Corrections)]
     load.add_argument("--correct", action="append", default=[], choices=fixes)
     load.add_argument("--load-id", help="name under which a stopped load can be resumed")
+    load.add_argument("--strict", action="store_true", help="fail rather than set anything aside")
+    load.add_argument("--all-columns", action="store_true", help="keep what else --extracts hold")
 
     plain = argparse.RawDescriptionHelpFormatter
     run = command("run", _run, "Run a job.", epilog=_job_list(), formatter_class=plain)
@@ -189,6 +199,7 @@ def build_parser() -> argparse.ArgumentParser:
     export = command("export", _export, "Copy the published star to a relational database.")
     export.add_argument("--warehouse", required=True)
     export.add_argument("--settings", required=True, help="TOML file with [target_database]")
+    export.add_argument("--all-columns", action="store_true", help="copy undeclared columns too")
 
     command("preview", _preview, "Show five rows of each raw extract.").add_argument("folder")
 
@@ -214,7 +225,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("tillstar").setLevel(logging.INFO)
     try:
         args.action(spark or build_session(), args)
-    except SourceCheckError as error:
+    except (SourceCheckError, LoadRefused) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -68,13 +68,6 @@ def misfit_rows(cleaned: DataFrame, table: Table) -> DataFrame:
     return cleaned.withColumn("reason", misfit(table)).filter(F.isnotnull("reason"))
 
 
-def conform_types(cleaned: DataFrame, table: Table) -> DataFrame:
-    """All rows converted to the declared types; a value that doesn't fit fails the job."""
-    reason = misfit(table)
-    refusal = F.raise_error(F.concat(F.lit(f"{table.name}: "), reason))
-    return convert_types(cleaned.filter(F.when(reason.isNull(), True).otherwise(refusal)), table)
-
-
 def misfit_values(cleaned: DataFrame, table: Table) -> DataFrame:
     """Each distinct value that breaks a type rule, with the number of rows that hold it."""
     findings = [

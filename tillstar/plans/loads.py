@@ -1,5 +1,6 @@
 """Loading tables of the star: extract, clean, admit, audit and only then publish."""
 
+import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -21,15 +22,26 @@ from tillstar.sources.extracts import Source
 from tillstar.storage.scratch import materialise
 from tillstar.storage.warehouse import Stored, Warehouse
 
+log = logging.getLogger(__name__)
+
 AUDIT = "load_audit"
 
 
+class LoadRefused(Exception):
+    """A strict load had to set something aside, and so published nothing."""
+
+
 @dataclass(frozen=True)
 class LoadOptions:
-    """Whether to ``keep_raw`` extracts as ``<table>_raw``, and which ``corrections`` to apply."""
+    """Whether to ``keep_raw`` extracts as ``<table>_raw``, and which ``corrections`` to apply.
+
+    A ``strict`` load fails where another warns: on an unreadable file or record, an unanswered
+    store or a rejected row.
+    """
 
     keep_raw: bool = False
     corrections: Corrections = NO_CORRECTIONS
+    strict: bool = False
 
 
 DEFAULT_OPTIONS = LoadOptions()
@@ -41,7 +53,8 @@ class Staged:
 
     Attributes:
         tables: The new tables, with their rejects and raw snapshots.
-        notes: Under each loaded table's name: ``rows_in``, ``rows_cleaned`` and text ``widths``.
+        notes: Under each loaded table's name: ``rows_in``, ``rows_cleaned``, text ``widths``, and
+            the size of each table of what was ``set_aside``.
     """
 
     tables: Mapping[str, Stored]
@@ -57,6 +70,18 @@ def _size_and_widths(table: Table, cleaned: DataFrame) -> dict[str, Any]:
     return {"rows_cleaned": size, "widths": dict(zip(table.sized_texts, widths, strict=True))}
 
 
+def _count_set_aside(
+    table: Table, lists: Mapping[str, Stored], warehouse: Warehouse, strict: bool
+) -> dict[str, int]:
+    counts = {name: warehouse.scan(stored).count() for name, stored in lists.items()}
+    if any(counts.values()):
+        listing = ", ".join(f"{count} in {name}" for name, count in counts.items())
+        if strict:
+            raise LoadRefused(f"{table.name} would set aside {listing}; nothing was published.")
+        log.warning("%s set aside %s.", table.name, listing)
+    return counts
+
+
 def stage_table(
     table: Table, source: Source, warehouse: Warehouse, options: LoadOptions = DEFAULT_OPTIONS
 ) -> Staged:
@@ -77,7 +102,9 @@ def stage_table(
         cleaned = stack([warehouse.scan(admitted), warehouse.scan(rejected)])
 
     tables.update({table.name: admitted, table.rejects_name: rejected})
-    note = {"rows_in": raw.count(), **_size_and_widths(table, cleaned)}
+    lists = {**extract.set_aside, table.rejects_name: rejected}
+    set_aside = _count_set_aside(table, lists, warehouse, options.strict)
+    note = {"rows_in": raw.count(), "set_aside": set_aside, **_size_and_widths(table, cleaned)}
     return Staged(tables, {table.name: note})
 
 

@@ -57,6 +57,7 @@ def refresh(
     *,
     corrections: Corrections = NO_CORRECTIONS,
     load_id: str | None = None,
+    strict: bool = False,
 ) -> DataFrame | None:
     """Reload the named tables and check all five foreign keys, whichever tables those were.
 
@@ -71,7 +72,7 @@ def refresh(
         require_sources(warehouse.spark, sources, request.extensive)
     if not request.tables:
         return None
-    options = LoadOptions(request.keep_raw, corrections)
+    options = LoadOptions(request.keep_raw, corrections, strict)
     if load_id is not None:
         return ResumableLoad(load_id, sources, warehouse, options).finish(request.tables)
     return publish_load(stage_tables(request.tables, sources, warehouse, options), warehouse)

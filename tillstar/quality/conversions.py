@@ -1,5 +1,7 @@
 """Raw values beside what cleaning makes of them, to review a rule before relying on it."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,34 +11,38 @@ from tillstar.functions.phones import is_uk_phone, normalise_phone
 from tillstar.functions.text import is_integer
 from tillstar.functions.weights import weight_class, weight_to_kg
 from tillstar.operators.frames import cells, stack, stack_labelled
-from tillstar.schema import CARDS, ORDERS, PRODUCTS, SALE_TIMES, STORES, USERS
+from tillstar.schema import CARDS, ORDERS, PRODUCTS, SALE_TIMES, STAR, STORES, USERS
 from tillstar.sources.extracts import read_table
 
+# Names of columns by the name of any table in the folder.
+ColumnsByTable = Mapping[str, Sequence[str]]
+
 DATE_COLUMNS = {
-    USERS: ("date_of_birth", "join_date"),
-    CARDS: ("date_payment_confirmed",),
-    STORES: ("opening_date",),
-    PRODUCTS: ("date_added",),
+    USERS.extract: ("date_of_birth", "join_date"),
+    CARDS.extract: ("date_payment_confirmed",),
+    STORES.extract: ("opening_date",),
+    PRODUCTS.extract: ("date_added",),
 }
 NOISY_NUMBER_COLUMNS = {
     STORES: ("longitude", "latitude", "staff_numbers"),
     PRODUCTS: ("product_price",),
 }
 INTEGER_COLUMNS = {
-    CARDS: ("card_number",),
-    ORDERS: ("card_number",),
-    STORES: ("staff_numbers",),
-    PRODUCTS: ("ean",),
-    SALE_TIMES: ("sale_year", "sale_month", "sale_day"),
+    CARDS.extract: ("card_number",),
+    ORDERS.extract: ("card_number",),
+    STORES.extract: ("staff_numbers",),
+    PRODUCTS.extract: ("ean",),
+    SALE_TIMES.extract: ("sale_year", "sale_month", "sale_day"),
 }
 
 
-def _date_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Every non-null date text, with the table and the ``record_key`` that it belongs to."""
-    fragments = {}
-    for table, columns in DATE_COLUMNS.items():
-        raw = read_table(spark, folder, table.extract).withColumnRenamed(table.key, "record_key")
-        fragments[table.extract] = cells(raw, columns, keep=["record_key"])
+def _date_cells(spark: SparkSession, folder: str, columns: ColumnsByTable) -> DataFrame:
+    """Every non-null date text, with its table and, in an extract of the star, ``record_key``."""
+    keys, fragments = {table.extract: F.col(table.key) for table in STAR}, {}
+    for name, chosen in columns.items():
+        key = keys.get(name, F.lit(None)).cast("string")
+        raw = read_table(spark, folder, name, all_columns=True).withColumn("record_key", key)
+        fragments[name] = cells(raw, chosen, keep=["record_key"])
     return stack_labelled(fragments).dropna(subset="raw_value")
 
 
@@ -44,24 +50,28 @@ def parse_mixed_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Read every distinct date text of the extracts, both leniently and as ISO only."""
     text = F.col("raw_value")
     return (
-        _date_cells(spark, folder)
+        _date_cells(spark, folder, DATE_COLUMNS)
         .groupBy("column_name", "raw_value")
         .agg(F.count("*").alias("n_rows"))
         .withColumns({"mixed_date": mixed_date(text), "iso_date": iso_date(text)})
     )
 
 
-def find_bad_dates(spark: SparkSession, folder: str) -> DataFrame:
+def find_bad_dates(
+    spark: SparkSession, folder: str, *, columns: ColumnsByTable = DATE_COLUMNS
+) -> DataFrame:
     """List the raw records whose dates can't be read in any known spelling."""
-    unreadable = _date_cells(spark, folder).filter(mixed_date(F.col("raw_value")).isNull())
+    unreadable = _date_cells(spark, folder, columns).filter(mixed_date(F.col("raw_value")).isNull())
     return unreadable.select("table_name", "column_name", "record_key", "raw_value")
 
 
-def find_non_integers(spark: SparkSession, folder: str) -> DataFrame:
+def find_non_integers(
+    spark: SparkSession, folder: str, *, columns: ColumnsByTable = INTEGER_COLUMNS
+) -> DataFrame:
     """List the raw values that should be whole numbers but aren't, with how often each occurs."""
     fragments = {
-        table.extract: cells(read_table(spark, folder, table.extract), columns)
-        for table, columns in INTEGER_COLUMNS.items()
+        name: cells(read_table(spark, folder, name, all_columns=True), chosen)
+        for name, chosen in columns.items()
     }
     return (
         stack_labelled(fragments)

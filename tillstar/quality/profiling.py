@@ -22,6 +22,7 @@ from tillstar.operators.measures import sum_or_zero
 from tillstar.operators.quantiles import describe
 from tillstar.plans.cleaned import cleaned_extract
 from tillstar.plans.star import open_star
+from tillstar.quality.conversions import ColumnsByTable
 from tillstar.schema import FOREIGN_KEYS, ORDERS, PRODUCTS, STAR, STORES
 from tillstar.sources.extracts import read_table
 
@@ -135,23 +136,33 @@ def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
     return suggested_types(raw_extracts(spark, folder))
 
 
-def profile_numbers(spark: SparkSession, folder: str) -> DataFrame:
-    """Describe the cleaned numeric columns: mean, deviation, extremes and exact quartiles."""
-    cleaned = {table: cleaned_extract(spark, folder, table) for table in (STORES, PRODUCTS)}
-    orders = cleaned_extract(spark, folder, ORDERS, keep_repeats=True)
-    cleaned[ORDERS] = orders.select(ORDERS.key, *NUMERIC_COLUMNS[ORDERS]).distinct()
-    values = stack(
-        cells(cleaned[table], columns, value="value", data_type="double")
-        for table, columns in NUMERIC_COLUMNS.items()
-    )
-    names = [(name,) for columns in NUMERIC_COLUMNS.values() for name in columns]
+def number_profiles(*tables: DataFrame) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of tables of numeric columns."""
+    values = stack(cells(rows, rows.columns, value="value", data_type="double") for rows in tables)
+    names = [(name,) for rows in tables for name in rows.columns]
     return (
-        small_frame(spark, names, "column_name string")
+        small_frame(values.sparkSession, names, "column_name string")
         .join(describe(values, "column_name"), "column_name", "left")
         .fillna({"n_values": 0})
     )
 
 
+def profile_numbers(
+    spark: SparkSession, folder: str, *, columns: ColumnsByTable | None = None
+) -> DataFrame:
+    """Describe the cleaned numeric columns: mean, deviation, extremes and exact quartiles.
+
+    With ``columns``, those are described instead, as they are stored.
+    """
+    if columns:
+        stored = {name: read_table(spark, folder, name, all_columns=True) for name in columns}
+        return number_profiles(*[stored[name].select(*chosen) for name, chosen in columns.items()])
+    cleaned = {table: cleaned_extract(spark, folder, table) for table in (STORES, PRODUCTS)}
+    orders = cleaned_extract(spark, folder, ORDERS, keep_repeats=True)
+    cleaned[ORDERS] = orders.select(ORDERS.key, *NUMERIC_COLUMNS[ORDERS]).distinct()
+    return number_profiles(*[cleaned[t].select(*names) for t, names in NUMERIC_COLUMNS.items()])
+
+
 def approx_hot_keys(spark: SparkSession, folder: str, *, share: float = 0.01) -> DataFrame:
     """Find the key values that hold at least a share of the orders, such as the web store."""
     orders = open_star(spark, folder).orders(*FOREIGN_KEYS)

@@ -14,8 +14,8 @@ from tillstar.sources.extracts import DatabaseTable, RawSnapshot, Source, Stored
 from tillstar.sources.files import Download, FileDelivery, FileFormat, LooseFiles
 from tillstar.sources.http import Client
 from tillstar.sources.pdf_tables import FREE_LAYOUT_CARD_PDFS
-from tillstar.sources.product_csv import PRODUCT_CSV, LargeProductCsv
-from tillstar.sources.sale_time_json import SALE_TIME_JSON
+from tillstar.sources.product_csv import PRODUCT_CSV, LargeProductCsv, product_csv_format
+from tillstar.sources.sale_time_json import SALE_TIME_JSON, sale_time_format
 from tillstar.sources.store_service import LiveService, RecordedService, StoreDelivery
 from tillstar.storage.database import Database
 from tillstar.storage.warehouse import Warehouse
@@ -23,9 +23,9 @@ from tillstar.storage.warehouse import Warehouse
 Sources = Mapping[Table, Source]
 
 
-def first_extracts(spark: SparkSession, folder: str) -> Sources:
+def first_extracts(spark: SparkSession, folder: str, all_columns: bool = False) -> Sources:
     """The six flat raw tables of a folder of extracts."""
-    return {table: StoredExtract(spark, folder, table.extract) for table in STAR}
+    return {table: StoredExtract(spark, folder, table.extract, all_columns) for table in STAR}
 
 
 def latest_deliveries(spark: SparkSession, folder: str) -> Sources:
@@ -63,9 +63,10 @@ def _files(spark: SparkSession, settings: Mapping[str, Any], file_format: FileFo
 
 
 def _products(spark: SparkSession, settings: Mapping[str, Any]) -> Source:
+    extra = settings.get("extra_columns", ())
     if settings.get("large"):
-        return LargeProductCsv(spark, settings["path"], settings.get("multi_line", True))
-    return _files(spark, settings, PRODUCT_CSV)
+        return LargeProductCsv(spark, settings["path"], settings.get("multi_line", True), extra)
+    return _files(spark, settings, product_csv_format(extra))
 
 
 def live_systems(spark: SparkSession, settings: Mapping[str, Any]) -> Sources:
@@ -74,11 +75,12 @@ def live_systems(spark: SparkSession, settings: Mapping[str, Any]) -> Sources:
     service = dict(settings["store_service"])
     client = Client(**service.pop("client", {}))
     card_format = FREE_LAYOUT_CARD_PDFS if settings["cards"].get("free_layout") else CARD_PDFS
+    time_format = sale_time_format(settings["sale_times"].get("extra_columns", ()))
     return {
         USERS: DatabaseTable(database, "legacy_users", USERS.extract, split_by="index"),
         CARDS: _files(spark, settings["cards"], card_format),
         STORES: StoreDelivery(LiveService(spark, client=client, **service)),
         PRODUCTS: _products(spark, settings["products"]),
-        SALE_TIMES: _files(spark, settings["sale_times"], SALE_TIME_JSON),
+        SALE_TIMES: _files(spark, settings["sale_times"], time_format),
         ORDERS: DatabaseTable(database, "orders_table", ORDERS.extract, split_by=ORDERS.key),
     }

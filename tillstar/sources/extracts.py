@@ -31,9 +31,10 @@ def table_location(spark: SparkSession, folder: str, name: str) -> Location:
     return Location(spark, folder) / f"{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """An input table from a folder of extracts, with its declared schema."""
-    return spark.read.schema(input_schema(name)).parquet(table_location(spark, folder, name).uri)
+def read_table(spark: SparkSession, folder: str, name: str, all_columns: bool = False) -> DataFrame:
+    """An input table from a folder of extracts, with its declared schema or that of its files."""
+    reader = spark.read if all_columns else spark.read.schema(input_schema(name))
+    return reader.parquet(table_location(spark, folder, name).uri)
 
 
 @dataclass(frozen=True)
@@ -59,11 +60,12 @@ class Source(Protocol):
 
 @dataclass(frozen=True)
 class StoredExtract:
-    """A raw table that lies in a folder of extracts."""
+    """A raw table in a folder of extracts, with its declared columns or ``all_columns``."""
 
     spark: SparkSession
     folder: str
     name: str
+    all_columns: bool = False
 
     def found(self) -> bool:
         return table_location(self.spark, self.folder, self.name).exists()
@@ -72,7 +74,7 @@ class StoredExtract:
         return not read_table(self.spark, self.folder, self.name).isEmpty()
 
     def extract(self, warehouse: Warehouse) -> Extract:
-        return Extract(read_table(self.spark, self.folder, self.name))
+        return Extract(read_table(self.spark, self.folder, self.name, self.all_columns))
 
 
 @dataclass(frozen=True)

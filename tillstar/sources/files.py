@@ -41,6 +41,11 @@ class FileFormat:
     parse: Callable[[DataFrame], DataFrame]
     peek: Callable[[DataFrame], DataFrame] | None = None
 
+    @property
+    def name_pattern(self) -> str:
+        """A glob for names with the suffix in any case."""
+        return "*" + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in self.suffix)
+
     @property
     def problem_table(self) -> str:
         """The name under which unreadable files and records are published."""
@@ -109,7 +114,7 @@ class LooseFiles(FileDelivery):
     """One file, or all files of a format under a folder, on any file system that Spark reaches."""
 
     def files(self) -> DataFrame:
-        options = {"pathGlobFilter": f"*{self.file_format.suffix}", "recursiveFileLookup": True}
+        options = {"pathGlobFilter": self.file_format.name_pattern, "recursiveFileLookup": True}
         listing = self.spark.read.load(self.location, "binaryFile", **options)
         return as_delivery(listing, self.file_format)
 

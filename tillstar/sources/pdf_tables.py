@@ -26,6 +26,8 @@ from tillstar.storage.warehouse import Warehouse
 GLYPH_WIDTH = 0.5
 BASELINE_JITTER = 0.4
 WRAP_DISTANCE = 2.0
+# How many points a cell may start beside its heading and still count as aligned with it.
+ALIGNED_POINTS = 6
 
 _PAGE = (*FILE_ORIGIN, "problem", "page_number")
 _MARKS = "array<struct<page_number: int, x: double, y: double, size: double, text: string>>"
@@ -121,15 +123,32 @@ def _text_under(name: str) -> Column:
 def find_tables(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows of every table whose header names at least two of the columns.
 
-    Text above a page's first header is ignored, and so is a lone run such as a page number.
+    A lone run is a row if it starts where a heading does or a fuller row follows. All other text is
+    a problem: 'outside_table', such as a title or page number, or 'no_known_header' on its page.
     """
-    is_record = F.isnotnull("header") & ~F.col("is_header") & (F.array_size("runs") > 1)
+    page = Window.partitionBy(*_PAGE)
+    in_table = F.isnotnull("header") & ~F.col("is_header")
+    last_full_row = F.max(F.when(in_table & (F.array_size("runs") > 1), F.col("row"))).over(page)
+    start = F.col("runs")[0]["x"]
+    is_aligned = F.exists("header", lambda heading: F.abs(heading["x"] - start) < ALIGNED_POINTS)
+    is_record = in_table & ((F.col("row") <= last_full_row) | is_aligned)
+    has_table = F.bool_or("is_header").over(page)
+    unplaced = F.when(has_table, "outside_table").otherwise("no_known_header")
+    problem = F.coalesce("problem", F.when(is_record, None).otherwise(unplaced))
     return (
         _rows(_lines(_marks(files)), columns)
-        .filter(is_record | F.isnotnull("problem"))
-        .withColumn("line_number", F.row_number().over(Window.partitionBy(*_PAGE).orderBy("row")))
-        .withColumn("cells", F.transform(F.sort_array("runs"), _cell))
-        .select(*FILE_ORIGIN, "page_number", "line_number", *map(_text_under, columns), "problem")
+        .withColumns({"problem": problem, "runs": F.sort_array("runs")})
+        .filter(~F.col("is_header"))
+        .withColumn("line_number", F.count_if(F.isnull("problem")).over(page.orderBy("row")))
+        .withColumn("cells", F.transform("runs", _cell))
+        .select(
+            *FILE_ORIGIN,
+            "page_number",
+            F.col("line_number").cast("int").alias("line_number"),
+            *map(_text_under, columns),
+            "problem",
+            F.when(F.isnotnull("problem"), F.array_join("runs.text", " ")).alias("text"),
+        )
     )
 
 
@@ -143,6 +162,6 @@ def extract_free_layout_pdfs(
 ) -> DataFrame:
     """Find the card tables in the delivered PDFs, also on ruled, wrapped or compressed pages.
 
-    Unreadable files give no rows; they are listed in ``card_pdf_files_problems``.
+    Unreadable files, and text that belongs to no row, are listed in ``card_pdf_files_problems``.
     """
     return FileDelivery(spark, folder, FREE_LAYOUT_CARD_PDFS).read(warehouse or Warehouse(spark))

@@ -1,14 +1,19 @@
 """The product catalogue from CSV files."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.operators.frames import stack
+from tillstar.operators.skew import lookup
 from tillstar.schema import FILE_ORIGIN
 from tillstar.sources.extracts import SOURCE_NAMES, Extract
 from tillstar.sources.files import FileDelivery, FileFormat
 from tillstar.storage.location import Location
+from tillstar.storage.scratch import materialise
 from tillstar.storage.warehouse import Warehouse
 
 HEADER = ",product_name,product_price,weight,category,EAN,date_added,uuid,removed,product_code"
@@ -42,6 +47,14 @@ _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
+def _header(extra_columns: Sequence[str]) -> str:
+    return ",".join([HEADER, *extra_columns])
+
+
+def _file_name() -> Column:
+    return F.col("_metadata.file_path").alias("file_name")
+
+
 def _fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
 
@@ -55,19 +68,19 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def parse_product_csv(files: DataFrame) -> DataFrame:
-    """The records of each file that has the expected header.
+def parse_product_csv(files: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
+    """The records of each file whose header is the usual one, followed by ``extra_columns``.
 
     Short records are padded with nulls. A record with too many fields is a problem, kept as text.
     """
-    body = F.col("file_body")
+    body, columns = F.col("file_body"), (*COLUMNS, *extra_columns)
     file_problem = (
         F.when(body.isNull(), "no_body")
-        .when(~body.rlike(rf"\A{HEADER}(?:\r?\n|\z)"), "wrong_header")
+        .when(~body.rlike(rf"\A\Q{_header(extra_columns)}\E(?:\r?\n|\z)"), "wrong_header")
         .alias("problem")
     )
     records = F.when(F.isnull("problem"), F.regexp_extract_all(body, F.lit(_RECORD), 0))
-    overlong = F.array_size("values") > len(COLUMNS)
+    overlong = F.array_size("values") > len(columns)
     return (
         files.select("*", file_problem)
         .select(*FILE_ORIGIN, "problem", F.posexplode_outer(records).alias("place", "record"))
@@ -75,53 +88,82 @@ def parse_product_csv(files: DataFrame) -> DataFrame:
         .withColumn("values", F.transform(F.transform(_fields(F.col("record")), _unquoted), _value))
         .select(
             *FILE_ORIGIN,
-            *[F.get("values", place).alias(name) for place, name in enumerate(COLUMNS)],
+            *[F.get("values", place).alias(name) for place, name in enumerate(columns)],
             F.when(overlong, "too_many_fields").otherwise(F.col("problem")).alias("problem"),
             F.when(overlong, F.col("record")).alias("text"),
         )
     )
 
 
-PRODUCT_CSV = FileFormat("product_csv_files", ".csv", COLUMNS[1:], parse_product_csv)
+def product_csv_format(extra_columns: Sequence[str] = ()) -> FileFormat:
+    """The format of product files that have further columns after the usual ones."""
+    parse = partial(parse_product_csv, extra_columns=extra_columns)
+    return FileFormat("product_csv_files", ".csv", (*COLUMNS[1:], *extra_columns), parse)
+
+
+PRODUCT_CSV = product_csv_format()
 
 
 @dataclass(frozen=True)
 class LargeProductCsv:
     """Product files that are too large to be held whole, streamed through Spark's CSV source.
 
-    Their headers are skipped unchecked. Without line breaks inside fields, turn ``multi_line``
-    off, so that a single file is split over many tasks.
+    Rows and problems are those of the usual reader; checking the headers costs a second scan.
+    Without line breaks inside fields, turn ``multi_line`` off, so that a single file is split over
+    many tasks.
     """
 
     spark: SparkSession
     location: str
     multi_line: bool = True
+    extra_columns: Sequence[str] = ()
+
+    def _reader(self) -> DataFrameReader:
+        pattern = PRODUCT_CSV.name_pattern
+        return self.spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+
+    def _refused_files(self) -> DataFrame:
+        """Each ``file_name`` whose first line isn't the header."""
+        lines = self._reader().text(self.location).filter("_metadata.file_block_start = 0")
+        is_header = F.col("value") == _header(self.extra_columns)
+        return (
+            lines.select(_file_name(), "value", F.monotonically_increasing_id().alias("place"))
+            .groupBy("file_name")
+            .agg(F.min_by(is_header, "place").alias("has_header"))
+            .filter(~F.col("has_header"))
+            .select("file_name")
+        )
 
     def _records(self) -> DataFrame:
-        schema = ", ".join(f"{name} string" for name in (*COLUMNS, "text"))
-        rows = self.spark.read.csv(
+        columns = (*COLUMNS, *self.extra_columns)
+        rows = self._reader().csv(
             self.location,
-            schema,
+            ", ".join(f"`{name}` string" for name in (*columns, "text")),
             header=True,
             escape='"',
             multiLine=self.multi_line,
             columnNameOfCorruptRecord="text",
         )
-        overlong = F.array_size(_fields(F.col("text"))) > len(COLUMNS)
-        values = {name: _value(F.col(name)) for name in COLUMNS}
-        return rows.withColumns({**values, "problem": F.when(overlong, "too_many_fields")})
+        overlong = F.array_size(_fields(F.col("text"))) > len(columns)
+        values = [_value(F.col(name)).alias(name) for name in columns]
+        problem = F.when(overlong, "too_many_fields").alias("problem")
+        records = rows.select(_file_name(), *values, problem, "text")
+        refused = materialise(self._refused_files())
+        accepted = lookup(records, refused, "file_name", "left_anti")
+        return stack([accepted, refused.withColumn("problem", F.lit("wrong_header"))])
 
     def found(self) -> bool:
         return Location(self.spark, self.location).exists()
 
     def has_rows(self) -> bool:
-        return not self._records().isEmpty()
+        return not self._records().dropna(how="all", subset=list(COLUMNS)).isEmpty()
 
     def extract(self, warehouse: Warehouse) -> Extract:
         is_sound = F.isnull("problem")
         records, problems = warehouse.stage_split(PRODUCT_CSV.name, self._records(), is_sound)
-        set_aside = {PRODUCT_CSV.problem_table: problems.only("problem", "text")}
-        return Extract(warehouse.scan(records.only(*PRODUCT_CSV.fields)), set_aside)
+        set_aside = {PRODUCT_CSV.problem_table: problems.only("file_name", "problem", "text")}
+        fields = product_csv_format(self.extra_columns).fields
+        return Extract(warehouse.scan(records.only(*fields)), set_aside)
 
 
 def read_product_csv(

@@ -1,5 +1,8 @@
 """Sale times from JSON documents, stored either by column or as a list of records."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,37 +22,40 @@ def _labelled(label: Column, values: Column) -> Column:
     return F.struct(label.alias("row_label"), values.alias("values"))
 
 
-def _rows_of_records(records: Column) -> Column:
+def _rows_of_records(records: Column, fields: Sequence[str]) -> Column:
     """``[{field: value}]`` as rows labelled by position; null unless all elements are objects."""
 
     def row(record: Column, place: Column) -> Column:
-        return _labelled(place.cast("string"), F.array(*[record[f] for f in DOCUMENT_FIELDS]))
+        return _labelled(place.cast("string"), F.array(*[record[f] for f in fields]))
 
     return F.when(F.forall(records, F.isnotnull), F.transform(records, row))
 
 
-def _rows_of_columns(columns: Column) -> Column:
+def _rows_of_columns(columns: Column, fields: Sequence[str]) -> Column:
     """``{field: {label: value}}`` as a row per label; null unless all fields are objects."""
     labels = F.array_distinct(F.flatten(F.transform(F.map_values(columns), F.map_keys)))
     no_values = F.array().cast("array<string>")
     rows = F.map_from_entries(F.transform(labels, lambda label: _labelled(label, no_values)))
     # Looking a label up in a map takes linear time, whereas zipping two maps hashes their keys.
-    for name in DOCUMENT_FIELDS:
+    for name in fields:
         column = F.coalesce(columns[name], F.create_map().cast(_OBJECT))
         rows = F.map_zip_with(rows, column, lambda _, row, value: F.concat(row, F.array(value)))
     labelled = F.map_values(F.transform_values(rows, _labelled))
     return F.when(F.forall(F.map_values(columns), F.isnotnull), labelled)
 
 
-def parse_sale_time_json(files: DataFrame) -> DataFrame:
+def parse_sale_time_json(files: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
     """The records of each document, as text. Its first character tells its layout."""
-    body = F.col("file_body")
+    body, columns = F.col("file_body"), (*COLUMNS, *extra_columns)
     is_list = body.rlike(r"\A\s*\[")
     layouts = {
         "records": F.when(is_list, parse_document(body, f"array<{_OBJECT}>")),
         "columns": F.when(~is_list, parse_document(body, f"map<string,{_OBJECT}>")),
     }
-    rows = F.coalesce(_rows_of_records(F.col("records")), _rows_of_columns(F.col("columns")))
+    fields = (*DOCUMENT_FIELDS, *extra_columns)
+    rows = F.coalesce(
+        _rows_of_records(F.col("records"), fields), _rows_of_columns(F.col("columns"), fields)
+    )
     problem = F.when(body.isNull(), "no_body").when(F.isnull("rows"), "not_a_json_table")
     return (
         files.withColumns(layouts)
@@ -60,13 +66,19 @@ def parse_sale_time_json(files: DataFrame) -> DataFrame:
         .select(
             *FILE_ORIGIN,
             "row_label",
-            *[F.get("values", place).alias(name) for place, name in enumerate(COLUMNS)],
+            *[F.get("values", place).alias(name) for place, name in enumerate(columns)],
             "problem",
         )
     )
 
 
-SALE_TIME_JSON = FileFormat("sale_time_files", ".json", COLUMNS, parse_sale_time_json)
+def sale_time_format(extra_columns: Sequence[str] = ()) -> FileFormat:
+    """The format of sale-time documents of which further fields are wanted."""
+    parse = partial(parse_sale_time_json, extra_columns=extra_columns)
+    return FileFormat("sale_time_files", ".json", (*COLUMNS, *extra_columns), parse)
+
+
+SALE_TIME_JSON = sale_time_format()
 
 
 def read_sale_time_json(
