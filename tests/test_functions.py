@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import uid
 from tests.comparison import evaluate
-from tillstar.functions import dates, documents, numbers, phones, text, weights
+from tillstar.functions import dates, documents, money, numbers, phones, text, weights
 from tillstar.functions.sales import sales_channel
 
 
@@ -64,7 +64,7 @@ def test_integers_are_recovered_if_they_fit(spark):
 
 def test_money_rounds_halves_away_from_zero(spark):
     cases = {1.005: 1.01, -1.005: -1.01, 2.675: 2.68, 0.125: 0.13}
-    check(spark, lambda price: numbers.reported(numbers.exact_price(price)), cases, "double")
+    check(spark, lambda price: money.reported(money.price_amount(price)), cases, "double")
 
 
 def test_a_missing_price_is_in_pounds(spark):

@@ -7,19 +7,22 @@ import re
 import pytest
 
 from tillstar.jobs import all_jobs
+from tillstar.operators import skew
+from tillstar.storage.buckets import bucketed_keys
 
 MAIN_REPORTS = ["top_sales_months", "country_sales_by_store_type", "gap_to_next_sale"]
 CLEANERS = [name for name in all_jobs() if name.startswith("clean_")]
 
 
+def explained(frame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 @pytest.fixture
 def plan_of(shuffling_spark, sample_extracts):
-    def explain(name: str) -> str:
-        with contextlib.redirect_stdout(io.StringIO()) as text:
-            all_jobs()[name](shuffling_spark, sample_extracts).explain("formatted")
-        return text.getvalue()
-
-    return explain
+    return lambda name: explained(all_jobs()[name](shuffling_spark, sample_extracts))
 
 
 def shuffled_columns(plan: str) -> list[str]:
@@ -54,3 +57,28 @@ def test_large_tables_are_not_broadcast(plan_of, name):
 def test_a_top_list_needs_no_full_sort(plan_of):
     plan = plan_of("top_store_localities")
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
+def test_five_joins_share_one_probe_of_the_orders(plan_of, monkeypatch):
+    probes, probe = [], skew.probe
+    monkeypatch.setattr(skew, "probe", lambda *given: probes.append(given) or probe(*given))
+    plan_of("reconcile_orders")
+    assert len(probes) == 1
+
+
+def test_only_orders_with_an_unknown_key_are_told_apart(spark, sample_extracts):
+    tree = explained(all_jobs()["check_foreign_keys"](spark, sample_extracts)).split("\n\n")[0]
+    steps = "".join(re.findall(r"LeftSemi|(?<= )Exchange|Scan", tree))
+    assert steps == "ExchangeExchangeLeftSemiScanScan" * 5
+
+
+def test_the_backfill_reads_its_merged_table_once(plan_of):
+    assert len(re.findall(r"Location: .*/dim_date_times-", plan_of("backfill_sale_times"))) == 1
+
+
+def test_bucketed_keys_are_written_once_and_never_shuffled(shuffling_spark, warehouse):
+    for keys in (shuffling_spark.range(100), shuffling_spark.range(0)):
+        with bucketed_keys(keys, warehouse.root / "keys") as known:
+            unknown = shuffling_spark.range(98, 102).join(known, "id", "left_anti")
+            assert len(shuffled_columns(explained(unknown))) == 1
+            assert sorted(row.id for row in unknown.collect()) == [100, 101]

@@ -120,3 +120,10 @@ def test_hot_keys_are_all_listed_and_no_cold_one(spark, request, name):
             assert count >= 0.005 * total and row.total_rows == total
             assert row.approx_rows == pytest.approx(count, abs=0.002 * total)
     assert not listed
+
+
+def test_a_price_too_large_for_a_decimal_still_counts(spark, extracts):
+    products = [make.product(1, product_price="£3" + "0" * 24), make.product(2)]
+    folder = extracts(**sound_tables() | {"raw_products": products})
+    assert_same_rows(revenue.top_sales_months(spark, folder), [("£", 6e24, 3)])
+    assert revenue.monthly_revenue_trend(spark, folder).first().year_to_date == 6e24

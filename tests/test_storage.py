@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from tests.comparison import assert_same_rows
+from tillstar.operators.changes import upserted
 from tillstar.storage.scratch import materialise, scratch_folder, temporary_copy
-from tillstar.storage.upsert import stage_upsert
 
 
 def test_staged_tables_are_invisible_until_published_together(spark, warehouse):
@@ -32,19 +32,11 @@ def test_the_latest_of_many_releases_is_found(warehouse):
         assert warehouse.release_number() == warehouse.notes()["number"] == number
 
 
-def test_an_upsert_rewrites_only_the_files_that_it_touches(spark, warehouse):
-    warehouse.replace("a", spark.range(0, 8, numPartitions=4).selectExpr("id", "'old' AS state"))
-    before = set(warehouse.files(warehouse.tables()["a"]))
-    changes = spark.range(7, 9).selectExpr("id", "'new' AS state")
-    merged = stage_upsert(warehouse, "a", changes, ["id"])
-    assert len(before & set(warehouse.files(merged))) == 3
-    assert_same_rows(warehouse.scan(merged), [(n, "old" if n < 7 else "new") for n in range(9)])
-
-
-def test_an_upsert_loses_no_column_of_either_side(spark, warehouse):
-    warehouse.replace("a", spark.range(0, 3, numPartitions=2).selectExpr("id", "'x' AS old"))
-    merged = stage_upsert(warehouse, "a", spark.range(2, 3).selectExpr("id", "'y' AS new"), ["id"])
-    assert_same_rows(warehouse.scan(merged), [(0, "x", None), (1, "x", None), (2, None, "y")])
+def test_an_upsert_loses_no_column_of_either_side(spark):
+    stored = spark.range(3).selectExpr("id", "'x' AS old")
+    rows = spark.range(2, 4).selectExpr("id", "'y' AS new")
+    merged = upserted(stored, rows, ["id"]).select("id", "old", "new")
+    assert_same_rows(merged, [(0, "x", None), (1, "x", None), (2, None, "y"), (3, None, "y")])
 
 
 def test_compacting_keeps_the_rows_and_frees_the_old_folder(spark, warehouse):

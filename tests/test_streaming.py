@@ -10,10 +10,11 @@ from pyspark.errors import StreamingQueryException
 from tests import builders as make
 from tests.builders import sound_tables, uid
 from tests.comparison import as_dict, assert_same_rows
-from tillstar.plans.star import ensure_published
+from tillstar.plans.star import StoredStar, ensure_published
 from tillstar.schema import CARDS, ORDERS, PRODUCTS
 from tillstar.sources.card_pdfs import CARD_PDFS
-from tillstar.storage.warehouse import Warehouse
+from tillstar.storage import scratch
+from tillstar.storage.warehouse import Warehouse, pending_name
 from tillstar.streaming.arrivals import watch_table
 from tillstar.streaming.cards import start_card_merge
 from tillstar.streaming.orders import start_order_load
@@ -101,7 +102,35 @@ def test_an_older_card_file_that_arrives_later_only_adds_cards(extracts, warehou
     ensure_published(warehouse, extracts(**sound_tables()), [CARDS])
     feed(start_card_merge, warehouse, card_pdf_files=[file(9, 1), make.delivered(b"")])
     feed(start_card_merge, warehouse, card_pdf_files=[file(4, 1, 3)])
-    sources = as_dict(warehouse.read(CARDS.name), "card_number", "source_file_id")
+    sources = as_dict(StoredStar(warehouse).table(CARDS), "card_number", "source_file_id")
     assert {int(number): source for number, source in sources.items()} == {1: 9, 2: None, 3: 4}
     problems = warehouse.read(CARD_PDFS.problem_table)
     assert as_dict(problems, "file_id", "problem") == {1: "not_a_pdf"}
+
+
+@pytest.mark.parametrize("stopping", [StopsBeforePublishing, StopsAfterPublishing])
+def test_revenue_is_booked_once_wherever_the_job_stops(spark, extracts, warehouse, feed, stopping):
+    ensure_published(warehouse, extracts(**sound_tables()), [PRODUCTS])
+    first = {"raw_orders": [make.order(1)], "raw_sale_times": [make.sale(1)]}
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        feed(start_monthly_revenue, stopping(spark, warehouse.root.uri), **first)
+    feed(start_monthly_revenue, warehouse, raw_orders=[make.order(2)], raw_sale_times=[])
+    assert_same_rows(live_monthly_revenue(warehouse), [(2020, 3, "£", 2, 5.0)])
+
+
+def test_a_few_new_cards_show_at_once_and_rewrite_nothing(
+    extracts, warehouse, feed, monkeypatch, tmp_path
+):
+    cards = [make.card(number**3) for number in range(9000)]
+    ensure_published(warehouse, extracts(raw_cards=cards), [CARDS])
+    stored = warehouse.tables()[CARDS.name]
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path / "shared"))
+    page = make.card_page([make.card(1, card_provider="Renewed"), make.card(2)])
+    feed(start_card_merge, warehouse, card_pdf_files=[make.delivered(make.pdf(page))])
+    assert warehouse.tables()[CARDS.name] == stored
+    assert not list((tmp_path / "shared").iterdir())
+    providers = StoredStar(warehouse).table(CARDS).groupBy("card_provider").count()
+    assert_same_rows(providers, [("Renewed", 1), ("Testpay", 9000)])
+
+    warehouse.publish({CARDS.name: stored})
+    assert pending_name(CARDS.name) not in warehouse.tables()

@@ -1,13 +1,10 @@
-"""Numbers and money recovered from noisy text."""
+"""Numbers and prices recovered from noisy text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_CURRENCY = "£"
 
-# Leaves room to multiply by a 16-bit quantity and to sum, within Spark's 38 digits.
-PRICE_TYPE = "decimal(28,4)"
-
 
 def magnitude(number: Column) -> Column:
     """The absolute value, or null if the number has overflowed."""
@@ -41,18 +38,3 @@ def extract_integer(text: Column) -> Column:
 def price_currency(price: Column) -> Column:
     """The symbol that a price text starts with; a missing price is in the home currency."""
     return F.coalesce(F.substring(price, 1, 1), F.lit(DEFAULT_CURRENCY))
-
-
-def exact_price(price: Column) -> Column:
-    """A price as a decimal, so that sums are exact and don't depend on partitioning."""
-    return price.try_cast(PRICE_TYPE)
-
-
-def to_cents(amount: Column) -> Column:
-    """A decimal amount to two places, halves going away from zero."""
-    return F.round(amount, 2)
-
-
-def reported(amount: Column) -> Column:
-    """A decimal amount as reports show it: to two places, as a double."""
-    return to_cents(amount).cast("double")

@@ -48,8 +48,16 @@ def differences(
     )
 
 
+def upserted(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A table in which ``rows`` replace those with the same key or are added.
+
+    A column that only one side has is null in the other. ``rows`` should be cheap to scan again.
+    """
+    return rows.unionByName(stored.join(rows, list(keys), "left_anti"), allowMissingColumns=True)
+
+
 def latest_per_key(rows: DataFrame, key: str) -> DataFrame:
-    """Of each key's rows, the one with the greatest ``PROVENANCE``."""
+    """Of each key's rows, the one with the greatest ``PROVENANCE``; a row without any loses."""
     others = [name for name in rows.columns if name != key and name not in PROVENANCE]
     winner = F.max(F.struct(*PROVENANCE, *others)).alias("winner")
     return rows.groupBy(key).agg(winner).select(key, "winner.*").select(*rows.columns)

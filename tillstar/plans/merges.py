@@ -4,6 +4,8 @@ A merge is staged beside the published table and shown in one step, so a stop mi
 earlier table readable. Each job starts from the first extract if the warehouse is still empty.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,22 +14,21 @@ from tillstar.operators.changes import (
     first_versions,
     latest_per_key,
     newer_than_stored,
+    upserted,
     version_changes,
 )
 from tillstar.operators.cleaning import clean
-from tillstar.operators.frames import narrowed
 from tillstar.operators.keys import unique_rows
 from tillstar.operators.types import fitting_rows
 from tillstar.plans.admission import stage_admitted
-from tillstar.plans.star import ensure_published, open_star
+from tillstar.plans.star import StoredStar, ensure_published, open_star
 from tillstar.schema import PRODUCTS, SALE_TIMES, STORES, Table
 from tillstar.sources.catalogue import latest_deliveries
 from tillstar.sources.extracts import Source, read_table
 from tillstar.sources.files import FileFormat, stage_records
 from tillstar.sources.product_csv import PRODUCT_CSV
 from tillstar.sources.store_service import RecordedService
-from tillstar.storage.scratch import materialise
-from tillstar.storage.upsert import stage_upsert
+from tillstar.storage.scratch import materialise, temporary_copy
 from tillstar.storage.warehouse import Stored, Warehouse
 
 STORE_HISTORY = "dim_store_history"
@@ -59,30 +60,34 @@ def diff_product_extracts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stage_file_merge(
+def prepare_files(
     files: DataFrame, file_format: FileFormat, table: Table, warehouse: Warehouse
-) -> dict[str, Stored]:
-    """Stage a published dimension with delivered files merged in, the latest file winning.
+) -> tuple[DataFrame, dict[str, Stored]]:
+    """For each key the row of the latest file, and the staged lists of rejects and problems.
 
-    Each file is cleaned and admitted on its own. Merged rows remember their file, so an older file
-    never overwrites a newer one, and files can be merged in any order or twice.
+    Each file is cleaned and admitted on its own, and rows remember which file they came from.
     """
     records, problems = stage_records(files, file_format, warehouse)
     origin = {"file_id": "source_file_id", "received_at": "source_received_at"}
     raw = warehouse.scan(records).select(*file_format.fields, *origin).withColumnsRenamed(origin)
-    cleaned = materialise(clean(raw, table, keep_repeats=True))
-    admitted, rejected = stage_admitted(cleaned, table, warehouse, scope=["source_file_id"])
+    with temporary_copy(warehouse.spark, clean(raw, table, keep_repeats=True)) as cleaned:
+        admitted, rejected = stage_admitted(cleaned, table, warehouse, scope=["source_file_id"])
+    lists = {table.rejects_name: rejected, file_format.problem_table: problems}
+    return latest_per_key(warehouse.scan(admitted), table.key), lists
 
-    winners = latest_per_key(warehouse.scan(admitted), table.key)
-    changes = warehouse.stage(
-        changes_name(table), newer_than_stored(winners, warehouse.read(table.name), table.key)
-    )
-    return {
-        table.name: stage_upsert(warehouse, table.name, warehouse.scan(changes), [table.key]),
-        changes_name(table): changes,
-        table.rejects_name: rejected,
-        file_format.problem_table: problems,
-    }
+
+def stage_file_merge(
+    files: DataFrame, file_format: FileFormat, table: Table, warehouse: Warehouse
+) -> dict[str, Stored]:
+    """Stage a published dimension with delivered files merged in, the latest file winning.
+
+    An older file never overwrites a newer one, so files can be merged in any order or twice.
+    """
+    winners, lists = prepare_files(files, file_format, table, warehouse)
+    stored = StoredStar(warehouse).table(table)
+    changes = warehouse.stage(changes_name(table), newer_than_stored(winners, stored, table.key))
+    merged = warehouse.stage(table.name, upserted(stored, warehouse.scan(changes), [table.key]))
+    return {table.name: merged, changes_name(table): changes, **lists}
 
 
 def upsert_products(
@@ -100,33 +105,47 @@ def upsert_products(
 
 
 def stage_sale_time_merge(source: Source, warehouse: Warehouse) -> dict[str, Stored]:
-    """Stage dim_date_times with late and corrected times merged in, and the list of changes."""
+    """Stage dim_date_times with late and corrected times merged in, and the list of changes.
+
+    One join and one write give both: the list is the part of the table's files that changed.
+    """
     table = SALE_TIMES
     extract = source.extract(warehouse)
     admitted, rejected = stage_admitted(clean(extract.rows, table), table, warehouse)
 
-    values = F.struct("date_timestamp", "time_period")
-    stored = warehouse.read(table.name).select(table.key, values.alias("stored"))
-    delivered = warehouse.scan(admitted)
-    changes = warehouse.stage(
-        changes_name(table),
-        delivered.join(narrowed(stored, delivered, table.key), table.key, "left")
-        .filter(~values.eqNullSafe(F.col("stored")))
+    published = warehouse.tables()[table.name]
+    schema = (published + admitted).schema
+    values = F.struct(*[name for name in schema.names if name != table.key])
+    old, new = (
+        warehouse.scan(Stored(side.paths, schema)).select(table.key, values.alias(name))
+        for name, side in (("old", published), ("new", admitted))
+    )
+    action = F.when(F.isnull("old"), "inserted").when(F.col("new") != F.col("old"), "updated")
+    merged = (
+        old.join(new, table.key, "full")
+        .withColumn("row", F.coalesce("new", "old"))
         .select(
-            *table.columns,
-            F.when(F.isnull("stored"), "inserted").otherwise("updated").alias("merge_action"),
-            F.col("stored.date_timestamp").alias("previous_timestamp"),
-        ),
+            table.key,
+            "row.*",
+            action.otherwise("kept").alias("merge_action"),
+            F.col("old.date_timestamp").alias("previous_timestamp"),
+        )
     )
-    new_rows = warehouse.scan(changes.only(*table.columns))
+    kept, changes = warehouse.stage_split(table.name, merged, F.col("merge_action") == "kept")
     return {
-        table.name: stage_upsert(warehouse, table.name, new_rows, [table.key]),
+        table.name: (kept + changes).only(*schema.names),
         changes_name(table): changes,
         table.rejects_name: rejected,
         **extract.set_aside,
     }
 
 
+def merged_sale_times(warehouse: Warehouse, staged: Mapping[str, Stored]) -> DataFrame:
+    """Every sale of a staged merge, with its ``merge_action`` and ``previous_timestamp``."""
+    paths, schema = staged[SALE_TIMES.name].paths, staged[changes_name(SALE_TIMES)].schema
+    return warehouse.scan(Stored(paths, schema))
+
+
 def backfill_sale_times(
     spark: SparkSession, folder: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -137,18 +156,11 @@ def backfill_sale_times(
     warehouse, key = warehouse or Warehouse(spark), SALE_TIMES.key
     ensure_published(warehouse, folder, [SALE_TIMES])
     source = latest_deliveries(spark, folder)[SALE_TIMES]
-    warehouse.publish(stage_sale_time_merge(source, warehouse))
+    staged = stage_sale_time_merge(source, warehouse)
+    warehouse.publish(staged)
 
-    changes = warehouse.read(changes_name(SALE_TIMES)).drop("date_timestamp", "time_period")
     orders = open_star(spark, folder).orders(key).groupBy(key).agg(F.count("*").alias("n_orders"))
-    unchanged_time = F.when(F.isnull("merge_action"), F.col("date_timestamp"))
-    return (
-        warehouse.read(SALE_TIMES.name)
-        .join(changes, key, "left")
-        .join(orders, key, "left")
-        .withColumn("previous_timestamp", F.coalesce(unchanged_time, "previous_timestamp"))
-        .fillna({"merge_action": "kept", "n_orders": 0})
-    )
+    return merged_sale_times(warehouse, staged).join(orders, key, "left").fillna({"n_orders": 0})
 
 
 def store_history(
@@ -173,6 +185,5 @@ def store_history(
         moment=F.lit(moment).cast("timestamp_ntz"),
     )
     keys = [STORES.key, "store_version"]
-    merged = stage_upsert(warehouse, STORE_HISTORY, materialise(changes), keys)
-    warehouse.publish({STORE_HISTORY: merged})
-    return warehouse.read(STORE_HISTORY)
+    history = upserted(warehouse.read(STORE_HISTORY), materialise(changes), keys)
+    return warehouse.replace(STORE_HISTORY, history)

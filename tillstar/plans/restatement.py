@@ -1,16 +1,21 @@
 """Keeping stored monthly revenue right when sale times and prices change afterwards."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import year_and_month
-from tillstar.functions.numbers import reported
+from tillstar.functions.money import negated, reported, total
 from tillstar.operators.frames import stack
-from tillstar.operators.measures import sum_or_zero
 from tillstar.operators.skew import lookup
-from tillstar.plans.merges import changes_name, stage_file_merge, stage_sale_time_merge
+from tillstar.plans.merges import (
+    changes_name,
+    merged_sale_times,
+    stage_file_merge,
+    stage_sale_time_merge,
+)
 from tillstar.plans.star import ITEM, Star, StoredStar, ensure_published
 from tillstar.schema import ORDERS, PRODUCTS, SALE_TIMES, Table
 from tillstar.session import side_by_side
@@ -24,16 +29,17 @@ MONTHLY_REVENUE = "monthly_revenue"
 GROUP = ("year", "month", "currency")
 
 _BASIS = (ORDERS, SALE_TIMES, PRODUCTS)
+_TIMES = ("previous_timestamp", "date_timestamp")
 
 
-def _order_entries(star: Star, sign: int = 1) -> DataFrame:
-    """What each order adds to its month, or with a negative sign, takes away."""
+def _order_entries(star: Star, orders: DataFrame, time: str, sign: int = 1) -> DataFrame:
+    """What each order adds to the month of its ``time``, or with a negative sign, takes away."""
     value = F.col("order_value")
-    return star.priced(star.timed_orders(*ITEM)).select(
-        *year_and_month("date_timestamp"),
+    return star.priced(orders.dropna(subset=time)).select(
+        *year_and_month(time),
         "currency",
         F.lit(sign).alias("n_orders"),
-        (value if sign > 0 else -value).alias("revenue"),
+        (value if sign > 0 else negated(value)).alias("revenue"),
     )
 
 
@@ -41,24 +47,26 @@ def _totals(*entries: DataFrame) -> DataFrame:
     return (
         stack(entries)
         .groupBy(*GROUP)
-        .agg(F.sum("n_orders").alias("n_orders"), sum_or_zero("revenue").alias("revenue"))
+        .agg(F.sum("n_orders").alias("n_orders"), total("revenue").alias("revenue"))
         .filter(F.col("n_orders") > 0)
     )
 
 
-def _affected_orders(warehouse: Warehouse, staged: Mapping[str, Stored]) -> DataFrame:
-    """The orders whose sale time, price or currency the staged merges change."""
+def _affected_orders(star: Star, warehouse: Warehouse, staged: Mapping[str, Stored]) -> DataFrame:
+    """The orders whose time, price or currency the staged merges change, with both their times."""
     pricing = [PRODUCTS.key, "product_price", "currency"]
     delivered = warehouse.scan(staged[changes_name(PRODUCTS)]).select(*pricing)
-    changed_keys = {
-        PRODUCTS.key: delivered.subtract(warehouse.read(PRODUCTS.name).select(*pricing)),
-        SALE_TIMES.key: warehouse.scan(staged[changes_name(SALE_TIMES)]),
-    }
-    orders = marked = StoredStar(warehouse).orders(*changed_keys, "product_quantity")
-    for key, changed in changed_keys.items():
-        flags = changed.select(key, F.lit(True).alias(f"new_{key}"))
-        marked = lookup(marked, flags, key, "left", guide=orders, identity=[ORDERS.key])
-    return marked.filter(F.coalesce(*[f"new_{key}" for key in changed_keys])).select(orders.columns)
+    repriced = delivered.subtract(star.table(PRODUCTS).select(*pricing))
+    flags = repriced.select(PRODUCTS.key, F.lit(True).alias("is_repriced"))
+    times = merged_sale_times(warehouse, staged).select(SALE_TIMES.key, *_TIMES)
+
+    joined = partial(lookup, guide=star.order_keys, identity=[ORDERS.key])
+    timed = joined(star.orders(SALE_TIMES.key, *ITEM), times, SALE_TIMES.key)
+    return (
+        joined(timed, flags, PRODUCTS.key, "left")
+        .filter(F.col("is_repriced") | ~F.equal_null(*_TIMES))
+        .select(ORDERS.key, *ITEM, *_TIMES)
+    )
 
 
 def _basis_note(tables: Mapping[str, Stored]) -> dict[str, list[str]]:
@@ -77,8 +85,10 @@ def restate_monthly_revenue(
     """
     warehouse = warehouse or Warehouse(spark)
     ensure_published(warehouse, folder, _BASIS)
+    star = StoredStar(warehouse)
     if not _basis_note(warehouse.tables()).items() <= warehouse.notes().items():
-        first = warehouse.stage(MONTHLY_REVENUE, _totals(_order_entries(StoredStar(warehouse))))
+        entries = _order_entries(star, star.timed_orders(*ITEM), "date_timestamp")
+        first = warehouse.stage(MONTHLY_REVENUE, _totals(entries))
         warehouse.publish({MONTHLY_REVENUE: first}, _basis_note(warehouse.tables()))
     before = warehouse.read(MONTHLY_REVENUE)
 
@@ -90,9 +100,10 @@ def restate_monthly_revenue(
 
     merges = side_by_side(spark, stage_merge, [SALE_TIMES, PRODUCTS])
     staged = merges[SALE_TIMES] | merges[PRODUCTS]
-    affected = materialise(_affected_orders(warehouse, staged))
-    taken_out = _order_entries(StoredStar(warehouse, orders=affected), sign=-1)
-    put_in = _order_entries(StoredStar(warehouse, staged, orders=affected))
+    affected = materialise(_affected_orders(star, warehouse, staged))
+    old, new = (StoredStar(warehouse, tables, orders=affected) for tables in ({}, staged))
+    taken_out = _order_entries(old, affected, "previous_timestamp", sign=-1)
+    put_in = _order_entries(new, affected, "date_timestamp")
     staged[MONTHLY_REVENUE] = warehouse.stage(MONTHLY_REVENUE, _totals(before, taken_out, put_in))
     warehouse.publish(staged, _basis_note(warehouse.tables() | staged))
 

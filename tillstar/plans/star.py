@@ -2,20 +2,21 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.numbers import exact_price
+from tillstar.functions.money import price_amount, times
+from tillstar.operators.changes import latest_per_key
 from tillstar.operators.cleaning import clean, repair_values
 from tillstar.operators.keys import unique_rows
-from tillstar.operators.skew import lookup, lookup_distinct
+from tillstar.operators.skew import KeyProbe, lookup, lookup_distinct
 from tillstar.operators.types import convert_types, fitting_rows
-from tillstar.schema import ORDERS, PRODUCTS, SALE_TIMES, STAR, Table
+from tillstar.schema import FOREIGN_KEYS, ORDERS, PRODUCTS, SALE_TIMES, STAR, Table
 from tillstar.session import side_by_side
 from tillstar.sources.extracts import read_table
-from tillstar.storage.warehouse import Stored, Warehouse
+from tillstar.storage.warehouse import Stored, Warehouse, pending_name
 
 Columns = Sequence[Column | str]
 
@@ -34,6 +35,11 @@ class Star(ABC):
         """A plain scan whose values are distributed like the table's, to plan partitions from."""
         return self.table(table)
 
+    @cached_property
+    def order_keys(self) -> KeyProbe:
+        """The hot keys of the orders, found once for all joins."""
+        return KeyProbe(self.outline(ORDERS), [ORDERS.key, *FOREIGN_KEYS])
+
     def orders(self, *columns: str) -> DataFrame:
         """One row per order, with ``level_0`` and the given columns."""
         return self.table(ORDERS).select(ORDERS.key, *columns)
@@ -64,7 +70,7 @@ class Star(ABC):
             self._chosen(dimension, columns, where),
             dimension.key,
             how,
-            guide=self.outline(ORDERS),
+            guide=self.order_keys,
             identity=[ORDERS.key] if ORDERS.key in facts.columns else None,
         )
 
@@ -93,7 +99,7 @@ class Star(ABC):
             self._order_rows().select(dimension.key, other.key).dropna(),
             self._chosen(dimension, columns, None),
             dimension.key,
-            guide=self.outline(ORDERS),
+            guide=self.order_keys,
             identity=[other.key],
         )
 
@@ -102,10 +108,10 @@ class Star(ABC):
         return self.key_pairs(dimension, SALE_TIMES, "date_timestamp")
 
     def priced(self, facts: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
-        """The orders of known products, with ``currency`` and the exact decimal ``order_value``."""
-        price = exact_price(F.col("product_price")).alias("unit_price")
+        """The orders of known products, with ``currency`` and the amount ``order_value``."""
+        price = price_amount(F.col("product_price")).alias("unit_price")
         joined = self.join(facts, PRODUCTS, "currency", price, *columns, how=how)
-        value = F.col("unit_price") * F.col("product_quantity")
+        value = times("unit_price", F.col("product_quantity"))
         return joined.withColumn("order_value", value).drop("unit_price")
 
     def register_views(self) -> None:
@@ -117,6 +123,8 @@ class Star(ABC):
 class StoredStar(Star):
     """The star as one release of a warehouse has it, however many are published meanwhile.
 
+    Rows that a stream has delivered but not yet folded into a dimension are merged in on reading.
+
     Args:
         staged: Written tables to see instead of the published ones.
         orders: Orders to see instead of the stored ones, such as a batch that has just arrived.
@@ -139,7 +147,12 @@ class StoredStar(Star):
         if table not in self:
             raise LookupError(f"No table {table.name} is published in {self._warehouse.root.uri}.")
         if table not in self._frames:
-            self._frames[table] = self._warehouse.scan(self._stored[table.name])
+            rows, pending = self._stored[table.name], self._stored.get(pending_name(table.name))
+            if pending:
+                resolved = latest_per_key(self._warehouse.scan(rows + pending), table.key)
+            else:
+                resolved = self._warehouse.scan(rows)
+            self._frames[table] = resolved
         return self._frames[table]
 
 
@@ -184,7 +197,7 @@ class DerivedStar(Star):
             self._chosen(dimension, columns, where),
             dimension.key,
             how,
-            guide=self.outline(ORDERS),
+            guide=self.order_keys,
             identity=[ORDERS.key],
         )
 

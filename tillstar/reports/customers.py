@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_index
-from tillstar.functions.numbers import reported
+from tillstar.functions.money import reported, total
 from tillstar.functions.sales import sales_channel
 from tillstar.operators.frames import stack
 from tillstar.operators.graph import connected_components
 from tillstar.operators.skew import lookup
 from tillstar.plans.star import ITEM, Star, open_star
-from tillstar.schema import CARDS, CURRENCIES, ORDERS, STORES, USERS
+from tillstar.schema import CARDS, CURRENCIES, STORES, USERS
 from tillstar.storage.scratch import materialise
 
 
@@ -26,13 +26,13 @@ def cross_border_sales(spark: SparkSession, folder: str) -> DataFrame:
     return (
         star.priced(star.orders_with(STORES, *place, keep=(USERS.key, *ITEM)))
         .groupBy(USERS.key, *market)
-        .agg(F.count("*").alias("n_orders"), F.sum("order_value").alias("revenue"))
+        .agg(F.count("*").alias("n_orders"), total("order_value").alias("revenue"))
         .join(users, USERS.key)
         .groupBy("user_country", *market)
         .agg(
             F.sum("n_orders").alias("n_orders"),
             F.count("*").alias("n_customers"),
-            reported(F.sum("revenue")).alias("revenue"),
+            reported(total("revenue")).alias("revenue"),
         )
     )
 
@@ -65,7 +65,7 @@ def customer_value(spark: SparkSession, folder: str) -> DataFrame:
     """Summarise each customer's recency, frequency and spending, also if they never bought."""
 
     def spend(symbol: str) -> Column:
-        return reported(F.sum(F.when(F.col("currency") == symbol, F.col("order_value"))))
+        return reported(total(F.when(F.col("currency") == symbol, F.col("order_value"))))
 
     measures = {f"spend_{code.lower()}": spend(symbol) for symbol, code in CURRENCIES.items()}
     return customer_habits(open_star(spark, folder), **measures)
@@ -123,7 +123,7 @@ def link_customers(spark: SparkSession, folder: str) -> DataFrame:
     star = open_star(spark, folder)
     users = materialise(star.table(USERS).select(USERS.key, "email_address"))
     known = users.select(USERS.key)
-    card_uses = lookup(star.key_pairs(USERS, CARDS), known, USERS.key, guide=star.outline(ORDERS))
+    card_uses = lookup(star.key_pairs(USERS, CARDS), known, USERS.key, guide=star.order_keys)
     groups = connected_components(_account_links(users, card_uses))
     return known.join(groups.withColumnRenamed("node", USERS.key), USERS.key, "left").select(
         USERS.key,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import year_and_month
-from tillstar.functions.numbers import reported, to_cents
+from tillstar.functions.money import as_double, reported, to_cents, total
 from tillstar.functions.sales import sales_channel
 from tillstar.operators.measures import largest_first, smallest_first, sum_or_zero
 from tillstar.plans.star import ITEM, Star, open_star
@@ -15,18 +15,19 @@ REVENUE_SUMMARY = "revenue_summary"
 
 
 def _revenue_by(star: Star, *period: str) -> DataFrame:
-    """The decimal ``revenue`` per currency and ``year``, ``month`` or both."""
+    """The amount ``revenue`` per currency and ``year``, ``month`` or both."""
     return (
         star.priced(star.timed_orders(*ITEM))
         .select("currency", *year_and_month("date_timestamp"), "order_value")
         .groupBy("currency", *period)
-        .agg(to_cents(F.sum("order_value")).alias("revenue"))
+        .agg(to_cents(total("order_value")).alias("revenue"))
     )
 
 
 def _best_periods(star: Star, top: int, *period: str) -> DataFrame:
-    best = largest_first(_revenue_by(star, *period), "revenue", *period, "currency").limit(top)
-    return best.select("currency", F.col("revenue").cast("double").alias("total_sales"), *period)
+    sales = as_double("revenue").alias("total_sales")
+    totals = _revenue_by(star, *period).select("currency", sales, *period)
+    return largest_first(totals, "total_sales", *period, "currency").limit(top)
 
 
 def top_sales_months(spark: SparkSession, folder: str, *, top: int = 6) -> DataFrame:
@@ -52,7 +53,7 @@ def country_sales_by_store_type(
     totals = (
         star.join(star.priced(local), SALE_TIMES)
         .groupBy("currency", "store_type")
-        .agg(reported(F.sum("order_value")).alias("total_sales"))
+        .agg(reported(total("order_value")).alias("total_sales"))
         .select("currency", "total_sales", "store_type", F.lit(country_code).alias("country_code"))
     )
     return smallest_first(totals, "total_sales", "store_type", "currency")
@@ -69,22 +70,22 @@ def monthly_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
     # Each month with orders also stands for the empty months up to the next such month.
     until = F.coalesce(F.add_months(F.lead(start).over(history), -1), start)
     covered = F.posexplode(F.sequence(start, "until", F.expr("INTERVAL 1 MONTH")))
-    own_revenue = F.coalesce(F.when(F.col("offset") == 0, F.col("revenue")), F.lit(0))
+    own_revenue = F.when(F.col("offset") == 0, F.col("revenue"))
 
-    revenue = F.col("revenue").cast("double")
+    revenue = F.zeroifnull(as_double("amount"))
     prior = F.lag(revenue, 12).over(history)
-    rank = F.row_number().over(year.orderBy(F.desc("revenue"), "month"))
+    rank = F.row_number().over(year.orderBy(revenue.desc(), "month"))
     return (
         _revenue_by(open_star(spark, folder), "year", "month")
         .withColumn("until", until)
         .select("currency", "revenue", covered.alias("offset", "first_day"))
-        .select("currency", *year_and_month("first_day"), own_revenue.alias("revenue"))
+        .select("currency", *year_and_month("first_day"), own_revenue.alias("amount"))
         .select(
             "currency",
             "year",
             "month",
             revenue.alias("revenue"),
-            F.sum("revenue").over(year.orderBy("month")).cast("double").alias("year_to_date"),
+            F.zeroifnull(as_double(total("amount", year.orderBy("month")))).alias("year_to_date"),
             prior.alias("prior_year_revenue"),
             F.try_divide(revenue, prior).alias("growth_ratio"),
             (rank == 1).alias("is_best_month"),
@@ -109,7 +110,7 @@ def revenue_summary(
         .agg(
             F.count("*").alias("n_orders"),
             F.sum("product_quantity").alias("units"),
-            F.sum("order_value").alias("revenue"),
+            total("order_value").alias("revenue"),
         )
     )
     # The cube multiplies its input, so it is given the finest totals and not the orders.
@@ -119,7 +120,7 @@ def revenue_summary(
             F.grouping_id().cast("int").alias("total_level"),
             F.sum("n_orders").alias("n_orders"),
             sum_or_zero("units").alias("units"),
-            reported(F.sum("revenue")).alias("revenue"),
+            reported(total("revenue")).alias("revenue"),
         )
         .filter(F.col("total_level") < 2 ** len(axes))
         .select("currency", "total_level", *axes, "n_orders", "units", "revenue")
@@ -138,7 +139,7 @@ def top_products_by_country(spark: SparkSession, folder: str, *, top: int = 10)
         .groupBy(*market, "product_code")
         .agg(
             F.sum("product_quantity").alias("units"),
-            reported(F.sum("order_value")).alias("revenue"),
+            reported(total("order_value")).alias("revenue"),
         )
         .dropna(subset="revenue")
         .withColumn("sales_rank", F.row_number().over(ranking))

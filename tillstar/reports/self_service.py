@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.money import as_double
 from tillstar.plans.star import open_star, stored_star
 from tillstar.schema import CARDS, PRODUCTS, STORES, USERS
 from tillstar.storage.warehouse import Warehouse
@@ -70,5 +71,5 @@ def join_star(spark: SparkSession, folder: str, *, warehouse: Warehouse | None =
     rows = star.join(rows, USERS, country.alias("user_country"), how="left")
     rows = star.join(rows, STORES, "store_type", country.alias("store_country"))
     rows = star.priced(rows, "category")
-    wide = rows.withColumn("order_value", F.col("order_value").cast("double")).select(*WIDE_COLUMNS)
+    wide = rows.withColumn("order_value", as_double("order_value")).select(*WIDE_COLUMNS)
     return (warehouse or Warehouse(spark)).replace(WIDE_SALES, wide)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.numbers import reported, to_cents
+from tillstar.functions.money import as_double, to_cents, total
 from tillstar.functions.sales import sales_channel
 from tillstar.operators.measures import grand_total, largest_first
 from tillstar.operators.skew import lookup
@@ -77,7 +77,7 @@ def store_type_share(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.sum("n_orders").alias("total_sales"))
     )
     percent = F.col("total_sales").cast("decimal(20,0)") * 100 / grand_total(counts, "total_sales")
-    shares = counts.withColumn("percentage_total", reported(percent))
+    shares = counts.withColumn("percentage_total", F.round(percent, 2).cast("double"))
     return largest_first(shares, "total_sales", "store_type")
 
 
@@ -88,13 +88,13 @@ def store_productivity(spark: SparkSession, folder: str) -> DataFrame:
     stores = materialise(
         star.priced(star.orders(STORES.key, *ITEM))
         .groupBy(STORES.key, "currency")
-        .agg(to_cents(F.sum("order_value")).alias("revenue"))
+        .agg(to_cents(total("order_value")).alias("revenue"))
         .join(star.table(STORES).select(STORES.key, *details), STORES.key)
         # Inside a struct, an unknown country equals itself.
         .withColumn("market", F.struct("country_code", "currency"))
     )
-    markets = stores.groupBy("market").agg(F.sum("revenue").cast("double").alias("market_revenue"))
-    revenue = F.col("revenue").cast("double")
+    markets = stores.groupBy("market").agg(as_double(total("revenue")).alias("market_revenue"))
+    revenue = as_double("revenue")
     return lookup(stores, markets, "market", identity=[STORES.key]).select(
         STORES.key,
         "currency",

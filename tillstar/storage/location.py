@@ -19,6 +19,11 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def qualified(self) -> str:
+        """The absolute URI, with its file system."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
@@ -60,6 +65,13 @@ class TemporaryFolder(Location):
         system.mkdirs(path)
         system.deleteOnExit(path)
 
+    def keep_as(self, target: Location) -> None:
+        """Give the folder its final name in one step, so a watcher sees all of it or nothing."""
+        system, path = self._resolve()
+        if target.exists() or not system.rename(path, target._resolve()[1]):
+            raise FileExistsError(target.uri)
+        system.cancelDeleteOnExit(path)
+
     def discard(self) -> None:
         """Remove the folder now."""
         system, path = self._resolve()

@@ -25,6 +25,11 @@ from tillstar.storage.scratch import scratch_folder
 _PUBLISHING = threading.Lock()
 
 
+def pending_name(name: str) -> str:
+    """Where a stream keeps the rows that it hasn't folded into a table yet."""
+    return f"{name}_pending"
+
+
 @dataclass(frozen=True)
 class Stored:
     """Written rows: their files or folders, relative to the warehouse, and their schema."""
@@ -115,10 +120,6 @@ class Warehouse:
             return self.spark.createDataFrame([], stored.schema).limit(0)
         return self.spark.read.schema(stored.schema).parquet(*paths, recursiveFileLookup=True)
 
-    def files(self, stored: Stored) -> list[str]:
-        """The single files that hold written rows, relative to the warehouse."""
-        return ["data/" + uri.rpartition("/data/")[2] for uri in self.scan(stored).inputFiles()]
-
     @staticmethod
     def _new_path(name: str) -> str:
         return f"data/{name}-{uuid.uuid4().hex}"
@@ -149,7 +150,10 @@ class Warehouse:
         return earlier + addition if earlier else addition
 
     def publish(self, tables: Mapping[str, Stored], notes: Mapping[str, Any] | None = None) -> None:
-        """Show the given tables and notes to readers, all at once. Other tables stay."""
+        """Show the given tables and notes to readers, all at once.
+
+        Other tables stay, except for the pending rows of a table that is replaced.
+        """
         with _PUBLISHING:
             number = self.release_number()
             release = self._release(number)
@@ -157,6 +161,7 @@ class Warehouse:
             for name, stored in tables.items():
                 entry = {"paths": stored.paths, "schema": stored.schema.jsonValue()}
                 release["tables"][name] = entry
+                release["tables"].pop(pending_name(name), None)
             self._release_file(number + 1).create_text(json.dumps(release))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillstar.operators.frames import estimated_bytes
 from tillstar.schema import input_schema
@@ -23,9 +24,14 @@ _WATCH_OPTIONS = {"maxBytesPerTrigger": 2**36, "maxFileAge": "36500d"}
 REPLAY_BYTES_PER_STATE_PARTITION = 2**20
 
 
+def watch_parquet(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The stream of Parquet files that land in a folder."""
+    return spark.readStream.schema(schema).options(**_WATCH_OPTIONS).parquet(folder)
+
+
 def watch_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The stream of Parquet files that land in a folder, with the schema of an input table."""
-    return spark.readStream.schema(input_schema(name)).options(**_WATCH_OPTIONS).parquet(folder)
+    """Like ``watch_parquet``, with the schema of an input table."""
+    return watch_parquet(spark, folder, input_schema(name))
 
 
 def watch_files(spark: SparkSession, folder: str, file_format: FileFormat) -> DataFrame:
@@ -33,7 +39,7 @@ def watch_files(spark: SparkSession, folder: str, file_format: FileFormat) -> Da
     listing = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
-        .options(pathGlobFilter=f"*{file_format.suffix}", **_WATCH_OPTIONS)
+        .options(pathGlobFilter=file_format.name_pattern, **_WATCH_OPTIONS)
         .load(folder)
     )
     return as_delivery(listing, file_format)

@@ -1,15 +1,18 @@
 """New and renewed cards, merged into the dimension as their PDFs arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.plans.merges import stage_file_merge
-from tillstar.plans.star import ensure_published
+from tillstar.operators.changes import latest_per_key
+from tillstar.plans.merges import prepare_files
+from tillstar.plans.star import StoredStar, ensure_published
 from tillstar.schema import CARDS
 from tillstar.sources.card_pdfs import CARD_PDFS
 from tillstar.storage.warehouse import Stored, Warehouse
 from tillstar.streaming.arrivals import replay
-from tillstar.streaming.sink import CATCH_UP, StreamSettings, publish_batches
+from tillstar.streaming.sink import CATCH_UP, StreamSettings, publish_batches, stage_deferred
 
 
 def start_card_merge(
@@ -17,13 +20,16 @@ def start_card_merge(
 ) -> StreamingQuery:
     """Merge each batch of PDFs into dim_card_details; an older file never overwrites a newer one.
 
-    Unreadable files and rejected rows are added to their lists and don't stop the stream.
+    A batch only appends its own cards. The star shows them at once, and the table is rewritten when
+    enough have gathered. Unreadable files and rejected rows are added to their lists and don't stop
+    the stream.
     """
+    latest = partial(latest_per_key, key=CARDS.key)
 
     def stage(batch: DataFrame) -> dict[str, Stored]:
-        staged = stage_file_merge(batch, CARD_PDFS, CARDS, warehouse)
-        lists = (CARD_PDFS.problem_table, CARDS.rejects_name)
-        return staged | {name: warehouse.extended(name, staged[name]) for name in lists}
+        cards, lists = prepare_files(batch, CARD_PDFS, CARDS, warehouse)
+        merged = stage_deferred(CARDS.name, cards, latest, warehouse)
+        return merged | {name: warehouse.extended(name, rows) for name, rows in lists.items()}
 
     return publish_batches(CARDS.name, files, stage, warehouse, settings, has_state=False)
 
@@ -33,4 +39,4 @@ def stream_card_files(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse(spark)
     ensure_published(warehouse, folder, [CARDS])
     replay(folder, [CARD_PDFS.name], start_card_merge, warehouse)
-    return warehouse.read(CARDS.name).select(*CARDS.columns, "source_file_id")
+    return StoredStar(warehouse).table(CARDS).select(*CARDS.columns, "source_file_id")

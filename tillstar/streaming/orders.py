@@ -4,24 +4,35 @@ Each batch looks up the dimensions as they are published at that moment.
 """
 
 from collections.abc import Callable, Iterable
+from contextlib import AbstractContextManager, ExitStack, nullcontext
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstar.functions.money import as_double
 from tillstar.functions.sales import sales_channel
 from tillstar.operators.cleaning import clean
-from tillstar.operators.frames import narrowed
+from tillstar.operators.frames import fits_broadcast, narrowed, stack
 from tillstar.operators.keys import orphan_keys
 from tillstar.operators.measures import grand_total, sum_or_zero
 from tillstar.operators.types import fitting_rows, misfit_rows
 from tillstar.plans.star import StoredStar, ensure_published
 from tillstar.reports.stores import orders_per_store
 from tillstar.schema import DIMENSIONS, FOREIGN_KEYS, ORDERS, PRODUCTS, STORES, Table
-from tillstar.storage.warehouse import Stored, Warehouse
+from tillstar.storage.buckets import bucketed_keys
+from tillstar.storage.warehouse import Stored, Warehouse, pending_name
 from tillstar.streaming.arrivals import replay
 from tillstar.streaming.repeats import first_arrivals
-from tillstar.streaming.sink import CATCH_UP, StreamSettings, publish_batches, stage_folded
+from tillstar.streaming.sink import (
+    CATCH_UP,
+    StreamSettings,
+    publish_batches,
+    read_deferred,
+    stage_deferred,
+    stage_folded,
+    stream_folder,
+)
 
 STORE_TYPE_TOTALS = "store_type_totals"
 ORPHAN_WATCH = "orphan_watch"
@@ -58,7 +69,7 @@ def start_order_load(
     def stage(batch: DataFrame) -> dict[str, Stored]:
         orders = fitting_rows(batch, ORDERS)
         priced = StoredStar(warehouse, orders=orders).priced(orders, how="left")
-        value = F.col("order_value").cast("double")
+        value = as_double("order_value").alias("order_value")
         additions = {
             ORDERS.name: priced.select(*ORDERS.columns, "currency", value),
             ORDERS.rejects_name: misfit_rows(batch, ORDERS),
@@ -71,11 +82,14 @@ def start_order_load(
 def start_store_type_totals(
     raw_orders: DataFrame, warehouse: Warehouse, settings: StreamSettings = CATCH_UP
 ) -> StreamingQuery:
-    """Add each batch of orders to the stored totals per country and store type."""
+    """Add each batch of orders to the stored totals and shares per country and store type."""
     group = ("country_code", "store_type")
 
     def fold(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*group).agg(*[sum_or_zero(n).alias(n) for n in ("n_orders", "units")])
+        totals = rows.groupBy(*group).agg(*[sum_or_zero(n).alias(n) for n in ("n_orders", "units")])
+        location = sales_channel(F.col("store_type")).alias("location")
+        share = (F.col("n_orders") / grand_total(totals, "n_orders")).alias("order_share")
+        return totals.select(*group, location, "n_orders", "units", share)
 
     def stage(batch: DataFrame) -> dict[str, Stored]:
         stores = orders_per_store(StoredStar(warehouse, orders=batch))
@@ -86,26 +100,53 @@ def start_store_type_totals(
     return publish_batches(STORE_TYPE_TOTALS, orders, stage, warehouse, settings)
 
 
+def _finding_measures() -> list[Column]:
+    return [
+        F.sum("orphan_rows").alias("orphan_rows"),
+        F.min("first_level_0").alias("first_level_0"),
+        F.max("last_level_0").alias("last_level_0"),
+    ]
+
+
+def _fold_findings(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("table_name", "key_value").agg(*_finding_measures())
+
+
+def _known_keys(
+    warehouse: Warehouse, table: Table, stored: Stored
+) -> AbstractContextManager[DataFrame]:
+    """A dimension's keys, so that a batch can be checked against them without their shuffle."""
+    keys = warehouse.scan(stored).select(table.key)
+    if fits_broadcast(keys):
+        return nullcontext(keys)
+    return bucketed_keys(keys, stream_folder(warehouse, f"{table.name}_keys") / stored.version)
+
+
+def live_orphans(warehouse: Warehouse) -> DataFrame:
+    """The unknown keys that the watch has met so far, with their orders."""
+    return read_deferred(ORPHAN_WATCH, _fold_findings, warehouse)
+
+
 def start_orphan_watch(
     raw_orders: DataFrame, warehouse: Warehouse, settings: StreamSettings = CATCH_UP
 ) -> StreamingQuery:
-    """Add each batch's unknown keys to the stored findings."""
+    """Append each batch's unknown keys to the stored findings; ``live_orphans`` adds them up."""
     order = F.col(ORDERS.key)
     single = {"orphan_rows": F.lit(1), "first_level_0": order, "last_level_0": order}
-    measures = [
-        F.sum("orphan_rows").alias("orphan_rows"),
-        F.min("first_level_0").alias("first_level_0"),
-        F.max("last_level_0").alias("last_level_0"),
-    ]
 
-    def fold(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("table_name", "key_value").agg(*measures)
+    def unknown(batch: DataFrame, table: Table, keys: DataFrame, new: Stored | None) -> DataFrame:
+        found = orphan_keys(batch.withColumns(single), {table: keys}, *_finding_measures())
+        if not new:
+            return found
+        return found.join(warehouse.scan(new), F.col("key_value") == F.col(table.key), "left_anti")
 
     def stage(batch: DataFrame) -> dict[str, Stored]:
-        star = StoredStar(warehouse)
-        known = {t: narrowed(star.table(t).select(t.key), batch, t.key) for t in DIMENSIONS}
-        unknown = orphan_keys(batch.withColumns(single), known, *measures)
-        return stage_folded(ORPHAN_WATCH, unknown, fold, warehouse)
+        tables, findings = warehouse.tables(), []
+        with ExitStack() as opened:
+            for table in DIMENSIONS:
+                keys = opened.enter_context(_known_keys(warehouse, table, tables[table.name]))
+                findings.append(unknown(batch, table, keys, tables.get(pending_name(table.name))))
+            return stage_deferred(ORPHAN_WATCH, stack(findings), _fold_findings, warehouse)
 
     orders = new_fitting_orders(raw_orders, *FOREIGN_KEYS)
     return publish_batches(ORPHAN_WATCH, orders, stage, warehouse, settings)
@@ -131,17 +172,9 @@ def stream_load_orders(spark: SparkSession, folder: str) -> DataFrame:
 def stream_store_type_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the orders into running orders, units and shares per country and store type."""
     warehouse = _replay_orders(spark, folder, start_store_type_totals, [STORES])
-    totals = warehouse.read(STORE_TYPE_TOTALS)
-    return totals.select(
-        "country_code",
-        "store_type",
-        sales_channel(F.col("store_type")).alias("location"),
-        "n_orders",
-        "units",
-        (F.col("n_orders") / grand_total(totals, "n_orders")).alias("order_share"),
-    )
+    return warehouse.read(STORE_TYPE_TOTALS)
 
 
 def stream_orphan_watch(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the orders past all five dimensions into a list of the keys that those lack."""
-    return _replay_orders(spark, folder, start_orphan_watch, DIMENSIONS).read(ORPHAN_WATCH)
+    return live_orphans(_replay_orders(spark, folder, start_orphan_watch, DIMENSIONS))

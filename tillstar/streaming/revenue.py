@@ -1,79 +1,86 @@
 """Monthly revenue from two streams, orders and sale times, whichever arrives first.
 
 A stream-to-stream join can't take a row back when a better sale time turns up, and would hold all
-orders of a sale in one task. So both streams are summed per sale into an append-only ledger. For
-the sales that a batch touches, what the ledger gave before is taken out of the stored totals, and
-what it gives now is put in.
+orders of a sale in one task. So there are two steps. The first sums each batch of both streams into
+one entry per sale. The second keeps every sale's entries in Spark's keyed state; for the sales that
+a batch touches, it takes what they gave before out of the stored totals and puts in what they give
+now. A batch thus costs the same however long the history is.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.functions.dates import year_and_month
-from tillstar.functions.numbers import reported
+from tillstar.functions.money import as_double, negated, reported, total
 from tillstar.operators.cleaning import clean
 from tillstar.operators.frames import stack
 from tillstar.operators.types import fitting_rows
 from tillstar.plans.star import StoredStar, ensure_published
 from tillstar.schema import ORDERS, PRODUCTS, SALE_TIMES
+from tillstar.storage.location import TemporaryFolder
 from tillstar.storage.warehouse import Stored, Warehouse
-from tillstar.streaming.arrivals import replay
+from tillstar.streaming.arrivals import replay, watch_parquet
 from tillstar.streaming.orders import new_fitting_orders
-from tillstar.streaming.sink import CATCH_UP, StreamSettings, publish_batches, stage_folded
-
-LEDGER = "sale_ledger"
+from tillstar.streaming.sink import (
+    CATCH_UP,
+    StreamSettings,
+    publish_batches,
+    stage_folded,
+    start_batches,
+    stream_folder,
+)
+
+SALE_ENTRIES = "sale_entries"
 LIVE_REVENUE = "live_monthly_revenue"
 
 # n_valued counts orders that have a value, which tells a revenue of 0 from an unknown one.
-_SUMS = ("n_orders", "n_valued", "revenue")
+_COUNTS = ("n_orders", "n_valued")
+_SUMS = (*_COUNTS, "revenue")
 _GROUP = ("year", "month", "currency")
 
 
-def _ledger_entries(batch: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Per sale, a row of sums for each currency and a row with the earliest ``time`` to arrive."""
+def _sale_entries(batch: DataFrame, number: int, warehouse: Warehouse) -> DataFrame:
+    """Per sale, an ``entry`` of sums for each currency and one with the earliest ``time``."""
     orders = batch.filter(F.isnull("time"))
     priced = StoredStar(warehouse, orders=orders).priced(orders)
+    entry = F.struct(
+        F.lit(number).cast("long").alias("batch"),
+        "currency",
+        F.count(ORDERS.key).alias("n_orders"),
+        F.count(as_double("order_value")).alias("n_valued"),
+        total("order_value").alias("revenue"),
+        F.min("time").alias("time"),
+    )
     return (
         stack([priced, batch.filter(F.isnotnull("time"))])
         .filter(F.isnotnull("date_uuid"))
         .groupBy("date_uuid", "currency")
-        .agg(
-            F.count(ORDERS.key).alias("n_orders"),
-            F.count("order_value").alias("n_valued"),
-            F.sum("order_value").alias("revenue"),
-            F.min("time").alias("time"),
-        )
+        .agg(entry.alias("entry"))
+        .drop("currency")
     )
 
 
-def _adjustments(new: DataFrame, ledger: DataFrame) -> DataFrame:
-    """What the new ledger entries add to, and take from, the monthly totals."""
-    earlier = ledger.join(new, "date_uuid", "left_semi").withColumn("is_new", F.lit(False))
-    entries = earlier.unionByName(new.withColumn("is_new", F.lit(True)))
-    # A sale has at most one entry per currency and batch, however many orders it has.
-    sale = Window.partitionBy("date_uuid")
-    was_there = ~F.col("is_new")
-    times = {
-        "time_now": F.min("time").over(sale),
-        "time_before": F.min(F.when(was_there, F.col("time"))).over(sale),
-    }
+def _adjustments(sales: DataFrame) -> DataFrame:
+    """What the newest of each sale's ``entries`` add to, and take from, the monthly totals."""
+    earlier = F.filter("entries", lambda entry: entry["batch"] < F.col("newest"))
+    sales = sales.withColumn("newest", F.array_max("entries.batch"))
 
-    def booking(time: str, sign: int) -> Column:
-        return F.struct(F.col(f"{time}.year"), F.col(f"{time}.month"), F.lit(sign).alias("sign"))
+    def booked(entries: Column) -> DataFrame:
+        time = F.array_min(entries["time"])
+        month = [time[name].alias(name) for name in ("year", "month")]
+        return sales.select(*month, F.inline(entries)).select(*_GROUP, *_SUMS)
 
-    bookings = F.array(booking("time_now", 1), F.when(was_there, booking("time_before", -1)))
-    signed = [F.when(F.col("sign") > 0, F.col(n)).otherwise(-F.col(n)).alias(n) for n in _SUMS]
-    return (
-        entries.withColumns(times)
-        .select("currency", *_SUMS, F.inline(bookings))
-        .dropna(subset=list(_GROUP))
-        .select(*_GROUP, *signed)
-    )
+    reversal = {name: -F.col(name) for name in _COUNTS} | {"revenue": negated("revenue")}
+    both = booked(F.col("entries")).unionByName(booked(earlier).withColumns(reversal))
+    return both.dropna(subset=list(_GROUP))
 
 
 def _fold(rows: DataFrame) -> DataFrame:
-    totals = rows.groupBy(*_GROUP).agg(*[F.sum(name).alias(name) for name in _SUMS])
+    counts = [F.sum(name).alias(name) for name in _COUNTS]
+    totals = rows.groupBy(*_GROUP).agg(*counts, total("revenue").alias("revenue"))
     return totals.filter(F.col("n_orders") > 0)
 
 
@@ -83,23 +90,32 @@ def start_monthly_revenue(
     warehouse: Warehouse,
     settings: StreamSettings = CATCH_UP,
 ) -> StreamingQuery:
-    """Keep the monthly totals current. An order waits in the ledger until its sale time comes.
+    """Keep the monthly totals current. An order waits in the state until its sale time comes.
 
     Of several times for one sale, the one with the smallest ``row_index`` holds.
     """
-
-    def stage(batch: DataFrame) -> dict[str, Stored]:
-        entries = warehouse.stage(LEDGER, _ledger_entries(batch, warehouse))
-        new = warehouse.scan(entries)
-        adjustments = _adjustments(new, warehouse.read_or_empty(LEDGER, like=new))
-        totals = stage_folded(LIVE_REVENUE, adjustments, _fold, warehouse)
-        return {LEDGER: warehouse.extended(LEDGER, entries), **totals}
+    spark, inbox = warehouse.spark, stream_folder(warehouse, f"{SALE_ENTRIES}_inbox")
+
+    def stage(sales: DataFrame) -> dict[str, Stored]:
+        return stage_folded(LIVE_REVENUE, _adjustments(sales), _fold, warehouse)
+
+    def book(batch: DataFrame, number: int) -> None:
+        entries, delivered = _sale_entries(batch, number, warehouse), inbox / f"batch-{number}"
+        if not delivered.exists():
+            written = TemporaryFolder(inbox, "_unfinished")
+            entries.write.parquet(written.uri, mode="append")
+            written.keep_as(delivered)
+        # The second step runs to its end here, so each of its batches is exactly one of these.
+        arriving = watch_parquet(spark, (inbox / "batch-*").uri, entries.schema)
+        sales = arriving.groupBy("date_uuid").agg(F.collect_list("entry").alias("entries"))
+        once = replace(settings, interval=None)
+        publish_batches(LIVE_REVENUE, sales, stage, warehouse, once).awaitTermination()
 
     orders = new_fitting_orders(raw_orders, "date_uuid", "product_code", "product_quantity")
     cleaned = clean(raw_sale_times.withColumnRenamed("row_index", "arrival"), SALE_TIMES)
     time = F.struct("arrival", *year_and_month("date_timestamp")).alias("time")
     times = fitting_rows(cleaned, SALE_TIMES).select("date_uuid", time)
-    return publish_batches(LIVE_REVENUE, stack([orders, times]), stage, warehouse, settings)
+    return start_batches(SALE_ENTRIES, stack([orders, times]), book, warehouse, settings)
 
 
 def live_monthly_revenue(warehouse: Warehouse) -> DataFrame:

@@ -7,9 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstar.operators.frames import estimated_bytes, stack
 from tillstar.session import shuffle_tasks, temporary_settings
+from tillstar.storage.location import Location
 from tillstar.storage.scratch import temporary_copy
-from tillstar.storage.warehouse import Stored, Warehouse
+from tillstar.storage.warehouse import Stored, Warehouse, pending_name
 
 # Copies may come arbitrarily late, so state is never expired and must not live on the heap.
 _STATE_ON_DISK = {
@@ -20,6 +22,10 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Pending rows are folded into their table once they take this share of its bytes.
+PENDING_SHARE = 0.5
+
+Fold = Callable[[DataFrame], DataFrame]
 StageBatch = Callable[[DataFrame], Mapping[str, Stored]]
 
 
@@ -41,42 +47,88 @@ class StreamSettings:
 CATCH_UP = StreamSettings()
 
 
-def publish_batches(
+def stream_folder(warehouse: Warehouse, name: str) -> Location:
+    """Where a stream keeps its checkpoint or other working files."""
+    return warehouse.root / "streams" / name
+
+
+def start_batches(
     name: str,
     stream: DataFrame,
-    stage: StageBatch,
+    handle: Callable[[DataFrame, int], None],
     warehouse: Warehouse,
     settings: StreamSettings,
     has_state: bool = True,
 ) -> StreamingQuery:
-    """Start a stream whose batches are each turned into tables by ``stage`` and then published.
-
-    The batch number is published in the same step as the tables. If Spark repeats a batch after a
-    stop, that number shows whether its effect is there already.
-    """
-    spark, progress_note = warehouse.spark, f"last_batch/{name}"
+    """Start a stream that hands each batch of new or updated rows and its number to ``handle``."""
+    spark = warehouse.spark
 
-    def publish(batch: DataFrame, number: int) -> None:
+    def hand_over(batch: DataFrame, number: int) -> None:
         # Every read of a batch runs the stream's stateful steps. They must run even for a repeated
         # batch, to advance the state, and should run only once, however often the rows are used.
         with temporary_copy(spark, batch) if has_state else nullcontext(batch) as rows:
-            if number > warehouse.notes().get(progress_note, -1):
-                warehouse.publish(stage(rows), {progress_note: number})
+            handle(rows, number)
 
     partitions = settings.state_partitions or shuffle_tasks(spark)
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     with temporary_settings(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": partitions}):
         return (
-            stream.writeStream.foreachBatch(publish)
-            .option("checkpointLocation", (warehouse.root / "streams" / name).uri)
+            stream.writeStream.foreachBatch(hand_over)
+            .outputMode("update")
+            .option("checkpointLocation", stream_folder(warehouse, name).uri)
             .trigger(**trigger)
             .start()
         )
 
 
+def publish_batches(
+    name: str,
+    stream: DataFrame,
+    stage: StageBatch,
+    warehouse: Warehouse,
+    settings: StreamSettings,
+    has_state: bool = True,
+) -> StreamingQuery:
+    """Start a stream whose batches are each turned into tables by ``stage`` and then published.
+
+    The batch number is published in the same step as the tables. If Spark repeats a batch after a
+    stop, that number shows whether its effect is there already.
+    """
+    progress_note = f"last_batch/{name}"
+
+    def publish(rows: DataFrame, number: int) -> None:
+        if number > warehouse.notes().get(progress_note, -1):
+            warehouse.publish(stage(rows), {progress_note: number})
+
+    return start_batches(name, stream, publish, warehouse, settings, has_state)
+
+
 def stage_folded(
-    name: str, additions: DataFrame, fold: Callable[[DataFrame], DataFrame], warehouse: Warehouse
+    name: str, additions: DataFrame, fold: Fold, warehouse: Warehouse
 ) -> dict[str, Stored]:
-    """Stage a running summary: ``fold`` applied to its published rows and the new ones together."""
+    """Stage a small running summary: ``fold`` applied to its rows and the new ones together."""
     earlier = warehouse.read_or_empty(name, like=additions)
-    return {name: warehouse.stage(name, fold(earlier.unionByName(additions)))}
+    return {name: warehouse.stage(name, fold(stack([earlier, additions])))}
+
+
+def stage_deferred(
+    name: str, additions: DataFrame, fold: Fold, warehouse: Warehouse
+) -> dict[str, Stored]:
+    """Stage rows for a large table: as pending ones, or folded in once they are worth a rewrite.
+
+    A rewrite needs pending rows in proportion to the table, so the cost per row stays constant.
+    """
+    pending = warehouse.extended(pending_name(name), warehouse.stage(pending_name(name), additions))
+    settled = warehouse.tables().get(name, Stored((), additions.schema))
+    waiting, size = (estimated_bytes(warehouse.scan(part)) for part in (pending, settled))
+    if waiting < PENDING_SHARE * size:
+        return {pending_name(name): pending}
+    return {name: warehouse.stage(name, fold(warehouse.scan(settled + pending)))}
+
+
+def read_deferred(name: str, fold: Fold, warehouse: Warehouse) -> DataFrame:
+    """A table that ``stage_deferred`` maintains, with its pending rows folded in."""
+    tables = warehouse.tables()
+    if pending_name(name) not in tables:
+        return warehouse.read(name)
+    return fold(warehouse.scan(tables[name] + tables[pending_name(name)]))
