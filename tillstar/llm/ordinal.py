@@ -1,7 +1,7 @@
 """Cumulative-link ordinal regression on sparse binary features (McCullagh, JRSS B 1980).
 
 ``P(grade <= k) = sigmoid(thresholds[k] - weights . features)``: the thresholds are ordered, and all
-share one vector of weights. Weights are non-negative and have an elastic-net penalty; most are zero.
+share one vector of weights. Those are non-negative and have an elastic-net penalty; most are zero.
 """
 
 from typing import NamedTuple
