@@ -25,6 +25,9 @@ LAYOUTS = {
     "misleading wrappers": """<form id="page"><div class="layout sidebar-left"><div>{menu}</div>
         <div class="post tag-social"><h1>{title}</h1>{body}<div>{menu}</div></div>
         <div class="sidebar">{comments}</div></div></form>""",
+    "comments as articles": """<div><h1>{title}</h1>{body}</div>
+        <div><article><p>{note}</article><article><p>{note}</article></div>""",
+    "nested comments": "<article><h1>{title}</h1>{body}<article><p>{note}</article></article>",
     "teasers": """<div><article class="card"><h2><a href="/b">Next</a></h2><p>{note}</article></div>
         <article><h1><a href="/a">{title}</a></h1><section>{body}</section></article>""",
 }
@@ -59,7 +62,9 @@ def test_the_article_comes_back_exactly(layout):
         ("<div>A long, long notice. It goes on, and on.</div><article>Hi</article>", "Hi"),
         ("<div><div><p>One, two.</div><div><p>Three.</div></div>", "One, two.\n\nThree."),
         ('<nav>Home</nav><div class="ad">Buy now.</div><article></article>', ""),
+        ("<p>Cut short.<div cla", "Cut short."),
         ("1 < 2 and no tags", "1 < 2 and no tags"),
+        pytest.param("&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}", id="endless reference"),
         pytest.param("<div>" * 50_000 + "Deep.", "Deep.", id="deep"),
     ],
 )
@@ -67,6 +72,14 @@ def test_markup_is_read_as_a_browser_shows_it(html, text):
     assert extract_main_text(html) == text
 
 
+def test_no_tag_soup_fails_or_invents_text():
+    rng, tags = random.Random(0), "div p h1 li ul td tr a b br article header form script".split()
+    pieces = [shape.format(tag) for tag in tags for shape in ("<{}>", "</{}>", "<{} class=ad/>")]
+    pieces += ["<!-- x -->", "<![x]>", "<?x>", *[" word "] * 15]
+    for _ in range(3000):
+        assert set(extract_main_text("".join(rng.choices(pieces, k=30))).split()) <= {"word"}
+
+
 def test_null_empty_repeated_and_very_long_pages(spark):
     long = [f"Paragraph {number}, and so on." for number in range(50_000)]
     rows = [(None, None), (1, ""), (2, "<p>Hi."), (2, "<p>Hi."), (3, "<p>" + "<p>".join(long))]

@@ -43,6 +43,8 @@ FURNITURE_WORDS = frozenset(
 _DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _SERIAL_NUMBER = re.compile(r"[-_]\d+")
+# Python refuses to convert such a number, which is no character anyway.
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -112,7 +114,9 @@ class _BlockReader(HTMLParser):
         element = self._current = Element(tag, names, parent, self._open_blocks[-1])
         element.in_article = parent.in_article or is_main or tag == "article"
         element.is_link = parent.is_link or "href" in attributes
-        element.is_furniture = is_named or tag in ("form", "header")
+        # An article within another is a comment on it.
+        is_reply = tag == "article" and self._open_tags["article"] > 0
+        element.is_furniture = is_named or is_reply or tag in ("form", "header")
         element.is_silent = (
             parent.is_silent
             or tag in SILENT_TAGS
@@ -154,6 +158,10 @@ class _BlockReader(HTMLParser):
             self._open_tags[closed.tag] -= 1
             is_open = closed.tag != tag
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` as browsers do; some versions of the base class would raise."""
+        return self.parse_bogus_comment(i, report)
+
     def handle_data(self, data: str) -> None:
         if not self._current.is_silent:
             self._parts.append(data)
@@ -168,7 +176,9 @@ def read_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
     name or a form doesn't make furniture of an element that holds the headline or the main part.
     """
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
+    # This ends a tag or comment that the page breaks off in, which would otherwise become text.
+    reader.feed("<!-- -->")
     reader.close()
     reader.end_block()
     paths = [reader.elements[0].path]

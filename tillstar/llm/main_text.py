@@ -27,27 +27,24 @@ INNER_TAGS = frozenset("blockquote dd dl figure h1 h2 h3 h4 h5 h6 li ol p pre ul
 _PUNCTUATION = re.compile("[.,;:!?、。，；：！？،؟।]")
 
 
-def _below(paths: list[TagPath], top: TagPath) -> set[TagPath]:
-    found = {top}
+def _headed_by(headline: TagPath | None, paths: list[TagPath]) -> set[TagPath]:
+    """The paths within the element that the headline heads; none if that is the whole page."""
+    scope = headline.parent if headline else paths[0]
+    while scope.parent and (scope.tag in ("header", "hgroup") or len(scope.children) == 1):
+        scope = scope.parent
+    found = {scope} if scope.parent else set()
     for path in paths:
         if path.parent in found:
             found.add(path)
     return found
 
 
-def _headline_scope(blocks: list[Block]) -> TagPath | None:
-    """The path of the element that the last headline heads, unless that is the whole page."""
-    for block in reversed(blocks):
-        if block.element.tag == "h1":
-            scope = block.element.path.parent
-            while scope.parent and (scope.tag in ("header", "hgroup") or len(scope.children) == 1):
-                scope = scope.parent
-            return scope if scope.parent else None
-    return None
-
-
-def _ratios(blocks: list[Block], headed: set[TagPath]) -> dict[TagPath, tuple[float, float]]:
-    """Each path's unlinked text and its punctuation, in proportion to how scattered it is."""
+def _ratios(
+    blocks: list[Block], headline: TagPath | None, headed: set[TagPath]
+) -> dict[TagPath, tuple[float, float]]:
+    """Each path's unlinked text and its punctuation, discounted for how scattered it is."""
+    # Article elements that leave the headline outside are teasers or comments as often as not.
+    declared = DECLARED_BOOST if headline is None or headline.in_article else 1
     by_path = defaultdict(list)
     for block in blocks:
         by_path[block.element.path].append(block)
@@ -55,7 +52,7 @@ def _ratios(blocks: list[Block], headed: set[TagPath]) -> dict[TagPath, tuple[fl
     for path, own in by_path.items():
         # Paragraphs share a parent, whereas teasers and comments each have their own.
         scale = 1 / math.sqrt(len({block.element.holder for block in own}))
-        scale *= DECLARED_BOOST**path.in_article * HEADLINE_BOOST ** (path in headed)
+        scale *= declared**path.in_article * HEADLINE_BOOST ** (path in headed)
         length = sum(len(block.text) - block.linked for block in own)
         marks = sum(len(_PUNCTUATION.findall(block.text)) for block in own)
         ratios[path] = scale * (length + 1), scale * (marks + 1)
@@ -91,9 +88,9 @@ def extract_main_text(html: str, threshold: float = THRESHOLD) -> str:
     blocks, paths = read_blocks(html)
     if not blocks:
         return ""
-    scope = _headline_scope(blocks)
-    headed = _below(paths, scope) if scope else set()
-    ratios = _ratios(blocks, headed)
+    headline = next((b.element.path for b in reversed(blocks) if b.element.tag == "h1"), None)
+    headed = _headed_by(headline, paths)
+    ratios = _ratios(blocks, headline, headed)
     leader = max(ratios, key=lambda path: math.prod(ratios[path]))
     kinships = _kinships(paths, _article_of(leader, blocks))
 
