@@ -81,15 +81,24 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
-def find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which ``wanted`` hashes are in the sorted array ``known``, and where they first are."""
-    # A table of the low bits turns most strangers away before the far slower binary search.
-    is_taken = np.zeros(16 << len(known).bit_length(), bool)
-    is_taken[known.view(np.int64) & (len(is_taken) - 1)] = True
-    likely = np.flatnonzero(is_taken[wanted.view(np.int64) & (len(is_taken) - 1)])
-    places = np.searchsorted(known[:-1], wanted[likely])
-    is_known = known[places] == wanted[likely]
-    return likely[is_known], places[is_known]
+class HashIndex:
+    """Sorted 64-bit ``hashes`` that many others are looked up in."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        self.hashes = hashes
+        # A table of the low bits turns most strangers away before the far slower binary search.
+        self._is_taken = np.zeros(16 << len(hashes).bit_length(), bool)
+        self._is_taken[self._slots(hashes)] = True
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes.view(np.int64) & (len(self._is_taken) - 1)
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the ``wanted`` hashes are here, and where they first are."""
+        likely = np.flatnonzero(self._is_taken[self._slots(wanted)])
+        places = np.searchsorted(self.hashes[:-1], wanted[likely])
+        is_known = self.hashes[places] == wanted[likely]
+        return likely[is_known], places[is_known]
 
 
 def merge_spans(

@@ -1,5 +1,6 @@
 """Moving between Spark columns, Arrow batches and NumPy, a bounded amount at a time."""
 
+import pickle
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -7,7 +8,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import changes, offsets_of, ranges, run_offsets
@@ -90,6 +92,21 @@ def text_function(analyse: Callable[[pa.Array], pa.Array], kind: str) -> Callabl
     return lambda name: function(F.make_valid_utf8(F.coalesce(name, F.lit(""))))
 
 
+class _WithItsCode:
+    """Unpickles as the value itself, also where this package isn't installed."""
+
+    def __init__(self, value: object) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Send a model or an index of a bounded size to every executor once."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
 def spare_name() -> str:
     """A name for a working column that no input has."""
     return f"working_{uuid.uuid4().hex}"

@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.arrays import chain, find, merge_spans, ranges
+from tillstar.llm.arrays import HashIndex, chain, merge_spans, ranges
 from tillstar.llm.batches import (
+    broadcast,
     list_array,
     numbers,
     portions,
@@ -102,15 +103,15 @@ class _SeedIndex:
             is_rare |= length == LONGEST_SEED
             starts, unseeded = unseeded[is_rare], unseeded[~is_rare]
             starts = starts[np.argsort(grams[starts])]
-            self._seeds[length] = grams[starts], starts
+            self._seeds[length] = HashIndex(grams[starts]), starts
 
     def _passages(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """Each text and item that share a seed, with the words around it that the item may span."""
         hits = []
         for length, grams in _grams(hashes):
             seeds, starts = self._seeds[length]
-            found, firsts = find(seeds, grams)
-            counts = np.searchsorted(seeds, grams[found], side="right") - firsts
+            found, firsts = seeds.find(grams)
+            counts = np.searchsorted(seeds.hashes, grams[found], side="right") - firsts
             hits.append([np.repeat(found, counts), starts[ranges(firsts, counts)]])
         here, there = np.hstack(hits)
         texts = np.searchsorted(words.offsets, here, side="right") - 1
@@ -147,14 +148,14 @@ class _SeedIndex:
 def _frequencies(documents: DataFrame, hashes: np.ndarray) -> np.ndarray:
     """Each of these words' share of all words in the corpus."""
     vocabulary, places = np.unique(hashes, return_inverse=True)
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = broadcast(documents.sparkSession, HashIndex(vocabulary))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(shared.value) + 1, np.int64)
+        counts = np.zeros(len(shared.value.hashes) + 1, np.int64)
         for batch in batches:
             for a, b in portions(text_sizes(batch[0])):
                 seen = plain_words(batch[0][a:b]).hashes()
-                np.add.at(counts, find(shared.value, seen)[1], 1)
+                np.add.at(counts, shared.value.find(seen)[1], 1)
                 counts[-1] += len(seen)
         yield pa.record_batch({"word": np.flatnonzero(counts), "count": counts[counts > 0]})
 
@@ -169,7 +170,7 @@ def _leaks_of_block(documents: DataFrame, items: pa.Table, rule: LeakRule) -> Da
     words = plain_words(items["text"])
     frequencies = _frequencies(documents, words.hashes())
     index = _SeedIndex(whole(items["item_id"]), words, frequencies, rule)
-    shared = documents.sparkSession.sparkContext.broadcast(index)
+    shared = broadcast(documents.sparkSession, index)
     align = text_function(lambda texts: shared.value.alignments(texts), _LEAKS)
     aligned = documents.select("doc_id", row_key().alias("row_key"), align("text").alias("leaks"))
     return materialise(aligned.select("doc_id", "row_key", F.inline("leaks")))

@@ -31,8 +31,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillstar.llm.arrays import (
+    HashIndex,
     changes,
-    find,
     gram_hashes,
     merge_spans,
     mix,
@@ -239,7 +239,7 @@ def _routed_windows(units: Units, window: int, buckets: int, answers: pa.Table)
     bucket = np.repeat(answers["bucket"].to_numpy().astype(np.int64), np.diff(offsets))
     known, order = sort_stably(bucket << 31 | anchors)
     found = _anchor_occurrences(units, window, buckets)
-    repeated, places = find(known, found.labels)
+    repeated, places = HashIndex(known).find(found.labels)
     found, routes = found.take(repeated), ragged(answers["routes"])[0][order[places]]
     found = found._replace(labels=np.where(routes < 0, mix(found.labels).view(np.int64), routes))
     is_spread = routes < -1

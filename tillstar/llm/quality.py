@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillstar.llm.arrays import changes, gram_hashes, mix, offsets_of
-from tillstar.llm.batches import binary_array, list_array, ragged, text_function
+from tillstar.llm.batches import binary_array, broadcast, list_array, ragged, text_function
 from tillstar.llm.training import labelled_sample
 from tillstar.llm.words import Words
 
@@ -143,5 +143,5 @@ def quality_score(spark: SparkSession, model: QualityModel, text: str = "text")
 
     A text that is null or has no words scores 0. A model without any example gives all others 1.
     """
-    shared = spark.sparkContext.broadcast(model)
+    shared = broadcast(spark, model)
     return text_function(lambda texts: shared.value.scores(texts), "double")(text)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tillstar.llm.arrays import offsets_of
-from tillstar.llm.batches import binary_array, portions, raw_bytes, text_sizes
+from tillstar.llm.batches import binary_array, broadcast, portions, raw_bytes, text_sizes
 
 UNKNOWN_PENALTY = 10.0
 REMEMBERED_STRETCHES = 300_000
@@ -135,7 +135,7 @@ class TokenCounter:
 
 def token_count(spark: SparkSession, vocabulary: Vocabulary, text: str = "text") -> Column:
     """The number of tokens of a whole text, without start and end marks; 0 if null or empty."""
-    shared = spark.sparkContext.broadcast(vocabulary)
+    shared = broadcast(spark, vocabulary)
 
     @F.arrow_udf("long")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

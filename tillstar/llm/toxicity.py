@@ -11,8 +11,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillstar.llm.arrays import changes, find
-from tillstar.llm.batches import list_array, ragged, struct_array, text_function, with_fields
+from tillstar.llm.arrays import HashIndex, changes
+from tillstar.llm.batches import (
+    broadcast,
+    list_array,
+    ragged,
+    struct_array,
+    text_function,
+    with_fields,
+)
 from tillstar.llm.ordinal import fit_ordinal, sigmoid
 from tillstar.llm.training import labelled_sample
 from tillstar.llm.words import plain_words
@@ -51,9 +58,9 @@ def _term_lists(texts: pa.Array) -> pa.Array:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted ``terms`` with their ``weights``, and the ``thresholds`` between the ``grades``."""
+    """The ``terms`` with their ``weights``, and the ``thresholds`` between the ``grades``."""
 
-    terms: np.ndarray
+    terms: HashIndex
     weights: np.ndarray
     thresholds: np.ndarray
     grades: np.ndarray
@@ -61,7 +68,7 @@ class ToxicityModel:
     def verdicts(self, texts: pa.Array, least_chance: float) -> pa.Array:
         """The columns of ``score_toxicity`` for some texts."""
         terms, owners = _terms(texts)
-        found, places = find(self.terms, terms)
+        found, places = self.terms.find(terms)
         places, owners = _once_per_text(places, owners[found])
         latent = np.bincount(owners, self.weights[places], len(texts))
         up_to = sigmoid(self.thresholds - latent[:, None])
@@ -121,7 +128,7 @@ def fit_toxicity_model(
     used = np.flatnonzero(fit.weights)
     used = used[np.argsort(terms[used])]
     grades = grades if len(grades) else np.zeros(1, np.int64)
-    return ToxicityModel(terms[used], fit.weights[used], fit.thresholds, grades)
+    return ToxicityModel(HashIndex(terms[used]), fit.weights[used], fit.thresholds, grades)
 
 
 def score_toxicity(
@@ -135,6 +142,6 @@ def score_toxicity(
     same names. A null or empty text scores like one without a toxic term. A model that saw only one
     grade gives it to every text, and one that saw no label calls every text clean.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast(documents.sparkSession, model)
     verdict = text_function(lambda texts: shared.value.verdicts(texts, least_chance), _VERDICT)
     return with_fields(documents, verdict("text"))
