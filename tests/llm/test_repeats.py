@@ -90,7 +90,7 @@ def test_removed_words_match_brute_force(spark, window):
 
 def test_frequent_anchors_are_spread_without_losing_a_repeat(spark, monkeypatch):
     monkeypatch.setattr(passages, "FREQUENT_ANCHOR", 4)
-    monkeypatch.setattr(passages, "OCCURRENCES_PER_ROUTE", 10)
+    monkeypatch.setattr(passages, "PASSAGES_PER_ROUTE", 10)
     assert_bytes_match_brute_force(spark, tangled_corpus(1), 50, chunk_bytes=30_000)
     assert_words_match_brute_force(spark, tangled_corpus(2), 20, chunk_bytes=30_000)
 

@@ -64,9 +64,11 @@ CHUNK_BYTES = 8 << 20
 UNITS_AT_A_TIME = 1 << 15
 # Passages and the places that name routes are cut after this many window lengths.
 WINDOWS_PER_SECTION = 32
-# An anchor with more occurrences gets routes of its own, one for each so many occurrences.
+# An anchor with more occurrences gets routes of its own. Each takes at most so many passages, and
+# no more than this share of the distinct anchors that a task sees.
 FREQUENT_ANCHOR = 512
-OCCURRENCES_PER_ROUTE = 16_384
+PASSAGES_PER_ROUTE = 16_384
+ROUTE_SHARE = 1 / 8
 
 SPAN_LIST = "array<struct<start: int, end: int>>"
 
@@ -198,14 +200,20 @@ def _count_anchors(documents: pa.Table, rule: RepeatRule, buckets: int) -> pa.Ta
     )
 
 
-def _route_anchors(counts: pa.Table) -> pa.Table:
-    """Step 2: by chunk, a bucket's repeated anchors with their place, or minus their routes."""
+def _route_anchors(counts: pa.Table, window: int) -> pa.Table:
+    """Step 2: by chunk, a bucket's repeated anchors with their route.
+
+    For a frequent anchor that is negative, and says over how many routes it is spread.
+    """
     anchors, offsets = ragged(counts["anchors"])
     ordered, order = sort_stably(anchors.astype(np.int64))
     runs = run_offsets(ordered)
     totals = np.add.reduceat(ragged(counts["counts"])[0][order], runs[:-1], dtype=np.int64)
     places = np.minimum.reduceat(ragged(counts["places"])[0][order], runs[:-1])
-    routes = np.where(totals > FREQUENT_ANCHOR, -totals // OCCURRENCES_PER_ROUTE, places)
+    room = np.clip(int(ROUTE_SHARE * len(totals)), FREQUENT_ANCHOR, PASSAGES_PER_ROUTE)
+    # Once an anchor is spread, each of the windows that an occurrence serves is a passage.
+    ways = np.where(totals > room, totals * (window // 2 + 1) // room, 1)
+    routes = np.where(totals > FREQUENT_ANCHOR, -ways, places)
 
     run = np.empty(len(order), np.int64)
     run[order] = owners_of(runs)
@@ -398,7 +406,7 @@ def remove_repeats(
         .applyInArrow(lambda chunk: _count_anchors(chunk, rule, count), _COUNTS)
         .repartitionById(count, "bucket")
         .groupBy("bucket")
-        .applyInArrow(_route_anchors, _ROUTES)
+        .applyInArrow(lambda bucket: _route_anchors(bucket, rule.window), _ROUTES)
     )
     any_route = F.xxhash64(*_HOLDER, "starts")
     repeats = (
