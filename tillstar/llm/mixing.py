@@ -25,7 +25,6 @@ LEVELS = ("domain", "lang", "source")
 # Weights count in millionths and budgets in whole tokens, so that all sums are exact.
 WEIGHT_SCALE = 1_000_000
 WHOLE = "decimal(38, 0)"
-RANGES_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -145,7 +144,8 @@ def _draw(recipe: Recipe, epoch: str) -> Column:
 
 def _last_draws(sizes: DataFrame, plans: DataFrame, recipe: Recipe) -> DataFrame:
     """For each leaf that ends within an epoch, the ``last_draw`` that it takes from that epoch."""
-    digits = len(f"{RANGES_PER_TASK * shuffle_tasks(sizes.sparkSession):x}")
+    # With more ranges than tasks, even a leaf of all rows has less than a task's share in a range.
+    digits = len(f"{shuffle_tasks(sizes.sparkSession):x}")
     drawn = (
         lookup(sizes, plans.filter(F.col("remainder") > 0), "leaf", identity=["identity"])
         .withColumn("draw", _draw(recipe, "full_epochs"))
