@@ -11,7 +11,7 @@ from tests.comparison import as_dict
 from tests.llm.corpora import documents_of, prose, sentences, with_clashing_columns
 from tillstar.llm.arrays import offsets_of
 from tillstar.llm.ordinal import fit_ordinal
-from tillstar.llm.quality import SHARPNESS, fit_quality_model, quality_score
+from tillstar.llm.quality import SHARPNESS, fit_quality_model, quality_score, term_frequencies
 from tillstar.llm.toxicity import fit_toxicity_model, score_toxicity
 from tillstar.llm.training import labelled_sample
 from tillstar.operators.frames import small_frame
@@ -83,7 +83,7 @@ def test_votes_equal_those_of_the_nearest_neighbours_by_brute_force(spark, quali
     labels = labels_of(spark, [(number, rng.randint(0, 1)) for number in range(300)])
     model = fit_quality_model(documents_of(spark, enumerate(texts)), labels, neighbours=5)
     expected = []
-    for cosines in model.embed(pa.array(texts[300:])) @ model.vectors.T:
+    for cosines in model.embed(term_frequencies(pa.array(texts[300:]))) @ model.vectors.T:
         nearest = np.argsort(-cosines)[:5]
         expected.append(np.average(model.labels[nearest], weights=cosines[nearest] ** SHARPNESS))
     assert quality_scores(spark, model, texts[300:]) == pytest.approx(expected)

@@ -89,6 +89,7 @@ def test_removed_words_match_brute_force(spark, window):
 
 
 def test_frequent_anchors_are_spread_without_losing_a_repeat(spark, monkeypatch):
+    monkeypatch.setattr(passages, "MOST_TASKS", 1)
     monkeypatch.setattr(passages, "FREQUENT_ANCHOR", 4)
     monkeypatch.setattr(passages, "PASSAGES_PER_ROUTE", 10)
     assert_bytes_match_brute_force(spark, tangled_corpus(1), 50, chunk_bytes=30_000)

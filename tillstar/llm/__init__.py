@@ -1,5 +1,9 @@
 """Preparing text corpora for language-model training: extract, score, deduplicate and mix.
 
+Every operator reads whole texts of any length, and turns an empty table into an empty result.
+Further input columns never disturb it, whatever their names: they are ignored, passed on, or
+replaced by a result of the same name. Each docstring says what nulls, ties and repeats give.
+
 Nothing else in the library depends on this package.
 """
 

@@ -178,7 +178,7 @@ def embedding_duplicate_groups(
     pair below it is linked, nor are vectors of different lengths. Every row counts as a vector,
     also a repeated one, and rows that share a ``vec_id`` share their group. A vector that is null,
     empty or zero, or has a null or non-finite component, is linked with nothing. Neither is a row
-    without an id, whose group is null.
+    without an id, whose group is null. Other columns are ignored, and an empty table has no groups.
 
     Returns:
         For every input row its ``vec_id``, its number of direct links ``n_links``, the least id of

@@ -204,7 +204,8 @@ def near_duplicate_groups(
     """Group documents that are linked, directly or through others.
 
     A row without words or without an id is linked with nothing and kept; the latter has a null
-    group. Rows that share an id share their group.
+    group. Rows that share an id share their group, and a pair exactly at the threshold is linked.
+    Texts are read whole, other columns are ignored, and an empty table has no groups.
 
     Returns:
         For every input row its ``doc_id``, ``n_shingles``, the least id of its group as

@@ -61,6 +61,8 @@ from tillstar.session import shuffle_tasks
 from tillstar.storage.scratch import materialise
 
 CHUNK_BYTES = 8 << 20
+# Beyond so many chunks, or the number of shuffle tasks if that is more, tasks take several each.
+MOST_TASKS = 20_000
 UNITS_AT_A_TIME = 1 << 15
 # Passages and the places that name routes are cut after this many window lengths.
 WINDOWS_PER_SECTION = 32
@@ -365,7 +367,7 @@ def _trim_chunk(documents: pa.Table, repeats: pa.Table, rule: RepeatRule) -> pa.
 
 
 def _dealt_into_chunks(rows: DataFrame, chunk_bytes: int) -> tuple[DataFrame, int]:
-    """The rows with the ``chunk`` that they are partitioned by, and the number of chunks."""
+    """The rows with their ``chunk``, and the number of chunks."""
     ticket = F.xxhash64("doc_id", "version")
     sizes = rows.groupBy(ticket).agg(
         F.count("*").alias("rows"), F.max(F.zeroifnull(F.octet_length("text")) + 64).alias("size")
@@ -380,7 +382,7 @@ def _dealt_into_chunks(rows: DataFrame, chunk_bytes: int) -> tuple[DataFrame, in
         ticket = F.xxhash64("ticket")
     chunks = max(math.ceil(total / chunk_bytes), shuffle_tasks(rows.sparkSession))
     dealt = rows.withColumn("chunk", F.pmod(ticket, F.lit(chunks)).cast("int")).drop("ticket")
-    return dealt.repartitionById(chunks, "chunk"), chunks
+    return dealt, chunks
 
 
 def remove_repeats(
@@ -395,16 +397,18 @@ def remove_repeats(
         F.xxhash64("text").alias("version"),
         F.col("text").cast("binary").alias("text"),
     )
-    chunks, count = _dealt_into_chunks(rows, chunk_bytes)
+    dealt, count = _dealt_into_chunks(rows, chunk_bytes)
+    tasks = min(count, max(MOST_TASKS, shuffle_tasks(rows.sparkSession)))
+    chunks = dealt.repartitionById(tasks, "chunk")
 
     def with_chunks(replies: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
-        replies = replies.repartitionById(count, "chunk").groupBy("chunk")
+        replies = replies.repartitionById(tasks, "chunk").groupBy("chunk")
         return chunks.groupBy("chunk").cogroup(replies).applyInArrow(function, schema)
 
     routes = (
         chunks.groupBy("chunk")
         .applyInArrow(lambda chunk: _count_anchors(chunk, rule, count), _COUNTS)
-        .repartitionById(count, "bucket")
+        .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(lambda bucket: _route_anchors(bucket, rule.window), _ROUTES)
     )
@@ -412,7 +416,7 @@ def remove_repeats(
     repeats = (
         with_chunks(routes, lambda chunk, said: _cut_passages(chunk, said, rule, count), _PASSAGES)
         .withColumn("route", F.when(F.isnull("body"), any_route).otherwise(F.col("route")))
-        .repartition(count, "route")
+        .repartition(tasks, "route")
         .sortWithinPartitions("route")
         .mapInArrow(partial(_match_blocks, rule=rule), _SPANS)
     )

@@ -50,7 +50,7 @@ def _echoes(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return echoes
 
 
-def _term_frequencies(texts: pa.Array) -> np.ndarray:
+def term_frequencies(texts: pa.Array) -> np.ndarray:
     """A row for each text: the square root of each term's share of its words."""
     words = Words(texts)
     hashes, owners = words.hashes(), words.owners()
@@ -70,7 +70,7 @@ def _term_frequencies(texts: pa.Array) -> np.ndarray:
 
 def _term_lists(texts: pa.Array) -> pa.Array:
     offsets = offsets_of(np.full(len(texts), sum(TERM_SLOTS)))
-    return list_array(offsets, _term_frequencies(texts).ravel())
+    return list_array(offsets, term_frequencies(texts).ravel())
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -94,16 +94,16 @@ class QualityModel:
         weights = np.maximum(cosines[voted, voters], 1e-3) ** SHARPNESS
         return np.bincount(voted, weights * self.labels[voters]) / np.bincount(voted, weights)
 
-    def embed(self, texts: pa.Array) -> np.ndarray:
-        """The latent unit vector of each text; zero for a text without words."""
-        return _unit(_term_frequencies(texts) @ self.projection)
+    def embed(self, terms: np.ndarray) -> np.ndarray:
+        """The latent unit vectors of ``term_frequencies``; zero for a text without words."""
+        return _unit(terms @ self.projection)
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """The weighted share of good texts among each text's neighbours."""
-        terms = _term_frequencies(texts)
+        terms = term_frequencies(texts)
         scores = terms.any(axis=1).astype(np.float64)
         if len(self.labels):
-            vectors = _unit(terms @ self.projection)
+            vectors = self.embed(terms)
             step = COSINES_AT_A_TIME // len(self.labels) + 1
             for start in range(0, len(texts), step):
                 scores[start : start + step] *= self._vote(vectors[start : start + step])
@@ -142,6 +142,7 @@ def quality_score(spark: SparkSession, model: QualityModel, text: str = "text")
     """The score of a whole text from 0 to 1; higher is likelier to be good.
 
     A text that is null or has no words scores 0. A model without any example gives all others 1.
+    Only the text counts, however long it is, so repeated rows score alike.
     """
     shared = broadcast(spark, model)
     return text_function(lambda texts: shared.value.scores(texts), "double")(text)

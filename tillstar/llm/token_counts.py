@@ -134,7 +134,10 @@ class TokenCounter:
 
 
 def token_count(spark: SparkSession, vocabulary: Vocabulary, text: str = "text") -> Column:
-    """The number of tokens of a whole text, without start and end marks; 0 if null or empty."""
+    """The number of tokens of a whole text, without start and end marks; 0 if null or empty.
+
+    No other column is read, so repeated rows count alike. Ties go to the longest last piece.
+    """
     shared = broadcast(spark, vocabulary)
 
     @F.arrow_udf("long")
