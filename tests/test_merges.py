@@ -1,5 +1,7 @@
 """Merging deliveries: out of order, twice, and with a stop in the middle."""
 
+import random
+import uuid
 from datetime import datetime
 
 import pytest
@@ -76,3 +78,17 @@ def test_history_follows_a_store_that_closes_and_reopens(spark, extracts, wareho
     assert_same_rows(deliver(3, moved), versions)
     reopened = deliver(9, moved | {"address": "Elsewhere"}, make.store(2))
     assert_same_rows(reopened, [*versions, ("ST-2", 2, ninth, None)])
+
+
+def test_a_backfill_of_scattered_keys_writes_the_table_once(spark, extracts, warehouse):
+    rng = random.Random(0)
+    keys = [str(uuid.UUID(int=rng.getrandbits(128))) for _ in range(500)]
+    late = [make.sale(0, "2021-01-01 00:00:00", date_uuid=key) for key in keys[::50]]
+    folder = extracts(
+        raw_sale_times=[make.sale(0, date_uuid=key) for key in keys[1:]],
+        sale_time_files=[make.delivered(make.sale_document(*late))],
+    )
+    actions = backfill_sale_times(spark, folder, warehouse=warehouse).groupBy("merge_action")
+    assert_same_rows(actions.count(), [("inserted", 1), ("updated", 9), ("kept", 490)])
+    table, changes = (warehouse.tables()[SALE_TIMES.name + part].paths for part in ("", "_changes"))
+    assert len(table) == 2 and set(changes) < set(table)

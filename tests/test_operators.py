@@ -10,14 +10,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparison import as_dict, assert_same_rows
+from tillstar.operators import keys
 from tillstar.operators.frames import narrowed, small_frame
 from tillstar.operators.frequent import frequent_values
 from tillstar.operators.graph import connected_components, page_rank
-from tillstar.operators.keys import count_ids, unique_rows
+from tillstar.operators.keys import count_ids, orphan_ids, unique_rows
 from tillstar.operators.ordering import with_next, with_running_max, with_running_sum
 from tillstar.operators.pairs import repeated_pairs
 from tillstar.operators.quantiles import describe
 from tillstar.operators.skew import lookup, lookup_distinct
+from tillstar.schema import STORES
 from tillstar.storage.scratch import materialise
 
 ROWS = 24_000
@@ -176,3 +178,17 @@ def test_frequent_values_are_found_among_many_rare_ones(spark):
     )
     found = as_dict(frequent_values(frame, ["key"], 0.01), "key_value", "approx_rows")
     assert found == pytest.approx({"hot": 30_000, "warm": 1000}, abs=180)
+
+
+def test_a_missing_key_with_a_third_of_the_facts_stays_spread(skewed, monkeypatch):
+    facts, names = (rows.withColumnRenamed("key", STORES.key) for rows in skewed)
+    joins = []
+
+    def recorded_lookup(*sides, **options):
+        joins.append(lookup(*sides, **options))
+        return joins[-1]
+
+    monkeypatch.setattr(keys, "lookup", recorded_lookup)
+    orphans = orphan_ids(facts.union(facts), {STORES: names.filter("store_code > 0")}, "id")
+    assert as_dict(orphans, "key_value", "orphan_rows")[0] == facts.filter("store_code = 0").count()
+    assert largest_share(joins[0]) < 0.3
