@@ -3,10 +3,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import components_of, with_clashing_columns
+from tillstar.llm.batches import ragged, raw_bytes
 from tillstar.llm.embedding_duplicates import SignTables, embedding_duplicate_groups
 from tillstar.operators.frames import small_frame
 
@@ -56,6 +58,23 @@ def test_tables_keep_the_recall_at_any_size(vectors):
     assert vectors / 2**hashing.bits < 256
 
 
+@pytest.mark.parametrize("vectors", [10**5, 10**10])
+def test_measured_recall_at_the_threshold_is_the_promised_one(vectors):
+    hashing, pairs = SignTables.sized_for(vectors, threshold=0.9, recall=0.99, seed=0), 4000
+    frames = np.linalg.qr(np.random.default_rng(2).standard_normal((pairs, 64, 2)))[0]
+    ends = frames @ [1, 0], frames @ [0.9, math.sqrt(1 - 0.9**2)]
+    ours, theirs = (hashing.sketches(pa.array(list(end))) for end in ends)
+    differing = np.bitwise_count(raw_bytes(ours)[0] ^ raw_bytes(theirs)[0]).reshape(pairs, -1)
+    shared = ragged(hashing.buckets(ours))[0] == ragged(hashing.buckets(theirs))[0]
+    is_close = differing.sum(axis=1) <= hashing.most_differing
+    assert np.mean(is_close & shared.reshape(pairs, -1).any(axis=1)) > 0.983
+
+
+def test_signed_zeros_are_equal(spark):
+    groups = embedding_duplicate_groups(embeddings_of(spark, [(1, [1, 0.0]), (2, [1, -0.0])]))
+    assert_same_rows(groups, [(1, 1, 1, True), (2, 1, 1, False)])
+
+
 def test_odd_vectors_null_ids_repeated_rows_and_clashing_columns(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [1, -math.inf]]
     rows = [*enumerate(unusable * 2), (None, [1, 1]), (20, [1, 1]), (20, [1, 1])]

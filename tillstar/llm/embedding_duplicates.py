@@ -1,8 +1,10 @@
 """Embedding near-dedup by random-hyperplane sign hashing (Charikar, STOC 2002).
 
-Each of several tables buckets the vectors by the sides of some hyperplanes that they lie on. Exact
-cosines are taken inside the buckets, tile by tile, and a pair counts in the first table that it
-shares. Tiles return link counts and a spanning forest, never the pairs themselves.
+A vector's *sketch* says on which side of each hyperplane of a pool it lies, and each of several
+tables buckets the sketches by a few of these signs. Only sketches travel to every table. Two of one
+bucket are a candidate if they differ in few signs and share no earlier table. Vectors then go just
+to the tiles where they have a candidate, and exact cosines decide. Tiles return link counts and a
+spanning forest, never the pairs themselves.
 
 Floods of copies cost linear work. Equal vectors are merged first. Vectors within half the linking
 angle of a crowded bucket's centre are all linked with each other by the triangle inequality, so
@@ -10,16 +12,17 @@ they form a clique that is counted without being compared.
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.batches import list_array, numbers, ragged
+from tillstar.llm.batches import binary_array, list_array, numbers, ragged, raw_bytes
 from tillstar.llm.tiles import compare_tiles, deal_tiles, tile_sides
 from tillstar.operators.graph import connected_components, least_connected
 from tillstar.operators.skew import lookup
@@ -27,7 +30,12 @@ from tillstar.storage.scratch import materialise
 
 BLOCK_VECTORS = 512
 BUCKET_VECTORS = 128
+TILES_AT_A_TIME = 4
 FEWEST_BITS, MOST_BITS = 8, 31
+# A pool so much larger than a table keeps the tables nearly independent.
+PLANES_PER_BIT = 24
+# The share of the allowed misses that may come from sketches which differ in too many signs.
+SCREEN_SHARE = 0.1
 VECTORS_AT_A_TIME = 1024
 # This bounds what is fetched and sent to every task. Further crowds are compared in tiles.
 MOST_CENTRES = 256
@@ -35,27 +43,100 @@ MOST_CENTRES = 256
 
 @dataclass(frozen=True)
 class SignTables:
-    """So many ``tables`` of ``bits`` random hyperplanes each."""
+    """So many ``tables``, each of ``bits`` hyperplanes out of a pool of random ``planes``.
+
+    The sketches of a candidate pair differ in at most ``most_differing`` signs.
+    """
 
     tables: int
     bits: int
+    planes: int
+    most_differing: int
     seed: int
 
     @classmethod
     def sized_for(cls, vectors: int, threshold: float, recall: float, seed: int) -> "SignTables":
-        """Buckets of a steady size, in enough tables to find a pair at the threshold."""
-        bits = min(max((vectors // BUCKET_VECTORS).bit_length() - 1, FEWEST_BITS), MOST_BITS)
-        agreeing = (1 - math.acos(threshold) / math.pi) ** bits
-        return cls(math.ceil(math.log1p(-recall) / math.log1p(-agreeing)), bits, seed)
+        """Buckets of a steady size, in enough tables to find a pair at the threshold.
 
-    def signatures(self, vectors: pa.Array) -> pa.Array:
-        """Each vector's bucket in every table."""
-        buckets = np.empty((len(vectors), self.tables), np.int32)
+        The number of signs in which such a pair differs is binomial. Given that number, it shares
+        each table independently of the others.
+        """
+        bits = min(max((vectors // BUCKET_VECTORS).bit_length() - 1, FEWEST_BITS), MOST_BITS)
+        planes = 64 * math.ceil(bits * PLANES_PER_BIT / 64)
+        parting, chances = math.acos(threshold) / math.pi, np.ones(1)
+        for _ in range(planes):
+            chances = np.convolve(chances, [1 - parting, parting])
+        at_least = np.cumsum(chances[::-1])[::-1]
+        most_differing = int((at_least > SCREEN_SHARE * (1 - recall)).sum()) - 1
+        sharing = np.zeros(planes + 1)
+        for differing in range(most_differing + 1):
+            sharing[differing] = math.comb(planes - differing, bits) / math.comb(planes, bits)
+
+        def are_enough(tables: int) -> bool:
+            return chances @ (1 - sharing) ** tables <= 1 - recall
+
+        tables = bisect_left(range(2**MOST_BITS), True, lo=1, key=are_enough)
+        return cls(tables, bits, planes, most_differing, seed)
+
+    def chosen_planes(self) -> np.ndarray:
+        """For every table and plane, whether the table uses it."""
+        uses = np.tile(np.arange(self.planes) < self.bits, (self.tables, 1))
+        return np.random.default_rng([self.seed, 1]).permuted(uses, axis=1)
+
+    def sketches(self, vectors: pa.Array) -> pa.Array:
+        """Each vector's side of every plane, a bit each."""
+        packed = np.empty((len(vectors), self.planes // 8), np.uint8)
         for rows, units in _by_length(vectors):
-            shape = units.shape[1], self.tables * self.bits
+            shape = units.shape[1], self.planes
             sides = units @ np.random.default_rng(self.seed).standard_normal(shape) > 0
-            buckets[rows] = sides.reshape(len(rows), self.tables, -1) @ (1 << np.arange(self.bits))
-        return list_array(np.arange(len(vectors) + 1) * self.tables, buckets.ravel())
+            packed[rows] = np.packbits(sides, axis=1)
+        return binary_array(packed.ravel(), np.arange(len(vectors) + 1) * packed.shape[1])
+
+    def buckets(self, sketches: pa.Array) -> pa.Array:
+        """Each sketch's bucket in every table."""
+        sides = np.unpackbits(raw_bytes(sketches)[0]).reshape(len(sketches), self.planes)
+        buckets = np.zeros((len(sketches), self.tables), np.int32)
+        for planes in np.nonzero(self.chosen_planes())[1].reshape(self.tables, self.bits).T:
+            buckets = buckets << 1 | sides[:, planes]
+        return list_array(np.arange(len(sketches) + 1) * self.tables, buckets.ravel())
+
+
+class _Screen:
+    """Finds the candidate pairs of tiles from their sketches alone."""
+
+    def __init__(self, hashing: SignTables) -> None:
+        self._masks = np.packbits(hashing.chosen_planes(), axis=1).view(np.uint64)
+        self._most_differing = hashing.most_differing
+
+    def candidates(self, rows: pa.Table) -> Iterator[tuple[slice, slice, np.ndarray, np.ndarray]]:
+        """The sides of each tile that has candidates, and where in them their two ends are."""
+        sketches = raw_bytes(rows["sketch"])[0].view(np.uint64).reshape(len(rows), -1)
+        tables = (rows["group"].to_numpy() >> MOST_BITS) % len(self._masks)
+        cliques = rows["clique"].fill_null(-1).to_numpy()
+        cliques = np.where(cliques < 0, ~np.arange(len(rows)), cliques)
+        for left, right in tile_sides(rows):
+            differing = np.zeros((left.stop - left.start, right.stop - right.start), np.uint16)
+            for our_signs, their_signs in zip(sketches[left].T, sketches[right].T.copy()):
+                differing += np.bitwise_count(our_signs[:, None] ^ their_signs)
+            close = np.flatnonzero(differing <= self._most_differing)
+            ours, theirs = np.divmod(close, max(differing.shape[1], 1))
+            is_open = cliques[left][ours] != cliques[right][theirs]
+            is_open &= ours + left.start < theirs + right.start
+            ours, theirs = ours[is_open], theirs[is_open]
+            for mask in self._masks[: tables[left.start]]:
+                if not len(ours):
+                    break
+                is_new = ((sketches[left][ours] ^ sketches[right][theirs]) & mask).any(axis=1)
+                ours, theirs = ours[is_new], theirs[is_new]
+            if len(ours):
+                yield left, right, ours, theirs
+
+    def suspects(self, rows: pa.Table) -> pa.Table:
+        """The rows that are one end of a candidate in their tile."""
+        is_suspect = np.zeros(len(rows), bool)
+        for left, right, ours, theirs in self.candidates(rows):
+            is_suspect[left][ours] = is_suspect[right][theirs] = True
+        return rows.filter(is_suspect)
 
 
 def _unit(matrix: np.ndarray) -> np.ndarray:
@@ -73,9 +154,9 @@ def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield rows, _unit(values[offsets[rows, None] + np.arange(length)])
 
 
-def _crowd_centres(signed: DataFrame, crowd: int) -> pa.Array:
-    """The mean directions of the first table's most crowded buckets, largest first."""
-    rows = signed.select(F.array(F.size("vector"), F.col("buckets")[0]).alias("bucket"), "vector")
+def _crowd_centres(signed: DataFrame, bucket: Column, crowd: int) -> pa.Array:
+    """The mean directions of one table's most crowded buckets, largest first."""
+    rows = signed.select(F.array("length", bucket).alias("bucket"), "vector")
     largest_first = [F.desc("count"), "bucket"]
     crowded = rows.groupBy("bucket").count().filter(F.col("count") > crowd)
     scale = F.greatest(F.array_max("vector"), -F.array_min("vector")).alias("scale")
@@ -103,45 +184,39 @@ def _cliques(vectors: pa.Array, centres: pa.Array, threshold: float) -> pa.Array
     return pa.array(first, mask=first == len(centres))
 
 
-def _link_tiles(rows: pa.Table, threshold: float) -> pa.Table:
+def _link_tiles(rows: pa.Table, screen: _Screen, threshold: float) -> pa.Table:
     """Each vector's ``links`` that are new in its tile, and a ``target`` that they tie it to."""
     items, ids, copies = numbers(rows, "item", "first_id", "copies")
-    cliques = rows["clique"].fill_null(-1).to_numpy()
-    vectors, earlier = ragged(rows["vector"]), ragged(rows["earlier"])
+    values, offsets = ragged(rows["vector"])
 
-    def matrix(lists: tuple[np.ndarray, np.ndarray], side: slice) -> np.ndarray:
-        values, offsets = lists
-        return values[offsets[side.start] : offsets[side.stop]].reshape(side.stop - side.start, -1)
+    def units(side: slice) -> np.ndarray:
+        own = values[offsets[side.start] : offsets[side.stop]]
+        return _unit(own.reshape(side.stop - side.start, -1))
 
     pairs = [np.zeros((2, 0), np.int64)]
-    for left, right in tile_sides(rows):
-        if left.start == left.stop or right.start == right.stop:
-            continue
-        cosines = _unit(matrix(vectors, left)) @ _unit(matrix(vectors, right)).T
-        ours, theirs = np.nonzero(np.triu(cosines >= threshold, left.start - right.start + 1))
-        for our_buckets, their_buckets in zip(matrix(earlier, left).T, matrix(earlier, right).T):
-            is_new = our_buckets[ours] != their_buckets[theirs]
-            ours, theirs = ours[is_new], theirs[is_new]
-        pairs.append(np.array([ours + left.start, theirs + right.start]))
+    for left, right, ours, theirs in screen.candidates(rows):
+        is_linked = (units(left) @ units(right).T)[ours, theirs] >= threshold
+        pairs.append(np.array([ours + left.start, theirs + right.start])[:, is_linked])
 
     ends = np.hstack(pairs)
-    ends = ends[:, (cliques[ends[0]] < 0) | (cliques[ends[0]] != cliques[ends[1]])]
     links = np.bincount(ends.ravel(), copies[ends[::-1]].ravel(), len(rows)).astype(np.int64)
     targets = ids[least_connected(len(rows), *ends)]
     found = {"item": items, "links": links, "source": ids, "target": targets}
     return pa.table(found).filter(links > 0)
 
 
-def _links(signed: DataFrame, tables: int, threshold: float, block_vectors: int) -> DataFrame:
+def _links(signed: DataFrame, hashing: SignTables, threshold: float, block: int) -> DataFrame:
     """Counts of ``links`` that add up by ``item``, each with an edge of a spanning forest."""
-    centres = _crowd_centres(signed, block_vectors)
+    buckets = F.arrow_udf(hashing.buckets, "array<int>")("sketch")
+    centres = _crowd_centres(signed, buckets[0], block)
 
     @F.arrow_udf("long")
     def clique_of(vectors: pa.Array) -> pa.Array:
         return _cliques(vectors, centres, threshold)
 
-    vectors = materialise(signed.withColumn("clique", clique_of("vector")))
-    gathered = vectors.filter(F.isnotnull("clique")).drop("vector", "buckets")
+    sketches = signed.withColumn("clique", clique_of("vector"))
+    sketches = materialise(sketches.drop("vector", "digest"))
+    gathered = sketches.filter(F.isnotnull("clique"))
     cliques = gathered.groupBy("clique").agg(
         F.sum("copies").alias("size"), F.min("first_id").alias("target")
     )
@@ -149,18 +224,19 @@ def _links(signed: DataFrame, tables: int, threshold: float, block_vectors: int)
         "item", F.col("size") - F.col("copies"), "first_id", "target"
     )
 
-    table = F.size("vector").cast("long") * tables + F.col("pos")
-    members = vectors.select("*", F.posexplode("buckets")).select(
-        *("item", "first_id", "copies", "clique", "vector"),
+    table = F.col("length").cast("long") * hashing.tables + F.col("pos")
+    members = sketches.select("*", F.posexplode(buckets)).select(
+        *("item", "clique", "sketch"),
         (F.shiftleft(table, MOST_BITS) + F.col("col")).alias("group"),
-        F.slice("buckets", 1, F.col("pos")).alias("earlier"),
         F.lit(1).alias("weight"),
     )
+    screen, tiles = _Screen(hashing), deal_tiles(members, block)
+    suspects = compare_tiles(tiles, screen.suspects, tiles.schema, TILES_AT_A_TIME * block)
     compared = compare_tiles(
-        deal_tiles(members, block_vectors),
-        partial(_link_tiles, threshold=threshold),
+        suspects.join(signed.select("item", "first_id", "copies", "vector"), "item"),
+        partial(_link_tiles, screen=screen, threshold=threshold),
         "item long, links long, source long, target long",
-        4 * block_vectors,
+        TILES_AT_A_TIME * block,
     )
     return materialise(compared.union(within_cliques))
 
@@ -196,16 +272,20 @@ def embedding_duplicate_groups(
         F.when(is_usable, F.col("embedding")).alias("vector"),
     )
     hashing = SignTables.sized_for(rows.count(), threshold, recall, seed)
+    # Rows find their merged vector by a 128-bit digest, which spares shuffling the vectors again.
+    rows = rows.withColumn("digest", F.array(*[F.xxhash64(F.lit(n), "vector") for n in (0, 1)]))
     signed = materialise(
         rows.dropna()
-        .groupBy("vector")
+        .groupBy("digest", "vector")
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-        .withColumn("buckets", F.arrow_udf(hashing.signatures, "array<int>")("vector"))
+        .withColumn("length", F.size("vector"))
+        .withColumn("sketch", F.arrow_udf(hashing.sketches, "binary")("vector"))
         .withColumn("item", F.monotonically_increasing_id())
     )
-    placed = lookup(rows, signed.drop("buckets"), "vector", "left", identity=["vec_id"])
-    placed = materialise(placed.drop("vector"))
-    links = _links(signed, hashing.tables, threshold, block_vectors)
+    merged = signed.select("digest", "item", "first_id", "copies")
+    placed = lookup(rows.drop("vector"), merged, "digest", "left", identity=["vec_id"])
+    placed = materialise(placed.drop("digest"))
+    links = _links(signed, hashing, threshold, block_vectors)
 
     edges = links.select("source", "target").union(placed.select("vec_id", "first_id"))
     components = connected_components(edges).select("node", "component")

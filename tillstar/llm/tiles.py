@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstar.llm.arrays import run_offsets
 from tillstar.llm.batches import numbers, whole_groups
@@ -78,7 +79,10 @@ def deal_tiles(members: DataFrame, capacity: int) -> DataFrame:
 
 
 def compare_tiles(
-    tiles: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str, capacity: int
+    tiles: DataFrame,
+    compare: Callable[[pa.Table], pa.Table],
+    schema: str | StructType,
+    capacity: int,
 ) -> DataFrame:
     """Apply ``compare`` to tables of whole tiles, sorted by tile and ``block``."""
 
