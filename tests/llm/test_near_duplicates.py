@@ -10,6 +10,7 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import components_of, documents_of, edited, prose, with_clashing_columns
+from tillstar.llm import near_duplicates
 from tillstar.llm.arrays import mix, offsets_of
 from tillstar.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_groups
 from tillstar.llm.sketches import EMPTY_BIN, similarity_sketches
@@ -55,6 +56,39 @@ def test_groups_match_brute_force_also_when_crowds_are_tiled(shuffling_spark, wi
     assert_same_rows(groups, brute_force(rows, width))
 
 
+def pages_of_one_template(own_words):
+    """Pages that share 96 shingles of five words, and add one for each of their own words."""
+    rng = random.Random(3)
+    template = prose(rng, 100)
+    return [
+        (page, " ".join([*template, *(f"{page}-{word}" for word in range(length))]))
+        for page, length in enumerate(own_words)
+    ]
+
+
+def test_sifting_a_crowd_loses_no_link_at_either_bound(shuffling_spark):
+    for own_words in ([0, *[24, 25, 30] * 60], [12, 12, 12, *[13, 14, 30] * 60]):
+        rows = pages_of_one_template(own_words)
+        rows += [(1000 + page, f"{text} again") for page, text in rows[-20:]]
+        groups = near_duplicate_groups(documents_of(shuffling_spark, rows), block_bytes=8000)
+        assert_same_rows(groups, brute_force(rows, 5))
+
+
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    sizes, compare = [], near_duplicates.compare_tiles
+
+    def counting(tiles, *rest):
+        sizes.append(tiles.count())
+        return compare(tiles, *rest)
+
+    monkeypatch.setattr(near_duplicates, "compare_tiles", counting)
+    rows = pages_of_one_template([15, 30] * 1500)
+    groups = near_duplicate_groups(documents_of(spark, rows), block_bytes=40_000)
+    assert groups.filter("kept").count() == len(rows)
+    in_slices, in_tiles = sizes
+    assert in_tiles < in_slices < Likeness().bands * len(rows)
+
+
 def test_exactly_eighty_percent_links_and_less_does_not(spark):
     spans = {1: (0, 103), 2: (0, 83), 3: (200, 303), 4: (200, 282)}
     rows = [(doc_id, " ".join(map(str, range(*span)))) for doc_id, span in spans.items()]

@@ -5,10 +5,11 @@
    form one *neighbourhood*, so that a text travels a few times and not once per band.
 3. Links are confirmed on the full sets inside each neighbourhood, which returns a spanning forest.
    A crowded neighbourhood is first checked in slices, which ties most of it together. Whatever is
-   left outside its largest component then meets every other member in tiles.
+   left outside its largest component then meets every other member in tiles. If that is much, as
+   with the pages of one template, counting shingles first rules out most members in linear work.
 4. Connected components of the links are the groups.
 
-No bucket is capped, and every two sets in a bucket end up either connected or compared.
+No bucket is capped: two sets in a bucket end up connected, compared, or proven too far apart.
 """
 
 from dataclasses import dataclass
@@ -38,6 +39,8 @@ from tillstar.storage.scratch import materialise
 BLOCK_BYTES = 1 << 20
 # What a row weighs besides its text, which bounds the rows of a block.
 ROW_BYTES = 1024
+# With more blocks outside its largest component, a crowd is cheaper to sift than to tile at once.
+MOST_UNSIFTED_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -145,6 +148,63 @@ def _crowds(members: DataFrame, texts: DataFrame, links: DataFrame) -> DataFrame
     return materialise(merged.drop("core").distinct())
 
 
+def _shingle_lists(texts: pa.Array, width: int) -> pa.Array:
+    shingles, offsets = shingle_sets(texts, width)
+    return list_array(offsets, shingles.view(np.int64))
+
+
+def _overlaps(texts: DataFrame, width: int) -> DataFrame:
+    """Each ``item`` that has any shingles in common with other cliques, and their ``n_shared``."""
+    shingles = text_function(partial(_shingle_lists, width=width), "array<long>")("text")
+    held = texts.withColumn("shingles", shingles).select(
+        "item",
+        F.coalesce("clique", "doc_id").alias("holder"),
+        F.size("shingles").cast("long").alias("n_shingles"),
+        F.explode("shingles").alias("shingle"),
+    )
+    is_shared = (F.min("holder") < F.max("holder")).alias("is_shared")
+    shared = materialise(held.groupBy("shingle").agg(is_shared).filter("is_shared"))
+    return (
+        lookup(held, shared, "shingle", "left_semi", identity=["item"])
+        .groupBy("item", "n_shingles")
+        .agg(F.count("*").alias("n_shared"))
+    )
+
+
+def _sifted_tiles(
+    members: DataFrame, texts: DataFrame, likeness: Likeness, block_bytes: int
+) -> DataFrame:
+    """Tiles for just those pairs in crowds that their counts of shared shingles leave possible.
+
+    Two sets of similarity ``s`` have at least the part ``s`` of each in common, and the part
+    ``2s / (1 + s)`` of the smaller. So a set that shares less than the first with all other cliques
+    together gains no link, and two that share less than the second needn't meet.
+    """
+    held = texts.join(members.select("item", "clique").distinct(), "item")
+    shared, needed = F.col("n_shared"), likeness.percent * F.col("n_shingles")
+    may_be_smaller = (100 + likeness.percent) * shared >= 2 * needed
+    own = F.when(may_be_smaller | (F.col("clique") == F.col("core")), F.hex("clique"))
+    hopeful = materialise(
+        members.join(_overlaps(held, likeness.shingle_words), "item")
+        .filter(100 * shared >= needed)
+        .withColumns({"component": F.col("clique"), "clique": own.otherwise("only the larger")})
+        .select("group", "item", "weight", "clique", "component")
+    )
+    return deal_tiles(hopeful, block_bytes).drop("clique").withColumnRenamed("component", "clique")
+
+
+def _crowd_tiles(
+    crowds: DataFrame, texts: DataFrame, likeness: Likeness, block_bytes: int
+) -> DataFrame:
+    """Tiles in which any two members of a crowd meet that may link two of its cliques."""
+    is_loose = F.col("weight") - F.col("core_weight") > MOST_UNSIFTED_BLOCKS * block_bytes
+    loose = materialise(largest_cliques(crowds).filter(is_loose).select("group", "core"))
+    if loose.isEmpty():
+        return deal_tiles(crowds, block_bytes)
+    sifted = _sifted_tiles(lookup(crowds, loose, "group"), texts, likeness, block_bytes)
+    return deal_tiles(lookup(crowds, loose, "group", "left_anti"), block_bytes).unionByName(sifted)
+
+
 def _near_links(
     documents: DataFrame, sets: DataFrame, likeness: Likeness, block_bytes: int
 ) -> DataFrame:
@@ -166,7 +226,7 @@ def _near_links(
         return links
     links = materialise(links)
     crowds = _crowds(lookup(members, crowded, "group", "left_semi"), texts, links)
-    return links.union(confirmed(deal_tiles(crowds, block_bytes)))
+    return links.union(confirmed(_crowd_tiles(crowds, texts, likeness, block_bytes)))
 
 
 def _grouped(documents: DataFrame, likeness: Likeness, block_bytes: int) -> DataFrame:
