@@ -30,6 +30,23 @@ LAYOUTS = {
     "nested comments": "<article><h1>{title}</h1>{body}<article><p>{note}</article></article>",
     "teasers": """<div><article class="card"><h2><a href="/b">Next</a></h2><p>{note}</article></div>
         <article><h1><a href="/a">{title}</a></h1><section>{body}</section></article>""",
+    "flat": """<div>{menu}</div><div>{note}</div><h1>{title}</h1>{body}<div>{comments}</div>
+        <div><p>{note}</p></div>{menu}""",
+    "one wrapper": """<div class="x1"><div class="x2">{note}</div>{menu}<h1>{title}</h1>{body}
+        <div class="x3">{note}</div></div>""",
+    "thread beside the text": """<div class="x1"><h1>{title}</h1>{body}
+        <div class="x2"><h3>Six thoughts</h3>{comments}</div></div><div>{note}</div>""",
+    "thread in the article": """<article><h1>{title}</h1>{body}
+        <section><h3>Six thoughts</h3>{comments}</section></article>""",
+    "second headline": """<div class="x1"><h1>{title}</h1>{body}</div>
+        <div class="x2"><h1>About us</h1><p>{note}<p>{note}<p>{note}<p>{note}</div>""",
+    "site name as headline": """<div class="x1"><div class="x2"><h1>Site</h1></div>{menu}
+        <div class="x3"><h2>{title}</h2>{body}</div><div class="x4">{comments}</div></div>""",
+    "entry header": """<header><h1>Site</h1></header><div class="post">
+        <header class="entry-header"><h1>{title}</h1></header><div class="x1">{body}</div></div>""",
+    "lesser heading": "<article><header><h2>{title}</h2></header>{body}</article><p>{note}",
+    "state as class": """<div class="post comments-open"><h2>{title}</h2>{body}</div>
+        <div class="comments">{comments}</div>""",
 }
 
 
@@ -51,6 +68,21 @@ def test_the_article_comes_back_exactly(layout):
         assert extract_main_text(page) == "\n\n".join([title, *long, *short])
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div><h1>{0}</h1><div class="x1"><p>{1}</div><div class="x2"><p>{2}<p>{3}<p>{4}</div>',
+        '<div><h1>{0}</h1><div class="x1">By me</div><div class="x2"><p>{1}<p>{2}<p>{3}<p>{4}',
+        "<div><h1>{0}</h1><p>{1}<p>{2}<section><p>{3}<h2>{4}</h2></section></div>",
+        "<div><h1>{0}</h1><p>{1}<p>{2}<p>{3}<div><table><tr><td>{4}</table></div></div>",
+        "<article><h1>{0}</h1><p>{1}<p>{2}<p>{3}<div><p>{4}</div></article>",
+    ],
+)
+def test_parts_of_the_article_in_boxes_of_their_own_stay(page):
+    blocks = [sentences(random.Random(words), words) for words in (5, 50, 70, 60, 3)]
+    assert extract_main_text(page.format(*blocks)) == "\n\n".join(blocks)
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [

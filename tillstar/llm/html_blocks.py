@@ -11,6 +11,7 @@ BLOCK_TAGS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p "
     "pre section summary table tbody td tfoot th thead tr ul".split()
 )
+HEADING_TAGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 # Elements without content, and those that may be left out and so carry no meaning.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 IMPLIED_TAGS = frozenset({"html", "head", "body"})
@@ -39,8 +40,13 @@ FURNITURE_WORDS = frozenset(
     "navbar navigation newsletter notice pagination popup promo related replies reply respond "
     "share sidebar signup social sponsor sponsored subscribe widget".split()
 )
-# Classes such as "has-sidebar" and "tag-social" describe an element's surroundings or topic.
-_DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
+# Words in classes and ids that tell an article's own header from the site's.
+ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
+# Classes such as "has-sidebar", "tag-social" and "comments-open" describe an element's
+# surroundings, topic or state.
+_DESCRIPTIVE_CLASS = re.compile(
+    r"\b(?:has|with|no|tag|category)[-_]\S+|\b[a-z]+[-_](?:open|closed|enabled|free)\b"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _SERIAL_NUMBER = re.compile(r"[-_]\d+")
 # Python refuses to convert such a number, which is no character anyway.
@@ -83,9 +89,8 @@ class Block:
     element: Element
 
 
-def _names_furniture(names: str) -> bool:
-    words = _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))
-    return not FURNITURE_WORDS.isdisjoint(map(str.lower, words))
+def _name_words(names: str) -> set[str]:
+    return set(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))))
 
 
 def _step(element: Element) -> tuple:
@@ -110,7 +115,8 @@ class _BlockReader(HTMLParser):
         parent, role = self._current, attributes.get("role")
         names = " ".join(filter(None, map(attributes.get, ("class", "id"))))
         is_main = tag == "main" or role == "main" or attributes.get("itemprop") == "articleBody"
-        is_named = bool(names) and _names_furniture(names)
+        words = _name_words(names) if names else set()
+        is_named = bool(words & FURNITURE_WORDS)
         element = self._current = Element(tag, names, parent, self._open_blocks[-1])
         element.in_article = parent.in_article or is_main or tag == "article"
         element.is_link = parent.is_link or "href" in attributes
@@ -122,7 +128,7 @@ class _BlockReader(HTMLParser):
             or tag in SILENT_TAGS
             or tag in FURNITURE_TAGS
             or role in FURNITURE_ROLES
-            or (tag == "header" and not parent.in_article)
+            or (tag == "header" and not (parent.in_article or words & ARTICLE_WORDS))
             or (is_named and tag in ("a", "ins", "span"))
             or "hidden" in attributes
             or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
@@ -134,6 +140,8 @@ class _BlockReader(HTMLParser):
         if (is_main or tag == "h1") and not element.is_silent:
             while element and not element.holds_landmark:
                 element.holds_landmark, element = True, element.parent
+        elif tag in HEADING_TAGS and parent.tag == "header":
+            parent.holds_landmark = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:

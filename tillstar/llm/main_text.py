@@ -2,8 +2,9 @@
 
 An article's paragraphs share a tag path that holds much text and much punctuation. Both are summed
 per path into ratios. The ratios are smoothed over the tree of paths, so that headings, lists and
-quotes beside the paragraphs borrow their strength. Then they are fused into one score, and the
-blocks of the paths above a threshold are the text. Pages are independent, so nothing is shuffled.
+quotes beside the paragraphs borrow their strength; a box borrows by where it stands and by what it
+holds. Then the ratios are fused into one score, and the blocks of the paths above a threshold are
+the text. Pages are independent, so nothing is shuffled.
 """
 
 import math
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from tillstar.llm.batches import text_function
-from tillstar.llm.html_blocks import Block, TagPath, read_blocks
+from tillstar.llm.html_blocks import HEADING_TAGS, Block, TagPath, read_blocks
 
 THRESHOLD = 0.5
 # What is left of a path's borrowed strength for each level that it lies outside the article.
@@ -23,28 +24,42 @@ DECAY = 0.3
 DECLARED_BOOST, HEADLINE_BOOST = 30, 4
 # Elements that structure an article from within.
 INNER_TAGS = frozenset("blockquote dd dl figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+# Elements that may hold anything, and those that belong to the article even inside of such a box.
+BOX_TAGS = frozenset({"center", "div", "section"})
+EXHIBIT_TAGS = frozenset({"blockquote", "figure", "pre", "table"})
+# A block with this share of the length of the article's mean paragraph passes for a paragraph.
+PARAGRAPH_SHARE = 0.4
 
 _PUNCTUATION = re.compile("[.,;:!?、。，；：！？،؟।]")
 
 
-def _headed_by(headline: TagPath | None, paths: list[TagPath]) -> set[TagPath]:
-    """The paths within the element that the headline heads; none if that is the whole page."""
-    scope = headline.parent if headline else paths[0]
+def _lineage(path: TagPath | None) -> list[TagPath]:
+    """A path and those above it, up to the root."""
+    lineage = []
+    while path:
+        lineage.append(path)
+        path = path.parent
+    return lineage
+
+
+def _scope_of(headline: TagPath) -> TagPath | None:
+    """The path of the element that a headline heads, unless that is the whole page."""
+    scope = headline.parent
     while scope.parent and (scope.tag in ("header", "hgroup") or len(scope.children) == 1):
         scope = scope.parent
-    found = {scope} if scope.parent else set()
-    for path in paths:
-        if path.parent in found:
-            found.add(path)
-    return found
+    return scope if scope.parent else None
 
 
-def _ratios(
-    blocks: list[Block], headline: TagPath | None, headed: set[TagPath]
-) -> dict[TagPath, tuple[float, float]]:
+def _ratios(blocks: list[Block], paths: list[TagPath]) -> dict[TagPath, tuple[float, float]]:
     """Each path's unlinked text and its punctuation, discounted for how scattered it is."""
-    # Article elements that leave the headline outside are teasers or comments as often as not.
-    declared = DECLARED_BOOST if headline is None or headline.in_article else 1
+    headlines = {block.element.path for block in blocks if block.element.tag == "h1"}
+    scopes, headed = set(map(_scope_of, headlines)), Counter()
+    for path in paths:
+        # A site's name may head everything, so the article's headline counts on top of that.
+        headed[path] = min(headed[path.parent] + (path in scopes), 2)
+    # Article elements that leave every headline outside are teasers or comments as often as not.
+    is_trusted = not headlines or any(path.in_article for path in headlines)
+    declared = DECLARED_BOOST if is_trusted else 1
     by_path = defaultdict(list)
     for block in blocks:
         by_path[block.element.path].append(block)
@@ -52,7 +67,7 @@ def _ratios(
     for path, own in by_path.items():
         # Paragraphs share a parent, whereas teasers and comments each have their own.
         scale = 1 / math.sqrt(len({block.element.holder for block in own}))
-        scale *= declared**path.in_article * HEADLINE_BOOST ** (path in headed)
+        scale *= declared**path.in_article * HEADLINE_BOOST ** headed[path]
         length = sum(len(block.text) - block.linked for block in own)
         marks = sum(len(_PUNCTUATION.findall(block.text)) for block in own)
         ratios[path] = scale * (length + 1), scale * (marks + 1)
@@ -65,50 +80,119 @@ def _article_of(leader: TagPath, blocks: list[Block]) -> TagPath:
     holder = leader
     while len(elements) > 1 or holder.tag in INNER_TAGS:
         holder, elements = holder.parent, {element.holder for element in elements}
-    declared = holder
-    while declared and declared.tag != "article":
-        declared = declared.parent
-    return declared or holder
+    return next((path for path in _lineage(holder) if path.tag == "article"), holder)
 
 
 def _kinships(paths: list[TagPath], article: TagPath) -> dict[TagPath, float]:
     """1 for the paths within the article, and less the higher up another path branches off."""
-    kinships, strength = {}, 1.0
-    while article:
-        kinships[article] = strength
-        strength *= DECAY
-        article = article.parent
+    kinships = {path: DECAY**height for height, path in enumerate(_lineage(article))}
     for path in paths:
         kinships.setdefault(path, kinships.get(path.parent))
     return kinships
 
 
+def _headline(order: list[TagPath], leader: TagPath, kinships: dict[TagPath, float]) -> int | None:
+    """The place of the nearest heading above the leading path that can be the article's title."""
+    above = set(_lineage(leader))
+    for place in reversed(range(order.index(leader))):
+        path = order[place]
+        if path.tag == "h1":
+            if kinships[path] == 1:
+                return place
+            opening = next(other for other in order[place:] if kinships[other] == 1)
+            is_adjacent = order[place + 1] is opening
+            has_own_title = opening.tag in HEADING_TAGS and not is_adjacent
+            return place if _scope_of(path) in above and not has_own_title else None
+    return None
+
+
+def _boxes(paths: list[TagPath], leader: TagPath) -> dict[TagPath, TagPath]:
+    """For each path within a box that branches off the leading path, the path of that box."""
+    above, boxes = set(_lineage(leader)), {}
+    for path in paths:
+        if path.parent in boxes and path.tag not in EXHIBIT_TAGS:
+            boxes[path] = boxes[path.parent]
+        elif path.parent in above and path not in above and path.tag in BOX_TAGS:
+            boxes[path] = path
+    return boxes
+
+
+def _is_thread(box: TagPath, blocks: list[Block]) -> bool:
+    """Whether most of a box's text is in inner boxes that repeat, as comments and teasers do."""
+    holders, lengths = defaultdict(set), Counter()
+    for block in blocks:
+        holder = block.element.holder
+        if holder.tag == "div" and box not in (holder.path, block.element.path):
+            holders[holder.path].add(holder)
+            lengths[holder.path] += len(block.text)
+    repeated = sum(length for path, length in lengths.items() if len(holders[path]) > 1)
+    return 2 * repeated > sum(len(block.text) for block in blocks)
+
+
+def _borrowed(blocks: list[Block], paths: list[TagPath], leader: TagPath) -> dict[TagPath, float]:
+    """The share of the leading path's strength that each path borrows.
+
+    That is its kinship, except in two kinds of box: those in the article's element but before its
+    headline or after its text, and those outside that element but under the headline. They borrow
+    in full only if they hold a paragraph or stand in an ``article``, and threads borrow nothing.
+    """
+    article = _article_of(leader, blocks)
+    kinships, boxes = _kinships(paths, article), _boxes(paths, leader)
+    order, places, running = [block.element.path for block in blocks], defaultdict(list), []
+    for place, (path, block) in enumerate(zip(order, blocks, strict=True)):
+        if path in boxes:
+            places[boxes[path]].append(place)
+        elif path is leader or (kinships[path] == 1 and 2 * block.linked <= len(block.text)):
+            running.append(place)
+    headline = _headline(order, leader, kinships)
+    extent = range(running[0] if headline is None else headline, running[-1] + 1)
+    lengths = [len(block.text) for block in blocks if block.element.path is leader]
+    paragraph = PARAGRAPH_SHARE * sum(lengths) / len(lengths)
+
+    def share(box: TagPath) -> float:
+        held, is_inside = [blocks[place] for place in places[box]], kinships[box] == 1
+        if is_inside == any(place in extent for place in places[box]):
+            return kinships[box]
+        if _is_thread(box, held):
+            return 0
+        has_paragraph = any(len(block.text) - block.linked >= paragraph for block in held)
+        return 1 if has_paragraph or (is_inside and article.tag == "article") else DECAY
+
+    shares = {box: share(box) for box in places}
+    borrowed = {path: shares.get(boxes.get(path), kinships[path]) for path in order}
+    return borrowed if headline is None else borrowed | {order[headline]: 1}
+
+
+def _without_menus(blocks: list[Block]) -> list[Block]:
+    """Drop the paths that are mostly links. Lists may share a path, so each is judged alone."""
+    groups = [b.element.holder if b.element.tag == "li" else b.element.path for b in blocks]
+    unlinked = Counter()
+    for block, group in zip(blocks, groups, strict=True):
+        unlinked[group] += len(block.text) - 2 * block.linked
+    return [
+        block
+        for block, group in zip(blocks, groups, strict=True)
+        if unlinked[group] >= 0 or block.element.tag == "h1"
+    ]
+
+
 def extract_main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The main text of one page; see ``main_text``."""
     blocks, paths = read_blocks(html)
     if not blocks:
         return ""
-    headline = next((b.element.path for b in reversed(blocks) if b.element.tag == "h1"), None)
-    headed = _headed_by(headline, paths)
-    ratios = _ratios(blocks, headline, headed)
+    ratios = _ratios(blocks, paths)
     leader = max(ratios, key=lambda path: math.prod(ratios[path]))
-    kinships = _kinships(paths, _article_of(leader, blocks))
+    borrowed = _borrowed(blocks, paths, leader)
 
     def score(path: TagPath) -> float:
-        kinship = 1 if path.tag == "h1" and {path, leader} <= headed else kinships[path]
         relative = (own / best for own, best in zip(ratios[path], ratios[leader], strict=True))
-        smoothed = [(min(ratio, 1) + kinship) / 2 for ratio in relative]
+        smoothed = [(min(ratio, 1) + borrowed[path]) / 2 for ratio in relative]
         return math.sqrt(math.prod(smoothed))
 
-    unlinked = Counter()
-    for block in blocks:
-        unlinked[block.element.path] += len(block.text) - 2 * block.linked
-    chosen = {
-        path
-        for path in ratios
-        if score(path) >= threshold and (unlinked[path] >= 0 or path.tag == "h1")
-    }
-    return "\n\n".join(block.text for block in blocks if block.element.path in chosen)
+    chosen = {path for path in ratios if score(path) >= threshold}
+    kept = _without_menus([block for block in blocks if block.element.path in chosen])
+    return "\n\n".join(block.text for block in kept)
 
 
 def main_text(html: str = "html", threshold: float = THRESHOLD) -> Column:
