@@ -1,19 +1,17 @@
 """Benchmark decontamination against aligning every document with every item."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparison import as_dict, assert_same_rows
 from tests.llm.corpora import COMMON_WORDS, documents_of, edited, prose, with_clashing_columns
-from tillstar.llm.decontamination import (
-    LeakRule,
-    drop_leaks,
-    find_leaks,
-    flag_leaks,
-    smith_waterman,
-)
+from tillstar.llm.alignment import Sequences, align_pairs, smith_waterman
+from tillstar.llm.decontamination import LeakRule, _SeedIndex, drop_leaks, find_leaks, flag_leaks
+from tillstar.llm.words import plain_words
 from tillstar.operators.frames import small_frame
 
 
@@ -39,6 +37,30 @@ def test_alignment_scores_equal_the_textbook_recurrence():
         assert smith_waterman(item, passage)[0] == textbook_score(item, passage)
 
 
+def test_pairs_of_any_lengths_align_together_as_they_do_alone():
+    rng = np.random.default_rng(1)
+    words = rng.integers(2, 6, 300).astype(np.uint64)
+    starts = rng.integers(0, 150, (2, 600))
+    ends = starts + rng.integers(0, [[30], [150]], starts.shape)
+    alone = [smith_waterman(words[a:c], words[b:d]) for a, b, c, d in zip(*starts, *ends)]
+    together = align_pairs(*map(Sequences, [words, words], starts, ends))
+    assert list(zip(*together)) == alone
+
+
+@pytest.mark.parametrize(("items", "item_words"), [(1, 200), (100, 8)])
+def test_a_seed_that_both_sides_repeat_takes_bounded_memory(items, item_words):
+    words = plain_words(pa.array(["na " * item_words] * items))
+    index = _SeedIndex(pa.array(range(items)), words, np.full(len(words.starts), 1e-4), LeakRule())
+    tracemalloc.start()
+    try:
+        (leaks,) = index.alignments(pa.array(["na " * 100_000])).to_pylist()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [leak["similarity"] for leak in leaks] == [1.0] * items
+    assert peak < 100 << 20
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 700])
 def test_seeds_lose_no_leak_that_full_alignment_finds(spark, block_bytes):
     rng = random.Random(1)

@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.arrays import HashIndex, chain, merge_spans, ranges
+from tillstar.llm.alignment import GAP, MATCH, Sequences, align_pairs
+from tillstar.llm.arrays import HashIndex, chain, merge_spans, ranges, run_offsets
 from tillstar.llm.batches import (
     broadcast,
     list_array,
@@ -37,8 +38,10 @@ from tillstar.llm.words import Words, plain_words
 from tillstar.operators.frames import stack
 from tillstar.storage.scratch import materialise
 
-MATCH, MISMATCH, GAP = 2, -1, -1
 LONGEST_SEED = 8
+# The most passage words that one item word can pay for: its match, and the gaps that undo it.
+STRETCH = 1 - MATCH // GAP
+HITS_AT_A_TIME = 1 << 18
 # Added to the size of the corpus, so that a tiny one doesn't make every word look common.
 PRIOR_WORDS = 100_000
 BENCHMARK_BLOCK_BYTES = 8 << 20
@@ -68,19 +71,6 @@ class LeakRule:
         return MATCH * np.minimum(lengths, words)
 
 
-def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
-    """The score of the best local alignment, and the first place in the passage where one ends."""
-    ramp = -GAP * np.arange(len(passage) + 1)
-    row, best = np.zeros_like(ramp), np.zeros_like(ramp)
-    for word in item:
-        diagonal = row[:-1] + np.where(passage == word, MATCH, MISMATCH)
-        row[1:] = np.maximum(np.maximum(diagonal, row[1:] + GAP), 0)
-        # With linear gaps, a running maximum settles all moves along the row at once.
-        row = np.maximum.accumulate(row + ramp) - ramp
-        np.maximum(best, row, out=best)
-    return int(best.max()), int(best.argmax())
-
-
 def _grams(hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     grams = hashes
     for length in range(2, LONGEST_SEED + 1):
@@ -88,58 +78,74 @@ def _grams(hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield length, grams
 
 
+class _Seeds:
+    """Seeds of one length, with their items and the words of those ``before`` and ``after`` them.
+
+    A seed that an item repeats is kept once, and reaches as far as any of its places does.
+    """
+
+    def __init__(self, grams: np.ndarray, items: np.ndarray, before: np.ndarray, after: np.ndarray):
+        order = np.lexsort((items, grams))
+        firsts = run_offsets(grams[order], items[order])[:-1]
+        self._index, self._items = HashIndex(grams[order][firsts]), items[order][firsts]
+        self._before = STRETCH * np.maximum.reduceat(before[order], firsts)
+        self._after = STRETCH * np.maximum.reduceat(after[order], firsts)
+
+    def hits(self, grams: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """In bounded lots, each text and item that share a seed, and what the item may span."""
+        found, firsts = self._index.find(grams)
+        counts = np.searchsorted(self._index.hashes, grams[found], side="right") - firsts
+        for a, b in portions(counts, HITS_AT_A_TIME):
+            places, seeds = np.repeat(found[a:b], counts[a:b]), ranges(firsts[a:b], counts[a:b])
+            texts = np.searchsorted(offsets, places, side="right") - 1
+            starts = np.maximum(places - self._before[seeds], offsets[texts])
+            ends = np.minimum(places + self._after[seeds], offsets[texts + 1])
+            yield texts, self._items[seeds], starts, ends
+
+
 class _SeedIndex:
     """A block of items with their seeds, given the corpus frequency of each of their words."""
 
     def __init__(self, ids: pa.Array, words: Words, frequencies: np.ndarray, rule: LeakRule):
-        self._ids, self._hashes, self._offsets = ids, words.hashes(), words.offsets
-        self._least_scores = rule.least_scores(np.diff(words.offsets))
-        room = words.offsets[1:][words.owners()] - np.arange(len(frequencies))
+        self._ids = ids
+        self._items = Sequences(words.hashes(), words.offsets[:-1], words.offsets[1:])
+        self._least_scores = rule.least_scores(self._items.lengths())
+        items, unseeded = words.owners(), np.arange(len(frequencies))
+        before, after = unseeded - self._items.starts[items], self._items.ends[items] - unseeded
         surprise = np.cumulative_sum(-np.log(frequencies), include_initial=True)
-        self._seeds, unseeded = {}, np.arange(len(frequencies))
-        for length, grams in _grams(self._hashes):
-            unseeded = unseeded[room[unseeded] >= length]
+        self._seeds = {}
+        for length, grams in _grams(self._items.words):
+            unseeded = unseeded[after[unseeded] >= length]
             is_rare = surprise[unseeded + length] - surprise[unseeded] >= -np.log(rule.seed_chance)
             is_rare |= length == LONGEST_SEED
-            starts, unseeded = unseeded[is_rare], unseeded[~is_rare]
-            starts = starts[np.argsort(grams[starts])]
-            self._seeds[length] = HashIndex(grams[starts]), starts
+            at, unseeded = unseeded[is_rare], unseeded[~is_rare]
+            self._seeds[length] = _Seeds(grams[at], items[at], before[at], after[at])
 
-    def _passages(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Each text and item that share a seed, with the words around it that the item may span."""
-        hits = []
+    def _passages(self, words: Words) -> tuple[np.ndarray, np.ndarray, Sequences]:
+        """Texts and items that share seeds, with the united passages around those seeds."""
+        hashes, spans = words.hashes(), [np.zeros((3, 0), np.int64)]
         for length, grams in _grams(hashes):
-            seeds, starts = self._seeds[length]
-            found, firsts = seeds.find(grams)
-            counts = np.searchsorted(seeds.hashes, grams[found], side="right") - firsts
-            hits.append([np.repeat(found, counts), starts[ranges(firsts, counts)]])
-        here, there = np.hstack(hits)
-        texts = np.searchsorted(words.offsets, here, side="right") - 1
-        items = np.searchsorted(self._offsets, there, side="right") - 1
-        stretch = 1 - MATCH // GAP
-        starts = np.maximum(here - stretch * (there - self._offsets[items]), words.offsets[texts])
-        ends = here + stretch * (self._offsets[items + 1] - there)
-        ends = np.minimum(ends, words.offsets[texts + 1])
-        pairs, starts, ends = merge_spans(texts * len(self._ids) + items, starts, ends)
-        return zip(*np.divmod(pairs, max(len(self._ids), 1)), starts, ends, strict=True)
+            for texts, items, starts, ends in self._seeds[length].hits(grams, words.offsets):
+                spans.append(merge_spans(texts * len(self._ids) + items, starts, ends))
+        pairs, starts, ends = merge_spans(*np.hstack(spans))
+        return *np.divmod(pairs, max(len(self._ids), 1)), Sequences(hashes, starts, ends)
 
     def alignments(self, texts: pa.Array) -> pa.Array:
         """The leaks of each text, with the range of its words that each covers."""
-        words, leaks = plain_words(texts), []
-        hashes = words.hashes()
-        for text, item, start, end in self._passages(words, hashes):
-            wanted = self._hashes[self._offsets[item] : self._offsets[item + 1]]
-            score, beyond = smith_waterman(wanted, hashes[start:end])
-            if score >= self._least_scores[item]:
-                _, length = smith_waterman(wanted[::-1], hashes[start : start + beyond][::-1])
-                beyond += start - words.offsets[text]
-                leaks.append((text, item, score, beyond - length, beyond))
-        owners, items, scores, starts, ends = np.array(leaks, np.int64).reshape(-1, 5).T
+        words = plain_words(texts)
+        owners, items, passages = self._passages(words)
+        scores, reached = align_pairs(self._items.take(items), passages)
+        is_leak = scores >= self._least_scores[items]
+        owners, items, scores = owners[is_leak], items[is_leak], scores[is_leak]
+        leaked = self._items.take(items)
+        leaks = passages._replace(ends=passages.starts + reached).take(is_leak)
+        _, lengths = align_pairs(leaked.backwards(), leaks.backwards())
+        ends = leaks.ends - words.offsets[owners]
         found = struct_array(
             item_id=self._ids.take(items),
             score=scores,
-            similarity=scores / (MATCH * (self._offsets[items + 1] - self._offsets[items])),
-            start=starts,
+            similarity=scores / (MATCH * leaked.lengths()),
+            start=ends - lengths,
             end=ends,
         )
         return list_array(np.searchsorted(owners, np.arange(len(texts) + 1)), found)
