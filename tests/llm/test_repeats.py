@@ -96,6 +96,12 @@ def test_frequent_anchors_are_spread_without_losing_a_repeat(spark, monkeypatch)
     assert_words_match_brute_force(spark, tangled_corpus(2), 20, chunk_bytes=30_000)
 
 
+def test_cutting_passages_in_small_lots_loses_no_repeat(spark, monkeypatch):
+    monkeypatch.setattr(passages, "PASSAGES_AT_A_TIME", 97)
+    assert_bytes_match_brute_force(spark, tangled_corpus(3), 50)
+    assert_words_match_brute_force(spark, tangled_corpus(4), 20)
+
+
 @pytest.mark.parametrize("depth", [1, 6, 9])
 def test_merged_transforms_give_the_order_and_prefixes_of_one_big_sort(depth):
     rng = np.random.default_rng(depth)

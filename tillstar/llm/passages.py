@@ -64,6 +64,7 @@ CHUNK_BYTES = 8 << 20
 # Beyond so many chunks, or the number of shuffle tasks if that is more, tasks take several each.
 MOST_TASKS = 20_000
 UNITS_AT_A_TIME = 1 << 15
+PASSAGES_AT_A_TIME = 1 << 17
 # Passages and the places that name routes are cut after this many window lengths.
 WINDOWS_PER_SECTION = 32
 # An anchor with more occurrences gets routes of its own. Each takes at most so many passages, and
@@ -140,7 +141,7 @@ class _Stretches(NamedTuple):
     ends: np.ndarray
     labels: np.ndarray
 
-    def take(self, which: np.ndarray) -> "_Stretches":
+    def take(self, which: np.ndarray | slice) -> "_Stretches":
         return _Stretches(*(column[which] for column in self))
 
 
@@ -243,8 +244,10 @@ def _spread(units: Units, window: int, found: _Stretches, ways: np.ndarray) -> _
     return _concatenated(parts)
 
 
-def _routed_windows(units: Units, window: int, buckets: int, answers: pa.Table) -> _Stretches:
-    """The windows whose anchor is repeated, in order, labelled by route."""
+def _routed_windows(
+    units: Units, window: int, buckets: int, answers: pa.Table
+) -> Iterator[_Stretches]:
+    """The windows whose anchor is repeated, in order and labelled by route, in one lot or more."""
     anchors, offsets = ragged(answers["anchors"])
     bucket = np.repeat(answers["bucket"].to_numpy().astype(np.int64), np.diff(offsets))
     known, order = sort_stably(bucket << 31 | anchors)
@@ -252,10 +255,12 @@ def _routed_windows(units: Units, window: int, buckets: int, answers: pa.Table)
     repeated, places = HashIndex(known).find(found.labels)
     found, routes = found.take(repeated), ragged(answers["routes"])[0][order[places]]
     found = found._replace(labels=np.where(routes < 0, mix(found.labels).view(np.int64), routes))
-    is_spread = routes < -1
-    spread = _spread(units, window, found.take(is_spread), -routes[is_spread])
-    routed = _concatenated([found.take(~is_spread), spread])
-    return routed.take(np.argsort(routed.starts, kind="stable"))
+    passages = np.where(routes < -1, found.ends - found.starts, 1)
+    for a, b in list(portions(passages, PASSAGES_AT_A_TIME)) or [(0, 0)]:
+        lot, ways = found.take(slice(a, b)), -routes[a:b]
+        spread = _spread(units, window, lot.take(ways > 1), ways[ways > 1])
+        routed = _concatenated([lot.take(ways <= 1), spread])
+        yield routed.take(np.argsort(routed.starts, kind="stable"))
 
 
 def _replaced(table: pa.Table, **columns: np.ndarray | pa.Array) -> pa.Table:
@@ -301,13 +306,9 @@ def _fold_copies(rows: pa.Table, within_document: bool) -> pa.Table:
     return pa.concat_tables([rows.filter(rows["body"].is_null()), originals, copies])
 
 
-def _cut_passages(
-    documents: pa.Table, answers: pa.Table, rule: RepeatRule, buckets: int
+def _passages_of(
+    documents: pa.Table, units: Units, routed: _Stretches, rule: RepeatRule
 ) -> pa.Table:
-    """Step 3: a chunk's longest runs of windows on one route, with their text."""
-    documents = _with_id(documents)
-    units = rule.read(documents["text"])
-    routed = _routed_windows(units, rule.window, buckets, answers)
     texts = _text_numbers(units, routed.starts)
     offsets = (routed.starts - units.offsets[texts]).astype(np.int32)
     is_first = changes(routed.labels, texts, offsets // (WINDOWS_PER_SECTION * rule.window))
@@ -325,6 +326,20 @@ def _cut_passages(
     return _fold_copies(pa.table(passages), rule.within_document)
 
 
+def _cut_passages(
+    documents: pa.Table, answers: pa.Table, rule: RepeatRule, buckets: int
+) -> pa.Table:
+    """Step 3: a chunk's longest runs of windows on one route, with their text.
+
+    In very common text every window is a passage, so copies are folded lot by lot as they arise.
+    """
+    documents = _with_id(documents)
+    units = rule.read(documents["text"])
+    lots = _routed_windows(units, rule.window, buckets, answers)
+    first, *rest = (_passages_of(documents, units, routed, rule) for routed in lots)
+    return _fold_copies(pa.concat_tables([first, *rest]), rule.within_document) if rest else first
+
+
 def _in_documents(passages: pa.Table, spans: Spans) -> pa.Table:
     """Spans of passages as spans of their documents, once for every start of the passage."""
     starts, offsets = ragged(passages["starts"].take(spans.owners))
