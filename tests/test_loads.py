@@ -58,6 +58,8 @@ def test_a_load_notes_sizes_and_warns_of_heavy_loss(spark, extracts, warehouse,
     widths = {"store_code": 6, "card_number": 16, "product_code": 3}
     note = warehouse.notes()[ORDERS.name]
     assert note.pop("set_aside") == {ORDERS.rejects_name: 1}
+    version = warehouse.tables()[ORDERS.name].version
+    assert note.pop("hot_keys") == {"version": version, "tasks": 8, "hot": []}
     assert note == {"rows_in": 3, "rows_cleaned": 2, "widths": widths}
     assert warehouse.read(ORDERS.rejects_name).first().product_quantity == 2**20
     warnings = [text for _, level, text in caplog.record_tuples if level == logging.WARNING]

@@ -8,6 +8,10 @@ import pytest
 
 from tillstar.jobs import all_jobs
 from tillstar.operators import skew
+from tillstar.plans.loads import load_orders
+from tillstar.plans.star import StoredStar
+from tillstar.schema import ORDERS
+from tillstar.session import temporary_settings
 from tillstar.storage.buckets import bucketed_keys
 
 MAIN_REPORTS = ["top_sales_months", "country_sales_by_store_type", "gap_to_next_sale"]
@@ -66,6 +70,26 @@ def test_five_joins_share_one_probe_of_the_orders(plan_of, monkeypatch):
     assert len(probes) == 1
 
 
+def test_published_orders_are_probed_again_only_after_a_change(
+    spark, awkward_extracts, warehouse, monkeypatch
+):
+    load_orders(spark, awkward_extracts, warehouse=warehouse)
+    probes, probe = [], skew.probe
+    monkeypatch.setattr(skew, "probe", lambda *given: probes.append(given) or probe(*given))
+
+    def hot_stores(**view):
+        hot = StoredStar(warehouse, **view).order_keys.hot_keys("store_code").to_pylist()
+        return {row["hot_key"] for row in hot if row["slices"] > 1}
+
+    assert hot_stores() == {"ST-1"} and not probes
+    assert hot_stores(orders=warehouse.read(ORDERS.name)) == {"ST-1"}
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        hot_stores()
+    warehouse.compact(ORDERS.name)
+    hot_stores()
+    assert len(probes) == 3
+
+
 def test_only_orders_with_an_unknown_key_are_told_apart(spark, sample_extracts):
     tree = explained(all_jobs()["check_foreign_keys"](spark, sample_extracts)).split("\n\n")[0]
     steps = "".join(re.findall(r"LeftSemi|(?<= )Exchange|Scan", tree))

@@ -1,12 +1,14 @@
 """Many-to-one joins that stay balanced when a few keys hold much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
+from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillstar.operators.frames import fits_broadcast
 from tillstar.session import shuffle_tasks
@@ -52,6 +54,17 @@ class KeyProbe:
             .toArrow()
         )
 
+    def findings(self) -> dict[str, Any]:
+        """The hot values as plain data, with the number of tasks for which they are hot."""
+        return {"tasks": shuffle_tasks(self.rows.sparkSession), "hot": self._found.to_pylist()}
+
+    def adopt(self, findings: Mapping[str, Any]) -> None:
+        """Spare the pass with earlier ``findings`` on these rows, if they suit the tasks."""
+        if findings["tasks"] == shuffle_tasks(self.rows.sparkSession):
+            keys = to_arrow_schema(self.rows.select(self.columns).schema)
+            schema = pa.schema([("probed", pa.string()), *keys, ("slices", pa.int32())])
+            self._found = pa.Table.from_pylist(findings["hot"], schema)
+
     def hot_keys(self, column: str) -> pa.Table:
         """Each ``hot_key`` of a column with the number of ``slices`` that it needs."""
         own = self._found.filter(pc.equal(self._found["probed"], column))

@@ -54,7 +54,7 @@ class Staged:
     Attributes:
         tables: The new tables, with their rejects and raw snapshots.
         notes: Under each loaded table's name: ``rows_in``, ``rows_cleaned``, text ``widths``, and
-            the size of each table of what was ``set_aside``.
+            the size of each table of what was ``set_aside``. Orders also note their ``hot_keys``.
     """
 
     tables: Mapping[str, Stored]
@@ -105,6 +105,8 @@ def stage_table(
     lists = {**extract.set_aside, table.rejects_name: rejected}
     set_aside = _count_set_aside(table, lists, warehouse, options.strict)
     note = {"rows_in": raw.count(), "set_aside": set_aside, **_size_and_widths(table, cleaned)}
+    if table is ORDERS:
+        note["hot_keys"] = StoredStar(warehouse, tables).hot_keys_note()
     return Staged(tables, {table.name: note})
 
 

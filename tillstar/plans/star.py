@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
 from functools import cache, cached_property
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,6 +140,8 @@ class StoredStar(Star):
         self._warehouse = warehouse
         self._stored = {**warehouse.tables(), **(staged or {})}
         self._frames = {} if orders is None else {ORDERS: orders}
+        own_orders = self._stored.get(ORDERS.name) if orders is None else None
+        self._orders_version = own_orders and own_orders.version
 
     def __contains__(self, table: Table) -> bool:
         return table in self._frames or table.name in self._stored
@@ -155,6 +158,19 @@ class StoredStar(Star):
             self._frames[table] = resolved
         return self._frames[table]
 
+    @cached_property
+    def order_keys(self) -> KeyProbe:
+        """As published with the orders, so that no report scans those just to plan its joins."""
+        keys = super().order_keys
+        noted = self._warehouse.notes().get(ORDERS.name, {}).get("hot_keys")
+        if noted and noted["version"] == self._orders_version:
+            keys.adopt(noted)
+        return keys
+
+    def hot_keys_note(self) -> dict[str, Any]:
+        """What to publish as ``hot_keys`` in the orders' note; it lapses with their files."""
+        return {"version": self._orders_version, **self.order_keys.findings()}
+
 
 class DerivedStar(Star):
     """The star that a load would publish, computed from the raw extracts as part of each query."""
